@@ -6,7 +6,7 @@ of the test rows.
 """
 
 import json
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,6 +54,7 @@ class SearchBudgets:
     null_runs: int = NULL_RUNS
     narrow_grid: tuning.Grid = field(default_factory=lambda: tuning.NARROW_GRID)
     wide_grid: tuning.Grid = field(default_factory=lambda: tuning.WIDE_GRID)
+    grid_around: Callable[[BoostedClassifier], tuning.Grid] = tuning.refined_grid
 
 
 FULL_BUDGETS = SearchBudgets()
@@ -110,23 +111,20 @@ def run_trials(
 ) -> dict[str, Trial]:
     """Run the `STRATEGIES`; those that don't build on each other run side by side."""
     narrow = tuning.candidates(BoostedClassifier(), budgets.narrow_grid, budgets.narrow)
-    wide = tuning.candidates(BoostedClassifier(), budgets.wide_grid, budgets.wide)
     baseline, narrowly_tuned, later = run_concurrently(
         data.spark,
         lambda: Trial.fitted(data, Logistic()),
         lambda: Trial.tuned(data, narrow),
-        lambda: _build_on_wide_search(data, informative, wide, budgets.refined),
+        lambda: _build_on_wide_search(data, informative, budgets),
     )
     return {"R0": baseline, "R1": narrowly_tuned, **later}
 
 
 def _build_on_wide_search(
-    data: PreparedData,
-    informative: PreparedData,
-    wide: list[BoostedClassifier],
-    refined_budget: int,
+    data: PreparedData, informative: PreparedData, budgets: SearchBudgets
 ) -> dict[str, Trial]:
     spark = data.spark
+    wide = tuning.candidates(BoostedClassifier(), budgets.wide_grid, budgets.wide)
     on_all, on_informative = run_concurrently(
         spark, lambda: Trial.tuned(data, wide), lambda: Trial.tuned(informative, wide)
     )
@@ -140,7 +138,8 @@ def _build_on_wide_search(
         )
         start = best_by("auc", on_all, on_informative)
         sampler = best_sampler(on_all, borderline, adasyn).data.sampler
-        close = tuning.candidates(start.learner, tuning.refined_grid(start.learner), refined_budget)
+        grid = budgets.grid_around(start.learner)
+        close = tuning.candidates(start.learner, grid, budgets.refined)
         refined = Trial.tuned(start.data.resampled(sampler), close)
         validated = refined.at_validated_threshold()
         return {"R4a": borderline, "R4b": adasyn, "R6a": refined, "R6b": validated}

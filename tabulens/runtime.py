@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, as_completed
 from dataclasses import dataclass
 from typing import TypeVar
 
@@ -78,14 +78,19 @@ def spread(df: DataFrame) -> DataFrame:
 def map_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
-    """Submit independent Spark actions side by side and return their results in order."""
+    """Submit independent Spark actions side by side and return their results in order.
+
+    After a failure, no further action is started.
+    """
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
         # One wrapper per item, as each thread needs its own copy of the job properties.
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         try:
-            return [future.result() for future in futures]
+            for finished in as_completed(futures):
+                finished.result()
         finally:
             pool.shutdown(cancel_futures=True)
+    return [future.result() for future in futures]
 
 
 def run_concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:

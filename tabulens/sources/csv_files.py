@@ -31,13 +31,17 @@ def write_csv(df: DataFrame, path: str) -> None:
     writer.options(**_DIALECT, lineSep="\n", maxRecordsPerFile=ROWS_PER_FILE).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, line_end: str = "\n") -> DataFrame:
+def read_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a CSV file or folder, with names from its header and types from all of its rows.
 
     A column of whole numbers becomes bigint, one of other numbers double, and any other string.
     Empty fields are null.
     """
-    texts = spark.read.options(**_DIALECT, lineSep=line_end, multiLine=True).csv(path)
+    # Left to guess the line end, Spark would also rewrite the line breaks inside quoted texts.
+    reader = spark.read.options(**_DIALECT, multiLine=True)
+    texts = reader.csv(path, lineSep="\n")
+    if texts.columns and texts.columns[-1].endswith("\r"):
+        texts = reader.csv(path, lineSep="\r\n")
     types = _infer_types(texts)
     return texts.select(
         *(F.col(quoted(name)).try_cast(types[name]).alias(name) for name in texts.columns)
