@@ -43,11 +43,11 @@ def null_count(array: Column | str) -> Column:
     return F.size(F.filter(array, lambda element: element.isNull()))
 
 
-def running_sums(array: str) -> Column:
-    """For each element of an array column, the sum of all elements up to and including it."""
+def running_sums(array: str, start: float = 0.0) -> Column:
+    """`start`, followed by the total after adding each element of an array column in turn."""
     return F.expr(
-        f"transform({array}, (element, i) ->"
-        f" aggregate(slice({array}, 1, i + 1), 0D, (total, term) -> total + term))"
+        f"aggregate({array}, array({start!r}D),"
+        " (sums, term) -> array_append(sums, element_at(sums, -1) + term))"
     )
 
 

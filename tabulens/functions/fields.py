@@ -7,7 +7,13 @@ from tabulens.functions.scalars import finite_or_null
 
 # Spark's cast also accepts forms such as 1d or 0x1p3, which are no decimal numbers. Spoiling
 # these characters makes it refuse them. NaN is spared, as casting it is quicker than failing.
-_FOREIGN_CHARACTER = r"[^0-9eE+.\-Na\s]"
+# The characters are spelled out because Java matches such a list many times faster than ranges.
+_FOREIGN_CHARACTER = r"[^0123456789eE+.\-Na \t\n\x0B\f\r]"
+
+
+def has_more_fields_than(line: str, count: int) -> Column:
+    """Whether a line has more than `count` fields, without splitting it; false for null."""
+    return F.col(line).rlike(rf"\A\s*+(?:\S++\s++){{{count}}}+\S").eqNullSafe(True)
 
 
 def split_fields(line: Column | str) -> Column:

@@ -17,7 +17,7 @@ from tabulens.functions.arrays import literal_array, name_at, pick, to_lists, to
 from tabulens.models.ensemble import Tree, TreeModel
 from tabulens.operators.quantiles import summarize
 from tabulens.operators.selection import melt_array
-from tabulens.runtime import collect_bounded
+from tabulens.runtime import collect_bounded, spread
 
 GRID_POINTS = 100
 GRID_RANGE = {"low": 0.05, "high": 0.95}
@@ -122,7 +122,7 @@ def _mean_outputs(
         )
 
     cells = (
-        df.select("features")
+        spread(df.select("features"))
         .mapInArrow(total_per_box, "question int, box array<array<int>>, output double, n bigint")
         .groupBy("question", "box")
         .agg(F.expr("sum(output) AS output"), F.expr("sum(n) AS n"))

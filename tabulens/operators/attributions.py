@@ -28,12 +28,12 @@ _BY_MAGNITUDE = (
 
 def one_row_per_feature(explained: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The columns in `keep`, with `feature_no`, `feature_value` and `attribution`."""
-    pairs = F.expr("posexplode(arrays_zip(features, attributions)) AS (feature_no, pair)")
-    return explained.select(*keep, pairs).select(
+    pairs = melt_array(explained, "arrays_zip(features, attributions)", keep)
+    return pairs.select(
         *keep,
         "feature_no",
-        F.expr("pair.features AS feature_value"),
-        F.expr("pair.attributions AS attribution"),
+        F.expr("value.features AS feature_value"),
+        F.expr("value.attributions AS attribution"),
     )
 
 
@@ -96,17 +96,16 @@ def waterfalls(
     return (
         explained.withColumn("ranked", F.expr(_BY_MAGNITUDE))
         .withColumn("path", F.expr(f"reverse({steps})"))
-        .withColumn("moves", F.col("path.attribution"))
-        .withColumn("climbed", F.array_prepend(running_sums("moves"), 0.0))
-        .select(*keep, "features", "climbed", F.expr("posexplode(path) AS (taken, bar)"))
+        .withColumn("climbed", running_sums("path.attribution", base_value))
+        .select(*keep, "features", "climbed", F.expr("posexplode_outer(path) AS (taken, bar)"))
         .select(
             *keep,
             F.expr(f"{min(bars, len(names))} - taken AS step"),
             name_at([*names, "other"], F.col("bar.feature_no")).alias("feature"),
             F.expr("get(features, bar.feature_no) AS feature_value"),
             "bar.attribution",
-            (F.expr("climbed[taken]") + base_value).alias("start_value"),
-            (F.expr("climbed[taken + 1]") + base_value).alias("end_value"),
+            F.expr("climbed[taken] AS start_value"),
+            F.expr("climbed[taken + 1] AS end_value"),
         )
     )
 
@@ -125,14 +124,14 @@ def forces(
         explained.select(*keep, F.expr(f"{_BY_MAGNITUDE} AS ranked"))
         .withColumn("sign", F.expr("explode(array(1, -1))"))
         .withColumn("pushing", F.expr(pushing))
-        .withColumn("pushes", F.col("pushing.attribution"))
+        .withColumn("sums", running_sums("pushing.attribution"))
         .select(
             *keep,
             F.when(F.col("sign") > 0, upward).otherwise(downward).alias("direction"),
             F.transform("pushing.feature_no", lambda no: F.get(all_names, no)).alias("features"),
-            running_sums("pushes").alias("running"),
+            F.expr("slice(sums, 2, size(sums)) AS running"),
+            F.expr("element_at(sums, -1) AS total"),
         )
-        .withColumn("total", F.expr("coalesce(try_element_at(running, -1), 0D)"))
     )
 
 

@@ -18,7 +18,7 @@ from tabulens.functions.draws import DEFAULT_SEED, shuffle_key, uniform, uniform
 from tabulens.operators.neighbours import NeighbourIndex
 from tabulens.operators.ordering import row_positions
 from tabulens.operators.profile import class_balance
-from tabulens.runtime import materialize
+from tabulens.runtime import MAX_BROADCAST_BYTES, materialize
 
 NEIGHBOURS = 5
 BORDER_NEIGHBOURS = 10
@@ -112,46 +112,56 @@ def adasyn(rows: DataFrame, k: int = NEIGHBOURS, seed: int = DEFAULT_SEED) -> Da
     neighbours = NeighbourIndex.build(minority.rows, k).search(parents)
     last_copy = f"least(quota, first_copy + {_COPIES_PER_PIECE - 1})"
     draws = (
-        neighbours.join(parents.select("row_id", "quota"), "row_id")
-        .withColumnRenamed("row_id", "parent_id")
+        _segments(minority, neighbours)
+        .join(parents.selectExpr("row_id AS parent_id", "quota"), "parent_id")
         .withColumn("first_copy", F.expr(f"explode(sequence(1L, quota, {_COPIES_PER_PIECE}L))"))
         .repartition("parent_id", "first_copy")
         .withColumn("copy_no", F.expr(f"explode(sequence(first_copy, {last_copy}))"))
         .withColumn("row_id", shuffle_key("adasyn", seed, "parent_id", "copy_no"))
         .drop("quota", "first_copy")
     )
-    return _with_originals(rows, _interpolate(minority, draws, seed)).fillna({"copy_no": 0})
+    return _with_originals(rows, _interpolate(draws, seed)).fillna({"copy_no": 0})
+
+
+def _segments(minority: _Minority, neighbours: DataFrame) -> DataFrame:
+    """Each `parent_id` with its `label`, its features as `start`, and its neighbours as `ends`."""
+    # Copies of one row all share the same few neighbours. As those equal the parent, they are
+    # fetched under the parent's own id, which keeps the join free of hot keys.
+    ends = (
+        neighbours.selectExpr("row_id AS parent_id", "inline(neighbours)")
+        .withColumn("row_id", F.expr("if(distance = 0, parent_id, neighbour_id)"))
+        .join(minority.rows.select("row_id", "features"), "row_id")
+        .groupBy("parent_id")
+        .agg(F.expr("sort_array(collect_list(struct(neighbour_id, features))) AS ends"))
+    )
+    starts = minority.rows.selectExpr("row_id AS parent_id", "label", "features AS start")
+    return starts.join(ends, "parent_id")
 
 
 def _draw_to_parity(minority: _Minority, neighbours: DataFrame, seed: int) -> DataFrame:
     """Make the missing rows, each from a uniformly drawn row of `neighbours`."""
-    candidates = neighbours.withColumnRenamed("row_id", "parent_id")
-    parents = row_positions(candidates, ["parent_id"], "parent_no")
-    size = parents.count()
+    parents = row_positions(_segments(minority, neighbours), ["parent_id"], "parent_no")
+    size, n_bytes = parents.selectExpr(
+        "count(*)", "coalesce(sum(8L * (size(start) + 4) * (size(ends) + 1)), 0)"
+    ).first()
+    # Parents too many to broadcast are also too many for any of them to be drawn often.
+    if n_bytes <= MAX_BROADCAST_BYTES:
+        parents = F.broadcast(parents)
     new_ids = parents.sparkSession.range(1, 1 + (minority.shortfall if size else 0))
     parent_no = uniform_index(max(size, 1), "parent", seed, "id")
     drawn = new_ids.select(F.col("id").alias("row_id"), parent_no.alias("parent_no"))
-    return _interpolate(minority, drawn.join(parents, "parent_no").drop("parent_no"), seed)
-
-
-def _interpolate(minority: _Minority, draws: DataFrame, seed: int) -> DataFrame:
-    """Place each draw between its `parent_id` and a random one of that parent's `neighbours`."""
-    slot = uniform_index(F.size("neighbours"), "neighbour", seed, "row_id").cast("int")
-    # Copies of one row all share the same few neighbours. As those equal the parent, they are
-    # fetched under the parent's own id, which keeps the join free of hot keys.
-    ends = draws.withColumn("neighbour", F.get("neighbours", slot)).withColumns(
-        {
-            "neighbour_id": F.col("neighbour.neighbour_id"),
-            "end_id": F.expr("if(neighbour.distance = 0, parent_id, neighbour.neighbour_id)"),
-            "gap": uniform("gap", seed, "row_id"),
-        }
-    )
-    return (
-        ends.join(minority.rows.selectExpr("row_id AS parent_id", "features AS a"), "parent_id")
-        .join(minority.rows.selectExpr("row_id AS end_id", "label", "features AS b"), "end_id")
-        .withColumn("features", F.expr("zip_with(a, b, (own, other) -> own + gap * (other - own))"))
-        .drop("neighbours", "neighbour", "end_id", "a", "b")
-    )
+    return _interpolate(drawn.join(parents, "parent_no").drop("parent_no"), seed)
+
+
+def _interpolate(draws: DataFrame, seed: int) -> DataFrame:
+    """Place each draw between its `start` and a random one of its `ends`."""
+    slot = uniform_index(F.size("ends"), "neighbour", seed, "row_id").cast("int")
+    chosen = {"other": F.get("ends", slot), "gap": uniform("gap", seed, "row_id")}
+    placed = {
+        "neighbour_id": F.col("other.neighbour_id"),
+        "features": F.expr("zip_with(start, other.features, (a, b) -> a + gap * (b - a))"),
+    }
+    return draws.withColumns(chosen).withColumns(placed).drop("start", "ends", "other")
 
 
 def _with_originals(rows: DataFrame, new_rows: DataFrame) -> DataFrame:

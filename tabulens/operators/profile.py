@@ -7,17 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tabulens.functions.arrays import literal_array
-from tabulens.functions.scalars import as_text, quoted
+from tabulens.functions.arrays import finite_array, literal_array, name_at
+from tabulens.functions.scalars import as_text, finite, quoted
 from tabulens.operators.ordering import row_positions, top_k
 from tabulens.operators.quantiles import PERCENTILES, moment_columns, summarize
-from tabulens.operators.selection import (
-    append_rows,
-    drop_missing,
-    melt_array,
-    melt_numeric,
-    role_of,
-)
+from tabulens.operators.selection import append_rows, drop_missing, melt_array, role_of
 from tabulens.runtime import local_table, materialize
 from tabulens.session import temporary_settings
 
@@ -53,8 +47,18 @@ def describe(
     df: DataFrame, names: Sequence[str], percentiles: Mapping[str, float] = PERCENTILES
 ) -> DataFrame:
     """Count, mean, sample std, extremes and exact percentiles of each column's finite values."""
-    described = summarize(melt_numeric(df, names), ["column_name"], "value", percentiles)
-    return _in_report_order(_for_every_column(described, names), ["column_name"], percentiles)
+    packed = df.select(finite_array(names).alias("packed"))
+    described = describe_features(packed, "packed", names, percentiles)
+    return described.withColumnRenamed("feature", "column_name")
+
+
+def describe_features(
+    df: DataFrame, array: str, names: Sequence[str], percentiles: Mapping[str, float] = PERCENTILES
+) -> DataFrame:
+    """`describe` for the elements of an array column, by `feature`."""
+    described = summarize(melt_array(df, array), ["feature_no"], "value", percentiles)
+    complete = for_every_feature(described, names).fillna({"n": 0})
+    return complete.select("feature", "n", "mean", "std", "min_value", *percentiles, "max_value")
 
 
 def describe_approx(
@@ -64,27 +68,22 @@ def describe_approx(
     rank_error: float = 0.001,
 ) -> DataFrame:
     """Like `describe` in a single scan, with percentiles off by at most `rank_error` in rank."""
-    sketch = F.percentile_approx("value", list(percentiles.values()), round(2 / rank_error))
-    described = (
-        melt_numeric(df, names)
-        .groupBy("column_name")
-        .agg(*moment_columns("value"), sketch.alias("_sketch"))
-        .withColumns({name: F.get("_sketch", place) for place, name in enumerate(percentiles)})
+    slots = {f"_column_{place}": finite(name) for place, name in enumerate(names)}
+    fractions, accuracy = literal_array(percentiles.values(), "double"), round(2 / rank_error)
+    side_by_side = (
+        F.struct(*moment_columns(slot), F.percentile_approx(slot, fractions, accuracy).alias("at"))
+        for slot in slots
+    )
+    described = melt_array(df.withColumns(slots).agg(F.array(*side_by_side).alias("all")), "all")
+    return described.select(name_at(names, "feature_no").alias("column_name"), "value.*").selectExpr(
+        "column_name",
+        "n",
+        "mean",
+        "std",
+        "min_value",
+        *(f"at[{place}] AS {quoted(name)}" for place, name in enumerate(percentiles)),
+        "max_value",
     )
-    return _in_report_order(_for_every_column(described, names), ["column_name"], percentiles)
-
-
-def describe_features(
-    df: DataFrame, array: str, names: Sequence[str], percentiles: Mapping[str, float] = PERCENTILES
-) -> DataFrame:
-    """`describe` for the elements of an array column, by `feature`."""
-    described = summarize(melt_array(df, array), ["feature_no"], "value", percentiles)
-    return _in_report_order(for_every_feature(described, names), ["feature"], percentiles)
-
-
-def _in_report_order(df: DataFrame, keys: list[str], percentiles: Mapping[str, float]) -> DataFrame:
-    count = F.expr("coalesce(n, 0) AS n")
-    return df.select(*keys, count, "mean", "std", "min_value", *percentiles, "max_value")
 
 
 def _for_every_column(df: DataFrame, names: Sequence[str]) -> DataFrame:

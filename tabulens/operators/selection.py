@@ -112,8 +112,10 @@ def melt_numeric(df: DataFrame, names: Sequence[str], keep: Sequence[str] = ())
 
 
 def melt_array(df: DataFrame, array: str, keep: Sequence[str] = ()) -> DataFrame:
-    """One row per row and array element: `keep`, `feature_no` from 0 and `value`."""
-    return df.select(*keep, F.expr(f"posexplode({array}) AS (feature_no, value)"))
+    """One row per row and element of an array expression: `keep`, `feature_no` and `value`."""
+    # For a plain explode Spark would compute the array twice, first only to see if it is empty.
+    melted = df.select(*keep, F.expr(f"posexplode_outer({array}) AS (feature_no, value)"))
+    return melted.where("feature_no IS NOT NULL")
 
 
 def append_rows(frames: Iterable[DataFrame], allow_missing_columns: bool = False) -> DataFrame:

@@ -33,7 +33,7 @@ WAFER_MODEL = "wafer_boost"
 
 @dataclass(frozen=True)
 class ModelInputs:
-    """A model, and rows that carry its `features`."""
+    """A model, and stored rows that carry its `features`."""
 
     model: TreeModel
     rows: DataFrame
@@ -42,14 +42,14 @@ class ModelInputs:
     def of(cls, model: TreeModel, table: DataFrame, *keep: str) -> "ModelInputs":
         """Rebuild the model's features from a table; one that lacks their columns is refused."""
         features = Encoding.from_names(table, model.features).array()
-        return cls(model, spread(table.select(*keep, features.alias("features"))))
+        return cls(model, table.select(*keep, features.alias("features")))
 
     def explained(self, output: str) -> DataFrame:
         """The rows with their raw output under the given name, `attributions` and `base_value`.
 
         Spark computes only those of the three that are used.
         """
-        return self.rows.withColumns(
+        return spread(self.rows).withColumns(
             {
                 output: raw_output(self.model),
                 "attributions": shapley.attributions(self.model),
@@ -122,7 +122,7 @@ def ice_curves(spark: SparkSession, data_dir: str, model_dir: str | None = None)
     cars = _cars(spark, data_dir, model_dir)
     grid = dependence.feature_grids(cars.rows, cars.model, ["weight"])["weight"]
     low, high = (float(grid[0]), float(grid[-1])) if len(grid) else (None, None)
-    return cars.rows.select(
+    return spread(cars.rows).select(
         "car_id",
         F.lit(low).cast("double").alias("grid_low"),
         F.lit(high).cast("double").alias("grid_high"),

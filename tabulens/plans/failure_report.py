@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from tabulens.functions.arrays import pick
 from tabulens.functions.special import sigmoid
-from tabulens.models.scoring import decision
+from tabulens.models import shapley
+from tabulens.models.scoring import decision, prediction
 from tabulens.operators import attributions
 from tabulens.operators.ordering import row_positions
 from tabulens.operators.profile import missing_histogram
 from tabulens.operators.scaling import Scaling
 from tabulens.operators.selection import append_rows
-from tabulens.plans.explanation import ModelInputs
 from tabulens.plans.failure_training import DETECTOR, EXPLORATION
 from tabulens.plans.sensors import exploration_summary
 from tabulens.runtime import map_concurrently
@@ -117,8 +117,8 @@ def score_sensor_units(spark: SparkSession, data_dir: str, run_dir: str) -> Data
         .withColumn("scaled", scaling.standardized(cleaning.filled("readings")))
         .withColumn("features", pick("scaled", map(scaling.names.index, model.features)))
     )
-    scored = ModelInputs(model, units).explained("log_odds")
-    return scored.withColumn("prob", sigmoid(F.col("log_odds"))).select(
+    outputs = {"prob": prediction(model), "attributions": shapley.attributions(model)}
+    return units.withColumns(outputs).select(
         "line_no",
         "station",
         "label",

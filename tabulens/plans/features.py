@@ -12,7 +12,7 @@ from tabulens.operators.imputation import Imputation
 from tabulens.operators.pruning import Pruning
 from tabulens.operators.scaling import Scaling
 from tabulens.operators.selection import melt_array, require_columns
-from tabulens.runtime import materialize
+from tabulens.runtime import materialize, spread
 from tabulens.sources.datasets import (
     CAR_NUMERIC_FEATURES,
     WAFER_SENSORS,
@@ -66,7 +66,7 @@ def standardized_wafers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled wafers as materialized rows of `row_id`, `label` and scaled `features`."""
     rows = wafer_examples(spark, data_dir)
     scaling = Scaling.fit(rows, "features", WAFER_SENSORS)
-    return materialize(rows.withColumn("features", scaling.standardized("features")))
+    return materialize(spread(rows).withColumn("features", scaling.standardized("features")))
 
 
 def passenger_impute(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from tabulens.operators.quantiles import PERCENTILES
 from tabulens.operators.selection import append_rows, melt_array
 from tabulens.runtime import collect_bounded, materialize
 from tabulens.sources.datasets import sensor_units
-from tabulens.sources.sensor_exports import SENSOR_NAMES, Ingest
+from tabulens.sources.sensor_exports import SENSOR_NAMES, pair_exports, quarantine
 from tabulens.sources.tables import ResultFolder, load_table
 
 
@@ -70,9 +70,9 @@ def _by_sensor(report: DataFrame) -> DataFrame:
 def sensor_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Validate and pair both exports. Saves the typed `units` and a `quarantine` with reasons."""
     output = ResultFolder.of(spark, output_dir, "sensor_ingest")
-    exports = (load_table(spark, data_dir, name) for name in ("sensor_lines", "label_lines"))
-    ingest = Ingest.of(*exports)
-    return output.write_all({"units": ingest.units, "quarantine": ingest.quarantine})["units"]
+    exports = [load_table(spark, data_dir, name) for name in ("sensor_lines", "label_lines")]
+    tables = {"units": pair_exports(*exports), "quarantine": quarantine(*exports)}
+    return output.write_all(tables)["units"]
 
 
 def sensor_describe(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-MAX_BROADCAST_ROWS = 100_000
+MAX_BROADCAST_ROWS = 50_000
 MAX_BROADCAST_BYTES = 32 * 2**20
 MAX_FEATURES = 3_000
 HOT_KEYS = 5_000
@@ -70,7 +70,7 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
 def spread(df: DataFrame) -> DataFrame:
     """Give every core a share of a small scan before costly row work. Large scans stay put."""
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if len(df.inputFiles()) < cores and df.rdd.getNumPartitions() <= cores:
+    if len(df.inputFiles()) < cores and df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
 
@@ -120,11 +120,14 @@ class Lookup:
         """Inner-join the table to `rows` without sending any hot key to one task.
 
         A small table is broadcast. Of a large one only the entries of the most frequent keys
-        are, so no key left for the shuffle join has more than 1/HOT_KEYS of the rows.
+        are, so no key left for the shuffle join has more than 1/HOT_KEYS of the rows. A stream
+        needs no such care, as its batches are bounded.
         """
         keys = list(on)
         if self.is_small:
             return rows.join(F.broadcast(self.table), keys)
+        if rows.isStreaming:
+            return rows.join(self.table, keys)
         frequent = rows.groupBy(*keys).count().orderBy(F.desc("count")).limit(HOT_KEYS)
         hot_keys = F.broadcast(materialize(frequent.select(*keys)))
         hot = rows.join(F.broadcast(self.table.join(hot_keys, keys, "left_semi")), keys)

@@ -1,18 +1,14 @@
 """The raw exports of a production line: a line of readings and a line with a verdict per unit.
 
-Both exports key their lines by `line_no` and may deliver a line more than once. Parsing and
-pairing work on streams as well as on tables.
+Both exports key their lines by `line_no` and may deliver a line more than once.
 """
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulens.functions.arrays import null_count
-from tabulens.functions.fields import parse_numbers, split_fields
+from tabulens.functions.fields import has_more_fields_than, parse_numbers, split_fields
 from tabulens.functions.scalars import recode
-from tabulens.runtime import materialize
 from tabulens.sources.text_files import pair_lines
 
 SENSOR_COUNT = 590
@@ -22,6 +18,8 @@ SENSOR_NAMES = tuple(f"Sensor_{number}" for number in range(SENSOR_COUNT))
 LABEL_OF_VERDICT = {"-1": 0, "1": 1}
 STATUS_OF_LABEL = {0: "Pass", 1: "Fail"}
 
+UNIT_COLUMNS = ("line_no", "station", "label", "status", "readings", "missing_count")
+
 
 def parse_label(line: Column | str) -> Column:
     """The label that a verdict line stands for, or null if it is unusable."""
@@ -32,77 +30,57 @@ def status_of(label: Column | str) -> Column:
     return recode(label, STATUS_OF_LABEL)
 
 
-def _once(lines: DataFrame) -> DataFrame:
-    return lines.dropDuplicates(["line_no"])
+def sensor_fault(width: int = SENSOR_COUNT) -> Column:
+    """Why a sensor `line` is unusable, or null if it is usable."""
+    too_long = F.when(has_more_fields_than("line", width), "too_many_fields")
+    return too_long.when(~has_more_fields_than("line", 0), "empty_sensor_line")
 
 
-def parse_sensor_lines(lines: DataFrame, width: int = SENSOR_COUNT) -> DataFrame:
-    """Each line with its `fields` and the `sensor_fault` that makes it unusable, if any."""
-    # Generating the fields keeps Spark from parsing a line again for each filter on them.
-    fields = F.explode(F.array(parse_numbers("line"))).alias("fields")
-    fault = F.expr(
-        "CASE WHEN line IS NULL OR size(fields) = 0 THEN 'empty_sensor_line'"
-        f" WHEN size(fields) > {width} THEN 'too_many_fields' END"
-    )
-    parsed = lines.select("line_no", "station", "line", fields)
-    return parsed.withColumn("sensor_fault", fault).withColumnRenamed("line", "sensor_line")
+def label_fault() -> Column:
+    """Why a label `line` is unusable, or null if it is usable."""
+    return F.when(parse_label("line").isNull(), "unknown_verdict")
 
 
-def parse_label_lines(lines: DataFrame) -> DataFrame:
-    """Each line with its `label` and the `label_fault` that makes it unusable, if any."""
-    parsed = lines.select(
-        "line_no", F.col("line").alias("label_line"), parse_label("line").alias("label")
-    )
-    return parsed.withColumn("label_fault", F.expr("if(label IS NULL, 'unknown_verdict', NULL)"))
+def with_readings(pairs: DataFrame, width: int = SENSOR_COUNT) -> DataFrame:
+    """Add to a `label` and a usable sensor `line` the `status`, `readings` and `missing_count`."""
+    gaps = F.array_repeat(F.lit(None).cast("double"), width)
+    readings = F.slice(F.concat(parse_numbers("line"), gaps), 1, width)
+    typed = pairs.withColumns({"status": status_of("label"), "readings": readings})
+    return typed.withColumn("missing_count", null_count("readings"))
 
 
-def _typed_units(pairs: DataFrame, width: int) -> DataFrame:
-    padded = F.expr(f"concat(fields, array_repeat(double(NULL), {width} - size(fields)))")
-    units = pairs.select(
-        "line_no", "station", "label", status_of("label").alias("status"), padded.alias("readings")
-    )
-    return units.withColumn("missing_count", null_count("readings"))
+def pair_exports(
+    sensor_lines: DataFrame, label_lines: DataFrame, width: int = SENSOR_COUNT
+) -> DataFrame:
+    """One typed row per unit with a usable line in both exports. Short lines end in nulls.
 
+    Lines are parsed last, so only their compact text is shuffled, and only if it is needed.
+    """
+    usable = sensor_lines.where(sensor_fault(width).isNull()).dropDuplicates(["line_no"])
+    labels = label_lines.select("line_no", parse_label("line").alias("label")).dropna()
+    pairs = usable.join(labels.dropDuplicates(["line_no"]), "line_no")
+    return with_readings(pairs, width).select(*UNIT_COLUMNS)
 
-def pair_exports(
+
+def quarantine(
     sensor_lines: DataFrame, label_lines: DataFrame, width: int = SENSOR_COUNT
 ) -> DataFrame:
-    """One typed row per unit with a usable line in both exports. Short lines end in nulls."""
-    readings = parse_sensor_lines(_once(sensor_lines), width).where("sensor_fault IS NULL")
-    labels = parse_label_lines(_once(label_lines)).where("label_fault IS NULL")
-    pairs = readings.select("line_no", "station", "fields").join(
-        labels.select("line_no", "label"), "line_no"
+    """Each `line_no` that gives no unit, with the `reason` and the text of its unusable lines."""
+
+    def judged(lines: DataFrame, fault: Column, kind: str) -> DataFrame:
+        text = F.when(fault.isNotNull(), F.col("line"))
+        entry = F.struct(fault.alias("fault"), text.alias("line")).alias(kind)
+        return lines.select("line_no", entry).dropDuplicates(["line_no"])
+
+    both = judged(sensor_lines, sensor_fault(width), "sensor").join(
+        judged(label_lines, label_fault(), "label"), "line_no", "full"
+    )
+    reason = (
+        "coalesce(sensor.fault, label.fault, CASE WHEN sensor IS NULL THEN 'no_sensor_line'"
+        " WHEN label IS NULL THEN 'no_label_line' END) AS reason"
     )
-    return _typed_units(pairs, width)
-
-
-@dataclass(frozen=True)
-class Ingest:
-    """The `units` of `pair_exports`, and a `quarantine` with one row for every other line_no."""
-
-    units: DataFrame
-    quarantine: DataFrame
-
-    @classmethod
-    def of(
-        cls, sensor_lines: DataFrame, label_lines: DataFrame, width: int = SENSOR_COUNT
-    ) -> "Ingest":
-        readings = parse_sensor_lines(_once(sensor_lines), width)
-        reason = F.expr(
-            "coalesce(sensor_fault, label_fault, CASE WHEN fields IS NULL THEN 'no_sensor_line'"
-            " WHEN label IS NULL THEN 'no_label_line' END)"
-        )
-        raw_if_refused = {
-            line: F.expr(f"if(reason IS NULL, NULL, {line})")
-            for line in ("sensor_line", "label_line")
-        }
-        joined = readings.join(parse_label_lines(_once(label_lines)), "line_no", "full")
-        judged = materialize(joined.withColumn("reason", reason).withColumns(raw_if_refused))
-        refused = judged.where("reason IS NOT NULL")
-        return cls(
-            _typed_units(judged.where("reason IS NULL"), width),
-            refused.select("line_no", "reason", "station", "sensor_line", "label_line"),
-        )
+    texts = ["sensor.line AS sensor_line", "label.line AS label_line"]
+    return both.selectExpr("line_no", reason, *texts).where("reason IS NOT NULL")
 
 
 def read_sensor_files(spark: SparkSession, sensor_path: str, label_path: str) -> DataFrame:

@@ -36,18 +36,14 @@ def appending(stream: DataFrame, output: ResultFolder, name: str) -> DataStreamW
     return writer.option("path", table_path(output.path, name))
 
 
-def catch_up(spark: SparkSession, *writers: DataStreamWriter) -> None:
-    """Run the writers side by side until all that has arrived is processed."""
-    running = []
+def catch_up(spark: SparkSession, writer: DataStreamWriter) -> None:
+    """Run a writer until all that has arrived is processed."""
+    with temporary_settings(spark, _STATE_ON_DISK):
+        query = writer.trigger(availableNow=True).start()
     try:
-        with temporary_settings(spark, _STATE_ON_DISK):
-            for writer in writers:
-                running.append(writer.trigger(availableNow=True).start())
-        for query in running:
-            query.awaitTermination()
+        query.awaitTermination()
     finally:
-        for query in running:
-            query.stop()
+        query.stop()
 
 
 def read_output(output: ResultFolder, name: str, stream: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulens.operators.metrics import confusion_columns, with_measures
-from tabulens.runtime import materialize
+from tabulens.runtime import Lookup, materialize
 from tabulens.sources.datasets import IS_USABLE_SCORE
 from tabulens.sources.tables import ResultFolder, load_table, table_path
 from tabulens.streaming.arrivals import (
@@ -34,11 +34,10 @@ def track_daily_metrics(
     """
     output = ResultFolder.of(spark, output_dir, "daily_metrics")
     thresholds = load_table(spark, register_dir, "candidates").select("model", "threshold")
+    scores = read_arrivals(spark, score_dir, SCORES_SCHEMA, files_per_batch)
     counts = (
-        read_arrivals(spark, score_dir, SCORES_SCHEMA, files_per_batch)
-        .where(IS_USABLE_SCORE)
-        .dropDuplicates(["score_id"])
-        .join(thresholds, "model")
+        Lookup.of(thresholds)
+        .attach(scores.where(IS_USABLE_SCORE).dropDuplicates(["score_id"]), ["model"])
         .withColumns({"day": F.expr(_UTC_DAY), "batch_time": F.current_timestamp()})
         .groupBy("model", "day")
         .agg(*confusion_columns(), F.expr("max(batch_time) AS changed_at"))

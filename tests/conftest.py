@@ -16,7 +16,8 @@ def spark() -> SparkSession:
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
     # The tests run thousands of tiny jobs, which the JVM's quick compiler serves best.
-    os.environ.setdefault("SPARK_SUBMIT_OPTS", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+    quick_compiler = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+    os.environ.setdefault("SPARK_SUBMIT_OPTS", quick_compiler)
     session = build_session("local[4]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session

@@ -4,7 +4,7 @@ import pytest
 
 from tabulens.session import temporary_settings
 from tabulens.sources.csv_files import read_csv, write_csv
-from tabulens.sources.sensor_exports import Ingest, pair_exports, read_sensor_files
+from tabulens.sources.sensor_exports import pair_exports, quarantine, read_sensor_files
 from tabulens.sources.tables import ResultFolder
 from tests.comparing import keyed
 
@@ -70,11 +70,11 @@ def test_every_line_is_either_paired_or_quarantined_once(table):
     sensor_lines = table(sensor_rows, "line_no bigint, station string, line string")
     label_lines = table([*verdicts.items()] * 2, "line_no bigint, line string")
 
-    ingest = Ingest.of(sensor_lines, label_lines, width=3)
     expected = [(1, "st", 0, "Pass", [1, 2, 3], 0), (2, "st", 1, "Fail", [4, None, None], 2)]
-    assert sorted(ingest.units.collect()) == expected
     assert sorted(pair_exports(sensor_lines, label_lines, width=3).collect()) == expected
-    assert {no: row.reason for no, row in keyed(ingest.quarantine, "line_no").items()} == {
+    refused = keyed(quarantine(sensor_lines, label_lines, width=3), "line_no")
+    assert (refused[3].sensor_line, refused[6].label_line) == ("1 2 3 4", "-11")
+    assert {line_no: row.reason for line_no, row in refused.items()} == {
         3: "too_many_fields",
         4: "empty_sensor_line",
         5: "empty_sensor_line",

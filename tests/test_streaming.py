@@ -15,7 +15,7 @@ from tabulens.session import temporary_settings
 from tabulens.streaming import daily_metrics
 from tabulens.streaming.daily_metrics import track_daily_metrics
 from tabulens.streaming.daily_metrics_sql import DAILY_METRICS
-from tabulens.streaming.sensor_ingest import ingest_arriving_lines
+from tabulens.streaming.sensor_ingest import ingest_arriving_lines, quarantined_lines
 from tabulens.streaming.wafers import clean_arriving_wafers, explain_arriving_wafers
 from tests.comparing import assert_same_rows, keyed, run_sql
 
@@ -50,8 +50,11 @@ def test_lines_are_paired_once_whichever_comes_first(spark, tmp_path):
     deliver(sensors, {"line_no": [3, 5], "station": ["a"] * 2, "line": ["30", "50"]})
     deliver(labels, {"line_no": [1, 2, 2, 4, 5], "line": ["1", "-1", "-1", "1", "?"]})
     assert run() == {1: (1, 10), 2: (0, 20), 3: (0, 30)}
-    quarantine = spark.read.parquet(str(output / "quarantine.parquet")).drop("line")
-    assert sorted(quarantine.collect()) == [(4, "empty_sensor_line"), (5, "unknown_verdict")]
+    refused = sorted(quarantined_lines(spark, str(output)).collect())
+    assert refused == [(4, "empty_sensor_line", " "), (5, "unknown_verdict", "?")]
+
+    state = spark.read.format("statestore").load(str(output / "progress" / "lines"))
+    assert [row.waiting for row in state.select("value.groupState.waiting").collect()] == [[]]
 
 
 def test_daily_metrics_equal_sql_in_any_time_zone(spark, data_dir, tmp_path):
