@@ -1,55 +1,30 @@
 """Correlation and variance inflation for tables with hundreds of columns.
 
-One aggregate per column pair would not even plan at that width. Instead each task multiplies its
-rows as a matrix, and Spark adds up the tasks' sums of products. Values are centred first, so a
-column that varies little around a large number keeps its precision.
+Values are centred before they are multiplied, so a column that varies little around a large
+number keeps its precision.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulens.functions.arrays import finite_array, name_at, to_matrix
-from tabulens.functions.scalars import as_column, snap_to_zero
+from tabulens.functions.arrays import finite_array, name_at
+from tabulens.functions.scalars import snap_to_zero
 from tabulens.operators.feature_summary import FeatureSummary
+from tabulens.operators.matrix_sums import summed_cells, summed_matrix
 from tabulens.operators.quantiles import moment_columns
 from tabulens.operators.selection import drop_missing, melt_array
-from tabulens.runtime import MAX_FEATURES, collect_bounded, local_table
+from tabulens.runtime import collect_bounded, local_table
 
 SEVERE_VIF = 5.0
 LARGEST_VIF = 1e12
 
-# Every task sends a full matrix, so a scan of very many files is read by fewer, longer tasks.
-_LEAST_TASK_LIMIT = 2_000
 # A sum of squared deviations below this share of the plain sum of squares is rounding noise.
 _ROUNDING_SHARE = 1e-13
-
-
-def _summed_products(
-    df: DataFrame,
-    array: Column | str,
-    width: int,
-    terms: Sequence[str],
-    multiply: Callable[[np.ndarray], np.ndarray],
-) -> DataFrame:
-    """Add up `multiply(rows)`, one square matrix per term, as cells `a` >= `b`."""
-    if width > MAX_FEATURES:
-        raise ValueError(f"Cannot correlate {width} features; the most is {MAX_FEATURES}.")
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum(multiply(to_matrix(batch.column(0), width)) for batch in batches)
-        if isinstance(total, np.ndarray):
-            a, b = (index.astype(np.int32) for index in np.tril_indices(total.shape[1]))
-            yield pa.record_batch([a, b, *(matrix[a, b] for matrix in total)], ["a", "b", *terms])
-
-    tasks = max(_LEAST_TASK_LIMIT, 4 * df.sparkSession.sparkContext.defaultParallelism)
-    schema = ", ".join(["a int", "b int", *(f"{term} double" for term in terms)])
-    partial = df.select(as_column(array).alias("values")).coalesce(tasks).mapInArrow(add_up, schema)
-    return partial.groupBy("a", "b").agg(*(F.expr(f"sum({term}) AS {term}") for term in terms))
+_ZERO_TOLERANCE = 1e-9
 
 
 def pairwise_correlation(df: DataFrame, array: str, names: Sequence[str]) -> DataFrame:
@@ -60,6 +35,7 @@ def pairwise_correlation(df: DataFrame, array: str, names: Sequence[str]) -> Dat
     summary = FeatureSummary.of(df, array, names)
     centre = np.nan_to_num(summary.median)
     if summary.n_rows == 0:
+        # A row of gaps counts for no pair, but makes every pair appear.
         df = local_table(df.sparkSession, [[[None] * len(names)]], f"{array} array<double>")
 
     def multiply(rows: np.ndarray) -> np.ndarray:
@@ -69,7 +45,7 @@ def pairwise_correlation(df: DataFrame, array: str, names: Sequence[str]) -> Dat
         return np.stack([present.T @ present, sums, sums.T, squares, squares.T, values.T @ values])
 
     terms = ["n", "sum_a", "sum_b", "sum_aa", "sum_bb", "sum_ab"]
-    pairs = _summed_products(df, array, len(names), terms, multiply).where("a > b")
+    pairs = summed_cells(df, array, len(names), terms, multiply).where("a > b")
     deviations = {
         f"dev_{p}{q}": F.expr(f"sum_{p}{q} - try_divide(sum_{p} * sum_{q}, n)")
         for p, q in ("aa", "bb", "ab")
@@ -79,7 +55,7 @@ def pairwise_correlation(df: DataFrame, array: str, names: Sequence[str]) -> Dat
         " THEN greatest(-1D, least(1D, dev_ab / (sqrt(dev_aa) * sqrt(dev_bb)))) END"
     )
     return pairs.withColumns(deviations).select(
-        "a", "b", F.expr("bigint(n) AS n"), snap_to_zero(r, 1e-9).alias("r")
+        "a", "b", F.expr("bigint(n) AS n"), snap_to_zero(r, _ZERO_TOLERANCE).alias("r")
     )
 
 
@@ -95,6 +71,7 @@ def correlation_matrix(df: DataFrame, names: Sequence[str]) -> DataFrame:
 class Covariance:
     """The means and the population covariance matrix of features without gaps."""
 
+    n_rows: int
     mean: np.ndarray
     matrix: np.ndarray
 
@@ -104,15 +81,12 @@ class Covariance:
 
         def multiply(rows: np.ndarray) -> np.ndarray:
             extended = np.column_stack([np.ones(len(rows)), np.nan_to_num(rows - fills)])
-            return (extended.T @ extended)[np.newaxis]
+            return extended.T @ extended
 
-        cells = _summed_products(df, array, len(fills), ["total"], multiply).toArrow()
-        a, b, total = (column.to_numpy() for column in cells.columns)
-        sums = np.zeros((len(fills) + 1,) * 2)
-        sums[a, b] = sums[b, a] = total
+        sums = summed_matrix(df, array, len(fills), multiply)
         averages = sums / max(sums[0, 0], 1.0)
         shift = averages[0, 1:]
-        return cls(fills + shift, averages[1:, 1:] - np.outer(shift, shift))
+        return cls(round(sums[0, 0]), fills + shift, averages[1:, 1:] - np.outer(shift, shift))
 
     @property
     def std(self) -> np.ndarray:
@@ -124,7 +98,11 @@ class Covariance:
         return self.matrix / np.outer(self.std, self.std)
 
     def subset(self, keep: np.ndarray) -> "Covariance":
-        return Covariance(self.mean[keep], self.matrix[np.ix_(keep, keep)])
+        return Covariance(self.n_rows, self.mean[keep], self.matrix[np.ix_(keep, keep)])
+
+    def variance_inflation(self, spark: SparkSession, names: Sequence[str]) -> DataFrame:
+        """The features' `variance_inflation`, without another scan. None may be constant."""
+        return _inflation_table(spark, names, self.n_rows, _inflation_factors(self))
 
 
 def variance_inflation(df: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -135,20 +113,25 @@ def variance_inflation(df: DataFrame, names: Sequence[str]) -> DataFrame:
     rows = drop_missing(df, names).select(finite_array(names).alias("packed"))
     per_column = melt_array(rows, "packed").groupBy("feature_no").agg(*moment_columns("value"))
     moments = sorted(collect_bounded(per_column, len(names), "columns"))
+    if not moments:
+        return _inflation_table(df.sparkSession, names, 0, np.full(len(names) + 1, np.nan))
+
+    means = np.array([column.mean for column in moments])
+    varying = np.array([column.min_value < column.max_value for column in moments])
+    factors = np.full(len(names) + 1, np.inf)
+    covariance = Covariance.of(rows, "packed", means).subset(varying)
+    factors[np.append(varying, True)] = _inflation_factors(covariance)
+    if means[~varying].any():
+        factors[-1] = np.inf
+    return _inflation_table(df.sparkSession, names, moments[0].n, factors)
 
-    n, factors = 0, [None] * (len(names) + 1)
-    if moments:
-        means = np.array([column.mean for column in moments])
-        varying = np.array([column.min_value < column.max_value for column in moments])
-        found = np.full(len(names) + 1, np.inf)
-        covariance = Covariance.of(rows, "packed", means).subset(varying)
-        found[np.append(varying, True)] = _inflation_factors(covariance)
-        if means[~varying].any():
-            found[-1] = np.inf
-        n = moments[0].n
-        factors = np.where(found > LARGEST_VIF, np.inf, np.maximum(found, 1.0)).tolist()
-    report = [(name, n, vif) for name, vif in zip([*names, "const"], factors)]
-    table = local_table(df.sparkSession, report, "feature string, n bigint, vif double")
+
+def _inflation_table(
+    spark: SparkSession, names: Sequence[str], n: int, factors: np.ndarray
+) -> DataFrame:
+    reported = np.where(factors > LARGEST_VIF, np.inf, np.maximum(factors, 1.0)).tolist()
+    rows = [(name, n, vif if n else None) for name, vif in zip([*names, "const"], reported)]
+    table = local_table(spark, rows, "feature string, n bigint, vif double")
     return table.withColumn("severe", F.col("vif") >= SEVERE_VIF)
 
 

@@ -30,6 +30,8 @@ CAR_MODEL = "car_boost"
 PASSENGER_MODEL = "passenger_forest"
 WAFER_MODEL = "wafer_boost"
 
+SHORT_WATERFALL_BARS = 10
+
 
 @dataclass(frozen=True)
 class ModelInputs:
@@ -44,7 +46,7 @@ class ModelInputs:
         features = Encoding.from_names(table, model.features).array()
         return cls(model, table.select(*keep, features.alias("features")))
 
-    def explained(self, output: str) -> DataFrame:
+    def explained(self, output: str = "raw_output") -> DataFrame:
         """The rows with their raw output under the given name, `attributions` and `base_value`.
 
         Spark computes only those of the three that are used.
@@ -57,6 +59,14 @@ class ModelInputs:
             }
         )
 
+    def waterfalls(self, id_column: str, bars: int = attributions.WATERFALL_BARS) -> DataFrame:
+        names, base_value = self.model.features, self.model.base_value
+        return attributions.waterfalls(self.explained(), names, base_value, [id_column], bars)
+
+    def summary_by_value(self) -> DataFrame:
+        explained = materialize(self.explained().select("features", "attributions"))
+        return attributions.summary_by_value(explained, self.model.features)
+
 
 def _cars(spark: SparkSession, data_dir: str, model_dir: str | None) -> ModelInputs:
     model, cars = run_concurrently(
@@ -117,6 +127,18 @@ def car_model_report(
     return append_rows(sections)
 
 
+def car_attribution_summary(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
+    """How each feature's share in the predicted fuel economy varies with its value."""
+    return _cars(spark, data_dir, model_dir).summary_by_value()
+
+
+def car_waterfalls(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Each car's path from the base value to its predicted fuel economy."""
+    return _cars(spark, data_dir, model_dir).waterfalls("car_id", SHORT_WATERFALL_BARS)
+
+
 def ice_curves(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Each car's predicted fuel economy as its weight runs over a grid."""
     cars = _cars(spark, data_dir, model_dir)
@@ -179,6 +201,20 @@ def passenger_model_report(
     )
 
 
+def passenger_attribution_summary(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
+    """How each feature's share in the probability of survival varies with its value."""
+    return _passengers(spark, data_dir, model_dir).summary_by_value()
+
+
+def passenger_waterfalls(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
+    """Each passenger's path from the base value to their probability of survival."""
+    return _passengers(spark, data_dir, model_dir).waterfalls("passenger_id", SHORT_WATERFALL_BARS)
+
+
 def passenger_partial_dependence_2d(
     spark: SparkSession, data_dir: str, model_dir: str | None = None
 ) -> DataFrame:
@@ -231,18 +267,14 @@ def attribution_summary(
     spark: SparkSession, data_dir: str, model_dir: str | None = None
 ) -> DataFrame:
     """How the attributions of the top twenty sensors vary with their readings."""
-    wafers = _wafers(spark, data_dir, model_dir)
-    explained = materialize(wafers.explained("log_odds").select("features", "attributions"))
-    return attributions.summary_by_value(explained, wafers.model.features)
+    return _wafers(spark, data_dir, model_dir).summary_by_value()
 
 
 def attribution_waterfalls(
     spark: SparkSession, data_dir: str, model_dir: str | None = None
 ) -> DataFrame:
     """Each wafer's path from the base value to its log-odds of failure, in fifteen bars."""
-    wafers = _wafers(spark, data_dir, model_dir)
-    model, explained = wafers.model, wafers.explained("log_odds")
-    return attributions.waterfalls(explained, model.features, model.base_value, ["wafer_id"])
+    return _wafers(spark, data_dir, model_dir).waterfalls("wafer_id")
 
 
 def attribution_forces(

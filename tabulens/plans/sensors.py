@@ -139,6 +139,12 @@ def sensor_anova_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     return named.select("sensor", "blocked", "f_stat", "p_value", "significant")
 
 
+def sensor_collinearity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each cleaned sensor's variance inflation: the redundancy that no single pair reveals."""
+    cleaned = CleanedUnits.load(spark, data_dir)
+    return cleaned.pruning.covariance.variance_inflation(spark, cleaned.names)
+
+
 def pca_explained_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of the cleaned sensors' variance that each leading component explains."""
     return CleanedUnits.load(spark, data_dir).components.explained_variance(spark)

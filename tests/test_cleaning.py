@@ -10,6 +10,7 @@ from tabulens.operators.imputation import Imputation
 from tabulens.operators.pruning import Pruning
 from tabulens.operators.scaling import Scaling
 from tabulens.plans import sensors
+from tabulens.sources.tables import ResultFolder
 from tests import brute_force
 from tests.comparing import keyed
 
@@ -143,6 +144,21 @@ def test_the_sensor_screen_equals_squared_t_statistics(spark, data_dir, bundle):
             assert found[name].f_stat == pytest.approx(expected, rel=1e-6, abs=1e-9)
 
 
+def test_sensor_inflation_equals_that_of_separate_regressions(spark, table, tmp_path):
+    readings = np.random.default_rng(16).normal(5, 1, (60, 4))
+    readings[:, 3] = readings[:, :3].sum(axis=1) + 0.1 * readings[:, 3]
+    # Export lines made up for the test; all sensors after the fourth are missing.
+    lines = [(no, None, " ".join(map(str, row))) for no, row in enumerate(readings.tolist())]
+    sensor_lines = table(lines, "line_no bigint, station string, line string")
+    label_lines = sensor_lines.selectExpr("line_no", "'-1' AS line")
+    exports = {"sensor_lines": sensor_lines, "label_lines": label_lines}
+    ResultFolder(spark, str(tmp_path)).write_all(exports)
+
+    found = sensors.sensor_collinearity(spark, str(tmp_path)).collect()
+    assert [row.vif for row in found] == pytest.approx(brute_force.inflation_factors(readings))
+    assert all(row.n == 60 and row.severe for row in found)
+
+
 def test_selected_sensors_are_saved_in_rank_order(spark, data_dir, bundle, tmp_path):
     _, tables = bundle
     top = sensors.top_features_by_information(spark, data_dir, tmp_path).toPandas()

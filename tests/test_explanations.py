@@ -197,6 +197,26 @@ def test_cards_are_numbered_by_id_and_add_up(spark, data_dir):
     assert set(cards["actual"]) == set(cards["predicted"]) == {"Pass", "Fail"}
 
 
+@pytest.mark.parametrize(
+    "waterfall_job, summary_job, bars",
+    [
+        (explanation.car_waterfalls, explanation.car_attribution_summary, 8),
+        (explanation.passenger_waterfalls, explanation.passenger_attribution_summary, 10),
+        (explanation.attribution_waterfalls, explanation.attribution_summary, 15),
+    ],
+)
+def test_waterfalls_and_summaries_cover_every_row(
+    spark, data_dir, waterfall_job, summary_job, bars
+):
+    steps = waterfall_job(spark, data_dir).toPandas()
+    summary = summary_job(spark, data_dir).toPandas()
+    rows = steps.iloc[:, 0].nunique()
+    assert len(steps) == bars * rows and set(summary.groupby("feature")["n"].sum()) == {rows}
+    leader = summary[summary["rank"] == 1]
+    own = steps[steps["feature"].isin(leader["feature"])]["attribution"]
+    assert own.abs().max() == leader[["min_attribution", "max_attribution"]].abs().max(axis=None)
+
+
 def test_unused_outputs_are_not_computed(spark, data_dir):
     plan = physical_plan(explanation.attribution_importance(spark, data_dir))
     assert "shapley_values" in plan and "sum_leaves" not in plan
