@@ -4,6 +4,7 @@ import argparse
 import dataclasses
 import inspect
 import json
+import logging
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
@@ -60,42 +61,40 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def _reader(default: object) -> Callable[[str], object]:
-    """How to read an option: settings objects and grids are given as JSON."""
+    """How to read an option: all but texts are given as JSON, and settings only in part."""
     if dataclasses.is_dataclass(default):
         return lambda text: dataclasses.replace(default, **json.loads(text))
-    if isinstance(default, Mapping):
-        return json.loads
-    return int if isinstance(default, int) else str
+    return json.loads if isinstance(default, (Mapping, int)) else str
 
 
-def _parser() -> argparse.ArgumentParser:
+def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tabulens")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in jobs().items():
         purpose = inspect.getdoc(job)
         summary = purpose.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=purpose)
-        command.add_argument("--output-dir", help="where to save the job's tables and its `result`")
         for option in inspect.signature(job).parameters.values():
-            if option.name not in ("spark", "output_dir"):
+            if option.name != "spark":
                 command.add_argument(
                     f"--{option.name.replace('_', '-')}",
                     required=option.default is option.empty,
                     default=argparse.SUPPRESS,
                     type=_reader(option.default),
                 )
+        command.add_argument("--result-dir", help=f"save the main table there as {name}.parquet")
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job, save its main table if there is an output folder, and show its first rows."""
-    options = vars(_parser().parse_args(arguments))
-    job, output_dir = jobs()[options.pop("job")], options["output_dir"]
-    if "output_dir" not in inspect.signature(job).parameters:
-        del options["output_dir"]
+    """Run one job and show the first rows of its main table."""
+    options = vars(build_parser().parse_args(arguments))
+    name, result_dir = options.pop("job"), options.pop("result_dir")
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("tabulens").setLevel(logging.INFO)
 
     spark = build_session()
-    result = job(spark, **options)
-    if output_dir:
-        result = ResultFolder(spark, output_dir).write("result", result)
+    result = jobs()[name](spark, **options)
+    if result_dir:
+        result = ResultFolder(spark, result_dir).write(name, result)
     result.show()

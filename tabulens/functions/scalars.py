@@ -5,7 +5,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DataType
+from pyspark.sql.types import BooleanType, DataType, DoubleType, FloatType
 
 # Densities, p-values and attributions this close to zero are rounding noise.
 NEGLIGIBLE = 1e-12
@@ -48,9 +48,12 @@ def exact_ratio(numerator: Column, denominator: Column) -> Column:
 
 
 def as_text(name: str, data_type: DataType) -> Column:
-    """The column as reports show it, with booleans written True and False."""
-    text = f"string({quoted(name)})"
-    return F.expr(f"initcap({text})" if isinstance(data_type, BooleanType) else text)
+    """The column as reports show it: booleans as True and False, and missing numbers as null."""
+    if isinstance(data_type, BooleanType):
+        return F.expr(f"initcap(string({quoted(name)}))")
+    if isinstance(data_type, (DoubleType, FloatType)):
+        return F.expr(f"nvl2({finite_sql(name)}, string({quoted(name)}), NULL)")
+    return F.expr(f"string({quoted(name)})")
 
 
 def recode(value: Column | str, mapping: Mapping) -> Column:

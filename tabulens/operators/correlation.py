@@ -23,7 +23,7 @@ SEVERE_VIF = 5.0
 LARGEST_VIF = 1e12
 
 # A sum of squared deviations below this share of the plain sum of squares is rounding noise.
-_ROUNDING_SHARE = 1e-13
+_ROUNDING_SHARE = 1e-12
 _ZERO_TOLERANCE = 1e-9
 
 

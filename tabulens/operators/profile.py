@@ -75,7 +75,8 @@ def describe_approx(
         for slot in slots
     )
     described = melt_array(df.withColumns(slots).agg(F.array(*side_by_side).alias("all")), "all")
-    return described.select(name_at(names, "feature_no").alias("column_name"), "value.*").selectExpr(
+    named = described.select(name_at(names, "feature_no").alias("column_name"), "value.*")
+    return named.selectExpr(
         "column_name",
         "n",
         "mean",
@@ -97,8 +98,14 @@ def for_every_feature(df: DataFrame, names: Sequence[str]) -> DataFrame:
     return listed.join(df, "feature_no", "left")
 
 
+def distinct_values(df: DataFrame, name: str) -> DataFrame:
+    """Each `value` of a column that is not missing, once and as text."""
+    present = drop_missing(df.select(quoted(name)), [name]).distinct()
+    return present.select(as_text(name, df.schema[name].dataType).alias("value"))
+
+
 def value_counts(df: DataFrame, names: Sequence[str]) -> DataFrame:
-    """The rows `n` per `column_name` and non-null `value`, which is given as text."""
+    """The rows `n` per `column_name` and `value` that is not missing, which is given as text."""
     texts = df.select(*(as_text(name, df.schema[name].dataType).alias(name) for name in names))
     values = texts.unpivot([], None, "column_name", "value").dropna(subset=["value"])
     return values.groupBy("column_name", "value").agg(F.expr("count(*) AS n"))

@@ -1,10 +1,9 @@
 """Choosing columns by their role, and rows by value or position."""
 
-import math
 from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -61,27 +60,12 @@ def drop_missing(df: DataFrame, names: Sequence[str]) -> DataFrame:
 def filter_equals(df: DataFrame, name: str, text: str) -> DataFrame:
     """Keep the rows whose value, written as text, is exactly `text`.
 
-    Booleans are written True and False and whole doubles with '.0'; null and NaN never match.
-    The text is converted instead of the column, so the filter reaches the file scan.
+    Booleans are written True and False and whole doubles with '.0'; missing values never match.
+    The text is also compared as a value of the column's type, which the file scan can filter by.
     """
-    return df.where(_written_as(name, df.schema[name].dataType, text))
-
-
-def _written_as(name: str, data_type: T.DataType, text: str) -> Column:
-    column = F.col(quoted(name))
-    if isinstance(data_type, T.BooleanType):
-        return column == F.lit({"True": True, "False": False}.get(text))
-    if not isinstance(data_type, (T.IntegralType, T.DoubleType, T.FloatType)):
-        return as_text(name, data_type) == text
-    try:
-        number = int(text) if isinstance(data_type, T.IntegralType) else float(text)
-    except ValueError:
-        return F.lit(False)
-    if str(number) != text or math.isnan(number):
-        return F.lit(False)
-    equal = column == F.lit(text).try_cast(data_type)
-    # 0.0 and -0.0 are equal as numbers but not as texts.
-    return equal & (column.cast("string") == text) if number == 0 else equal
+    data_type = df.schema[name].dataType
+    same_value = F.col(quoted(name)) == F.lit(text).try_cast(data_type)
+    return df.where(same_value & (as_text(name, data_type) == text))
 
 
 def rows_at_positions(
@@ -118,6 +102,12 @@ def melt_array(df: DataFrame, array: str, keep: Sequence[str] = ()) -> DataFrame
     return melted.where("feature_no IS NOT NULL")
 
 
+def unpack_array(df: DataFrame, array: str, names: Sequence[str]) -> DataFrame:
+    """An array column as named columns, for the operators that take those."""
+    elements = (f"{array}[{place}] AS {quoted(name)}" for place, name in enumerate(names))
+    return df.selectExpr("*", *elements).drop(array)
+
+
 def append_rows(frames: Iterable[DataFrame], allow_missing_columns: bool = False) -> DataFrame:
     """All rows of the frames, with columns matched by name."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allow_missing_columns), frames)

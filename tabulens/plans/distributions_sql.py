@@ -81,7 +81,8 @@ WITH overall AS (
     GROUP BY ALL
 )
 SELECT origin, point, x,
-    CASE WHEN total < 1e-12 THEN NULL WHEN mass / total < 1e-12 THEN 0 ELSE mass / total END AS share
+    CASE WHEN total < 1e-12 THEN NULL
+        WHEN mass / total < 1e-12 THEN 0 ELSE mass / total END AS share
 FROM (SELECT *, sum(mass) OVER (PARTITION BY point) AS total FROM masses)
 """
 

@@ -30,7 +30,8 @@ steps AS (
 ), curves AS (
     SELECT *, row_number() OVER downwards - 1 AS point,
         (sum(fails) OVER downwards)::BIGINT AS tp, (sum(passes) OVER downwards)::BIGINT AS fp,
-        nullif(sum(fails) OVER whole, 0) AS all_fails, nullif(sum(passes) OVER whole, 0) AS all_passes
+        nullif(sum(fails) OVER whole, 0) AS all_fails,
+        nullif(sum(passes) OVER whole, 0) AS all_passes
     FROM steps
     WINDOW whole AS (PARTITION BY model), downwards AS (PARTITION BY model ORDER BY threshold DESC)
 )"""
@@ -39,14 +40,17 @@ steps AS (
 def _recall_thresholds(by: str) -> str:
     return f"""
     WITH {_SCORES}, tried AS (
-        SELECT {by}, if(step = 499, 0.99, 0.01 + step * (0.98::DOUBLE / 499)) AS threshold, label, prob
+        SELECT {by}, label, prob,
+            if(step = 499, 0.99, 0.01 + step * (0.98::DOUBLE / 499)) AS threshold
         FROM (SELECT *, unnest(range(500)) AS step FROM scores)
     ), measured AS (
         SELECT {by}, threshold, {_MEASURES}, recall >= 0.95 AS target_met
         FROM (SELECT {by}, threshold, {_CELLS} FROM tried GROUP BY ALL)
     )
     SELECT {by}, threshold, target_met, recall, "precision", f1 FROM measured
-    QUALIFY row_number() OVER (PARTITION BY {by} ORDER BY if(target_met, f1, -1) DESC, threshold) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY {by} ORDER BY if(target_met, f1, -1) DESC, threshold
+    ) = 1
     """
 
 
@@ -59,7 +63,8 @@ FROM counts
 
 CLASSIFICATION_REPORTS = f"""
 WITH {_COUNTS}, classes AS (
-    SELECT model, entry, {_MEASURES}, tp + fn AS support, (tp + tn) / (tp + fp + fn + tn) AS accuracy
+    SELECT model, entry, {_MEASURES}, tp + fn AS support,
+        (tp + tn) / (tp + fp + fn + tn) AS accuracy
     FROM (
         SELECT model, '1' AS entry, tp, fp, fn, tn FROM counts
         UNION ALL SELECT model, '0', tn, fn, fp, tp FROM counts

@@ -42,7 +42,9 @@ WITH encoded AS (
         {list(CAR_NUMERIC_FEATURES)} || ['origin_' || level FOR level IN levels] AS names,
         [{", ".join(CAR_NUMERIC_FEATURES)}]::DOUBLE[]
             || [coalesce(origin = level, false)::DOUBLE FOR level IN levels] AS numbers
-    FROM (SELECT *, (SELECT list_sort(list_distinct(list(origin)))[2:] FROM cars) AS levels FROM cars)
+    FROM (
+        SELECT *, (SELECT list_sort(list_distinct(list(origin)))[2:] FROM cars) AS levels FROM cars
+    )
 )
 SELECT car_id, feature_no::INT AS feature_no, feature, if(isfinite(v), v, NULL) AS value
 FROM (

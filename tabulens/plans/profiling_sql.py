@@ -76,7 +76,8 @@ WITH cells AS (
     {_cells(_TEXT, "{0}")} UNION ALL {_cells(_INTEGER, "{0}::VARCHAR")}
     UNION ALL {_cells(_BOOLEAN, "CASE WHEN {0} THEN 'True' WHEN NOT {0} THEN 'False' END")}
 ), counts AS (
-    SELECT dataset, column_name, value, count(*) AS n FROM cells WHERE value IS NOT NULL GROUP BY ALL
+    SELECT dataset, column_name, value, count(*) AS n
+    FROM cells WHERE value IS NOT NULL GROUP BY ALL
 )
 SELECT *, row_number() OVER (PARTITION BY dataset, column_name ORDER BY n DESC, value) AS rank
 FROM counts

@@ -5,7 +5,8 @@ _NUMBER = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
 
 _UNITS = f"""
 units AS MATERIALIZED (
-    SELECT line_no, station, (verdict = '1')::INT AS label, if(verdict = '1', 'Fail', 'Pass') AS status,
+    SELECT line_no, station, (verdict = '1')::INT AS label,
+        if(verdict = '1', 'Fail', 'Pass') AS status,
         [
             CASE WHEN regexp_full_match(field, '{_NUMBER}') AND isfinite(try_cast(field AS DOUBLE))
                 THEN try_cast(field AS DOUBLE) END

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tabulens.functions.arrays import null_count
 from tabulens.functions.fields import has_more_fields_than, parse_numbers, split_fields
 from tabulens.functions.scalars import recode
-from tabulens.sources.text_files import pair_lines
+from tabulens.sources.text_files import pair_by_position, read_lines, read_matrix
 
 SENSOR_COUNT = 590
 SENSOR_NAMES = tuple(f"Sensor_{number}" for number in range(SENSOR_COUNT))
@@ -83,8 +83,11 @@ def quarantine(
     return both.selectExpr("line_no", reason, *texts).where("reason IS NOT NULL")
 
 
+def read_labels(spark: SparkSession, path: str) -> DataFrame:
+    """A keyless file of verdict lines, as `row_index` and `label`."""
+    return read_lines(spark, path).select("row_index", parse_label("line").alias("label"))
+
+
 def read_sensor_files(spark: SparkSession, sensor_path: str, label_path: str) -> DataFrame:
     """Pair two keyless text files by position, as `row_index`, `label` and `readings`."""
-    return pair_lines(spark, sensor_path, label_path).select(
-        "row_index", parse_label("right").alias("label"), parse_numbers("left").alias("readings")
-    )
+    return pair_by_position(read_labels(spark, label_path), read_matrix(spark, sensor_path))

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tabulens.functions.fields import parse_numbers
 from tabulens.operators.ordering import number_runs
-from tabulens.runtime import map_concurrently
+from tabulens.runtime import run_concurrently
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -17,12 +18,14 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return number_runs(lines, ["file", "offset"], "row_index").select("row_index", "line")
 
 
-def pair_lines(spark: SparkSession, left_path: str, right_path: str) -> DataFrame:
-    """The i-th lines of two files as `row_index`, `left` and `right`; the counts must agree."""
-    left, right = map_concurrently(spark, lambda p: read_lines(spark, p), [left_path, right_path])
-    n_left, n_right = map_concurrently(spark, lambda lines: lines.count(), [left, right])
+def read_matrix(spark: SparkSession, path: str) -> DataFrame:
+    """A headerless file of numbers separated by white space, as `row_index` and `readings`."""
+    return read_lines(spark, path).select("row_index", parse_numbers("line").alias("readings"))
+
+
+def pair_by_position(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Join the rows of two files by `row_index`. Files of unequal length are refused."""
+    n_left, n_right = run_concurrently(left.sparkSession, left.count, right.count)
     if n_left != n_right:
-        raise ValueError(f"{left_path} has {n_left} lines, but {right_path} has {n_right}.")
-    return left.withColumnRenamed("line", "left").join(
-        right.withColumnRenamed("line", "right"), "row_index"
-    )
+        raise ValueError(f"Cannot pair a file of {n_left} lines with one of {n_right} lines.")
+    return left.join(right, "row_index")

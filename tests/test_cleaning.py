@@ -58,7 +58,8 @@ def test_scaling_fills_then_standardizes_and_survives_saving(spark, table):
 
 
 def test_gaps_are_filled_by_median_mode_and_constant(spark, table):
-    rows = [(1.0, "b", "x"), (2.0, "b", ""), (3.0, "a", None), (4.0, "a", "x"), (math.nan, None, "x")]
+    rows = [(1.0, "b", "x"), (2.0, "b", ""), (3.0, "a", None), (4.0, "a", "x")]
+    rows.append((math.nan, None, "x"))
     df = table(rows, "age double, port string, town string").selectExpr("*", "string(NULL) AS gone")
     imputation = Imputation.fit(df, ["age"], ["port", "gone"], {"town": "Unknown"})
     assert Imputation.from_table(imputation.to_table(spark)) == imputation

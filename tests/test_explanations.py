@@ -100,7 +100,8 @@ def test_what_if_results_equal_rescoring_changed_rows(model, matrix, rows):
     assert grids["steps"].tolist() == np.unique(matrix[:, 1])[:-1].tolist()
     assert grids["wide"] == pytest.approx(np.linspace(*np.nanpercentile(matrix[:, 0], [5, 95]), 8))
 
-    curves = sorted(rows.select("row", dependence.ice_curve(model, "steps", grids["steps"])).collect())
+    ice = dependence.ice_curve(model, "steps", grids["steps"])
+    curves = sorted(rows.select("row", ice).collect())
     expected = np.column_stack([outputs_with(model, matrix, steps=v) for v in grids["steps"]])
     assert np.array([curve for _, curve in curves]) == pytest.approx(expected)
 
@@ -121,8 +122,8 @@ def test_what_if_results_equal_rescoring_changed_rows(model, matrix, rows):
 def test_waterfalls_lead_from_the_base_value_to_the_output(model, explained, values, bars):
     found = attributions.waterfalls(explained, NAMES, model.base_value, ["row"], bars).toPandas()
     for row, steps in found.sort_values("step").groupby("row"):
-        order = np.argsort(-np.abs(values[row]), kind="stable")
-        expected = [NAMES[i] for i in order] if bars > 6 else [*(NAMES[i] for i in order[:3]), "other"]
+        ranked = [NAMES[i] for i in np.argsort(-np.abs(values[row]), kind="stable")]
+        expected = ranked if bars >= len(NAMES) else [*ranked[: bars - 1], "other"]
         assert steps["feature"].tolist() == expected
         assert steps["step"].tolist() == list(range(1, len(expected) + 1))
         assert steps["start_value"].tolist() == [*steps["end_value"][1:], model.base_value]
@@ -153,7 +154,8 @@ def test_importance_and_its_binned_summary(matrix, explained, values):
         bins = np.nan_to_num(np.minimum(2, np.floor(3 * share + 1e-9)), nan=-1)
         own = values[bins == row.bin, NAMES.index(row.feature)]
         assert row.feature == ranked[row.rank - 1].feature
-        assert row[3:] == pytest.approx((len(own), own.mean(), own.min(), np.median(own), own.max()))
+        assert row.n == len(own)
+        assert row[4:] == pytest.approx((own.mean(), own.min(), np.median(own), own.max()))
 
 
 def test_the_car_report_follows_from_its_saved_predictions(spark, data_dir, tmp_path):

@@ -56,7 +56,7 @@ def test_the_approximate_area_keeps_its_bound(table):
         "crowded": 0.5 + signal * 1e-9,
         "mostly tied": np.where(signal < 0.8, 0.1, signal),
     }
-    rows = [(name, *row) for name, p in variants.items() for row in zip(labels.tolist(), p.tolist())]
+    rows = [(name, *row) for name, prob in variants.items() for row in zip(labels, prob)]
     found = keyed(auc_approx(table([*rows, ("no fails", 0, 0.2)], SCHEMA), ["model"]), "model")
     assert found["no fails"][1:] == (1, 0, None)
     for name, prob in variants.items():

@@ -56,6 +56,18 @@ def test_filters_match_the_written_value(mixed, name, text, ids):
     assert set(keyed(selection.filter_equals(mixed, name, text), "id")) == ids
 
 
+def test_every_distinct_value_works_as_a_filter(table):
+    df = table(zip([30.0, 30.0, 1e10, 0.1 + 0.2, math.nan, None]), "size double")
+    texts = [row.value for row in profile.distinct_values(df, "size").collect()]
+    assert sorted(selection.filter_equals(df, "size", text).count() for text in texts) == [1, 1, 2]
+
+
+def test_arrays_unpack_into_named_columns(table):
+    df = table([(1, [2.0, None])], "id int, readings array<double>")
+    unpacked = selection.unpack_array(df, "readings", ["Sensor_0", "Sensor_7"])
+    assert unpacked.first().asDict() == {"id": 1, "Sensor_0": 2.0, "Sensor_7": None}
+
+
 def test_filters_reach_the_file_scan(spark, data_dir):
     plan = physical_plan(profiling.filter_by_value(spark, data_dir))
     for pushed in ("EqualTo(class,First)", "EqualTo(age,30.0)", "EqualTo(sibsp,2)"):

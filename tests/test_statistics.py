@@ -54,7 +54,8 @@ def test_joint_density_and_its_contours_are_close_to_the_exact_ones(table):
     cloud = np.vstack([cloud, np.tile(cloud[0], (250, 1)), [[12_000, 20]]])
     rows = [("cloud", x, y) for x, y in cloud.tolist()]
     rows += [("line", 0.1 * i, 0.3 * i + 1) for i in range(9)] + [("cloud", None, 1.0)]
-    grid = materialize(joint_density(table(rows, "kind string, x double, y double"), ["kind"], *"xy"))
+    df = table(rows, "kind string, x double, y double")
+    grid = materialize(joint_density(df, ["kind"], "x", "y"))
 
     found = grid.toPandas()
     exact = brute_force.joint_density(cloud, found[["x", "y"]].to_numpy())

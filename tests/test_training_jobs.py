@@ -9,7 +9,6 @@ import pyarrow.parquet as pq
 import pytest
 
 from tabulens import cli
-from tabulens.models import tuning
 from tabulens.models.learners import BoostedClassifier
 from tabulens.plans import explanation, failure_report, sampling, table_training, wafer_training
 from tabulens.plans.failure_training import FINALISTS, SearchBudgets, sensor_failure_training
@@ -19,17 +18,19 @@ from tests.comparing import keyed
 
 SMALL = BoostedClassifier(trees=4, max_depth=2, pos_weight=3.0)
 SMALL_GRID = {"max_depth": (2,), "trees": (2, 4)}
+SMALL_FORESTS = {"max_depth": (1, 5), "trees": (9,)}
 SMALL_BUDGETS = SearchBudgets(
     null_runs=2, narrow_grid=SMALL_GRID, wide_grid=SMALL_GRID, grid_around=lambda _: SMALL_GRID
 )
 JOBS = {
     "failures": (sensor_failure_training, SMALL_BUDGETS),
     "cars": (table_training.car_mpg_training, {"max_depth": (1, 4), "trees": (2, 6)}),
-    "passengers": (table_training.passenger_survival_training, {"max_depth": (1, 5), "trees": (9,)}),
+    "passengers": (table_training.passenger_survival_training, SMALL_FORESTS),
     "prepared": (sampling.train_test_preparation,),
     "baseline": (wafer_training.logistic_baseline_round,),
     "boosted": (wafer_training.boosted_classifier_fit, SMALL),
-    "search": (wafer_training._search_for_recall, tuning.candidates(SMALL, SMALL_GRID)),
+    "search": (wafer_training.narrow_grid_search, SMALL_GRID),
+    "honest search": (wafer_training.narrow_grid_search, SMALL_GRID, True),
     "strategies": (wafer_training.strategy_comparison, SMALL),
     "threshold": (wafer_training.cv_recall_threshold, SMALL),
     "null": (wafer_training.null_importance, SMALL, 4),
@@ -126,13 +127,22 @@ def test_a_detector_is_saved_with_its_scaling(results, saved):
 def test_only_the_best_candidate_meets_the_test_rows(results, saved):
     search, scores = results["search"], saved("search", "test_scores")
     (best,) = search[search["best"]].itertuples()
-    assert best.mean_recall == search["mean_recall"].max() == pytest.approx(np.mean(best.fold_recalls))
+    assert best.mean_recall == search["mean_recall"].max()
+    assert best.mean_recall == pytest.approx(np.mean(best.fold_recalls))
     assert best.test_auc == pytest.approx(brute_force.auc(scores["label"], scores["prob"]))
     assert search["test_auc"].count() == 1
 
 
+def test_folding_first_measures_recall_on_real_failures_only(results):
+    failures = results["threshold"].sort_values("fold")["n_fail"].to_numpy()
+    caught = np.stack(results["honest search"]["fold_recalls"]) * failures
+    assert caught == pytest.approx(caught.round())
+    assert results["honest search"]["mean_recall"].max() < results["search"]["mean_recall"].min()
+
+
 def test_strategies_are_judged_by_their_saved_scores(results, saved):
-    variants, scores = results["strategies"].set_index("variant"), saved("strategies", "test_scores")
+    variants = results["strategies"].set_index("variant")
+    scores = saved("strategies", "test_scores")
     for row in variants.itertuples():
         assert_quality_follows_from(scores[scores["variant"] == row.Index], row)
     assert variants["n_features"]["smote_selected"] == len(saved("strategies", "selected_features"))
@@ -200,9 +210,9 @@ def test_an_unfinished_run_gives_no_report(spark, tmp_path):
 
 def test_the_command_line_runs_a_job_and_saves_its_result(spark, data_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda: spark)
-    cli.main(["model_gain_importance", "--data-dir", data_dir, "--output-dir", str(tmp_path)])
-    result = pd.read_parquet(tmp_path / "result.parquet")
+    cli.main(["model_gain_importance", "--data-dir", data_dir, "--result-dir", str(tmp_path)])
+    result = pd.read_parquet(tmp_path / "model_gain_importance.parquet")
     assert result.groupby("model")["importance"].sum().to_numpy() == pytest.approx(1)
 
     arguments = ["sensor_failure_training", "--data-dir", "in", "--budgets", '{"wide": 7}']
-    assert cli._parser().parse_args(arguments).budgets == SearchBudgets(wide=7)
+    assert cli.build_parser().parse_args(arguments).budgets == SearchBudgets(wide=7)
