@@ -3,14 +3,10 @@
 The game is the path-dependent one of Lundberg et al. (2020): at a split on a known feature the
 row follows its own branch, and at any other split both branches count by their cover.
 
-A Shapley value is the integral over t in [0, 1] of a feature's expected effect when each other
-feature is known with probability t (Owen 1972). For a tree that effect is a polynomial in t of
-degree below the depth, so a few Gauss-Legendre points give the integral exactly, in one walk
-through the tree for a whole batch of rows.
+Shapley values add up over leaves. All that a leaf needs to know of a row is which features on its
+path turn the row away, so each leaf's values are worked out once per such pattern and looked up.
 """
 
-from typing import NamedTuple
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
@@ -20,14 +16,17 @@ from tabulens.functions.arrays import to_lists, to_matrix
 from tabulens.functions.scalars import NEGLIGIBLE
 from tabulens.models.ensemble import Tree, TreeModel
 
+# The features on one path, which must fit the bits of an integer.
+MAX_PATH_FEATURES = 62
+
+
+def _gauss_legendre(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Points and weights that integrate polynomials of degree below 2 * size over [0, 1]."""
+    points, weights = np.polynomial.legendre.leggauss(size)
+    return (points.reshape(-1, 1, 1) + 1) / 2, weights.reshape(-1, 1, 1) / 2
 
-class _Passage(NamedTuple):
-    """How rows get through a path's splits on one feature."""
 
-    if_unknown: float = 1.0
-    if_known: np.ndarray | bool = True
-    chance: np.ndarray | float = 1.0
-    relative_effect: np.ndarray | float = 0.0
+_QUADRATURE = {size: _gauss_legendre(size) for size in range(1, MAX_PATH_FEATURES // 2 + 1)}
 
 
 def attributions(model: TreeModel, features: Column | str = "features") -> Column:
@@ -65,29 +64,42 @@ def _tree_values(tree: Tree, columns: np.ndarray, rows: np.ndarray) -> dict[int,
     """The Shapley values of the given rows, for each feature that the tree splits on."""
     readings = {f: columns[f, rows] for f in np.unique(tree.feature[~tree.is_leaf]).tolist()}
     values = {feature: np.zeros(len(rows)) for feature in readings}
-    players = max(1, min(len(readings), len(tree.levels()) - 1))
-    points, weights = np.polynomial.legendre.leggauss((players + 1) // 2)
-    t = (points[:, np.newaxis] + 1) / 2
 
-    def expected_output(node: int, reach: np.ndarray, path: dict[int, _Passage]) -> np.ndarray:
+    def walk(node: int, turned_away: np.ndarray, cover_shares: dict[int, float]) -> None:
+        """Bit i of `turned_away` stands for the i-th feature of `cover_shares`."""
         feature = int(tree.feature[node])
         if feature < 0:
-            return tree.value[node] * reach
-        before = path.get(feature, _Passage())
+            shares = np.array(list(cover_shares.values()))
+            for own, term in zip(cover_shares, _leaf_values(tree.value[node], shares, turned_away)):
+                values[own] += term
+            return
         to_left = tree.goes_left(node, readings[feature])
-        reach_by_others = reach / before.chance
-        total = 0.0
-        for child, follows in ((tree.left[node], to_left), (tree.right[node], ~to_left)):
-            if_unknown = before.if_unknown * tree.cover[child] / tree.cover[node]
-            if_known = before.if_known & follows
-            effect = if_known - if_unknown
-            chance = if_unknown + t * effect
-            after = _Passage(if_unknown, if_known, chance, effect / chance)
-            below = expected_output(child, reach_by_others * chance, path | {feature: after})
-            # For the leaves below, this split replaces what an earlier one on the feature added.
-            values[feature] += (below * (after.relative_effect - before.relative_effect)).sum(0)
-            total = total + below
-        return total
-
-    expected_output(0, weights[:, np.newaxis] / 2, {})
+        for child, strays in ((tree.left[node], ~to_left), (tree.right[node], to_left)):
+            share = cover_shares.get(feature, 1.0) * tree.cover[child] / tree.cover[node]
+            path = cover_shares | {feature: share}
+            walk(child, turned_away | strays * (1 << list(path).index(feature)), path)
+
+    if readings:
+        walk(0, np.zeros(len(rows), np.int64), {})
     return values
+
+
+def _leaf_values(value: float, cover_shares: np.ndarray, turned_away: np.ndarray) -> np.ndarray:
+    """A leaf's part in the Shapley values, by feature of its path and by row.
+
+    A Shapley value is the integral over t in [0, 1] of a feature's expected effect when each other
+    feature is known with probability t (Owen 1972). Here that effect is a polynomial in t.
+    """
+    players = len(cover_shares)
+    if players > MAX_PATH_FEATURES:
+        raise ValueError(f"Cannot explain a path over more than {MAX_PATH_FEATURES} features.")
+    tabulate = 2**players <= len(turned_away)
+    patterns = np.arange(2**players) if tabulate else turned_away
+    if_known = 1 - ((patterns >> np.arange(players)[:, np.newaxis]) & 1)
+    if_unknown = cover_shares[:, np.newaxis]
+
+    t, weights = _QUADRATURE[(players + 1) // 2]
+    passes = if_unknown + t * (if_known - if_unknown)
+    passes_others = (weights * passes.prod(axis=1, keepdims=True) / passes).sum(axis=0)
+    by_pattern = value * (if_known - if_unknown) * passes_others
+    return by_pattern.take(turned_away, axis=1) if tabulate else by_pattern

@@ -242,8 +242,8 @@ def score_wafers(
 def prediction_cards(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Each tested wafer's actual and predicted verdict, with its probability and attributions."""
     wafers = _wafers(spark, data_dir, model_dir)
-    cards = _with_verdict(wafers).where("label IN (0, 1)").drop("features", "log_odds")
-    return row_positions(materialize(cards), ["wafer_id"], "row_index").select(
+    tested = row_positions(wafers.rows.where("label IN (0, 1)"), ["wafer_id"], "row_index")
+    return _with_verdict(ModelInputs(wafers.model, tested)).select(
         "wafer_id",
         "row_index",
         status_of("label").alias("actual"),
