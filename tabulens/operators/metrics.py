@@ -158,10 +158,10 @@ def select_winners(
     target: float = RECALL_TARGET,
 ) -> DataFrame:
     """Each group's row with the best F1 among those with `target_met`, else the best recall."""
-    judged = with_measures(counts).withColumn("target_met", F.col("recall") >= target)
+    measured = with_measures(counts).withColumn("target_met", F.col("recall") >= target)
     merit = F.when(F.col("target_met"), exact_f1()).otherwise(
         exact_ratio(F.col("tp"), F.expr("tp + fn"))
     )
     best_first = Window.partitionBy(*by).orderBy(F.desc("target_met"), merit.desc(), *tie_breakers)
-    placed = judged.withColumn("_place", F.row_number().over(best_first))
+    placed = measured.withColumn("_place", F.row_number().over(best_first))
     return placed.where("_place = 1").drop("_place")

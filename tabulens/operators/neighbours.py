@@ -10,13 +10,22 @@ Rows have a unique `row_id`, a `label` and an array of `features` without gaps.
 
 import math
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tabulens.functions.arrays import literal_array, to_lists, to_matrix
+from tabulens.functions.distances import (
+    cells_within,
+    closest_centres,
+    in_slices,
+    nearest_in_block,
+    rough_distances,
+)
 from tabulens.functions.draws import DEFAULT_SEED, shuffle_key, uniform_index
 from tabulens.runtime import collect_bounded, materialize
 
@@ -28,9 +37,15 @@ CALIBRATION_QUERIES = 400
 
 _KMEANS_STEPS = 8
 _MAX_TASKS = 100_000
-_QUERIES_AT_ONCE = 128
-# Distances from a matrix product carry rounding errors; bounds are widened by this share.
-_SLACK = 1e-12
+_CANDIDATES = pa.schema(
+    {
+        "row_id": pa.int64(),
+        "distance": pa.float64(),
+        "neighbour_id": pa.int64(),
+        "label": pa.int32(),
+        "cell": pa.int32(),
+    }
+)
 
 
 @dataclass(frozen=True)
@@ -86,7 +101,7 @@ class NeighbourIndex:
         known = sample.join(exact, "row_id").select("features", "neighbours.cell")
         needed = []
         for features, cells in collect_bounded(known, CALIBRATION_QUERIES, "sampled queries"):
-            distances = _squared_distances(np.array([features]), self.centres)[0]
+            distances = rough_distances(np.array([features]), self.centres)[0]
             needed += [np.count_nonzero(distances <= distances[cell]) for cell in cells]
         for_recall = np.quantile(needed or [1], recall, method="higher")
         for_k = np.searchsorted(np.cumsum(np.sort(self.cell_sizes)), self.k + 1) + 1
@@ -126,7 +141,7 @@ class NeighbourIndex:
             .cogroup(meet(self.points, "row_id", "point_block", "visit_block").groupBy(*keys))
             .applyInArrow(
                 lambda visiting, resident: _search_block(visiting, resident, k),
-                "row_id bigint, distance double, neighbour_id bigint, label int, cell int",
+                from_arrow_schema(_CANDIDATES),
             )
         )
 
@@ -152,20 +167,12 @@ def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return to_matrix(lists, len(lists[0]))
 
 
-def _squared_distances(rows: np.ndarray, others: np.ndarray) -> np.ndarray:
-    distances = (-2 * rows) @ others.T
-    distances += np.einsum("ij,ij->i", others, others)
-    distances += np.einsum("ij,ij->i", rows, rows)[:, np.newaxis]
-    return distances
-
-
 def _kmeans(sample: pa.Table, cells: int) -> np.ndarray:
     """Centres from a bounded sample. They decide the speed of an exact search, not its result."""
     rows = _matrix(sample["features"])
     centres = rows[:cells]
     for _ in range(_KMEANS_STEPS):
-        parts = np.array_split(rows, math.ceil(len(rows) / BLOCK_ROWS))
-        cell = np.concatenate([_squared_distances(part, centres).argmin(axis=1) for part in parts])
+        cell = in_slices(partial(closest_centres, centres=centres, count=1), rows)[:, 0]
         centres = np.array([rows[cell == number].mean(axis=0) for number in np.unique(cell)])
     return centres
 
@@ -176,8 +183,8 @@ def _closest_cells(centres: np.ndarray, count: int) -> Column:
 
     @F.arrow_udf("array<int>")
     def closest_cells(features: pa.Array) -> pa.Array:
-        distances = _squared_distances(to_matrix(features, centres.shape[1]), centres)
-        return to_lists(distances.argpartition(count - 1, axis=1)[:, :count].astype(np.int32))
+        closest = partial(closest_centres, centres=centres, count=count)
+        return to_lists(in_slices(closest, _matrix(features)))
 
     return closest_cells("features")
 
@@ -187,44 +194,21 @@ def _cells_in_reach(centres: np.ndarray) -> Column:
 
     @F.arrow_udf("array<int>")
     def cells_in_reach(features: pa.Array, reach: pa.Array, searched: pa.Array) -> pa.Array:
-        rows = to_matrix(features, centres.shape[1])
-        distances = _squared_distances(rows, centres)
-        slack = _SLACK * ((rows**2).sum(axis=1, keepdims=True) + (centres**2).sum(axis=1).max())
-        spacing = np.abs(_squared_distances(centres[distances.argmin(axis=1)], centres)) + slack
-        # The border to a cell lies (extra squared distance) / (2 * spacing of centres) away.
-        extra = np.maximum(distances - distances.min(axis=1, keepdims=True) - slack, 0.0)
-        within = extra**2 <= 4 * spacing * reach.to_numpy()[:, np.newaxis]
-        within &= np.arange(len(centres)) != searched.to_numpy()[:, np.newaxis]
-        offsets = np.append(0, np.cumsum(within.sum(axis=1))).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, np.nonzero(within)[1].astype(np.int32))
+        within = partial(cells_within, centres=centres)
+        near = in_slices(within, _matrix(features), reach.to_numpy())
+        near &= np.arange(len(centres)) != searched.to_numpy()[:, np.newaxis]
+        offsets = np.append(0, np.cumsum(near.sum(axis=1))).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, np.nonzero(near)[1].astype(np.int32))
 
     return cells_in_reach("features", "reach", F.expr("coalesce(get(neighbours, 0).cell, -1)"))
 
 
 def _search_block(visits: pa.Table, points: pa.Table, k: int) -> pa.Table:
     """The k nearest other points of one block for each visiting query, within its reach."""
-    asking, found, distances = [np.zeros(0, int)], [np.zeros(0, int)], [np.zeros(0)]
-    if visits.num_rows and points.num_rows:
-        queries, targets = _matrix(visits["query"]), _matrix(points["features"])
-        query_ids, point_ids = visits["query_id"].to_numpy(), points["row_id"].to_numpy()
-        reach = visits["reach"].to_numpy()
-        slack = _SLACK * ((queries**2).sum(axis=1) + (targets**2).sum(axis=1).max())
-        last = min(k, len(targets) - 1)
-        for start in range(0, len(queries), _QUERIES_AT_ONCE):
-            part = slice(start, start + _QUERIES_AT_ONCE)
-            rough = _squared_distances(queries[part], targets)
-            limit = np.minimum(np.partition(rough, last, axis=1)[:, last], reach[part])
-            query, point = np.nonzero(rough <= (limit + slack[part])[:, np.newaxis])
-            query = query + start
-            is_other = query_ids[query] != point_ids[point]
-            query, point = query[is_other], point[is_other]
-            exact = ((queries[query] - targets[point]) ** 2).sum(axis=1)
-            order = np.lexsort((point_ids[point], exact, query))
-            best = order[np.arange(len(order)) - np.searchsorted(query, query) < k]
-            asking.append(query[best])
-            found.append(point[best])
-            distances.append(exact[best])
-    ids = visits["query_id"].take(np.concatenate(asking))
-    chosen = points.select(["row_id", "label", "cell"]).take(np.concatenate(found))
-    names = ["row_id", "distance", "neighbour_id", "label", "cell"]
-    return pa.table([ids, np.concatenate(distances), *chosen.columns], names)
+    if not (visits.num_rows and points.num_rows):
+        return _CANDIDATES.empty_table()
+    block = {"points": _matrix(points["features"]), "point_ids": points["row_id"].to_numpy()}
+    queries = _matrix(visits["query"]), visits["query_id"].to_numpy(), visits["reach"].to_numpy()
+    found = in_slices(partial(nearest_in_block, **block, k=k), *queries)
+    chosen = points.select(["row_id", "label", "cell"]).take(found["point"])
+    return pa.table([found["query_id"], found["distance"], *chosen.columns], schema=_CANDIDATES)

@@ -45,7 +45,7 @@ class Pruning:
         max_missing_share: float = MAX_MISSING_SHARE,
         max_correlation: float = MAX_CORRELATION,
     ) -> "Pruning":
-        """Judge the elements of an array column.
+        """Decide on the elements of an array column.
 
         A feature is sparse if more than `max_missing_share` of it is missing, and constant if it
         has at most one value. The others are filled with their median. One of them is correlated

@@ -57,13 +57,13 @@ boxes AS (
     SELECT class, quantile_cont(fare, 0.25) AS q1, median(fare) AS median,
         quantile_cont(fare, 0.75) AS q3, 1.5 * (q3 - q1) + 1e-9 AS reach
     FROM fares GROUP BY class
-), judged AS (
+), fenced AS (
     SELECT *, fare BETWEEN q1 - reach AND q3 + reach AS inside FROM fares JOIN boxes USING (class)
 )
 SELECT class, count(*) AS n, q1, median, q3, least(q1, min(fare) FILTER (inside)) AS whisker_low,
     greatest(q3, max(fare) FILTER (inside)) AS whisker_high,
     count(*) FILTER (NOT inside) AS n_outliers
-FROM judged GROUP BY class, q1, median, q3
+FROM fenced GROUP BY class, q1, median, q3
 """
 
 ORIGIN_SHARES = f"""

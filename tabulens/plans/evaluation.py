@@ -1,4 +1,4 @@
-"""Jobs that judge models by the scores they gave to held-out samples.
+"""Jobs that evaluate models by the scores they gave to held-out samples.
 
 `holdout_scores` has the scores, and `candidates` registers each model's experiment and threshold.
 Jobs that need a threshold cover only registered models.

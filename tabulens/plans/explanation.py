@@ -1,7 +1,7 @@
 """Jobs that score and explain whole tables with stored tree models. Nothing is refitted.
 
-Models come from `model_dir`, by default the data folder. The output folder of a training job
-serves as well.
+Models come from `model_dir`, by default the data folder. The folder `model` in the output of a
+training job serves as well.
 """
 
 from dataclasses import dataclass

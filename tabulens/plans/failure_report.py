@@ -18,7 +18,7 @@ from tabulens.plans.failure_training import DETECTOR, EXPLORATION
 from tabulens.plans.sensors import exploration_summary
 from tabulens.runtime import map_concurrently
 from tabulens.sources.datasets import sensor_units
-from tabulens.sources.model_store import load_model
+from tabulens.sources.model_store import load_model, model_folder
 from tabulens.sources.sensor_exports import status_of
 from tabulens.sources.tables import ResultFolder
 
@@ -58,7 +58,7 @@ def sensor_results_report(
     """
     run = _finished_run(spark, run_dir)
     bundle = run.subfolder(EXPLORATION)
-    model = load_model(spark, run_dir, DETECTOR)
+    model = load_model(spark, model_folder(run_dir), DETECTOR)
     saved = dict(zip(SAVED_SECTIONS, map_concurrently(spark, run.read, SAVED_SECTIONS)))
     rivals = saved["round_log"].where("winner OR round_name = 'R0'")
 
@@ -111,7 +111,7 @@ def score_sensor_units(spark: SparkSession, data_dir: str, run_dir: str) -> Data
     run = _finished_run(spark, run_dir)
     cleaning = Scaling.from_table(run.subfolder(EXPLORATION).read("scaling"))
     scaling = Scaling.from_table(run.read("scaling"))
-    model = load_model(spark, run_dir, DETECTOR)
+    model = load_model(spark, model_folder(run_dir), DETECTOR)
     units = (
         sensor_units(spark, data_dir)
         .withColumn("scaled", scaling.standardized(cleaning.filled("readings")))

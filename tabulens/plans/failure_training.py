@@ -6,6 +6,7 @@ of the test rows.
 """
 
 import json
+import logging
 from collections.abc import Callable, Mapping
 from dataclasses import asdict, dataclass, field, replace
 
@@ -24,7 +25,7 @@ from tabulens.operators.selection import append_rows
 from tabulens.plans.explanation import ModelInputs
 from tabulens.plans.sensors import save_exploration
 from tabulens.runtime import collect_bounded, local_table, materialize, run_concurrently
-from tabulens.sources.model_store import read_model_tables, save_model
+from tabulens.sources.model_store import model_tables, save_model
 from tabulens.sources.tables import ResultFolder
 
 DETECTOR = "sensor_failure"
@@ -43,6 +44,8 @@ STRATEGIES = {
 }
 FINALISTS = ("R5", "R6a", "R6b")
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class SearchBudgets:
@@ -78,25 +81,14 @@ def sensor_failure_training(
     names = save_exploration(data_dir, bundle).names
     cleaned = bundle.read("cleaned").selectExpr("line_no AS row_id", "label", "features")
     data = PreparedData.of(cleaned, names)
-    stored = output.write_all(
-        {
-            "information": mutual_information(data.train, names),
-            "class_counts": data.class_counts(),
-            "scaling": data.scaling.to_table(spark),
-        }
-    )
-    leaders = most_informative(stored["information"]).select("rank", "feature")
-    informative = [name for _, name in sorted(collect_bounded(leaders, TOP_FEATURES, "sensors"))]
+    output.write_all({"class_counts": data.class_counts(), "scaling": data.scaling.to_table(spark)})
 
-    trials = run_trials(data, data.on(informative or names), budgets)
-    counts = _save_evaluation(output, trials)
-    finalists = counts.where(F.col("round_name").isin(*FINALISTS))
-    winner = materialize(metrics.select_winners(finalists, [], ["round_name"]))
-    winner_name = winner.first().round_name
-    output.write("intervals", metrics.bootstrap_intervals(winner, ["round_name"]))
-    _save_winner(output, trials[winner_name], budgets.null_runs)
+    trials = run_trials(data, data.on(_informative_sensors(output, data)), budgets)
+    winner = _pick_winner(output, _save_evaluation(output, trials))
+    logger.info("%s wins with %s", winner, trials[winner].quality)
+    _save_winner(output, trials[winner], budgets.null_runs)
 
-    log = output.write("round_log", _log(spark, trials, winner_name))
+    log = output.write("round_log", _log(spark, trials, winner))
     _set_status(output, "finished")
     return log.drop("strategy", "sampler", "threshold_method")
 
@@ -155,6 +147,22 @@ def _set_status(output: ResultFolder, status: str) -> None:
     output.write("run_status", local_table(output.spark, [[status]], "status string"))
 
 
+def _informative_sensors(output: ResultFolder, data: PreparedData) -> list[str]:
+    """Save each sensor's `information` and name the best; all of them if none has any."""
+    scores = output.write("information", mutual_information(data.train, data.names))
+    leaders = most_informative(scores).select("rank", "feature")
+    ranked = sorted(collect_bounded(leaders, TOP_FEATURES, "sensors"))
+    return [row.feature for row in ranked] or list(data.names)
+
+
+def _pick_winner(output: ResultFolder, counts: DataFrame) -> str:
+    """Name the best of the finalists by their confusion counts, and save its `intervals`."""
+    finalists = counts.where(F.col("round_name").isin(*FINALISTS))
+    winner = metrics.select_winners(finalists, by=[], tie_breakers=["round_name"])
+    intervals = output.write("intervals", metrics.bootstrap_intervals(winner, ["round_name"]))
+    return intervals.first().round_name
+
+
 def _by_round(tables: Mapping[str, DataFrame]) -> DataFrame:
     return append_rows(
         table.select(F.lit(name).alias("round_name"), "*") for name, table in tables.items()
@@ -217,7 +225,7 @@ def _save_winner(output: ResultFolder, winner: Trial, null_runs: int) -> None:
         {
             "best_params": tuning.settings_table(spark, winner.learner),
             "attribution_importance": attributions.importance(explained, model.features),
-            "gain_importance": gain_importance(*read_model_tables(spark, output.path)),
+            "gain_importance": gain_importance(*model_tables(spark, [model])),
             "null_importance": null_importance(winner.learner, training, null_runs, model),
         }
     )

@@ -26,14 +26,14 @@ _MISSING = f"""{_UNITS}, missing AS (
     FROM cells GROUP BY sensor_no
 )"""
 
-_PRUNED = f"""{_UNITS}, judged AS (
+_PRUNED = f"""{_UNITS}, checked AS (
     SELECT sensor_no, median(v) AS middle,
         CASE WHEN 2 * count(v) < count(*) THEN 'sparse'
             WHEN count(DISTINCT v) <= 1 THEN 'constant' END AS fault
     FROM cells GROUP BY sensor_no
 ), filled AS MATERIALIZED (
     SELECT line_no, label, status, sensor_no, coalesce(v, middle) AS v
-    FROM cells JOIN judged USING (sensor_no) WHERE fault IS NULL
+    FROM cells JOIN checked USING (sensor_no) WHERE fault IS NULL
 ), partners AS (
     SELECT sensor_no, min(earlier) AS partner_no FROM (
         SELECT a.sensor_no, b.sensor_no AS earlier
@@ -102,7 +102,7 @@ WITH {_PRUNED}
 SELECT 'Sensor_' || sensor_no AS sensor,
     coalesce(fault, if(partner_no IS NULL, 'kept', 'correlated')) AS verdict,
     if(fault IS NULL, middle, NULL) AS fill_value, 'Sensor_' || partner_no AS partner
-FROM judged LEFT JOIN partners USING (sensor_no)
+FROM checked LEFT JOIN partners USING (sensor_no)
 """
 
 CLEANED_UNITS = f"""

@@ -63,8 +63,14 @@ def model_tables(spark: SparkSession, models: Sequence[TreeModel]) -> tuple[Data
     return local_table(spark, entries, MODELS_SCHEMA), spark.createDataFrame(numbered, NODES_SCHEMA)
 
 
-def save_model(folder: ResultFolder, model: TreeModel) -> TreeModel:
-    """Store a model, and return it as reloaded from there."""
+def model_folder(output_dir: str) -> str:
+    """Where a job keeps its model: apart, so it never replaces the models of a data folder."""
+    return f"{str(output_dir).rstrip('/')}/model"
+
+
+def save_model(output: ResultFolder, model: TreeModel) -> TreeModel:
+    """Store a model in the `model_folder` of a job's output, and return it as reloaded."""
+    folder = ResultFolder(output.spark, model_folder(output.path))
     entries, nodes = model_tables(folder.spark, [model])
     folder.write_all({"stored_models": entries, "tree_nodes": nodes})
     return load_model(folder.spark, folder.path, model.name)

@@ -67,13 +67,13 @@ def quarantine(
 ) -> DataFrame:
     """Each `line_no` that gives no unit, with the `reason` and the text of its unusable lines."""
 
-    def judged(lines: DataFrame, fault: Column, kind: str) -> DataFrame:
+    def checked(lines: DataFrame, fault: Column, kind: str) -> DataFrame:
         text = F.when(fault.isNotNull(), F.col("line"))
         entry = F.struct(fault.alias("fault"), text.alias("line")).alias(kind)
         return lines.select("line_no", entry).dropDuplicates(["line_no"])
 
-    both = judged(sensor_lines, sensor_fault(width), "sensor").join(
-        judged(label_lines, label_fault(), "label"), "line_no", "full"
+    both = checked(sensor_lines, sensor_fault(width), "sensor").join(
+        checked(label_lines, label_fault(), "label"), "line_no", "full"
     )
     reason = (
         "coalesce(sensor.fault, label.fault, CASE WHEN sensor IS NULL THEN 'no_sensor_line'"

@@ -18,7 +18,7 @@ def spark() -> SparkSession:
     # The tests run thousands of tiny jobs, which the JVM's quick compiler serves best.
     quick_compiler = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
     os.environ.setdefault("SPARK_SUBMIT_OPTS", quick_compiler)
-    session = build_session("local[4]", settings)
+    session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

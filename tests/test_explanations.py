@@ -10,7 +10,7 @@ from tabulens.operators import attributions
 from tabulens.plans import explanation
 from tabulens.plans.explanation import ModelInputs
 from tabulens.runtime import materialize
-from tabulens.sources.model_store import load_model, save_model
+from tabulens.sources.model_store import load_model, model_folder, save_model
 from tabulens.sources.tables import ResultFolder, load_table
 from tests import brute_force
 from tests.comparing import keyed, physical_plan
@@ -87,12 +87,12 @@ def test_a_saved_forest_scores_and_explains_like_the_original(spark, model, matr
     forest = replace(model, kind=FOREST_CLASSIFIER, name="forest", threshold=0.25)
     reloaded = save_model(ResultFolder(spark, str(tmp_path)), forest)
     found = ModelInputs(reloaded, rows).explained("output").toPandas().sort_values("row")
-    assert reloaded.threshold == 0.25
+    assert reloaded.threshold == 0.25 and not (tmp_path / "stored_models.parquet").exists()
     assert found["output"].to_numpy() == pytest.approx(outputs_with(forest, matrix))
     totals = found["base_value"] + found["attributions"].map(sum)
     assert totals.to_numpy() == pytest.approx(found["output"].to_numpy())
     with pytest.raises(ValueError, match="no model named other"):
-        load_model(spark, str(tmp_path), "other")
+        load_model(spark, model_folder(tmp_path), "other")
 
 
 def test_what_if_results_equal_rescoring_changed_rows(model, matrix, rows):

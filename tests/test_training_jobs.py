@@ -73,7 +73,7 @@ def test_the_car_model_generalizes_and_serves_the_report(spark, data_dir, result
     assert len(search) == 4 and search["mean_score"].max() > 0.7
     assert_attributions_add_up(cars, "prediction")
 
-    report = explanation.car_model_report(spark, data_dir, model_dir=str(folder / "cars"))
+    report = explanation.car_model_report(spark, data_dir, model_dir=str(folder / "cars" / "model"))
     mae = keyed(report, "section", "item")["metric", "mae"].value
     assert mae == pytest.approx((cars["mpg"] - cars["prediction"]).abs().mean())
 
@@ -87,6 +87,21 @@ def test_the_forest_generalizes_without_the_leaking_columns(results, saved):
     assert_attributions_add_up(passengers, "prob")
 
 
+def test_new_rows_are_scored_with_the_saved_state_alone(spark, data_dir, results, folder, tmp_path):
+    cars = pq.read_table(f"{data_dir}/cars.parquet").drop_columns("mpg")
+    passengers = pq.read_table(f"{data_dir}/passengers.parquet").drop_columns("alive")
+    pq.write_table(cars.slice(0, 2), tmp_path / "cars.parquet")
+    pq.write_table(passengers.filter(passengers["age"].is_null()), tmp_path / "passengers.parquet")
+
+    for name, job, id_column, output in (
+        ("cars", table_training.predict_mpg, "car_id", "prediction"),
+        ("passengers", table_training.predict_survival, "passenger_id", "prob"),
+    ):
+        scored = job(spark, str(tmp_path), str(folder / name)).toPandas()
+        both = scored.merge(results[name], on=id_column, suffixes=("", "_in_training"))
+        assert len(both) > 0 and both[output].equals(both[f"{output}_in_training"])
+
+
 def test_a_test_wafer_influences_no_other_row(spark, data_dir, results, tmp_path):
     before = results["prepared"].set_index(["synthetic", "row_id"]).sort_index()
     train = before[before["split"] == "train"]
@@ -121,7 +136,7 @@ def test_a_detector_is_saved_with_its_scaling(results, saved):
     train = results["boosted"].query("split == 'train'")
     assert brute_force.auc(train["label"], train["prob"]) > 0.75
     assert len(saved("boosted", "scaling")) == 40
-    assert saved("boosted", "tree_nodes")["tree_no"].nunique() == SMALL.trees
+    assert saved("boosted", "model/tree_nodes")["tree_no"].nunique() == SMALL.trees
 
 
 def test_only_the_best_candidate_meets_the_test_rows(results, saved):
@@ -140,7 +155,7 @@ def test_folding_first_measures_recall_on_real_failures_only(results):
     assert results["honest search"]["mean_recall"].max() < results["search"]["mean_recall"].min()
 
 
-def test_strategies_are_judged_by_their_saved_scores(results, saved):
+def test_strategies_are_measured_on_their_saved_scores(results, saved):
     variants = results["strategies"].set_index("variant")
     scores = saved("strategies", "test_scores")
     for row in variants.itertuples():
