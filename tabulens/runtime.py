@@ -67,12 +67,16 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give every core a share of a small scan before costly row work. Large scans stay put."""
+def spread(df: DataFrame, reused: bool = False) -> DataFrame:
+    """Give every core a share of a small scan before costly row work. Large scans stay put.
+
+    Rows that will be `reused` are materialized, so that they are dealt out only once.
+    """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if len(df.inputFiles()) < cores and df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    if len(df.inputFiles()) >= cores or df.rdd.getNumPartitions() >= cores:
+        return df
+    dealt = df.repartition(cores)
+    return materialize(dealt) if reused else dealt
 
 
 def map_concurrently(

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tabulens.functions.arrays import finite_array
 from tabulens.functions.scalars import recode
 from tabulens.operators.selection import require_columns
+from tabulens.runtime import spread
 from tabulens.sources.sensor_exports import pair_exports
 from tabulens.sources.tables import load_table
 
@@ -43,7 +44,7 @@ def wafer_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled wafers as `row_id`, `label` and raw `features`."""
     features = finite_array(WAFER_SENSORS).alias("features")
     wafers = labelled_wafers(spark, data_dir)
-    return wafers.select(F.col("wafer_id").alias("row_id"), "label", features)
+    return spread(wafers.select(F.col("wafer_id").alias("row_id"), "label", features), reused=True)
 
 
 def sensor_units(spark: SparkSession, data_dir: str) -> DataFrame:

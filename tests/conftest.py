@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tabulens.runtime import local_table
 from tabulens.session import build_session
+from tests.damage import write_damaged_copy
 
 
 @pytest.fixture(scope="session")
@@ -28,6 +29,13 @@ def data_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def damaged_dir(data_dir: str, tmp_path_factory: pytest.TempPathFactory) -> str:
+    folder = tmp_path_factory.mktemp("damaged")
+    write_damaged_copy(data_dir, folder)
+    return str(folder)
+
+
 @pytest.fixture(scope="session")
 def table(spark: SparkSession) -> Callable[[Iterable[Sequence], str], DataFrame]:
     """Builds a DataFrame from rows and a schema."""

@@ -1,4 +1,4 @@
-"""Every job whose result SQL can state is compared with that SQL, and its plan is checked."""
+"""The jobs whose result SQL can state, on the damaged tables. Their plans are checked too."""
 
 import pytest
 
@@ -72,19 +72,19 @@ for_each_job = pytest.mark.parametrize("job", SQL_OF_JOB, ids=lambda job: job.__
 
 
 @pytest.fixture(scope="module")
-def runs(spark, data_dir):
+def runs(spark, damaged_dir):
     def run(job):
-        result = job(spark, data_dir).drop("p_value", "significant")
+        result = job(spark, damaged_dir).drop("p_value", "significant")
         return result.toArrow(), physical_plan(result)
 
     return dict(zip(SQL_OF_JOB, map_concurrently(spark, run, SQL_OF_JOB)))
 
 
 @for_each_job
-def test_result_equals_sql(runs, data_dir, job):
+def test_result_equals_sql(runs, damaged_dir, job):
     rows, _ = runs[job]
     assert rows.num_rows > 0
-    assert_same_rows(rows, run_sql(SQL_OF_JOB[job], data_dir))
+    assert_same_rows(rows, run_sql(SQL_OF_JOB[job], damaged_dir))
 
 
 @for_each_job
