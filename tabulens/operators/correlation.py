@@ -4,17 +4,17 @@ Values are centred before they are multiplied, so a column that varies little ar
 number keeps its precision.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabulens.functions.arrays import finite_array, name_at
 from tabulens.functions.scalars import snap_to_zero
-from tabulens.operators.feature_summary import FeatureSummary
-from tabulens.operators.matrix_sums import summed_cells, summed_matrix
+from tabulens.operators.matrix_sums import cells_per_task, summed_matrix
 from tabulens.operators.quantiles import moment_columns
 from tabulens.operators.selection import drop_missing, melt_array
 from tabulens.runtime import collect_bounded, local_table
@@ -24,45 +24,73 @@ LARGEST_VIF = 1e12
 
 # A sum of squared deviations below this share of the plain sum of squares is rounding noise.
 _ROUNDING_SHARE = 1e-12
+# So is a difference between two means that is below this share of them.
+_MEAN_ROUNDING = 1e-13
 _ZERO_TOLERANCE = 1e-9
 
 
-def pairwise_correlation(df: DataFrame, array: str, names: Sequence[str]) -> DataFrame:
+def pairwise_correlation(df: DataFrame, array: Column | str, width: int) -> DataFrame:
     """Pearson's `r` for all array positions `a` > `b`, each over its own `n` complete rows.
 
-    `r` is null if either feature has fewer than two distinct values in those rows.
+    The rows are read once. `r` is null if either feature has fewer than two distinct values in
+    the pair's rows.
     """
-    summary = FeatureSummary.of(df, array, names)
-    centre = np.nan_to_num(summary.median)
-    if summary.n_rows == 0:
-        # A row of gaps counts for no pair, but makes every pair appear.
-        df = local_table(df.sparkSession, [[[None] * len(names)]], f"{array} array<double>")
-
-    def multiply(rows: np.ndarray) -> np.ndarray:
-        present = np.isfinite(rows).astype(float)
-        values = np.where(present > 0, rows - centre, 0.0)
-        sums, squares = values.T @ present, (values * values).T @ present
-        return np.stack([present.T @ present, sums, sums.T, squares, squares.T, values.T @ values])
-
-    terms = ["n", "sum_a", "sum_b", "sum_aa", "sum_bb", "sum_ab"]
-    pairs = summed_cells(df, array, len(names), terms, multiply).where("a > b")
-    deviations = {
-        f"dev_{p}{q}": F.expr(f"sum_{p}{q} - try_divide(sum_{p} * sum_{q}, n)")
-        for p, q in ("aa", "bb", "ab")
-    }
-    r = F.expr(
-        f"CASE WHEN dev_aa > {_ROUNDING_SHARE}D * sum_aa AND dev_bb > {_ROUNDING_SHARE}D * sum_bb"
-        " THEN greatest(-1D, least(1D, dev_ab / (sqrt(dev_aa) * sqrt(dev_bb)))) END"
+    # A row of gaps counts for no pair, but makes every pair appear even for an empty table.
+    gaps = local_table(df.sparkSession, [[[None] * width]], "values array<double>")
+    rows = gaps.union(df.select(array))
+    terms = ["n", "mean_a", "mean_b", "squares_a", "squares_b", "products", "noise_a", "noise_b"]
+    parts = cells_per_task(rows, "values", width, terms, partial(_pair_moments, width=width))
+
+    def from_overall(mean: str) -> Column:
+        pair = Window.partitionBy("a", "b")
+        weighted = F.sum(F.expr(f"n * {mean}")).over(pair)
+        return F.col(mean) - F.try_divide(weighted, F.sum("n").over(pair))
+
+    # The deviations within the tasks and those between the tasks' means add up (Chan et al. 1979).
+    pairs = (
+        parts.where("a > b")
+        .withColumns({"off_a": from_overall("mean_a"), "off_b": from_overall("mean_b")})
+        .groupBy("a", "b")
+        .agg(
+            F.expr("bigint(sum(n)) AS n"),
+            F.expr("sum(squares_a + n * off_a * off_a) AS squares_a"),
+            F.expr("sum(squares_b + n * off_b * off_b) AS squares_b"),
+            F.expr("sum(products + n * off_a * off_b) AS products"),
+            F.expr("sum(noise_a) AS noise_a"),
+            F.expr("sum(noise_b) AS noise_b"),
+        )
     )
-    return pairs.withColumns(deviations).select(
-        "a", "b", F.expr("bigint(n) AS n"), snap_to_zero(r, _ZERO_TOLERANCE).alias("r")
+    r = F.expr(
+        "CASE WHEN squares_a > noise_a AND squares_b > noise_b"
+        " THEN greatest(-1D, least(1D, products / (sqrt(squares_a) * sqrt(squares_b)))) END"
     )
+    return pairs.select("a", "b", "n", snap_to_zero(r, _ZERO_TOLERANCE).alias("r"))
+
+
+def _pair_moments(batches: Iterator[np.ndarray], width: int) -> list[np.ndarray]:
+    """One task's count, means and sums of deviations per pair, and how much of those is noise."""
+    centre = np.full(width, np.nan)
+    n, sums, squares, products = np.zeros((4, width, width))
+    for rows in batches:
+        is_present = np.isfinite(rows)
+        for feature in np.flatnonzero(np.isnan(centre) & is_present.any(axis=0)):
+            centre[feature] = np.median(rows[is_present[:, feature], feature])
+        present, values = is_present.astype(float), np.where(is_present, rows - centre, 0.0)
+        n += present.T @ present
+        sums += values.T @ present
+        squares += (values * values).T @ present
+        products += values.T @ values
+
+    shift = sums / np.maximum(n, 1)
+    mean = np.nan_to_num(centre)[:, np.newaxis] + shift
+    own = squares - sums * shift
+    noise = _ROUNDING_SHARE * squares + n * (_MEAN_ROUNDING * mean) ** 2
+    return [n, mean, mean.T, own, own.T, products - sums * shift.T, noise, noise.T]
 
 
 def correlation_matrix(df: DataFrame, names: Sequence[str]) -> DataFrame:
     """`pairwise_correlation` of named columns, by `feature_a` and `feature_b`."""
-    packed = df.select(finite_array(names).alias("packed"))
-    return pairwise_correlation(packed, "packed", names).select(
+    return pairwise_correlation(df, finite_array(names), len(names)).select(
         name_at(names, "a").alias("feature_a"), name_at(names, "b").alias("feature_b"), "n", "r"
     )
 

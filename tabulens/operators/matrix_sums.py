@@ -5,6 +5,7 @@ its rows as a matrix, and Spark adds up the tasks' results cell by cell.
 """
 
 from collections.abc import Callable, Iterator, Sequence
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -18,33 +19,40 @@ from tabulens.runtime import MAX_FEATURES
 # Every task sends a full matrix, so a scan of very many files is read by fewer, longer tasks.
 _LEAST_TASK_LIMIT = 2_000
 
-# Takes a batch of rows as a matrix, with NaN for null.
-Multiply = Callable[[np.ndarray], np.ndarray]
 
-
-def summed_cells(
-    df: DataFrame, array: Column | str, width: int, terms: Sequence[str], multiply: Multiply
+def cells_per_task(
+    df: DataFrame,
+    array: Column | str,
+    width: int,
+    terms: Sequence[str],
+    add_up: Callable[[Iterator[np.ndarray]], Sequence[np.ndarray]],
 ) -> DataFrame:
-    """Add up `multiply(rows)`, one square matrix per term, as a table of the cells `a` >= `b`."""
+    """Each task's square matrices, one per term, as a table of their cells `a` >= `b`.
+
+    `add_up` gets the task's rows as a series of matrices, with NaN for null.
+    """
     if width > MAX_FEATURES:
         raise ValueError(f"Cannot multiply out {width} features; the most is {MAX_FEATURES}.")
 
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum(multiply(to_matrix(batch.column(0), width)) for batch in batches)
-        if isinstance(total, np.ndarray):
-            a, b = (index.astype(np.int32) for index in np.tril_indices(total.shape[1]))
-            yield pa.record_batch([a, b, *(matrix[a, b] for matrix in total)], ["a", "b", *terms])
+    def multiply_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if (first := next(batches, None)) is not None:
+            sums = add_up(to_matrix(batch.column(0), width) for batch in chain([first], batches))
+            a, b = (index.astype(np.int32) for index in np.tril_indices(len(sums[0])))
+            yield pa.record_batch([a, b, *(matrix[a, b] for matrix in sums)], ["a", "b", *terms])
 
     tasks = max(_LEAST_TASK_LIMIT, 4 * df.sparkSession.sparkContext.defaultParallelism)
     schema = ", ".join(["a int", "b int", *(f"{term} double" for term in terms)])
-    partial = df.select(as_column(array).alias("values")).coalesce(tasks).mapInArrow(add_up, schema)
-    return partial.groupBy("a", "b").agg(*(F.expr(f"sum({term}) AS {term}") for term in terms))
+    rows = df.select(as_column(array).alias("values"))
+    return rows.coalesce(tasks).mapInArrow(multiply_out, schema)
 
 
-def summed_matrix(df: DataFrame, array: Column | str, width: int, multiply: Multiply) -> np.ndarray:
-    """Add up `multiply(rows)`, a symmetric matrix, and fetch it."""
-    summed = summed_cells(df, array, width, ["total"], lambda rows: multiply(rows)[np.newaxis])
-    a, b, total = (column.to_numpy() for column in summed.toArrow().columns)
+def summed_matrix(
+    df: DataFrame, array: Column | str, width: int, multiply: Callable[[np.ndarray], np.ndarray]
+) -> np.ndarray:
+    """Add up `multiply(rows)`, a symmetric matrix, over all batches of rows, and fetch it."""
+    cells = cells_per_task(df, array, width, ["part"], lambda rows: [sum(map(multiply, rows))])
+    summed = cells.groupBy("a", "b").agg(F.sum("part")).toArrow()
+    a, b, total = (column.to_numpy() for column in summed.columns)
     matrix = multiply(np.zeros((0, width)))
     matrix[a, b] = matrix[b, a] = total
     return matrix

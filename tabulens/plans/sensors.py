@@ -108,7 +108,7 @@ def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sensor_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of each pair of raw sensors, over the units that have both readings."""
-    pairs = pairwise_correlation(_parsed_once(spark, data_dir), "readings", SENSOR_NAMES)
+    pairs = pairwise_correlation(sensor_units(spark, data_dir), "readings", len(SENSOR_NAMES))
     return pairs.withColumnsRenamed({"a": "sensor_a", "b": "sensor_b"})
 
 
