@@ -19,6 +19,7 @@ def in_slices(function: Callable[..., np.ndarray], *arrays: np.ndarray) -> np.nd
 
 
 def rough_distances(rows: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """The distance from each row to each of the others, by one matrix product."""
     distances = (-2 * rows) @ others.T
     distances += _squared_lengths(others)
     distances += _squared_lengths(rows)[:, np.newaxis]

@@ -31,6 +31,7 @@ class Tree:
         return self.left < 0
 
     def goes_left(self, node: int | np.ndarray, values: np.ndarray) -> np.ndarray:
+        """Whether values of a node's feature lead to its left child; NaN is missing."""
         return (values <= self.split_value[node]) | (np.isnan(values) & self.missing_left[node])
 
     def outputs(self, rows: np.ndarray) -> np.ndarray:

@@ -126,6 +126,7 @@ class Covariance:
         return self.matrix / np.outer(self.std, self.std)
 
     def subset(self, keep: np.ndarray) -> "Covariance":
+        """The same for the features marked in the mask `keep`."""
         return Covariance(self.n_rows, self.mean[keep], self.matrix[np.ix_(keep, keep)])
 
     def variance_inflation(self, spark: SparkSession, names: Sequence[str]) -> DataFrame:

@@ -63,6 +63,7 @@ class NeighbourIndex:
 
     @classmethod
     def build(cls, points: DataFrame, k: int, cell_rows: int | None = None) -> "NeighbourIndex":
+        """Divide the points into cells of about `cell_rows` each."""
         # Of many identical points only the first k + 1 can ever be somebody's neighbour. Spark
         # applies this limit before the shuffle too, so the copies do not pile up in one task.
         copy_no = F.row_number().over(Window.partitionBy("features").orderBy("row_id"))
@@ -118,8 +119,8 @@ class NeighbourIndex:
             "row_id AS query_id", "features AS query", "reach", "explode(cells) AS cell"
         )
         blocks = {
-            "point_block": -(-self.cell_sizes // BLOCK_ROWS),
-            "visit_block": -(-_rows_per_cell(visits, len(self.centres)) // BLOCK_ROWS),
+            "point_block": _blocks_for(self.cell_sizes),
+            "visit_block": _blocks_for(_rows_per_cell(visits, len(self.centres))),
         }
         tasks = int(np.clip(blocks["point_block"] @ blocks["visit_block"], 1, _MAX_TASKS))
         count = {side: F.get(literal_array(blocks[side], "int"), "cell") for side in blocks}
@@ -163,6 +164,10 @@ def _rows_per_cell(rows: DataFrame, cells: int) -> np.ndarray:
     return np.array([counts.get(cell, 0) for cell in range(cells)])
 
 
+def _blocks_for(rows_per_cell: np.ndarray) -> np.ndarray:
+    return np.ceil(rows_per_cell / BLOCK_ROWS).astype(int)
+
+
 def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return to_matrix(lists, len(lists[0]))
 

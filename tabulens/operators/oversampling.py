@@ -8,6 +8,7 @@ Each returns the original rows and the new ones, told apart by `synthetic`. A ne
 share `gap` of the way from its `parent_id` to its `neighbour_id`.
 """
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -18,7 +19,7 @@ from tabulens.functions.draws import DEFAULT_SEED, shuffle_key, uniform, uniform
 from tabulens.operators.neighbours import NeighbourIndex
 from tabulens.operators.ordering import row_positions
 from tabulens.operators.profile import class_balance
-from tabulens.runtime import MAX_BROADCAST_BYTES, materialize
+from tabulens.runtime import MAX_BROADCAST_BYTES, Lookup, materialize
 
 NEIGHBOURS = 5
 BORDER_NEIGHBOURS = 10
@@ -27,6 +28,7 @@ APPROXIMATE_CELL_ROWS = 1_024
 
 # A parent's quota is expanded in pieces of this size, so a huge quota is spread over tasks.
 _COPIES_PER_PIECE = 10_000
+_NEW_BYTES_PER_TASK = 256 * 2**20
 
 Oversampler = Callable[[DataFrame], DataFrame]
 
@@ -41,7 +43,9 @@ class _Minority:
 
     rows: DataFrame
     label: int
+    size: int
     shortfall: int
+    row_bytes: int
 
     @classmethod
     def of(cls, rows: DataFrame, k: int) -> "_Minority":
@@ -50,8 +54,18 @@ class _Minority:
         size = min(balance.n_pass, balance.n_fail)
         if size <= k:
             raise OversamplingError(f"The rare class has {size} rows; at least {k + 1} are needed.")
-        members = rows.where(F.col("label") == label).select("row_id", "label", "features")
-        return cls(materialize(members), label, abs(balance.n_pass - balance.n_fail))
+        members = materialize(rows.where(f"label = {label}").select("row_id", "label", "features"))
+        row_bytes = 8 * len(members.first().features) + 64
+        return cls(members, label, size, abs(balance.n_pass - balance.n_fail), row_bytes)
+
+    @property
+    def tasks(self) -> int:
+        """How many tasks should make the new rows."""
+        cores = self.rows.sparkSession.sparkContext.defaultParallelism
+        return max(cores, math.ceil(self.shortfall * self.row_bytes / _NEW_BYTES_PER_TASK))
+
+    def can_broadcast(self, rows: int) -> bool:
+        return rows * self.row_bytes <= MAX_BROADCAST_BYTES
 
     def with_rivals(self, all_rows: DataFrame, k: int) -> DataFrame:
         """The class's rows with `rivals`: how many of their k nearest rows are not of it."""
@@ -64,7 +78,7 @@ def smote(rows: DataFrame, k: int = NEIGHBOURS, seed: int = DEFAULT_SEED) -> Dat
     """Reach parity with parents drawn uniformly from the rare class. New ids count from 1."""
     minority = _Minority.of(rows, k)
     neighbours = NeighbourIndex.build(minority.rows, k).search(minority.rows)
-    return _with_originals(rows, _draw_to_parity(minority, neighbours, seed))
+    return _with_originals(rows, _draw_to_parity(minority, neighbours, k, seed))
 
 
 def smote_approx(
@@ -77,7 +91,7 @@ def smote_approx(
     minority = _Minority.of(rows, k)
     index = NeighbourIndex.build(minority.rows, k, APPROXIMATE_CELL_ROWS)
     neighbours = index.search_approx(minority.rows, recall)
-    return _with_originals(rows, _draw_to_parity(minority, neighbours, seed))
+    return _with_originals(rows, _draw_to_parity(minority, neighbours, k, seed))
 
 
 def borderline_smote(
@@ -91,7 +105,7 @@ def borderline_smote(
     border = minority.with_rivals(rows, m).where(f"2 * rivals >= {m} AND rivals < {m}")
     neighbours = NeighbourIndex.build(minority.rows, k).search(border)
     marked = rows.join(border.selectExpr("row_id", "true AS borderline"), "row_id", "left")
-    grown = _with_originals(marked, _draw_to_parity(minority, neighbours, seed))
+    grown = _with_originals(marked, _draw_to_parity(minority, neighbours, k, seed))
     return grown.fillna({"borderline": False})
 
 
@@ -115,7 +129,7 @@ def adasyn(rows: DataFrame, k: int = NEIGHBOURS, seed: int = DEFAULT_SEED) -> Da
         _segments(minority, neighbours)
         .join(parents.selectExpr("row_id AS parent_id", "quota"), "parent_id")
         .withColumn("first_copy", F.expr(f"explode(sequence(1L, quota, {_COPIES_PER_PIECE}L))"))
-        .repartition("parent_id", "first_copy")
+        .repartition(minority.tasks, "parent_id", "first_copy")
         .withColumn("copy_no", F.expr(f"explode(sequence(first_copy, {last_copy}))"))
         .withColumn("row_id", shuffle_key("adasyn", seed, "parent_id", "copy_no"))
         .drop("quota", "first_copy")
@@ -125,29 +139,27 @@ def adasyn(rows: DataFrame, k: int = NEIGHBOURS, seed: int = DEFAULT_SEED) -> Da
 
 def _segments(minority: _Minority, neighbours: DataFrame) -> DataFrame:
     """Each `parent_id` with its `label`, its features as `start`, and its neighbours as `ends`."""
-    # Copies of one row all share the same few neighbours. As those equal the parent, they are
-    # fetched under the parent's own id, which keeps the join free of hot keys.
+    # A much copied or very central row is the neighbour of most others, and so a hot key here.
+    features = Lookup(minority.rows.drop("label"), minority.can_broadcast(minority.size))
+    links = neighbours.select("row_id", F.explode("neighbours.neighbour_id"))
     ends = (
-        neighbours.selectExpr("row_id AS parent_id", "inline(neighbours)")
-        .withColumn("row_id", F.expr("if(distance = 0, parent_id, neighbour_id)"))
-        .join(minority.rows.select("row_id", "features"), "row_id")
+        features.attach(materialize(links.toDF("parent_id", "row_id")), ["row_id"])
         .groupBy("parent_id")
-        .agg(F.expr("sort_array(collect_list(struct(neighbour_id, features))) AS ends"))
+        .agg(F.expr("sort_array(collect_list(struct(row_id, features))) AS ends"))
     )
     starts = minority.rows.selectExpr("row_id AS parent_id", "label", "features AS start")
     return starts.join(ends, "parent_id")
 
 
-def _draw_to_parity(minority: _Minority, neighbours: DataFrame, seed: int) -> DataFrame:
+def _draw_to_parity(minority: _Minority, neighbours: DataFrame, k: int, seed: int) -> DataFrame:
     """Make the missing rows, each from a uniformly drawn row of `neighbours`."""
     parents = row_positions(_segments(minority, neighbours), ["parent_id"], "parent_no")
-    size, n_bytes = parents.selectExpr(
-        "count(*)", "coalesce(sum(8L * (size(start) + 4) * (size(ends) + 1)), 0)"
-    ).first()
+    size = parents.count()
     # Parents too many to broadcast are also too many for any of them to be drawn often.
-    if n_bytes <= MAX_BROADCAST_BYTES:
+    if minority.can_broadcast(size * (k + 1)):
         parents = F.broadcast(parents)
-    new_ids = parents.sparkSession.range(1, 1 + (minority.shortfall if size else 0))
+    missing = minority.shortfall if size else 0
+    new_ids = parents.sparkSession.range(1, 1 + missing, numPartitions=minority.tasks)
     parent_no = uniform_index(max(size, 1), "parent", seed, "id")
     drawn = new_ids.select(F.col("id").alias("row_id"), parent_no.alias("parent_no"))
     return _interpolate(drawn.join(parents, "parent_no").drop("parent_no"), seed)
@@ -158,7 +170,7 @@ def _interpolate(draws: DataFrame, seed: int) -> DataFrame:
     slot = uniform_index(F.size("ends"), "neighbour", seed, "row_id").cast("int")
     chosen = {"other": F.get("ends", slot), "gap": uniform("gap", seed, "row_id")}
     placed = {
-        "neighbour_id": F.col("other.neighbour_id"),
+        "neighbour_id": F.col("other.row_id"),
         "features": F.expr("zip_with(start, other.features, (a, b) -> a + gap * (b - a))"),
     }
     return draws.withColumns(chosen).withColumns(placed).drop("start", "ends", "other")

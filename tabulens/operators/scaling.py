@@ -37,6 +37,7 @@ class Scaling:
 
     @classmethod
     def fit(cls, df: DataFrame, array: str, names: Sequence[str]) -> "Scaling":
+        """Learn the scaling of all elements of an array column, called `names`."""
         return cls.from_summary(FeatureSummary.of(df, array, names))
 
     @classmethod
@@ -72,6 +73,7 @@ class Scaling:
         return [entry.feature for entry in self.features]
 
     def restricted_to(self, names: Sequence[str]) -> "Scaling":
+        """The scaling that chooses only the named features, in their raw order."""
         wanted = set(names)
         return Scaling(tuple(entry for entry in self.features if entry.feature in wanted))
 

@@ -25,6 +25,7 @@ def role_of(data_type: T.DataType) -> str:
 
 
 def columns_with_role(df: DataFrame, role: str, exclude: Sequence[str] = ()) -> list[str]:
+    """The names of the columns with that role, in the table's order."""
     return [
         field.name
         for field in df.schema

@@ -58,27 +58,12 @@ def sensor_results_report(
     """
     run = _finished_run(spark, run_dir)
     bundle = run.subfolder(EXPLORATION)
-    model = load_model(spark, model_folder(run_dir), DETECTOR)
     saved = dict(zip(SAVED_SECTIONS, map_concurrently(spark, run.read, SAVED_SECTIONS)))
     rivals = saved["round_log"].where("winner OR round_name = 'R0'")
 
-    explained, names, unit = run.read("attributions"), model.features, ["line_no"]
-    cards = explained.withColumn("prob", sigmoid(F.col("log_odds"))).select(
-        "line_no",
-        status_of("label").alias("actual"),
-        status_of(decision(model)).alias("predicted"),
-        "prob",
-        attributions.strongest_push(names).alias("top_sensor"),
-    )
-    charts = ResultFolder.of(spark, output_dir, "sensor_results").write_all(
-        {
-            "compared_roc_curves": run.read("roc_curves").join(rivals, "round_name", "left_semi"),
-            "cards": row_positions(cards, unit, "row_index"),
-            "waterfalls": attributions.waterfalls(explained, names, model.base_value, unit),
-            "forces": attributions.forces(explained, names, unit, "fail", "pass"),
-            "attribution_summary": attributions.summary_by_value(explained, names),
-        }
-    )
+    curves = run.read("roc_curves").join(rivals, "round_name", "left_semi")
+    output = ResultFolder.of(spark, output_dir, "sensor_results")
+    charts = output.write_all({"compared_roc_curves": curves, **_unit_explanations(run)})
 
     significant = saved["null_importance"].selectExpr("count_if(is_significant) AS n_significant")
     return append_rows(
@@ -93,6 +78,25 @@ def sensor_results_report(
     )
 
 
+def _unit_explanations(run: ResultFolder) -> dict[str, DataFrame]:
+    """The chart tables that follow from the winner's saved attributions of the test units."""
+    model = load_model(run.spark, model_folder(run.path), DETECTOR)
+    explained, names, unit = run.read("attributions"), model.features, ["line_no"]
+    cards = explained.withColumn("prob", sigmoid(F.col("log_odds"))).select(
+        "line_no",
+        status_of("label").alias("actual"),
+        status_of(decision(model)).alias("predicted"),
+        "prob",
+        attributions.strongest_push(names).alias("top_sensor"),
+    )
+    return {
+        "cards": row_positions(cards, unit, "row_index"),
+        "waterfalls": attributions.waterfalls(explained, names, model.base_value, unit),
+        "forces": attributions.forces(explained, names, unit, "fail", "pass"),
+        "attribution_summary": attributions.summary_by_value(explained, names),
+    }
+
+
 def _section(section: str, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A table's single values as report rows; arrays are left to the saved tables."""
     cells = [

@@ -33,6 +33,7 @@ class CleanedUnits:
 
     @classmethod
     def load(cls, spark: SparkSession, data_dir: str) -> "CleanedUnits":
+        """Parse the exports of a data folder and fit the pruning."""
         return cls.of(_parsed_once(spark, data_dir))
 
     @property
@@ -44,14 +45,17 @@ class CleanedUnits:
         return PrincipalComponents.of(self.pruning.covariance)
 
     def filled(self) -> DataFrame:
+        """Each unit's kept sensors as `features`, unscaled and without gaps."""
         features = self.pruning.scaling.filled("readings")
         return self.units.select("line_no", "label", "status", features.alias("features"))
 
     def standardized(self) -> DataFrame:
+        """Like `filled`, with each sensor at mean 0 and deviation 1."""
         features = self.pruning.scaling.standardized("readings")
         return self.units.select("line_no", "label", "status", features.alias("features"))
 
     def projection(self) -> DataFrame:
+        """Each unit's coordinates `pc1` and `pc2` on the first two components."""
         components = self.components
         axes = (components.coordinate("features", n).alias(f"pc{n}") for n in (1, 2))
         return self.standardized().select("line_no", *axes, "label", "status")

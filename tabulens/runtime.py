@@ -118,6 +118,7 @@ class Lookup:
         return cls(materialize(df), is_small=False)
 
     def select(self, *columns: Column | str) -> "Lookup":
+        """Other columns for the same rows; they must not be much wider."""
         return Lookup(self.table.select(*columns), self.is_small)
 
     def attach(self, rows: DataFrame, on: Sequence[str]) -> DataFrame:

@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from tabulens import runtime
 from tabulens.operators import neighbours, oversampling
 from tabulens.operators.neighbours import NeighbourIndex
 from tabulens.operators.oversampling import OversamplingError
@@ -56,7 +57,7 @@ def test_approximate_search_reaches_its_recall(examples):
     assert 0.85 < hits / (5 * 900) < 1
 
 
-def test_smote_reaches_parity_alike_in_any_layout(examples, cloud):
+def test_smote_reaches_parity_alike_in_any_layout_and_at_any_size(examples, cloud, monkeypatch):
     matrix, labels = cloud
     rows, order = examples(matrix, labels), ["synthetic", "row_id"]
     found = oversampling.smote(rows).toPandas().sort_values(order, ignore_index=True)
@@ -66,6 +67,8 @@ def test_smote_reaches_parity_alike_in_any_layout(examples, cloud):
     assert new_rows["parent_id"].nunique() > 50
     assert_between_near_neighbours(new_rows, matrix, labels)
 
+    monkeypatch.setattr(oversampling, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(runtime, "HOT_KEYS", 3)
     elsewhere = oversampling.smote(rows.repartition(7)).toPandas()
     assert found.equals(elsewhere.sort_values(order, ignore_index=True))
 
