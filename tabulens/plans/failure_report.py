@@ -73,7 +73,7 @@ def sensor_results_report(
             _section("significance", significant, []),
             _section("cleaning_summary", exploration_summary(bundle), []),
             _section("missing_histogram", missing_histogram(bundle.read("missing")), ["bin"]),
-            _section("test_units", charts["cards"], unit),
+            _section("test_units", charts["cards"], ["line_no"]),
         ]
     )
 
