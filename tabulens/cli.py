@@ -5,7 +5,8 @@ import dataclasses
 import inspect
 import json
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -46,11 +47,11 @@ JOB_MODULES = (
 )
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """The public functions of the job modules that take a session and return a table."""
     return {
         name: function
-        for module in JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -60,17 +61,17 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def _reader(default: object) -> Callable[[str], object]:
+def _reader(option: inspect.Parameter) -> Callable[[str], object]:
     """How to read an option: all but texts are given as JSON, and settings only in part."""
-    if dataclasses.is_dataclass(default):
-        return lambda text: dataclasses.replace(default, **json.loads(text))
-    return json.loads if isinstance(default, (Mapping, int)) else str
+    if dataclasses.is_dataclass(option.default):
+        return lambda text: dataclasses.replace(option.default, **json.loads(text))
+    return str if option.annotation in (str, str | None) else json.loads
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = JOB_MODULES) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tabulens")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         purpose = inspect.getdoc(job)
         summary = purpose.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=purpose)
@@ -80,21 +81,23 @@ def build_parser() -> argparse.ArgumentParser:
                     f"--{option.name.replace('_', '-')}",
                     required=option.default is option.empty,
                     default=argparse.SUPPRESS,
-                    type=_reader(option.default),
+                    type=_reader(option),
                 )
         command.add_argument("--result-dir", help=f"save the main table there as {name}.parquet")
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES
+) -> None:
     """Run one job and show the first rows of its main table."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(modules).parse_args(arguments))
     name, result_dir = options.pop("job"), options.pop("result_dir")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tabulens").setLevel(logging.INFO)
 
     spark = build_session()
-    result = jobs()[name](spark, **options)
+    result = jobs(modules)[name](spark, **options)
     if result_dir:
         result = ResultFolder(spark, result_dir).write(name, result)
     result.show()

@@ -1,5 +1,6 @@
 """The habits that keep a job safe on a cluster: durable intermediates and checked sizes."""
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Sequence
@@ -79,6 +80,11 @@ def spread(df: DataFrame, reused: bool = False) -> DataFrame:
     return materialize(dealt) if reused else dealt
 
 
+def tasks_for(spark: SparkSession, size: int, per_task: int) -> int:
+    """How many tasks should share `size` units of work: one per core, or more if they must."""
+    return max(spark.sparkContext.defaultParallelism, math.ceil(size / per_task))
+
+
 def map_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
@@ -117,12 +123,25 @@ class Lookup:
             return cls(df.sparkSession.createDataFrame(head, df.schema), is_small=True)
         return cls(materialize(df), is_small=False)
 
+    @classmethod
+    def stored(cls, df: DataFrame, row_bytes: Column | None = None) -> "Lookup":
+        """Materialize `df` and measure it in place. Rows of varying width state `row_bytes`."""
+        table = materialize(df)
+        if row_bytes is None:
+            return cls.counted(table, table.count())
+        return cls(table, (table.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES)
+
+    @classmethod
+    def counted(cls, table: DataFrame, rows: int) -> "Lookup":
+        """A table of numbers that is known to have at most so many `rows`."""
+        return cls(table, rows * 8 * (len(table.columns) + 2) <= MAX_BROADCAST_BYTES)
+
     def select(self, *columns: Column | str) -> "Lookup":
         """Other columns for the same rows; they must not be much wider."""
         return Lookup(self.table.select(*columns), self.is_small)
 
-    def attach(self, rows: DataFrame, on: Sequence[str]) -> DataFrame:
-        """Inner-join the table to `rows` without sending any hot key to one task.
+    def attach(self, rows: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+        """Join the table to `rows` (inner, left or anti) without sending a hot key to one task.
 
         A small table is broadcast. Of a large one only the entries of the most frequent keys
         are, so no key left for the shuffle join has more than 1/HOT_KEYS of the rows. A stream
@@ -130,10 +149,11 @@ class Lookup:
         """
         keys = list(on)
         if self.is_small:
-            return rows.join(F.broadcast(self.table), keys)
+            return rows.join(F.broadcast(self.table), keys, how)
         if rows.isStreaming:
-            return rows.join(self.table, keys)
+            return rows.join(self.table, keys, how)
         frequent = rows.groupBy(*keys).count().orderBy(F.desc("count")).limit(HOT_KEYS)
         hot_keys = F.broadcast(materialize(frequent.select(*keys)))
-        hot = rows.join(F.broadcast(self.table.join(hot_keys, keys, "left_semi")), keys)
-        return hot.unionByName(rows.join(hot_keys, keys, "left_anti").join(self.table, keys))
+        hot_entries = F.broadcast(self.table.join(hot_keys, keys, "left_semi"))
+        hot = rows.join(hot_keys, keys, "left_semi").join(hot_entries, keys, how)
+        return hot.unionByName(rows.join(hot_keys, keys, "left_anti").join(self.table, keys, how))
