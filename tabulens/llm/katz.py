@@ -127,9 +127,13 @@ class KatzModel:
         """The `total` and `weight` of each split `middle` word; these are among the ranked."""
         return F.broadcast(self.folder.read("backoffs"))
 
+    def counts(self) -> DataFrame:
+        """One row per `shard`, with its packed trigram counts and their sum as `tokens`."""
+        return self._bucketed("counts", _COUNTS)
+
     def shards(self) -> DataFrame:
         """One row per `shard`, with its packed counts and backoff weights."""
-        counts = self._bucketed("counts", _COUNTS).drop("frequencies", "needs")
+        counts = self.counts().drop("frequencies", "needs")
         return counts.join(self._bucketed("weights", _WEIGHTS), "shard")
 
     def _count_words(self, texts: DataFrame, shard_tokens: int) -> None:
@@ -165,7 +169,7 @@ class KatzModel:
 
     def _discount(self) -> None:
         """Add up the split words' bigrams, find all discounts, and weigh the split words."""
-        counts = self.folder.read("counts")
+        counts = self.counts()
         partial = counts.selectExpr("inline(needs)").where(F.col("middle") != NO_CONTEXT)
         whole = partial.groupBy("middle", "last").agg(F.sum("n").alias("n"))
         bigrams = self._write("bigrams", whole)
@@ -198,7 +202,7 @@ class KatzModel:
         vocabulary, discounts = self.vocabulary, self.discounts
         unigrams = self.unigrams().select(F.lit(NO_CONTEXT), "last", "unigram")
         answers = (
-            self.folder.read("counts")
+            self.counts()
             .selectExpr("shard", "posexplode(needs) AS (need_no, need)")
             .select("shard", "need_no", "need.middle", "need.last")
             .join(self.split_bigrams().union(unigrams), ["middle", "last"])
@@ -210,7 +214,7 @@ class KatzModel:
             probabilities = answered.sort_by("need_no")["probability"].to_numpy()
             return _weigh_shard(page, probabilities, vocabulary, discounts)
 
-        pages = self._bucketed("counts", _COUNTS).select("shard", "trigrams", "counts")
+        pages = self.counts().select("shard", "trigrams", "counts")
         together = pages.groupBy("shard").cogroup(answers.groupBy("shard"))
         self._write_bucketed("weights", together.applyInArrow(weigh, _WEIGHTS))
 

@@ -78,7 +78,7 @@ def _finish(pending: DataFrame, model: KatzModel) -> DataFrame:
 def _score_in_shards(texts: DataFrame, model: KatzModel, tokens_per_task: int) -> DataFrame:
     """A shard that expects more tokens than a task should take is copied to several portions."""
     vocabulary, discounts, pages = model.vocabulary, model.discounts, model.shards()
-    loads = model.folder.read("counts").select("shard", "tokens").toArrow()
+    loads = model.counts().select("shard", "tokens").toArrow()
     growth = texts.count() / max(vocabulary.summary.documents, 1)
     portions = np.ones(vocabulary.summary.shards, np.int64)
     portions[loads["shard"]] += np.int64(growth * loads["tokens"].to_numpy() / tokens_per_task)
