@@ -13,7 +13,9 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import NumericType, StructType
+
+from tabulens.functions.scalars import quoted
 
 MAX_BROADCAST_ROWS = 50_000
 MAX_BROADCAST_BYTES = 32 * 2**20
@@ -108,6 +110,13 @@ def run_concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> lis
     return map_concurrently(spark, lambda action: action(), actions)
 
 
+def _row_bytes(schema: StructType) -> Column:
+    """About how large a row is: eight bytes a field, and the text of all that is no number."""
+    wide = (quoted(own.name) for own in schema if not isinstance(own.dataType, NumericType))
+    texts = (f"zeroifnull(octet_length(string({name})))" for name in wide)
+    return F.expr(" + ".join([f"{8 * len(schema)}L", *texts]))
+
+
 @dataclass(frozen=True)
 class Lookup:
     """A table with a few rows per group, computed once and measured before it is joined."""
@@ -117,11 +126,17 @@ class Lookup:
 
     @classmethod
     def of(cls, df: DataFrame) -> "Lookup":
-        """Compute `df` and find out whether it is small enough to broadcast."""
-        head = df.limit(MAX_BROADCAST_ROWS + 1).toArrow()
-        if head.num_rows <= MAX_BROADCAST_ROWS and head.nbytes <= MAX_BROADCAST_BYTES:
-            return cls(df.sparkSession.createDataFrame(head, df.schema), is_small=True)
-        return cls(materialize(df), is_small=False)
+        """Materialize `df`, and fetch it if it is small, so that using it starts no more jobs."""
+        table, row_bytes = materialize(df), _row_bytes(df.schema)
+        # A row that is wider than its share of the limit is fetched as mere nulls.
+        fits = row_bytes * MAX_BROADCAST_ROWS <= MAX_BROADCAST_BYTES
+        guarded = (F.when(fits, F.col(quoted(name))).alias(name) for name in df.columns)
+        head = table.select(fits.alias("_fits"), *guarded).limit(MAX_BROADCAST_ROWS + 1).toArrow()
+        if head.num_rows > MAX_BROADCAST_ROWS:
+            return cls(table, is_small=False)
+        if not head["_fits"].to_numpy().all():
+            return cls(table, table.agg(F.sum(row_bytes)).first()[0] <= MAX_BROADCAST_BYTES)
+        return cls(df.sparkSession.createDataFrame(head.remove_column(0), df.schema), is_small=True)
 
     @classmethod
     def stored(cls, df: DataFrame, row_bytes: Column | None = None) -> "Lookup":

@@ -1,3 +1,4 @@
+from collections import Counter
 from types import SimpleNamespace
 
 import pytest
@@ -25,6 +26,19 @@ def test_a_large_lookup_joins_hot_and_cold_keys_alike(table, monkeypatch):
     assert sorted(joined.collect()) == sorted((k, k * 10) for k in keys if k in range(20))
 
 
+@pytest.mark.parametrize("measure", [Lookup.of, Lookup.stored])
+@pytest.mark.parametrize("how", ["left", "left_anti"])
+def test_a_lookup_over_the_byte_limit_joins_like_a_plain_join(table, monkeypatch, measure, how):
+    monkeypatch.setattr(runtime, "MAX_BROADCAST_BYTES", 100)
+    monkeypatch.setattr(runtime, "HOT_KEYS", 3)
+    rows = table(zip([0, 30, None] * 20 + list(range(25))), "key int")
+    notes = table([(key, "long" * 9) for key in range(20)], "key int, note string")
+    lookup = measure(notes)
+    assert not lookup.is_small
+    found, expected = lookup.attach(rows, ["key"], how), rows.join(notes, "key", how)
+    assert Counter(found.collect()) == Counter(expected.collect())
+
+
 def test_collecting_more_than_the_bound_fails(spark):
     assert len(collect_bounded(spark.range(3), 3, "rows")) == 3
     with pytest.raises(ValueError, match="at most 3 rows"):
