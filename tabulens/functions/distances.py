@@ -26,36 +26,16 @@ def rough_distances(rows: np.ndarray, others: np.ndarray) -> np.ndarray:
     return distances
 
 
-def closest_centres(rows: np.ndarray, centres: np.ndarray, count: int) -> np.ndarray:
-    """The numbers of each row's `count` closest centres, in no particular order."""
-    order = rough_distances(rows, centres).argpartition(count - 1, axis=1)
-    return order[:, :count].astype(np.int32)
-
-
-def cells_within(rows: np.ndarray, reach: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """By row and centre: may a point that is closest to that centre lie within the row's reach?"""
-    distances, slack = rough_distances(rows, centres), _slack(rows, centres)
-    spacing = np.abs(rough_distances(centres[distances.argmin(axis=1)], centres)) + slack
-    extra = np.maximum(distances - distances.min(axis=1, keepdims=True) - slack, 0.0)
-    # The border to another centre's cell lies extra^2 / (4 * spacing) away.
-    return extra**2 <= 4 * spacing * reach[:, np.newaxis]
-
-
 def nearest_in_block(
-    queries: np.ndarray,
-    query_ids: np.ndarray,
-    reach: np.ndarray,
-    points: np.ndarray,
-    point_ids: np.ndarray,
-    k: int,
+    queries: np.ndarray, query_ids: np.ndarray, points: np.ndarray, point_ids: np.ndarray, k: int
 ) -> np.recarray:
     """Records of `query_id`, `point` and `distance` for each query's k nearest other points.
 
-    Points beyond a query's reach may be left out, and ties go to the smaller id.
+    Ties go to the smaller id.
     """
     rough = rough_distances(queries, points)
     last = min(k, len(points) - 1)
-    limit = np.minimum(np.partition(rough, last, axis=1)[:, last], reach)
+    limit = np.partition(rough, last, axis=1)[:, last]
     query, point = np.nonzero(rough <= limit[:, np.newaxis] + _slack(queries, points))
     is_other = query_ids[query] != point_ids[point]
     query, point = query[is_other], point[is_other]

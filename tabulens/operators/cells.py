@@ -4,7 +4,7 @@ A cell is divided among k-means centres, and each of its points goes to the clos
 are still crowded are divided again, so their size does not grow with the table. Centres come from
 a sample of `SAMPLE_ROWS_PER_CENTRE` rows each; they are fitted and applied in tasks.
 
-Rows have a unique `row_id` and an array of `features` without gaps.
+Rows have a `row_id` and an array of `features` without gaps.
 """
 
 import math

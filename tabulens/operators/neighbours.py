@@ -1,9 +1,9 @@
 """Nearest neighbours by Euclidean distance, exact or with a chosen recall.
 
-Points are divided into cells around k-means centres. A query searches its own cell first. The
-distance found there bounds where better neighbours can lie, so the query then visits only the
-cells whose border is nearer than that. Crowded cells are split into blocks of bounded size, and
-a task returns at most k candidates per query.
+In many dimensions no index spares an exact search its quadratic arithmetic, so that search is one
+pass in which each block of queries meets each block of points. The approximate search compares a
+query only with the points that share one of its cells, whose size does not grow with the table.
+The caller chooses between the two. In both, a task returns at most k candidates per query.
 
 Rows have a unique `row_id`, a `label` and an array of `features` without gaps.
 """
@@ -12,208 +12,118 @@ import math
 from dataclasses import dataclass
 from functools import partial
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tabulens.functions.arrays import literal_array, to_lists, to_matrix
-from tabulens.functions.distances import (
-    cells_within,
-    closest_centres,
-    in_slices,
-    nearest_in_block,
-    rough_distances,
-)
+from tabulens.functions.distances import in_slices, nearest_in_block
 from tabulens.functions.draws import DEFAULT_SEED, shuffle_key, uniform_index
-from tabulens.runtime import collect_bounded, materialize
+from tabulens.operators.cells import feature_matrix, overlapping_cells
+from tabulens.runtime import materialize, tasks_for
 
 CELL_ROWS = 4_096
 BLOCK_ROWS = 8_192
-MAX_CELLS = 2_048
-SAMPLE_ROWS_PER_CELL = 32
 CALIBRATION_QUERIES = 400
 
-_KMEANS_STEPS = 8
-_MAX_TASKS = 100_000
+_FIRST_OVERLAP = 3
 _CANDIDATES = pa.schema(
-    {
-        "row_id": pa.int64(),
-        "distance": pa.float64(),
-        "neighbour_id": pa.int64(),
-        "label": pa.int32(),
-        "cell": pa.int32(),
-    }
+    {"row_id": "int64", "distance": "float64", "neighbour_id": "int64", "label": "int32"}
 )
 
 
 @dataclass(frozen=True)
 class NeighbourIndex:
-    """Points with their `cell`, ready for searches of the `k` nearest other points.
+    """`size` stored points, ready for searches of the `k` nearest other points.
 
     A search returns each query's `row_id` and `neighbours`: structs of squared `distance`,
-    `neighbour_id`, `label` and `cell`, nearest first, with ties going to the smaller id.
+    `neighbour_id` and `label`, nearest first, with ties going to the smaller id.
     """
 
     points: DataFrame
-    centres: np.ndarray
-    cell_sizes: np.ndarray
+    size: int
     k: int
 
     @classmethod
-    def build(cls, points: DataFrame, k: int, cell_rows: int | None = None) -> "NeighbourIndex":
-        """Divide the points into cells of about `cell_rows` each."""
+    def build(cls, points: DataFrame, k: int) -> "NeighbourIndex":
         # Of many identical points only the first k + 1 can ever be somebody's neighbour. Spark
         # applies this limit before the shuffle too, so the copies do not pile up in one task.
         copy_no = F.row_number().over(Window.partitionBy("features").orderBy("row_id"))
         numbered = points.select("row_id", "label", "features", copy_no.alias("copy_no"))
         thinned = materialize(numbered.where(F.col("copy_no") <= k + 1).drop("copy_no"))
+        return cls(thinned, thinned.count(), k)
 
-        size = thinned.count()
-        cells = min(MAX_CELLS, math.ceil(size / (cell_rows or CELL_ROWS)))
-        if cells <= 1:
-            return cls(thinned.withColumn("cell", F.lit(0)), np.zeros((1, 0)), np.array([size]), k)
-        centres = _kmeans(_sample(thinned, cells * SAMPLE_ROWS_PER_CELL).toArrow(), cells)
-        placed = materialize(thinned.withColumn("cell", _closest_cells(centres, 1)[0]))
-        return cls(placed, centres, _rows_per_cell(placed, len(centres)), k)
-
-    def search(self, queries: DataFrame) -> DataFrame:
-        """The exact neighbours of each query."""
-        at_home = self._nearest(self._probe(queries, 1))
-        if len(self.centres) == 1:
-            return at_home
-        first = materialize(at_home)
-        reach = F.coalesce(F.get("neighbours", self.k - 1)["distance"], F.lit(math.inf))
-        bounded = queries.join(first, "row_id", "left").withColumn("reach", reach)
-        abroad = self._candidates(bounded.withColumn("cells", _cells_in_reach(self.centres)))
-        return self._nearest(first.selectExpr("row_id", "inline(neighbours)").unionByName(abroad))
-
-    def search_approx(self, queries: DataFrame, recall: float) -> DataFrame:
-        """Neighbours from each query's closest cells only.
-
-        The number of cells is the least that holds the share `recall` of the exact neighbours of
-        a random sample of the queries, and is always enough to find k neighbours.
-        """
-        if len(self.centres) == 1:
-            return self.search(queries)
-        sample = materialize(_sample(queries, CALIBRATION_QUERIES))
-        exact = self._nearest(self._probe(sample, len(self.centres)))
-        known = sample.join(exact, "row_id").select("features", "neighbours.cell")
-        needed = []
-        for features, cells in collect_bounded(known, CALIBRATION_QUERIES, "sampled queries"):
-            distances = rough_distances(np.array([features]), self.centres)[0]
-            needed += [np.count_nonzero(distances <= distances[cell]) for cell in cells]
-        for_recall = np.quantile(needed or [1], recall, method="higher")
-        for_k = np.searchsorted(np.cumsum(np.sort(self.cell_sizes)), self.k + 1) + 1
-        return self._nearest(self._probe(queries, int(max(for_recall, for_k))))
-
-    def _probe(self, queries: DataFrame, cells: int) -> DataFrame:
-        closest = _closest_cells(self.centres, cells)
-        return self._candidates(queries.withColumns({"reach": F.lit(math.inf), "cells": closest}))
-
-    def _candidates(self, routes: DataFrame) -> DataFrame:
-        """Search the `cells` of each query for points within its squared `reach`."""
-        routes = materialize(routes.select("row_id", "features", "reach", "cells"))
-        visits = routes.selectExpr(
-            "row_id AS query_id", "features AS query", "reach", "explode(cells) AS cell"
-        )
-        blocks = {
-            "point_block": _blocks_for(self.cell_sizes),
-            "visit_block": _blocks_for(_rows_per_cell(visits, len(self.centres))),
-        }
-        tasks = int(np.clip(blocks["point_block"] @ blocks["visit_block"], 1, _MAX_TASKS))
-        count = {side: F.get(literal_array(blocks[side], "int"), "cell") for side in blocks}
-        keys = ["cell", *blocks]
-
-        def meet(rows: DataFrame, id_column: str, own: str, other: str) -> DataFrame:
-            """Put each row in one block of its side, and send it to all blocks of the other."""
-            return (
-                rows.where(count[other] > 0)
-                .withColumn(own, uniform_index(count[own], own, 0, id_column).cast("int"))
-                .withColumn(other, F.explode(F.sequence(F.lit(0), count[other] - 1)))
-                .repartition(tasks, *keys)
-            )
+    def search(self, queries: DataFrame, recall: float | None = None) -> DataFrame:
+        """The exact neighbours of each query, or k of which about the share `recall` are exact."""
+        if recall is not None:
+            return self._search_approx(queries, recall)
+        blocks = [max(1, math.ceil(rows / BLOCK_ROWS)) for rows in (queries.count(), self.size)]
+        layout = dict(zip(("cell", "query_blocks", "point_blocks"), map(F.lit, (0, *blocks))))
+        return self._nearest(self._with(queries).withColumns(layout), math.prod(blocks))
+
+    def cells(self, queries: DataFrame, overlap: int) -> DataFrame:
+        """The queries and the points, each in `overlap` cells per division."""
+        return overlapping_cells(self._with(queries), overlap, CELL_ROWS)
 
+    def _search_approx(self, queries: DataFrame, recall: float) -> DataFrame:
+        """Widen the cells' overlap until a random sample of the queries reaches the recall.
+
+        A query whose cells hold fewer than k other points is searched exactly.
+        """
+        shuffled = queries.orderBy(shuffle_key("neighbour sample", DEFAULT_SEED, "row_id"))
+        exact = self.search(materialize(shuffled.limit(CALIBRATION_QUERIES)))
+        reach = materialize(exact.selectExpr("row_id", "array_max(neighbours.distance) AS reach"))
+        hits = "avg(size(filter(neighbours, own -> own.distance <= reach)) / size(neighbours))"
+        blocks = F.ceil(F.col("size") / BLOCK_ROWS)
+
+        overlap = _FIRST_OVERLAP
+        while True:
+            cells = self.cells(queries, overlap)
+            tasks = tasks_for(cells.sparkSession, cells.count(), 8 * BLOCK_ROWS)
+            layout = cells.withColumns({"query_blocks": blocks, "point_blocks": blocks})
+            found = materialize(self._nearest(layout, tasks).where(f"size(neighbours) = {self.k}"))
+            reached = found.join(F.broadcast(reach), "row_id").selectExpr(hits).first()[0]
+            if reached is None or reached >= recall:
+                return found.union(self.search(queries.join(found, "row_id", "left_anti")))
+            overlap += math.ceil(overlap / 2)
+
+    def _with(self, queries: DataFrame) -> DataFrame:
+        asking = queries.selectExpr("row_id", "label", "features", "true AS is_query")
+        return asking.union(self.points.withColumn("is_query", F.lit(False)))
+
+    def _nearest(self, rows: DataFrame, tasks: int) -> DataFrame:
+        """In each `cell`, put a row in one block of its side and send it to all of the other."""
+        own_blocks = F.expr("if(is_query, query_blocks, point_blocks)")
+        own = uniform_index(own_blocks, "block", 0, "row_id")
+        others = F.expr("explode(sequence(0, if(is_query, point_blocks, query_blocks) - 1))")
+        pair = F.expr("if(is_query, own * point_blocks + other, other * point_blocks + own)")
+        # Consecutive pairs of blocks go to consecutive tasks, which shares them out evenly.
+        task = F.pmod(F.pmod("cell", F.lit(tasks)) + F.col("pair"), F.lit(tasks)).cast("int")
         k = self.k
-        return (
-            meet(visits, "query_id", "visit_block", "point_block")
-            .groupBy(*keys)
-            .cogroup(meet(self.points, "row_id", "point_block", "visit_block").groupBy(*keys))
-            .applyInArrow(
-                lambda visiting, resident: _search_block(visiting, resident, k),
-                from_arrow_schema(_CANDIDATES),
-            )
+        candidates = (
+            rows.select("*", own.alias("own"), others.alias("other"))
+            .withColumn("pair", pair)
+            .withColumn("task", task)
+            .repartitionById(tasks, "task")
+            .groupBy("task", "cell", "pair")
+            .applyInArrow(lambda both: _search_block(both, k), from_arrow_schema(_CANDIDATES))
         )
-
-    def _nearest(self, candidates: DataFrame) -> DataFrame:
+        # A pair that shares several cells comes several times, and takes one place.
         closeness = Window.partitionBy("row_id").orderBy("distance", "neighbour_id")
-        best = candidates.withColumn("place", F.row_number().over(closeness))
-        neighbours = "sort_array(collect_list(struct(distance, neighbour_id, label, cell)))"
-        nearest = best.where(F.col("place") <= self.k).groupBy("row_id")
+        place = F.dense_rank().over(closeness)
+        nearest = candidates.withColumn("place", place).where(F.col("place") <= k).groupBy("row_id")
+        neighbours = "sort_array(collect_set(struct(distance, neighbour_id, label)))"
         return nearest.agg(F.expr(f"{neighbours} AS neighbours"))
 
 
-def _sample(rows: DataFrame, size: int) -> DataFrame:
-    shuffled = rows.orderBy(shuffle_key("neighbour sample", DEFAULT_SEED, "row_id"))
-    return shuffled.limit(size).select("row_id", "features")
-
-
-def _rows_per_cell(rows: DataFrame, cells: int) -> np.ndarray:
-    counts = dict(collect_bounded(rows.groupBy("cell").count(), cells, "cells"))
-    return np.array([counts.get(cell, 0) for cell in range(cells)])
-
-
-def _blocks_for(rows_per_cell: np.ndarray) -> np.ndarray:
-    return np.ceil(rows_per_cell / BLOCK_ROWS).astype(int)
-
-
-def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return to_matrix(lists, len(lists[0]))
-
-
-def _kmeans(sample: pa.Table, cells: int) -> np.ndarray:
-    """Centres from a bounded sample. They decide the speed of an exact search, not its result."""
-    rows = _matrix(sample["features"])
-    centres = rows[:cells]
-    for _ in range(_KMEANS_STEPS):
-        cell = in_slices(partial(closest_centres, centres=centres, count=1), rows)[:, 0]
-        centres = np.array([rows[cell == number].mean(axis=0) for number in np.unique(cell)])
-    return centres
-
-
-def _closest_cells(centres: np.ndarray, count: int) -> Column:
-    if count >= len(centres):
-        return F.sequence(F.lit(0), F.lit(len(centres) - 1))
-
-    @F.arrow_udf("array<int>")
-    def closest_cells(features: pa.Array) -> pa.Array:
-        closest = partial(closest_centres, centres=centres, count=count)
-        return to_lists(in_slices(closest, _matrix(features)))
-
-    return closest_cells("features")
-
-
-def _cells_in_reach(centres: np.ndarray) -> Column:
-    """The cells, other than the one already searched, whose border lies within the reach."""
-
-    @F.arrow_udf("array<int>")
-    def cells_in_reach(features: pa.Array, reach: pa.Array, searched: pa.Array) -> pa.Array:
-        within = partial(cells_within, centres=centres)
-        near = in_slices(within, _matrix(features), reach.to_numpy())
-        near &= np.arange(len(centres)) != searched.to_numpy()[:, np.newaxis]
-        offsets = np.append(0, np.cumsum(near.sum(axis=1))).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, np.nonzero(near)[1].astype(np.int32))
-
-    return cells_in_reach("features", "reach", F.expr("coalesce(get(neighbours, 0).cell, -1)"))
-
-
-def _search_block(visits: pa.Table, points: pa.Table, k: int) -> pa.Table:
-    """The k nearest other points of one block for each visiting query, within its reach."""
-    if not (visits.num_rows and points.num_rows):
+def _search_block(rows: pa.Table, k: int) -> pa.Table:
+    """The k nearest other points of one block for each query of another."""
+    queries, points = rows.filter(pc.field("is_query")), rows.filter(~pc.field("is_query"))
+    if not (queries.num_rows and points.num_rows):
         return _CANDIDATES.empty_table()
-    block = {"points": _matrix(points["features"]), "point_ids": points["row_id"].to_numpy()}
-    queries = _matrix(visits["query"]), visits["query_id"].to_numpy(), visits["reach"].to_numpy()
-    found = in_slices(partial(nearest_in_block, **block, k=k), *queries)
-    chosen = points.select(["row_id", "label", "cell"]).take(found["point"])
+    block = {"points": feature_matrix(points), "point_ids": points["row_id"].to_numpy()}
+    search = partial(nearest_in_block, **block, k=k)
+    found = in_slices(search, feature_matrix(queries), queries["row_id"].to_numpy())
+    chosen = points.select(["row_id", "label"]).take(found["point"])
     return pa.table([found["query_id"], found["distance"], *chosen.columns], schema=_CANDIDATES)

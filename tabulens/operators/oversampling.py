@@ -6,11 +6,15 @@ without gaps. They read these rows several times, so pass a stored or materializ
 
 Each returns the original rows and the new ones, told apart by `synthetic`. A new row lies the
 share `gap` of the way from its `parent_id` to its `neighbour_id`.
+
+Neighbours are exact, at quadratic cost. With a `recall`, about that share of them is, and the cost
+grows little faster than the rows.
 """
 
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +28,7 @@ from tabulens.runtime import MAX_BROADCAST_BYTES, Lookup, materialize
 NEIGHBOURS = 5
 BORDER_NEIGHBOURS = 10
 APPROXIMATE_RECALL = 0.9
-APPROXIMATE_CELL_ROWS = 1_024
+APPROXIMATE = "_approx"
 
 # A parent's quota is expanded in pieces of this size, so a huge quota is spread over tasks.
 _COPIES_PER_PIECE = 10_000
@@ -67,63 +71,58 @@ class _Minority:
     def can_broadcast(self, rows: int) -> bool:
         return rows * self.row_bytes <= MAX_BROADCAST_BYTES
 
-    def with_rivals(self, all_rows: DataFrame, k: int) -> DataFrame:
+    def with_rivals(self, all_rows: DataFrame, k: int, recall: float | None) -> DataFrame:
         """The class's rows with `rivals`: how many of their k nearest rows are not of it."""
-        found = NeighbourIndex.build(all_rows, k).search(self.rows)
+        found = NeighbourIndex.build(all_rows, k).search(self.rows, recall)
         rivals = F.expr(f"size(filter(neighbours, other -> other.label != {self.label})) AS rivals")
         return materialize(self.rows.join(found.select("row_id", rivals), "row_id"))
 
 
-def smote(rows: DataFrame, k: int = NEIGHBOURS, seed: int = DEFAULT_SEED) -> DataFrame:
+def smote(
+    rows: DataFrame, k: int = NEIGHBOURS, seed: int = DEFAULT_SEED, recall: float | None = None
+) -> DataFrame:
     """Reach parity with parents drawn uniformly from the rare class. New ids count from 1."""
     minority = _Minority.of(rows, k)
-    neighbours = NeighbourIndex.build(minority.rows, k).search(minority.rows)
+    neighbours = NeighbourIndex.build(minority.rows, k).search(minority.rows, recall)
     return _with_originals(rows, _draw_to_parity(minority, neighbours, k, seed))
 
 
-def smote_approx(
+def borderline_smote(
     rows: DataFrame,
     k: int = NEIGHBOURS,
+    m: int = BORDER_NEIGHBOURS,
     seed: int = DEFAULT_SEED,
-    recall: float = APPROXIMATE_RECALL,
-) -> DataFrame:
-    """`smote` for a very large rare class: about the share `recall` of neighbours are exact."""
-    minority = _Minority.of(rows, k)
-    index = NeighbourIndex.build(minority.rows, k, APPROXIMATE_CELL_ROWS)
-    neighbours = index.search_approx(minority.rows, recall)
-    return _with_originals(rows, _draw_to_parity(minority, neighbours, k, seed))
-
-
-def borderline_smote(
-    rows: DataFrame, k: int = NEIGHBOURS, m: int = BORDER_NEIGHBOURS, seed: int = DEFAULT_SEED
+    recall: float | None = None,
 ) -> DataFrame:
     """`smote` with only `borderline` rows as parents; without any, no rows are added.
 
     A rare row is borderline if at least half, but not all, of its m nearest rows are not rare.
     """
     minority = _Minority.of(rows, k)
-    border = minority.with_rivals(rows, m).where(f"2 * rivals >= {m} AND rivals < {m}")
-    neighbours = NeighbourIndex.build(minority.rows, k).search(border)
+    border = minority.with_rivals(rows, m, recall).where(f"2 * rivals >= {m} AND rivals < {m}")
+    neighbours = NeighbourIndex.build(minority.rows, k).search(border, recall)
     marked = rows.join(border.selectExpr("row_id", "true AS borderline"), "row_id", "left")
     grown = _with_originals(marked, _draw_to_parity(minority, neighbours, k, seed))
     return grown.fillna({"borderline": False})
 
 
-def adasyn(rows: DataFrame, k: int = NEIGHBOURS, seed: int = DEFAULT_SEED) -> DataFrame:
+def adasyn(
+    rows: DataFrame, k: int = NEIGHBOURS, seed: int = DEFAULT_SEED, recall: float | None = None
+) -> DataFrame:
     """Give each rare row new rows in proportion to the other class among its k nearest rows.
 
     Quotas are rounded half to even, so parity is approximate. `copy_no` numbers a parent's new
     rows from 1 and is 0 for originals; the ids of new rows are hashes.
     """
     minority = _Minority.of(rows, k)
-    contested = minority.with_rivals(rows, k).where("rivals > 0")
+    contested = minority.with_rivals(rows, k, recall).where("rivals > 0")
     all_rivals = contested.agg(F.sum("rivals")).first()[0]
     if not all_rivals:
         raise OversamplingError("No row of the rare class has a neighbour of the other class.")
 
     quota = F.rint(F.col("rivals") * float(minority.shortfall) / all_rivals).cast("bigint")
     parents = contested.withColumn("quota", quota).where("quota > 0")
-    neighbours = NeighbourIndex.build(minority.rows, k).search(parents)
+    neighbours = NeighbourIndex.build(minority.rows, k).search(parents, recall)
     last_copy = f"least(quota, first_copy + {_COPIES_PER_PIECE - 1})"
     draws = (
         _segments(minority, neighbours)
@@ -187,9 +186,7 @@ def as_training_rows(oversampled: DataFrame) -> DataFrame:
     return oversampled.selectExpr("xxhash64(synthetic, row_id) AS row_id", "label", "features")
 
 
-OVERSAMPLERS: dict[str, Oversampler] = {
-    "smote": smote,
-    "smote_approx": smote_approx,
-    "borderline": borderline_smote,
-    "adasyn": adasyn,
+_EXACT = {"smote": smote, "borderline": borderline_smote, "adasyn": adasyn}
+OVERSAMPLERS: dict[str, Oversampler] = _EXACT | {
+    name + APPROXIMATE: partial(own, recall=APPROXIMATE_RECALL) for name, own in _EXACT.items()
 }

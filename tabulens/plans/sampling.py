@@ -1,4 +1,8 @@
-"""Jobs that split, fold, shuffle and oversample labelled rows. Reruns give the same rows."""
+"""Jobs that split, fold, shuffle and oversample labelled rows. Reruns give the same rows.
+
+A `sampler` is smote, borderline or adasyn. For a rare class of millions of rows, add `_approx` to
+its name, or give a job a `recall`, to accept nearly nearest neighbours.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,33 +69,37 @@ def smote_oversample(spark: SparkSession, data_dir: str) -> DataFrame:
     return grown.selectExpr("synthetic", "row_id", "label", *_LINEAGE)
 
 
-def smote_oversample_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+def smote_oversample_approx(
+    spark: SparkSession, data_dir: str, recall: float = oversampling.APPROXIMATE_RECALL
+) -> DataFrame:
     """Only the synthetic wafers of a SMOTE that accepts nearly nearest neighbours."""
-    grown = oversampling.smote_approx(standardized_wafers(spark, data_dir))
+    grown = oversampling.smote(standardized_wafers(spark, data_dir), recall=recall)
     return grown.where("synthetic").selectExpr("row_id", "label", *_LINEAGE)
 
 
-def borderline_smote_oversample(spark: SparkSession, data_dir: str) -> DataFrame:
+def borderline_smote_oversample(
+    spark: SparkSession, data_dir: str, recall: float | None = None
+) -> DataFrame:
     """The scaled wafers, with the rare class grown from its rows near the class border."""
-    grown = oversampling.borderline_smote(standardized_wafers(spark, data_dir))
+    grown = oversampling.borderline_smote(standardized_wafers(spark, data_dir), recall=recall)
     return grown.selectExpr("synthetic", "row_id", "label", *_LINEAGE, "borderline")
 
 
-def adasyn_oversample(spark: SparkSession, data_dir: str) -> DataFrame:
+def adasyn_oversample(spark: SparkSession, data_dir: str, recall: float | None = None) -> DataFrame:
     """The scaled wafers, with most new rows where the rare class is most surrounded."""
-    grown = oversampling.adasyn(standardized_wafers(spark, data_dir))
+    grown = oversampling.adasyn(standardized_wafers(spark, data_dir), recall=recall)
     wafer_id = "coalesce(parent_id, row_id) AS wafer_id"
     return grown.selectExpr(wafer_id, "copy_no", "label", *_LINEAGE).drop("parent_id")
 
 
 def train_test_preparation(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, sampler: str = "smote"
 ) -> DataFrame:
     """The wafers as all training runs see them: split, scaled, and oversampled for training.
 
     Saves `train`, `test`, their `class_counts` and the `scaling`.
     """
-    data = prepare_wafers(spark, data_dir)
+    data = prepare_wafers(spark, data_dir, sampler)
     stored = ResultFolder.of(spark, output_dir, "train_test").write_all(
         {
             "train": data.oversampled.withColumn("split", F.lit("train")),

@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from tabulens import runtime
-from tabulens.operators import neighbours, oversampling
+from tabulens.operators import cells, neighbours, oversampling
 from tabulens.operators.neighbours import NeighbourIndex
 from tabulens.operators.oversampling import OversamplingError
 from tests import brute_force
@@ -32,31 +32,64 @@ def assert_between_near_neighbours(new_rows, matrix, labels):
         assert row.features == pytest.approx(expected)
 
 
-def test_exact_search_equals_brute_force_across_cells_and_blocks(examples, monkeypatch):
+def test_exact_search_equals_brute_force_across_blocks(examples, monkeypatch):
     monkeypatch.setattr(neighbours, "BLOCK_ROWS", 70)
     # Whole numbers give many equal distances and many identical rows.
     matrix = np.random.default_rng(8).integers(0, 9, (400, 3)).astype(float)
     matrix[::3], matrix[1] = matrix[0], 500
     rows = examples(matrix, np.zeros(400, int))
-    index = NeighbourIndex.build(rows, 5, cell_rows=60)
-    found = index.search(rows).collect()
-    assert len(index.centres) > 3 and len(found) == 400
+    found = NeighbourIndex.build(rows, 5).search(rows).collect()
+    assert len(found) == 400
     for row in found:
         expected = brute_force.nearest(matrix, position(row.row_id), np.arange(400), 5)
         assert [position(other.neighbour_id) for other in row.neighbours] == expected
 
 
-def test_approximate_search_reaches_its_recall(examples):
+def test_approximate_search_reaches_its_recall(examples, monkeypatch):
+    monkeypatch.setattr(neighbours, "CELL_ROWS", 300)
     matrix = np.random.default_rng(9).normal(size=(900, 12))
     rows = examples(matrix, np.zeros(900, int))
     hits = 0
-    for row in NeighbourIndex.build(rows, 5, cell_rows=75).search_approx(rows, 0.9).collect():
+    for row in NeighbourIndex.build(rows, 5).search(rows, recall=0.9).collect():
         exact = brute_force.nearest(matrix, position(row.row_id), np.arange(900), 5)
         assert len(row.neighbours) == 5
         hits += sum(position(other.neighbour_id) in exact for other in row.neighbours)
     assert 0.85 < hits / (5 * 900) < 1
 
 
+def test_compared_pairs_grow_in_step_with_the_rows(examples, monkeypatch):
+    monkeypatch.setattr(neighbours, "CELL_ROWS", 600)
+
+    def compared(size):
+        rows = examples(np.random.default_rng(10).normal(size=(size, 12)), np.zeros(size, int))
+        placed = NeighbourIndex.build(rows, 5).cells(rows, overlap=3).toPandas()
+        return placed.groupby("cell")["is_query"].agg(lambda own: own.sum() * (~own).sum()).sum()
+
+    assert compared(10_000) < 20 * compared(1_000)
+
+
+def test_crowded_cells_are_divided_again(examples, monkeypatch):
+    monkeypatch.setattr(cells, "_FAN_OUT", 8)
+    rows = examples(np.random.default_rng(11).normal(size=(1_000, 6)), np.zeros(1_000, int))
+    placed = cells.overlapping_cells(rows, overlap=2, cell_rows=150).toPandas()
+    assert placed["cell"].nunique() > 8 and placed["row_id"].nunique() == 1_000
+    assert placed["cell"].value_counts().max() == placed["size"].max() <= 150
+
+
+@pytest.mark.parametrize("name", ["borderline_approx", "adasyn_approx"])
+def test_approximate_samplers_mostly_use_true_neighbours(examples, cloud, monkeypatch, name):
+    monkeypatch.setattr(neighbours, "CELL_ROWS", 200)
+    matrix, labels = cloud
+    grown = oversampling.OVERSAMPLERS[name](examples(matrix, labels))
+    new_rows = grown.where("synthetic").collect()
+    rare = np.flatnonzero(labels)
+    is_true = [
+        position(row.neighbour_id) in brute_force.nearest(matrix, position(row.parent_id), rare, 5)
+        for row in new_rows
+    ]
+    assert len(new_rows) == pytest.approx(180, abs=20) and np.mean(is_true) >= 0.8
+
+
 def test_smote_reaches_parity_alike_in_any_layout_and_at_any_size(examples, cloud, monkeypatch):
     matrix, labels = cloud
     rows, order = examples(matrix, labels), ["synthetic", "row_id"]
