@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from tabulens.models.ensemble import TreeModel
 from tabulens.models.learners import TrainingSet, TreeLearner
-from tabulens.operators.splitting import permute_labels
-from tabulens.runtime import map_concurrently
+from tabulens.operators.splitting import shuffled_labels
 from tabulens.sources.model_store import model_tables
 
 NULL_RUNS = 20
@@ -44,27 +43,29 @@ def null_importance(
     `null_importances` (Altmann et al. 2010). Pass `model` if the true labels are fitted already.
     """
     spark = data.rows.sparkSession
-    shuffles = permute_labels(data.rows, "row_id", range(runs))
-
-    def fit(run: int | None) -> TreeModel:
-        if run is None:
-            return replace(model or learner.fit(data), name="actual")
-        rows = shuffles.where(F.col("run") == run).withColumn("label", F.col("shuffled_label"))
-        return replace(learner.fit(data.with_rows(rows)), name=str(run))
-
-    models = map_concurrently(spark, fit, [None, *range(runs)])
+    shuffles = shuffled_labels(data.rows, "row_id", range(runs))
+    fitted = learner.fit_each(data, shuffles if model else [*shuffles, F.col("label")])
+    models = [replace(own, name=str(run)) for run, own in enumerate(fitted[:runs])]
+    models.append(replace(model or fitted[runs], name="actual"))
     in_run_order = "sort_array(collect_list(struct(run, importance)) FILTER (WHERE run >= 0))"
-    return (
+    importances = (
         gain_importance(*model_tables(spark, models))
         .withColumn("run", F.expr("try_cast(model AS int)"))
         .groupBy("feature")
         .agg(
             F.expr("max(importance) FILTER (WHERE run IS NULL) AS actual_importance"),
             F.expr(f"{in_run_order}.importance AS null_importances"),
-            F.expr(
-                f"percentile(importance, {NULL_QUANTILE}D) FILTER (WHERE run >= 0)"
-                " AS null_95th_percentile"
-            ),
         )
-        .withColumn("is_significant", F.expr("actual_importance > null_95th_percentile"))
+    )
+    return against_null(importances)
+
+
+def against_null(importances: DataFrame) -> DataFrame:
+    """Add the `null_95th_percentile`, and whether the `actual_importance` `is_significant`."""
+    ordered = F.sort_array("null_importances")
+    position = (F.size(ordered) - 1) * NULL_QUANTILE
+    below, above = (F.get(ordered, side(position).cast("int")) for side in (F.floor, F.ceil))
+    percentile = below + (above - below) * (position - F.floor(position))
+    return importances.withColumn("null_95th_percentile", percentile).withColumn(
+        "is_significant", F.expr("actual_importance > null_95th_percentile")
     )

@@ -73,22 +73,36 @@ def ordered_folds(df: DataFrame, id_column: str, folds: int, label: str | None =
     return _cut(df, label, F.col(id_column), lambda classes: _deal(classes, folds), "fold")
 
 
-def permute_labels(
+def shuffled_labels(
     df: DataFrame, id_column: str, runs: Sequence[int], label: str = "label"
-) -> DataFrame:
-    """Repeat each row per `run` with a `shuffled_label`; the run's number is its seed.
+) -> list[Column]:
+    """For each run, a uniformly random permutation of the labels; the run's number is its seed.
 
-    Within a run the shuffled labels are a uniformly random permutation of the true ones.
+    The cuts of all runs are found together. Each column then needs only the row's own id.
     """
     labelled = df.dropna(subset=[label])
     classes = sorted(collect_bounded(labelled.groupBy(label).count(), MAX_CLASSES, "classes"))
     counts = [count for _, count in classes]
     values = literal_array([value for value, _ in classes], dict(df.dtypes)[label])
 
-    repeated = labelled.withColumn("run", F.explode(literal_array(runs, "int")))
-    key = shuffle_key("labels", F.col("run"), id_column)
-    parts = _cut(repeated, "run", key, lambda found: [counts] * len(found), "shuffled_label")
-    return parts.withColumn("shuffled_label", F.get(values, "shuffled_label"))
+    repeated = labelled.select(id_column, F.explode(literal_array(runs, "int")).alias("run"))
+    any_key = shuffle_key("labels", F.col("run"), id_column)
+    cuts = dict(_find_cuts(repeated, "run", any_key, lambda found: [counts] * len(found)))
+
+    def shuffled(run: int) -> Column:
+        own_cuts = literal_array(cuts.get(run, []), "bigint")
+        return F.get(values, _part(own_cuts, shuffle_key("labels", run, id_column)))
+
+    return list(map(shuffled, runs))
+
+
+def permute_labels(
+    df: DataFrame, id_column: str, runs: Sequence[int], label: str = "label"
+) -> DataFrame:
+    """Repeat each labelled row per `run`, with its `shuffled_label` of that run."""
+    shuffles = F.array(*shuffled_labels(df, id_column, runs, label))
+    each_run = F.explode(F.map_from_arrays(literal_array(runs, "int"), shuffles))
+    return df.dropna(subset=[label]).select("*", each_run.alias("run", "shuffled_label"))
 
 
 def _deal(classes: list[Row], folds: int) -> list[list[int]]:
@@ -103,6 +117,17 @@ def _deal(classes: list[Row], folds: int) -> list[list[int]]:
 
 def _cut(df: DataFrame, group: str, key: Column, sizes: PartSizes, name: str) -> DataFrame:
     """Add as `name` the part, from 0, in which a row falls when its group is ordered by `key`."""
+    schema = f"{group} {dict(df.dtypes)[group]}, _cuts array<bigint>"
+    cuts = local_table(df.sparkSession, _find_cuts(df, group, key, sizes), schema)
+    return df.join(F.broadcast(cuts), group).select(*df.columns, _part("_cuts", key).alias(name))
+
+
+def _part(cuts: Column | str, key: Column) -> Column:
+    return F.size(F.filter(cuts, lambda cut: cut <= key))
+
+
+def _find_cuts(df: DataFrame, group: str, key: Column, sizes: PartSizes) -> list[tuple]:
+    """Each group with the keys at which its second and later parts begin."""
     keys = df.dropna(subset=[group]).select(group, key.cast("bigint").alias("_key"))
     extents = keys.groupBy(group).agg(*extent_columns("_key"))
     classes = sorted(collect_bounded(extents, MAX_CLASSES, "classes"))
@@ -119,10 +144,7 @@ def _cut(df: DataFrame, group: str, key: Column, sizes: PartSizes, name: str) ->
         (row[group], row.at_rank): row.found
         for row in collect_bounded(found, sum(map(len, starts)), "cuts")
     }
-    cuts = [
+    return [
         (entry[group], [key_at[entry[group], rank] for rank in ranks if rank < entry.n])
         for entry, ranks in zip(classes, starts)
     ]
-    cut_table = local_table(df.sparkSession, cuts, f"{group_field}, _cuts array<bigint>")
-    part = F.size(F.filter("_cuts", lambda cut: cut <= key))
-    return df.join(F.broadcast(cut_table), group).select(*df.columns, part.alias(name))
