@@ -41,11 +41,26 @@ def label_fault() -> Column:
     return F.when(parse_label("line").isNull(), "unknown_verdict")
 
 
+def usable_lines(sensor_lines: DataFrame, width: int = SENSOR_COUNT) -> DataFrame:
+    """Each usable sensor line once."""
+    return sensor_lines.where(sensor_fault(width).isNull()).dropDuplicates(["line_no"])
+
+
+def usable_labels(label_lines: DataFrame) -> DataFrame:
+    """The `line_no` and `label` of each usable label line, once."""
+    labels = label_lines.select("line_no", parse_label("line").alias("label"))
+    return labels.dropna().dropDuplicates(["line_no"])
+
+
+def readings(width: int = SENSOR_COUNT) -> Column:
+    """The numbers of a usable sensor `line`. A short line ends in nulls."""
+    gaps = F.array_repeat(F.lit(None).cast("double"), width)
+    return F.slice(F.concat(parse_numbers("line"), gaps), 1, width)
+
+
 def with_readings(pairs: DataFrame, width: int = SENSOR_COUNT) -> DataFrame:
     """Add to a `label` and a usable sensor `line` the `status`, `readings` and `missing_count`."""
-    gaps = F.array_repeat(F.lit(None).cast("double"), width)
-    readings = F.slice(F.concat(parse_numbers("line"), gaps), 1, width)
-    typed = pairs.withColumns({"status": status_of("label"), "readings": readings})
+    typed = pairs.withColumns({"status": status_of("label"), "readings": readings(width)})
     return typed.withColumn("missing_count", null_count("readings"))
 
 
@@ -56,9 +71,7 @@ def pair_exports(
 
     Lines are parsed last, so only their compact text is shuffled, and only if it is needed.
     """
-    usable = sensor_lines.where(sensor_fault(width).isNull()).dropDuplicates(["line_no"])
-    labels = label_lines.select("line_no", parse_label("line").alias("label")).dropna()
-    pairs = usable.join(labels.dropDuplicates(["line_no"]), "line_no")
+    pairs = usable_lines(sensor_lines, width).join(usable_labels(label_lines), "line_no")
     return with_readings(pairs, width).select(*UNIT_COLUMNS)
 
 

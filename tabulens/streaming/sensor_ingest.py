@@ -1,17 +1,11 @@
 """Pairing sensor lines with their verdicts as both arrive.
 
-Either line may come first, with any delay, and either may come again. A stream join would have to
-keep every line for ever. Here a line is kept only until its partner has come; after that, one bit
-per line is enough to recognize a repeated delivery.
+Either line may come first, and either may come again. Both streams are deduplicated and then
+joined, all inside the JVM and with their state on disk.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tabulens.sources import sensor_exports
 from tabulens.sources.tables import ResultFolder, load_table
@@ -26,16 +20,6 @@ from tabulens.streaming.arrivals import (
 SENSOR_LINES_SCHEMA = "line_no bigint, station string, line string"
 LABEL_LINES_SCHEMA = "line_no bigint, line string"
 
-# Each 2^8 neighbouring line numbers share one state, which spares Python a call per unit.
-_BLOCK_BITS = 8
-_SENSOR, _LABEL = 0, 1
-
-_STATE_SCHEMA = (
-    "seen binary, waiting array<struct<line_no:bigint,export:int,station:string,line:string>>"
-)
-_OUTCOME_COLUMNS = ["line_no", "station", "line", "label_line", "reason", "refused_line"]
-_OUTCOME_SCHEMA = ", ".join(["line_no bigint", *(f"{n} string" for n in _OUTCOME_COLUMNS[1:])])
-
 
 def ingest_arriving_lines(
     spark: SparkSession,
@@ -43,68 +27,57 @@ def ingest_arriving_lines(
     label_dir: str,
     output_dir: str,
     files_per_batch: int = FILES_PER_BATCH,
+    max_delay: str | None = None,
 ) -> DataFrame:
     """Write each unit once both of its lines are there, and return all typed units so far.
 
     They are the partition outcome=paired of the table `lines`. Each unusable line goes once, with
     a reason, to the partition outcome=quarantined.
+
+    By default any delay is allowed, so the state keeps every usable line. If all deliveries for a
+    unit come within `max_delay`, such as "30 days", older lines are dropped from the state.
     """
 
-    def arrivals(folder: str, schema: str, export: int, fault: Column) -> DataFrame:
+    def arrivals(folder: str, schema: str, fault: Column) -> DataFrame:
         lines = read_arrivals(spark, folder, schema, files_per_batch)
-        return lines.withColumns({"export": F.lit(export), "reason": fault})
-
-    readings = arrivals(sensor_dir, SENSOR_LINES_SCHEMA, _SENSOR, sensor_exports.sensor_fault())
-    verdicts = arrivals(label_dir, LABEL_LINES_SCHEMA, _LABEL, sensor_exports.label_fault())
-    outcomes = (
-        readings.unionByName(verdicts, allowMissingColumns=True)
-        .withColumn("block", F.shiftright("line_no", _BLOCK_BITS))
-        .groupBy("block")
-        .applyInPandasWithState(
-            _settle_block, _OUTCOME_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-        )
-        .withColumn("label", sensor_exports.parse_label("label_line"))
-        .withColumn("outcome", F.expr("if(reason IS NULL, 'paired', 'quarantined')"))
+        timed = lines.withColumn("arrived", F.col("_metadata.file_modification_time"))
+        checked = timed.withColumn("reason", fault)
+        return checked.withWatermark("arrived", max_delay) if max_delay else checked
+
+    def once(lines: DataFrame, *keys: str) -> DataFrame:
+        deduplicate = lines.dropDuplicatesWithinWatermark if max_delay else lines.dropDuplicates
+        return deduplicate(list(keys))
+
+    exports = [
+        arrivals(sensor_dir, SENSOR_LINES_SCHEMA, sensor_exports.sensor_fault()),
+        arrivals(label_dir, LABEL_LINES_SCHEMA, sensor_exports.label_fault()),
+    ]
+    readings, verdicts = (once(own.where("reason IS NULL"), "line_no") for own in exports)
+    labels = verdicts.select(
+        F.col("line_no").alias("unit"),
+        F.col("arrived").alias("labelled"),
+        sensor_exports.parse_label("line").alias("label"),
+    )
+    is_pair = F.expr("line_no = unit")
+    if max_delay:
+        delay = f"INTERVAL {max_delay}"
+        is_pair &= F.expr(f"labelled >= arrived - {delay} AND labelled <= arrived + {delay}")
+    paired = sensor_exports.with_readings(readings.join(labels, is_pair))
+
+    both = exports[0].unionByName(exports[1], allowMissingColumns=True)
+    refused = once(both.where("reason IS NOT NULL"), "line_no", "reason")
+    outcomes = paired.selectExpr(*sensor_exports.UNIT_COLUMNS, "'paired' AS outcome").unionByName(
+        refused.selectExpr("line_no", "station", "reason", "line", "'quarantined' AS outcome"),
+        allowMissingColumns=True,
     )
-    typed = sensor_exports.with_readings(outcomes).drop("line", "label_line")
 
     output = ResultFolder.of(spark, output_dir, "lines")
-    catch_up(spark, appending(typed, output, "lines").partitionBy("outcome"))
-    units = read_output(output, "lines", typed).where("outcome = 'paired'")
+    catch_up(spark, appending(outcomes, output, "lines").partitionBy("outcome"))
+    units = read_output(output, "lines", outcomes).where("outcome = 'paired'")
     return units.select(*sensor_exports.UNIT_COLUMNS)
 
 
 def quarantined_lines(spark: SparkSession, ingest_dir: str) -> DataFrame:
     """The unusable lines that `ingest_arriving_lines` has set aside in its output folder."""
     refused = load_table(spark, ingest_dir, "lines").where("reason IS NOT NULL")
-    return refused.selectExpr("line_no", "reason", "refused_line AS line")
-
-
-def _settle_block(
-    _block: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Emit the pairs that the arriving lines complete, and the unusable lines that are new."""
-    packed, held = state.get if state.exists else (bytes(2 * 2**_BLOCK_BITS // 8), [])
-    seen = np.unpackbits(np.frombuffer(packed, np.uint8)).reshape(-1, 2)
-    waiting = {entry[0]: tuple(entry) for entry in held}
-
-    outcomes = []
-    for frame in arrivals:
-        for row in frame.drop_duplicates(["line_no", "export"]).itertuples():
-            exports_seen = seen[row.line_no % len(seen)]
-            if exports_seen[row.export]:
-                continue
-            exports_seen[row.export] = True
-            own = (row.line_no, row.export, row.station, row.line)
-            partner = waiting.pop(row.line_no, None)
-            if row.reason is not None:
-                outcomes.append((row.line_no, row.station, None, None, row.reason, row.line))
-            elif partner is not None:
-                (_, _, station, readings), (*_, verdict) = sorted([own, partner])
-                outcomes.append((row.line_no, station, readings, verdict, None, None))
-            elif not exports_seen.all():
-                waiting[row.line_no] = own
-
-    state.update((np.packbits(seen).tobytes(), list(waiting.values())))
-    if outcomes:
-        yield pd.DataFrame(outcomes, columns=_OUTCOME_COLUMNS)
+    return refused.select("line_no", "reason", "line")

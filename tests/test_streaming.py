@@ -1,5 +1,6 @@
 """Each stream is run, stopped, given late and repeated rows, and run again."""
 
+import os
 import uuid
 from datetime import UTC, date, datetime
 
@@ -33,11 +34,13 @@ def in_two_runs(source, folder, run):
     return run()
 
 
-def test_lines_are_paired_once_whichever_comes_first(spark, tmp_path):
+@pytest.mark.parametrize("max_delay", [None, "2 days"])
+def test_lines_are_paired_once_whichever_comes_first(spark, tmp_path, max_delay):
     sensors, labels, output = (tmp_path / name for name in ("sensors", "labels", "output"))
 
     def run():
-        units = ingest_arriving_lines(spark, str(sensors), str(labels), str(output))
+        folders = map(str, (sensors, labels, output))
+        units = ingest_arriving_lines(spark, *folders, max_delay=max_delay)
         return {no: (row.label, row.readings[0]) for no, row in keyed(units, "line_no").items()}
 
     # Export lines made up for the test, some of them damaged.
@@ -53,8 +56,21 @@ def test_lines_are_paired_once_whichever_comes_first(spark, tmp_path):
     refused = sorted(quarantined_lines(spark, str(output)).collect())
     assert refused == [(4, "empty_sensor_line", " "), (5, "unknown_verdict", "?")]
 
-    state = spark.read.format("statestore").load(str(output / "progress" / "lines"))
-    assert [row.waiting for row in state.select("value.groupState.waiting").collect()] == [[]]
+
+def test_lines_beyond_the_longest_delay_leave_the_state(spark, tmp_path):
+    sensors, labels, output = (tmp_path / name for name in ("sensors", "labels", "output"))
+    for folder, line in ((sensors, {"station": ["a"], "line": ["10"]}), (labels, {"line": ["1"]})):
+        folder.mkdir()
+        for day in (10, 20):
+            pq.write_table(pa.table({"line_no": [day], **line}), folder / f"{day}.parquet")
+            os.utime(folder / f"{day}.parquet", (86_400 * day,) * 2)
+    units = ingest_arriving_lines(spark, str(sensors), str(labels), str(output), 1, "2 days")
+    assert set(keyed(units, "line_no")) == {10, 20}
+    state = spark.read.format("statestore").option("joinSide", "left")
+    operators = spark.read.format("state-metadata").load(str(output / "progress" / "lines"))
+    join = operators.where("operatorName = 'symmetricHashJoin'").first().operatorId
+    waiting = state.option("operatorId", join).load(str(output / "progress" / "lines"))
+    assert waiting.select("value.line_no").collect() == [(20,)]
 
 
 def test_daily_metrics_equal_sql_in_any_time_zone(spark, data_dir, tmp_path):
