@@ -5,11 +5,13 @@ handled on its own, and the totals of the earlier ranges are added from a small
 """
 
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabulens.runtime import Lookup, materialize
+from tabulens.functions.arrays import literal_array
+from tabulens.runtime import Lookup, collect_bounded, materialize
 
 Order = Sequence[Column | str]
 
@@ -36,6 +38,15 @@ def row_positions(df: DataFrame, order: Order, name: str, by: Sequence[str] = ()
     return number_runs(marked, ["_range"], name, by).drop("_range")
 
 
+def positions_of_ids(df: DataFrame, id_column: str, ids: Sequence[int], name: str) -> DataFrame:
+    """`row_positions` for a few chosen rows. One scan of the ids counts those before each."""
+    wanted = sorted(set(ids))
+    passed = F.size(F.filter(literal_array(wanted, "bigint"), lambda own: own <= F.col(id_column)))
+    between = dict(collect_bounded(df.groupBy(passed).count(), len(wanted) + 1, "stretches of ids"))
+    before = literal_array(accumulate(between.get(n, 0) for n in range(len(wanted))), "bigint")
+    return df.where(F.col(id_column).isin(*wanted)).withColumn(name, F.get(before, passed - 1))
+
+
 def running_totals(
     df: DataFrame, order: Order, terms: Mapping[str, Column], by: Sequence[str] = ()
 ) -> DataFrame:

@@ -69,6 +69,11 @@ def filter_equals(df: DataFrame, name: str, text: str) -> DataFrame:
     return df.where(same_value & (as_text(name, data_type) == text))
 
 
+def with_ids(df: DataFrame, id_column: str, ids: Sequence[int] | None) -> DataFrame:
+    """The rows with these ids, or all rows for None. The filter reaches the file scan."""
+    return df if ids is None else df.where(F.col(id_column).isin(*ids))
+
+
 def rows_at_positions(
     df: DataFrame, id_column: str, positions: Callable[[int], Iterable[int]]
 ) -> DataFrame:

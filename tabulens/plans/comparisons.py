@@ -1,5 +1,7 @@
 """Jobs that test how columns relate: differences between groups, and collinearity."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,53 +21,62 @@ def order_value_anova(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def group_difference_report(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    dataset: str = "cars",
+    by: str = "origin",
+    value: str = "mpg",
 ) -> DataFrame:
-    """Does fuel economy differ by origin? Each origin's statistics and verdict, and the ANOVA.
+    """Does a value differ between groups? Each group's statistics and verdict, and the ANOVA.
 
-    Saves the curves `violin_density` and `density_share`.
+    By default it is fuel economy by origin. Saves the curves `violin_density` and `density_share`.
     """
     output = ResultFolder.of(spark, output_dir, "group_difference")
-    cars = drop_missing(load_table(spark, data_dir, "cars"), ["origin", "mpg"])
+    rows = drop_missing(load_table(spark, data_dir, dataset), [by, value])
 
     def report() -> DataFrame:
-        stats = anova.with_verdict(summarize(cars, ["origin"], "mpg"))
-        groups = materialize(stats.withColumn("measure", F.lit("mpg")))
+        stats = anova.with_verdict(summarize(rows, [by], value))
+        groups = materialize(stats.withColumn("measure", F.lit(value)))
         one_test = F.broadcast(anova.anova_from_moments(groups, ["measure"]))
         return groups.join(one_test, "measure").select(
-            "origin", "n", "mean", "std", *QUARTILES, "verdict", "f_stat", "p_value", "significant"
+            by, "n", "mean", "std", *QUARTILES, "verdict", "f_stat", "p_value", "significant"
         )
 
     tested, *_ = run_concurrently(
         spark,
         report,
-        lambda: output.write("violin_density", density.violin_density(cars, ["origin"], "mpg")),
-        lambda: output.write("density_share", density.density_share(cars, ["origin"], "mpg")),
+        lambda: output.write("violin_density", density.violin_density(rows, [by], value)),
+        lambda: output.write("density_share", density.density_share(rows, [by], value)),
     )
     return tested
 
 
-def _passenger_pairs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str], list[str]]:
-    passengers = load_table(spark, data_dir, "passengers")
-    measures = columns_with_role(passengers, NUMERIC, exclude=["passenger_id"])
-    return passengers, columns_with_role(passengers, CATEGORICAL), measures
+def _column_pairs(table: DataFrame) -> tuple[DataFrame, list[str], list[str]]:
+    measures = columns_with_role(table, NUMERIC, exclude=table.columns[:1])
+    return table, columns_with_role(table, CATEGORICAL), measures
 
 
-def anova_group_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each text and numeric column of passengers, the groups that would block an ANOVA."""
-    groups = anova.pair_moments(*_passenger_pairs(spark, data_dir))
+def anova_group_check(spark: SparkSession, data_dir: str, dataset: str = "passengers") -> DataFrame:
+    """For each text and numeric column of a dataset, the groups that would block an ANOVA."""
+    groups = anova.pair_moments(*_column_pairs(load_table(spark, data_dir, dataset)))
     return groups.select("factor", "measure", "level", "n", "verdict")
 
 
-def anova_all_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An ANOVA for each pair of a text column and a numeric column of passengers."""
-    return anova.anova_screen(*_passenger_pairs(spark, data_dir))
+def anova_all_pairs(spark: SparkSession, data_dir: str, dataset: str = "passengers") -> DataFrame:
+    """An ANOVA for each pair of a text column and a numeric column of a dataset."""
+    return anova.anova_screen(*_column_pairs(load_table(spark, data_dir, dataset)))
 
 
-def interaction_means(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mean fare and its standard error per class, sex and harbour."""
-    passengers = load_table(spark, data_dir, "passengers")
-    return anova.interaction_means(passengers, ["class", "sex", "embark_town"], "fare")
+def interaction_means(
+    spark: SparkSession,
+    data_dir: str,
+    dataset: str = "passengers",
+    factors: Sequence[str] = ("class", "sex", "embark_town"),
+    value: str = "fare",
+) -> DataFrame:
+    """A mean and its standard error per cell; by default of fares by class, sex and harbour."""
+    return anova.interaction_means(load_table(spark, data_dir, dataset), factors, value)
 
 
 def car_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,13 +85,18 @@ def car_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def collinearity_report(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    dataset: str = "cars",
+    columns: Sequence[str] = CAR_MEASURES,
 ) -> DataFrame:
-    """The variance inflation factor of each numeric car column. Saves the `correlations`."""
+    """The variance inflation factor of each numeric column. Saves the `correlations`."""
     output = ResultFolder.of(spark, output_dir, "collinearity")
+    table = load_table(spark, data_dir, dataset)
     factors, _ = run_concurrently(
         spark,
-        lambda: variance_inflation(load_table(spark, data_dir, "cars"), CAR_MEASURES),
-        lambda: output.write("correlations", car_correlations(spark, data_dir)),
+        lambda: variance_inflation(table, columns),
+        lambda: output.write("correlations", correlation_matrix(table, columns)),
     )
     return factors

@@ -1,4 +1,6 @@
-"""Jobs that give the tables behind distribution charts."""
+"""Jobs that give the tables behind distribution charts, for any dataset of the data folder."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,42 +10,92 @@ from tabulens.sources.datasets import CAR_MEASURES
 from tabulens.sources.tables import load_table
 
 
-def violin_density(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The density curve of fuel economy for each origin."""
-    return density.violin_density(load_table(spark, data_dir, "cars"), ["origin"], "mpg")
-
-
-def violin_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quartiles, whiskers and outlier count of the fares in each ticket class."""
-    return density.box_stats(load_table(spark, data_dir, "passengers"), ["class"], "fare")
-
-
-def split_violin_density(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The density curve and the quartiles of age for each ticket class and sex."""
-    passengers = load_table(spark, data_dir, "passengers")
-    return density.split_violin_density(passengers, ["class", "sex"], "age")
-
-
-def density_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each origin's share of the cars along the fuel-economy axis."""
-    return density.density_share(load_table(spark, data_dir, "cars"), ["origin"], "mpg")
-
-
-def density_2d(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The joint density of weight and fuel economy for each origin, on a 200 by 200 grid."""
-    return joint_density(load_table(spark, data_dir, "cars"), ["origin"], "weight", "mpg")
-
-
-def density_2d_contour_levels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten contour levels that enclose fixed shares of each origin's joint density."""
-    return contour_levels(density_2d(spark, data_dir), ["origin"])
-
-
-def pair_plot_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Binned counts by origin for each pair of numeric car columns, in place of scatter plots."""
-    return density.pair_cells(load_table(spark, data_dir, "cars"), ["origin"], CAR_MEASURES)
-
-
-def pair_plot_marginals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The density of each numeric car column by origin, weighted by the origin's size."""
-    return density.pair_marginals(load_table(spark, data_dir, "cars"), ["origin"], CAR_MEASURES)
+def violin_density(
+    spark: SparkSession,
+    data_dir: str,
+    dataset: str = "cars",
+    by: str = "origin",
+    value: str = "mpg",
+) -> DataFrame:
+    """The density curve of a value in each group; by default of fuel economy by origin."""
+    return density.violin_density(load_table(spark, data_dir, dataset), [by], value)
+
+
+def violin_box_stats(
+    spark: SparkSession,
+    data_dir: str,
+    dataset: str = "passengers",
+    by: str = "class",
+    value: str = "fare",
+) -> DataFrame:
+    """The quartiles, whiskers and outlier count in each group; by default of fares by class."""
+    return density.box_stats(load_table(spark, data_dir, dataset), [by], value)
+
+
+def split_violin_density(
+    spark: SparkSession,
+    data_dir: str,
+    dataset: str = "passengers",
+    by: str = "class",
+    split_by: str = "sex",
+    value: str = "age",
+) -> DataFrame:
+    """The density curve and quartiles for two groupings; by default of age by class and sex."""
+    return density.split_violin_density(load_table(spark, data_dir, dataset), [by, split_by], value)
+
+
+def density_share(
+    spark: SparkSession,
+    data_dir: str,
+    dataset: str = "cars",
+    by: str = "origin",
+    value: str = "mpg",
+) -> DataFrame:
+    """Each group's share of the rows along an axis; by default each origin's along fuel economy."""
+    return density.density_share(load_table(spark, data_dir, dataset), [by], value)
+
+
+def density_2d(
+    spark: SparkSession,
+    data_dir: str,
+    dataset: str = "cars",
+    by: str = "origin",
+    x: str = "weight",
+    y: str = "mpg",
+) -> DataFrame:
+    """Each group's joint density on a 200 by 200 grid; by default of weight and fuel economy."""
+    return joint_density(load_table(spark, data_dir, dataset), [by], x, y)
+
+
+def density_2d_contour_levels(
+    spark: SparkSession,
+    data_dir: str,
+    dataset: str = "cars",
+    by: str = "origin",
+    x: str = "weight",
+    y: str = "mpg",
+) -> DataFrame:
+    """Ten contour levels that enclose fixed shares of each group's joint density."""
+    return contour_levels(density_2d(spark, data_dir, dataset, by, x, y), [by])
+
+
+def pair_plot_cells(
+    spark: SparkSession,
+    data_dir: str,
+    dataset: str = "cars",
+    by: str = "origin",
+    columns: Sequence[str] = CAR_MEASURES,
+) -> DataFrame:
+    """Binned counts by group for each pair of numeric columns, in place of scatter plots."""
+    return density.pair_cells(load_table(spark, data_dir, dataset), [by], columns)
+
+
+def pair_plot_marginals(
+    spark: SparkSession,
+    data_dir: str,
+    dataset: str = "cars",
+    by: str = "origin",
+    columns: Sequence[str] = CAR_MEASURES,
+) -> DataFrame:
+    """The density of each numeric column by group, weighted by the group's size."""
+    return density.pair_marginals(load_table(spark, data_dir, dataset), [by], columns)

@@ -1,9 +1,10 @@
 """Jobs that score and explain whole tables with stored tree models. Nothing is refitted.
 
 Models come from `model_dir`, by default the data folder. The folder `model` in the output of a
-training job serves as well.
+training job serves as well. A job that takes `ids` explains only those rows, by default all.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,8 +19,8 @@ from tabulens.models.importance import gain_importance
 from tabulens.models.scoring import decision, raw_output
 from tabulens.operators import attributions, metrics
 from tabulens.operators.encoding import Encoding
-from tabulens.operators.ordering import row_positions
-from tabulens.operators.selection import append_rows
+from tabulens.operators.ordering import positions_of_ids, row_positions
+from tabulens.operators.selection import append_rows, with_ids
 from tabulens.plans.features import FilledPassengers
 from tabulens.runtime import materialize, run_concurrently, spread
 from tabulens.sources.model_store import load_model, read_model_tables
@@ -59,6 +60,15 @@ class ModelInputs:
             }
         )
 
+    def decided(self) -> DataFrame:
+        """`explained` for a boosted classifier, with `log_odds`, `prob` and `predicted`."""
+        scored = self.explained("log_odds").withColumn("prob", sigmoid(F.col("log_odds")))
+        return scored.withColumn("predicted", decision(self.model))
+
+    def only(self, ids: Sequence[int] | None) -> "ModelInputs":
+        """The rows whose first column is among the ids."""
+        return ModelInputs(self.model, with_ids(self.rows, self.rows.columns[0], ids))
+
     def waterfalls(self, id_column: str, bars: int = attributions.WATERFALL_BARS) -> DataFrame:
         names, base_value = self.model.features, self.model.base_value
         return attributions.waterfalls(self.explained(), names, base_value, [id_column], bars)
@@ -134,38 +144,56 @@ def car_attribution_summary(
     return _cars(spark, data_dir, model_dir).summary_by_value()
 
 
-def car_waterfalls(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+def car_waterfalls(
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    ids: Sequence[int] | None = None,
+) -> DataFrame:
     """Each car's path from the base value to its predicted fuel economy."""
-    return _cars(spark, data_dir, model_dir).waterfalls("car_id", SHORT_WATERFALL_BARS)
+    return _cars(spark, data_dir, model_dir).only(ids).waterfalls("car_id", SHORT_WATERFALL_BARS)
 
 
-def ice_curves(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Each car's predicted fuel economy as its weight runs over a grid."""
+def ice_curves(
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    feature: str = "weight",
+    ids: Sequence[int] | None = None,
+) -> DataFrame:
+    """Each car's predicted fuel economy as one feature runs over a grid."""
     cars = _cars(spark, data_dir, model_dir)
-    grid = dependence.feature_grids(cars.rows, cars.model, ["weight"])["weight"]
+    grid = dependence.feature_grids(cars.rows, cars.model, [feature])[feature]
     low, high = (float(grid[0]), float(grid[-1])) if len(grid) else (None, None)
-    return spread(cars.rows).select(
+    return spread(cars.only(ids).rows).select(
         "car_id",
         F.lit(low).cast("double").alias("grid_low"),
         F.lit(high).cast("double").alias("grid_high"),
-        dependence.ice_curve(cars.model, "weight", grid).alias("predictions"),
+        dependence.ice_curve(cars.model, feature, grid).alias("predictions"),
     )
 
 
 def partial_dependence(
-    spark: SparkSession, data_dir: str, model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    features: Sequence[str] | None = None,
 ) -> DataFrame:
     """The mean predicted fuel economy as each feature in turn runs over its grid."""
     cars = _cars(spark, data_dir, model_dir)
-    return dependence.partial_dependence(cars.rows, cars.model)
+    return dependence.partial_dependence(cars.rows, cars.model, features)
 
 
 def car_partial_dependence_2d(
-    spark: SparkSession, data_dir: str, model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    first: str = "weight",
+    second: str = "model_year",
 ) -> DataFrame:
-    """The mean predicted fuel economy for each combination of weight and model year."""
+    """The mean predicted fuel economy for each combination of two features."""
     cars = _cars(spark, data_dir, model_dir)
-    return dependence.partial_dependence_2d(cars.rows, cars.model, "weight", "model_year")
+    return dependence.partial_dependence_2d(cars.rows, cars.model, first, second)
 
 
 def passenger_attributions(
@@ -209,41 +237,54 @@ def passenger_attribution_summary(
 
 
 def passenger_waterfalls(
-    spark: SparkSession, data_dir: str, model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    ids: Sequence[int] | None = None,
 ) -> DataFrame:
     """Each passenger's path from the base value to their probability of survival."""
-    return _passengers(spark, data_dir, model_dir).waterfalls("passenger_id", SHORT_WATERFALL_BARS)
+    passengers = _passengers(spark, data_dir, model_dir).only(ids)
+    return passengers.waterfalls("passenger_id", SHORT_WATERFALL_BARS)
 
 
 def passenger_partial_dependence_2d(
-    spark: SparkSession, data_dir: str, model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    first: str = "age",
+    second: str = "family_size",
 ) -> DataFrame:
-    """The mean probability of survival for each combination of age and family size."""
+    """The mean probability of survival for each combination of two features."""
     inputs = _passengers(spark, data_dir, model_dir)
-    means = dependence.partial_dependence_2d(inputs.rows, inputs.model, "age", "family_size")
+    means = dependence.partial_dependence_2d(inputs.rows, inputs.model, first, second)
     return means.withColumnRenamed("mean_prediction", "mean_prob")
 
 
-def _with_verdict(wafers: ModelInputs) -> DataFrame:
-    scored = wafers.explained("log_odds").withColumn("prob", sigmoid(F.col("log_odds")))
-    return scored.withColumn("predicted", decision(wafers.model))
-
-
 def score_wafers(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
     """Each wafer's failure probability and verdict by the saved threshold. Saves `scores`."""
-    scored = _with_verdict(_wafers(spark, data_dir, model_dir))
+    scored = _wafers(spark, data_dir, model_dir).decided()
     status = status_of("predicted").alias("status")
     table = scored.select("wafer_id", "log_odds", "prob", "predicted", status)
     return ResultFolder.of(spark, output_dir, "wafer_scores").write("scores", table)
 
 
-def prediction_cards(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+def prediction_cards(
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    ids: Sequence[int] | None = None,
+) -> DataFrame:
     """Each tested wafer's actual and predicted verdict, with its probability and attributions."""
     wafers = _wafers(spark, data_dir, model_dir)
-    tested = row_positions(wafers.rows.where("label IN (0, 1)"), ["wafer_id"], "row_index")
-    return _with_verdict(ModelInputs(wafers.model, tested)).select(
+    tested = wafers.rows.where("label IN (0, 1)")
+    if ids is None:
+        numbered = row_positions(tested, ["wafer_id"], "row_index")
+    else:
+        numbered = positions_of_ids(tested, "wafer_id", ids, "row_index")
+    cards = ModelInputs(wafers.model, numbered).decided()
+    return cards.select(
         "wafer_id",
         "row_index",
         status_of("label").alias("actual"),
@@ -271,17 +312,23 @@ def attribution_summary(
 
 
 def attribution_waterfalls(
-    spark: SparkSession, data_dir: str, model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    ids: Sequence[int] | None = None,
 ) -> DataFrame:
     """Each wafer's path from the base value to its log-odds of failure, in fifteen bars."""
-    return _wafers(spark, data_dir, model_dir).waterfalls("wafer_id")
+    return _wafers(spark, data_dir, model_dir).only(ids).waterfalls("wafer_id")
 
 
 def attribution_forces(
-    spark: SparkSession, data_dir: str, model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    ids: Sequence[int] | None = None,
 ) -> DataFrame:
     """For each wafer, the sensors that push towards failure and those that push towards a pass."""
-    wafers = _wafers(spark, data_dir, model_dir)
+    wafers = _wafers(spark, data_dir, model_dir).only(ids)
     explained, keep = wafers.explained("log_odds"), ["wafer_id", "log_odds"]
     pushes = attributions.forces(explained, wafers.model.features, keep, "fail", "pass")
     return pushes.select("wafer_id", "direction", "features", "running", "total", "log_odds")

@@ -1,4 +1,6 @@
-"""Jobs that give a first look at a table."""
+"""Jobs that give a first look at a table. A dataset's first column is its id."""
+
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +33,9 @@ def _of_dataset(report: DataFrame, dataset: str) -> DataFrame:
     return report.select(F.lit(dataset).alias("dataset"), "*")
 
 
-def dataset_summary_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def dataset_summary_report(
+    spark: SparkSession, data_dir: str, datasets: Sequence[str] = DATASETS
+) -> DataFrame:
     """Every column of each dataset with its type, role, newest note and numeric statistics."""
 
     def summary(dataset: str) -> DataFrame:
@@ -42,28 +46,41 @@ def dataset_summary_report(spark: SparkSession, data_dir: str) -> DataFrame:
     keys = ["dataset", "column_name"]
     notes = load_table(spark, data_dir, "column_notes").groupBy(*keys)
     newest = notes.agg(F.max_by("description", "note_id").alias("description"))
-    report = append_rows(map_concurrently(spark, summary, DATASETS)).join(newest, keys, "left")
+    report = append_rows(map_concurrently(spark, summary, datasets)).join(newest, keys, "left")
     leading = [*keys, "data_type", "role", "description"]
     return report.select(*leading, *(name for name in report.columns if name not in leading))
 
 
-def filter_by_value(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The passengers that match each of four filters, whose values are given as text."""
-    passengers = load_table(spark, data_dir, "passengers")
+def filter_by_value(
+    spark: SparkSession,
+    data_dir: str,
+    dataset: str = "passengers",
+    filters: Mapping[str, str] = PASSENGER_FILTERS,
+) -> DataFrame:
+    """The rows that match each filter, which is a column and a value given as text."""
+    table = load_table(spark, data_dir, dataset)
     return append_rows(
-        filter_equals(passengers, name, text).select(F.lit(name).alias("filter_column"), "*")
-        for name, text in PASSENGER_FILTERS.items()
+        filter_equals(table, name, text).select(F.lit(name).alias("filter_column"), "*")
+        for name, text in filters.items()
     )
 
 
-def row_at_position(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first, the middle and the last car in id order."""
-    cars = load_table(spark, data_dir, "cars")
-    return rows_at_positions(cars, "car_id", lambda n: (0, (n - 1) // 2, n - 1))
+def row_at_position(
+    spark: SparkSession,
+    data_dir: str,
+    dataset: str = "cars",
+    positions: Sequence[int] | None = None,
+) -> DataFrame:
+    """The rows at positions of the id order; by default the first, the middle and the last."""
+    table = load_table(spark, data_dir, dataset)
+    id_column = table.columns[0]
+    return rows_at_positions(table, id_column, lambda n: positions or (0, (n - 1) // 2, n - 1))
 
 
-def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The values of each text, boolean and integer column of cars and passengers, by frequency."""
+def value_counts(
+    spark: SparkSession, data_dir: str, datasets: Sequence[str] = ("cars", "passengers")
+) -> DataFrame:
+    """The values of each text, boolean and integer column of the datasets, by frequency."""
 
     def counts(dataset: str) -> DataFrame:
         table = _without_id(spark, data_dir, dataset)
@@ -71,26 +88,38 @@ def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         names = [field.name for field in table.schema if isinstance(field.dataType, discrete)]
         return _of_dataset(profile.value_counts(table, names), dataset)
 
-    both = append_rows(map(counts, ("cars", "passengers")))
-    return profile.rank_by_frequency(both, ["dataset", "column_name"])
+    return profile.rank_by_frequency(append_rows(map(counts, datasets)), ["dataset", "column_name"])
 
 
-def column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
+def column_cardinality(
+    spark: SparkSession, data_dir: str, datasets: Sequence[str] = DATASETS
+) -> DataFrame:
     """The number of distinct values in each column, marking constant and binary columns."""
-    tables = {dataset: _without_id(spark, data_dir, dataset) for dataset in DATASETS}
+    tables = {dataset: _without_id(spark, data_dir, dataset) for dataset in datasets}
     return append_rows(
         _of_dataset(profile.cardinality(table, table.columns), dataset)
         for dataset, table in tables.items()
     )
 
 
-def grouped_stats_transposed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Age statistics with one column per ticket class, rounded for a report."""
-    passengers = load_table(spark, data_dir, "passengers")
-    stats = summarize(passengers.where(F.col("class").isin(*CLASS_COLUMNS)), ["class"], "age")
-    return profile.groups_as_columns(stats, "class", CLASS_COLUMNS)
-
-
-def describe_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The line items' measures in one scan, with percentiles within 0.1% in rank."""
-    return profile.describe_approx(load_table(spark, data_dir, "lineitem"), LINE_ITEM_MEASURES)
+def grouped_stats_transposed(
+    spark: SparkSession,
+    data_dir: str,
+    dataset: str = "passengers",
+    by: str = "class",
+    value: str = "age",
+    groups: Mapping[str, str] = CLASS_COLUMNS,
+) -> DataFrame:
+    """Rounded statistics with one named column per group; by default of age by ticket class."""
+    rows = load_table(spark, data_dir, dataset).where(F.col(by).isin(*groups))
+    return profile.groups_as_columns(summarize(rows, [by], value), by, groups)
+
+
+def describe_approx(
+    spark: SparkSession,
+    data_dir: str,
+    dataset: str = "lineitem",
+    columns: Sequence[str] = LINE_ITEM_MEASURES,
+) -> DataFrame:
+    """Numeric columns in one scan, with percentiles within 0.1% in rank."""
+    return profile.describe_approx(load_table(spark, data_dir, dataset), columns)

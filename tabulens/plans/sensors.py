@@ -1,4 +1,7 @@
-"""Jobs that take the raw sensor exports from text lines to a cleaned, explored table."""
+"""Jobs that take the raw sensor exports from text lines to a cleaned, explored table.
+
+With `ingest_dir`, a job reads the `units` that `sensor_ingest` saved there, and parses no text.
+"""
 
 from dataclasses import dataclass
 
@@ -32,9 +35,11 @@ class CleanedUnits:
         return cls(units, Pruning.fit(units, "readings", SENSOR_NAMES))
 
     @classmethod
-    def load(cls, spark: SparkSession, data_dir: str) -> "CleanedUnits":
+    def load(
+        cls, spark: SparkSession, data_dir: str, ingest_dir: str | None = None
+    ) -> "CleanedUnits":
         """Parse the exports of a data folder and fit the pruning."""
-        return cls.of(_parsed_once(spark, data_dir))
+        return cls.of(_parsed_once(spark, data_dir, ingest_dir))
 
     @property
     def names(self) -> list[str]:
@@ -44,10 +49,10 @@ class CleanedUnits:
     def components(self) -> PrincipalComponents:
         return PrincipalComponents.of(self.pruning.covariance)
 
-    def filled(self) -> DataFrame:
+    def filled(self, *keep: str) -> DataFrame:
         """Each unit's kept sensors as `features`, unscaled and without gaps."""
         features = self.pruning.scaling.filled("readings")
-        return self.units.select("line_no", "label", "status", features.alias("features"))
+        return self.units.select("line_no", "label", "status", features.alias("features"), *keep)
 
     def standardized(self) -> DataFrame:
         """Like `filled`, with each sensor at mean 0 and deviation 1."""
@@ -61,10 +66,10 @@ class CleanedUnits:
         return self.standardized().select("line_no", *axes, "label", "status")
 
 
-def _parsed_once(spark: SparkSession, data_dir: str) -> DataFrame:
+def _parsed_once(spark: SparkSession, data_dir: str, ingest_dir: str | None) -> DataFrame:
     """The units for jobs that scan them more than once, so that no line is parsed twice."""
-    units = sensor_units(spark, data_dir)
-    return materialize(units.select("line_no", "label", "status", "readings"))
+    units = sensor_units(spark, data_dir, ingest_dir)
+    return units if ingest_dir else materialize(units.drop("missing_count"))
 
 
 def _by_sensor(report: DataFrame) -> DataFrame:
@@ -79,63 +84,78 @@ def sensor_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return output.write_all(tables)["units"]
 
 
-def sensor_describe(spark: SparkSession, data_dir: str) -> DataFrame:
+def sensor_describe(spark: SparkSession, data_dir: str, ingest_dir: str | None = None) -> DataFrame:
     """The count, moments and exact percentiles of every raw sensor."""
-    stats = profile.describe_features(_parsed_once(spark, data_dir), "readings", SENSOR_NAMES)
+    units = _parsed_once(spark, data_dir, ingest_dir)
+    stats = profile.describe_features(units, "readings", SENSOR_NAMES)
     return _by_sensor(stats.withColumns({n: snap_to_zero(n) for n in ("mean", *PERCENTILES)}))
 
 
-def cardinality_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+def cardinality_approx(
+    spark: SparkSession, data_dir: str, ingest_dir: str | None = None
+) -> DataFrame:
     """About how many distinct readings each raw sensor has, and exactly which are constant."""
-    units = sensor_units(spark, data_dir)
+    units = sensor_units(spark, data_dir, ingest_dir)
     return _by_sensor(profile.feature_cardinality_approx(units, "readings", SENSOR_NAMES))
 
 
-def sensor_missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def sensor_missing_profile(
+    spark: SparkSession, data_dir: str, ingest_dir: str | None = None
+) -> DataFrame:
     """The raw sensors, ranked by how often their reading is missing."""
-    units = sensor_units(spark, data_dir)
+    units = sensor_units(spark, data_dir, ingest_dir)
     return _by_sensor(profile.missing_profile(units, "readings", SENSOR_NAMES))
 
 
-def sensor_missing_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+def sensor_missing_histogram(
+    spark: SparkSession, data_dir: str, ingest_dir: str | None = None
+) -> DataFrame:
     """How the missing percentages are distributed over the sensors that have gaps."""
-    histogram = profile.missing_histogram(sensor_missing_profile(spark, data_dir))
+    histogram = profile.missing_histogram(sensor_missing_profile(spark, data_dir, ingest_dir))
     return histogram.withColumnRenamed("n_features", "n_sensors")
 
 
-def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+def class_balance(spark: SparkSession, data_dir: str, ingest_dir: str | None = None) -> DataFrame:
     """Passes, fails and their ratio for each test station and over all units."""
-    balance = profile.class_balance(sensor_units(spark, data_dir), ["station"], with_total=True)
+    units = sensor_units(spark, data_dir, ingest_dir)
+    balance = profile.class_balance(units, ["station"], with_total=True)
     scope = F.expr("if(station IS NULL, 'all', 'station') AS scope")
     return balance.select(scope, "*").fillna({"station": "all"})
 
 
-def sensor_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def sensor_correlation_matrix(
+    spark: SparkSession, data_dir: str, ingest_dir: str | None = None
+) -> DataFrame:
     """The correlation of each pair of raw sensors, over the units that have both readings."""
-    pairs = pairwise_correlation(sensor_units(spark, data_dir), "readings", len(SENSOR_NAMES))
+    units = sensor_units(spark, data_dir, ingest_dir)
+    pairs = pairwise_correlation(units, "readings", len(SENSOR_NAMES))
     return pairs.withColumnsRenamed({"a": "sensor_a", "b": "sensor_b"})
 
 
-def sensor_pruning(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def sensor_pruning(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, ingest_dir: str | None = None
+) -> DataFrame:
     """Whether each raw sensor is kept, why not, and what fills its gaps. Saves the `funnel`."""
-    pruning = CleanedUnits.load(spark, data_dir).pruning
+    pruning = CleanedUnits.load(spark, data_dir, ingest_dir).pruning
     ResultFolder.of(spark, output_dir, "sensor_pruning").write("funnel", pruning.funnel(spark))
     return _by_sensor(pruning.audit(spark))
 
 
 def sensor_clean_features(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, ingest_dir: str | None = None
 ) -> DataFrame:
     """Each unit's kept sensors with gaps filled. Saves them as `cleaned`, with their `scaling`."""
     output = ResultFolder.of(spark, output_dir, "sensor_clean_features")
-    cleaned = CleanedUnits.load(spark, data_dir)
+    cleaned = CleanedUnits.load(spark, data_dir, ingest_dir)
     tables = {"cleaned": cleaned.filled(), "scaling": cleaned.pruning.scaling.to_table(spark)}
     return output.write_all(tables)["cleaned"]
 
 
-def sensor_anova_screen(spark: SparkSession, data_dir: str) -> DataFrame:
+def sensor_anova_screen(
+    spark: SparkSession, data_dir: str, ingest_dir: str | None = None
+) -> DataFrame:
     """For each cleaned sensor, whether its mean differs between passing and failing units."""
-    cleaned = CleanedUnits.load(spark, data_dir)
+    cleaned = CleanedUnits.load(spark, data_dir, ingest_dir)
     values = melt_array(cleaned.filled(), "features", keep=["label"])
     groups = anova.group_moments(values, ["feature_no", "label"], "value")
     tests = anova.anova_from_moments(groups, ["feature_no"])
@@ -143,31 +163,35 @@ def sensor_anova_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     return named.select("sensor", "blocked", "f_stat", "p_value", "significant")
 
 
-def sensor_collinearity(spark: SparkSession, data_dir: str) -> DataFrame:
+def sensor_collinearity(
+    spark: SparkSession, data_dir: str, ingest_dir: str | None = None
+) -> DataFrame:
     """Each cleaned sensor's variance inflation: the redundancy that no single pair reveals."""
-    cleaned = CleanedUnits.load(spark, data_dir)
+    cleaned = CleanedUnits.load(spark, data_dir, ingest_dir)
     return cleaned.pruning.covariance.variance_inflation(spark, cleaned.names)
 
 
-def pca_explained_variance(spark: SparkSession, data_dir: str) -> DataFrame:
+def pca_explained_variance(
+    spark: SparkSession, data_dir: str, ingest_dir: str | None = None
+) -> DataFrame:
     """The share of the cleaned sensors' variance that each leading component explains."""
-    return CleanedUnits.load(spark, data_dir).components.explained_variance(spark)
+    return CleanedUnits.load(spark, data_dir, ingest_dir).components.explained_variance(spark)
 
 
-def pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+def pca_projection(spark: SparkSession, data_dir: str, ingest_dir: str | None = None) -> DataFrame:
     """Each unit's place on the first two principal components, with its verdict."""
-    return CleanedUnits.load(spark, data_dir).projection()
+    return CleanedUnits.load(spark, data_dir, ingest_dir).projection()
 
 
 def top_features_by_information(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, ingest_dir: str | None = None
 ) -> DataFrame:
     """Up to 100 cleaned sensors with the most information about failure.
 
     Saves all scores as `information`, and the units reduced to those sensors as `selected`.
     """
     output = ResultFolder.of(spark, output_dir, "top_features")
-    cleaned = CleanedUnits.load(spark, data_dir)
+    cleaned = CleanedUnits.load(spark, data_dir, ingest_dir)
     rows = cleaned.standardized().withColumnRenamed("line_no", "row_id")
     scores = output.write("information", mutual_information(rows, cleaned.names))
     leaders = most_informative(scores)

@@ -47,8 +47,10 @@ def wafer_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(wafers.select(F.col("wafer_id").alias("row_id"), "label", features), reused=True)
 
 
-def sensor_units(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tested units with a usable line in both sensor exports."""
+def sensor_units(spark: SparkSession, data_dir: str, ingest_dir: str | None = None) -> DataFrame:
+    """The tested units with a usable line in both exports; as saved, if there is an ingest."""
+    if ingest_dir:
+        return load_table(spark, ingest_dir, "units")
     exports = (load_table(spark, data_dir, name) for name in ("sensor_lines", "label_lines"))
     return pair_exports(*exports)
 
