@@ -89,10 +89,15 @@ def split_violin_density(
     return violin_density(df, by, value, points).drop("bandwidth").join(quartiles, list(by))
 
 
-def box_stats(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
-    """Each group's quartiles, its whiskers within 1.5 box lengths, and the rows beyond them."""
+def box_stats(
+    df: DataFrame, by: Sequence[str], value: str, moments: Sequence[str] = ()
+) -> DataFrame:
+    """Each group's quartiles, its whiskers within 1.5 box lengths, and the rows beyond them.
+
+    `moments` names further columns of `moment_columns` to keep.
+    """
     values = _complete_values(df, by, value)
-    box = [*by, "n", "q1", "median", "q3"]
+    box = [*by, "n", *moments, "q1", "median", "q3"]
     boxes = Lookup.of(summarize(values, by, "_value").select(*box))
     slack = f"({WHISKER_LENGTH}D * (q3 - q1) + {FENCE_TOLERANCE}D)"
     inside = f"_value >= q1 - {slack} AND _value <= q3 + {slack}"
@@ -114,22 +119,31 @@ def density_share(
     points: int = 200,
     margin: float = 3,
     lowest: float = 0.0,
+    within: Sequence[str] = (),
 ) -> DataFrame:
     """Each group's `share` of the rows near `x`, on one grid that starts no lower than `lowest`.
 
-    The share is null where all groups together have next to no mass.
+    The share is null where all groups together have next to no mass. With `within`, each value of
+    those columns has a grid of its own, on which its groups share.
     """
-    values = _complete_values(df, by, value)
-    overall = _kernel_moments(values, []).select(
+    keys = [*within, *by]
+    values = _complete_values(df, keys, value)
+    overall = _kernel_moments(values, within).select(
+        *within,
         F.greatest(F.lit(lowest), F.expr(f"min_value - {margin} * bandwidth")).alias("start"),
         F.expr(f"max_value + {margin} * bandwidth AS stop"),
     )
-    ends = {name: F.lit(end).cast("double") for name, end in overall.first().asDict().items()}
-    grids = _kernel_moments(values, by).where("bandwidth > 0").withColumns(ends)
-    curves = materialize(_kernel_mass(values, by, grids, points))
-    totals = Lookup.of(curves.groupBy("point").agg(F.expr("sum(mass) AS total")))
+    groups = _kernel_moments(values, keys).where("bandwidth > 0")
+    if within:
+        grids = groups.join(overall, list(within))
+    else:
+        ends = overall.first().asDict()
+        grids = groups.withColumns({name: F.lit(end).cast("double") for name, end in ends.items()})
+    curves = materialize(_kernel_mass(values, keys, grids, points))
+    totals = Lookup.of(curves.groupBy(*within, "point").agg(F.expr("sum(mass) AS total")))
     share = F.when(F.col("total") >= NEGLIGIBLE, snap_to_zero(F.try_divide("mass", "total")))
-    return totals.attach(curves, ["point"]).select(*by, "point", "x", share.alias("share"))
+    shared = totals.attach(curves, [*within, "point"])
+    return shared.select(*keys, "point", "x", share.alias("share"))
 
 
 def pair_marginals(
