@@ -18,8 +18,10 @@ from tabulens.plans import (
     failure_report,
     failure_training,
     features,
+    prediction,
     profiling,
     sampling,
+    sensor_distributions,
     sensors,
     table_training,
     wafer_training,
@@ -33,6 +35,7 @@ JOB_MODULES = (
     comparisons,
     distributions,
     sensors,
+    sensor_distributions,
     features,
     sampling,
     evaluation,
@@ -41,6 +44,7 @@ JOB_MODULES = (
     wafer_training,
     failure_training,
     failure_report,
+    prediction,
     sensor_ingest,
     wafers,
     daily_metrics,

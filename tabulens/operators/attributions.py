@@ -135,6 +135,32 @@ def forces(
     )
 
 
+def leading_features(
+    explained: DataFrame, names: Sequence[str], shown: int = WATERFALL_BARS - 1
+) -> DataFrame:
+    """Each row's waterfall and forces in that one row.
+
+    `features`, `feature_values` and `attributions` list the `shown` largest by magnitude, and
+    `other` sums the rest. `upward` and `downward` sum all attributions of either sign.
+    """
+    all_names = literal_array(names, "string")
+    leaders = F.slice("ranked", 1, shown)
+
+    def total(terms: Column) -> Column:
+        return F.aggregate(terms, F.lit(0.0), lambda so_far, term: so_far + term)
+
+    columns = {
+        "features": F.transform(leaders["feature_no"], lambda no: F.get(all_names, no)),
+        "feature_values": F.transform(leaders["feature_no"], lambda no: F.get("inputs", no)),
+        "attributions": leaders["attribution"],
+        "other": total(F.slice("ranked.attribution", shown + 1, len(names))),
+        "upward": total(F.filter("attributions", lambda own: own > 0)),
+        "downward": total(F.filter("attributions", lambda own: own < 0)),
+    }
+    ranked = explained.withColumns({"ranked": F.expr(_BY_MAGNITUDE), "inputs": F.col("features")})
+    return ranked.withColumns(columns).drop("ranked", "inputs")
+
+
 def strongest_push(names: Sequence[str]) -> Column:
     """The feature with a row's highest attribution; null if none pushes upwards."""
     position = F.expr("int(array_position(attributions, array_max(attributions))) - 1")

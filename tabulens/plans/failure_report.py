@@ -1,49 +1,29 @@
-"""Using a finished failure-training run: its report, and its detector on new units."""
+"""The report on a finished failure-training run."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulens.functions.arrays import pick
 from tabulens.functions.special import sigmoid
-from tabulens.models import shapley
-from tabulens.models.scoring import decision, prediction
-from tabulens.operators import attributions
+from tabulens.models.ensemble import TreeModel
+from tabulens.models.importance import against_null, gain_importance
+from tabulens.models.scoring import decision
+from tabulens.operators import attributions, metrics, profile
 from tabulens.operators.ordering import row_positions
-from tabulens.operators.profile import missing_histogram
-from tabulens.operators.scaling import Scaling
+from tabulens.operators.pruning import RULES
+from tabulens.operators.roc import Ranking
 from tabulens.operators.selection import append_rows
-from tabulens.plans.failure_training import DETECTOR, EXPLORATION
-from tabulens.plans.sensors import exploration_summary
-from tabulens.runtime import map_concurrently
-from tabulens.sources.datasets import sensor_units
-from tabulens.sources.model_store import load_model, model_folder
+from tabulens.plans.explanation import ModelInputs
+from tabulens.runtime import Lookup, materialize, run_concurrently
+from tabulens.sources.datasets import IS_USABLE_SCORE
+from tabulens.sources.saved_run import SavedRun
 from tabulens.sources.sensor_exports import status_of
 from tabulens.sources.tables import ResultFolder
 
-# The saved tables that the report shows, each with the columns that name one of its rows.
-SAVED_SECTIONS = {
-    "round_log": ["round_name"],
-    "class_reports": ["round_name", "entry"],
-    "confusion_matrices": ["round_name", "actual", "predicted"],
-    "fold_thresholds": ["round_name", "fold"],
-    "intervals": ["round_name"],
-    "best_params": [],
-    "class_counts": ["part"],
-    "attribution_importance": ["feature"],
-    "gain_importance": ["feature"],
-    "null_importance": ["feature"],
-    f"{EXPLORATION}/funnel": ["rule"],
-    f"{EXPLORATION}/explained_variance": ["component"],
-}
-
-
-def _finished_run(spark: SparkSession, run_dir: str) -> ResultFolder:
-    run = ResultFolder(spark, run_dir)
-    if run.read("run_status").first().status != "finished":
-        raise ValueError(f"The training run in {run_dir} has not finished.")
-    return run
+_BY_ROUND = ["round_name"]
+# Missing shares are binned as counts out of this many.
+_SHARE_RESOLUTION = 10**12
 
 
 def sensor_results_report(
@@ -52,38 +32,72 @@ def sensor_results_report(
     """The whole report of a training run, from its saved tables and without any refit.
 
     One row per `section`, `item` and `measure` holds a `value` or a `text`. The sections compare
-    the baseline with the winner, list the rounds, intervals, importances and cleaning steps, and
-    explain every test unit. The tables behind the charts are saved: `compared_roc_curves`,
+    the baseline with the winner, list the training history, intervals, importances and cleaning
+    steps, and explain every test unit. The tables behind the charts are saved: `roc_curves`,
     `cards`, `waterfalls`, `forces` and `attribution_summary`.
     """
-    run = _finished_run(spark, run_dir)
-    bundle = run.subfolder(EXPLORATION)
-    saved = dict(zip(SAVED_SECTIONS, map_concurrently(spark, run.read, SAVED_SECTIONS)))
-    rivals = saved["round_log"].where("winner OR round_name = 'R0'")
-
-    curves = run.read("roc_curves").join(rivals, "round_name", "left_semi")
+    run = SavedRun.load(spark, run_dir)
     output = ResultFolder.of(spark, output_dir, "sensor_results")
-    charts = output.write_all({"compared_roc_curves": curves, **_unit_explanations(run)})
-
-    significant = saved["null_importance"].selectExpr("count_if(is_significant) AS n_significant")
-    return append_rows(
-        [
-            _section("model_comparison", rivals, ["round_name"]),
-            *(_section(name.split("/")[-1], saved[name], SAVED_SECTIONS[name]) for name in saved),
-            _section("significance", significant, []),
-            _section("cleaning_summary", exploration_summary(bundle), []),
-            _section("missing_histogram", missing_histogram(bundle.read("missing")), ["bin"]),
-            _section("test_units", charts["cards"], ["line_no"]),
-        ]
+    quality, explanation = run_concurrently(
+        spark, lambda: _quality_sections(run, output), lambda: _explanation_sections(run, output)
+    )
+    return append_rows([*quality, *explanation, *_data_sections(run)])
+
+
+def _quality_sections(run: SavedRun, output: ResultFolder) -> list[DataFrame]:
+    """All that follows from the saved test scores, each counted once."""
+    history = run.folder.read("run_rounds")
+    labels = run.folder.read("run_units").select("unit_id", "label")
+    usable = run.folder.read("run_scores").distinct().join(labels, "unit_id").where(IS_USABLE_SCORE)
+    thresholds = Lookup.of(history.select("round_name", "threshold"))
+    scores = materialize(thresholds.attach(usable, _BY_ROUND))
+    counts = materialize(metrics.confusion_counts(scores, _BY_ROUND))
+    ranking = Ranking.of(scores, _BY_ROUND)
+    output.write("roc_curves", ranking.curve())
+
+    measured = metrics.with_measures(counts).join(ranking.auc(), _BY_ROUND)
+    log = materialize(history.join(measured.drop("tp", "fp", "fn", "tn"), _BY_ROUND, "left"))
+    winning = counts.join(log.where("winner"), _BY_ROUND, "left_semi")
+    folds = log.selectExpr("*", "posexplode(fold_thresholds) AS (fold, own)").selectExpr(
+        "round_name", "fold", "own AS threshold", "fold_recalls[fold] AS recall"
     )
+    reports = metrics.classification_report(counts, _BY_ROUND)
+    matrices = metrics.confusion_matrix(counts, _BY_ROUND)
+    return [
+        _section("model_comparison", log.where("winner OR round_name = 'R0'"), _BY_ROUND),
+        _section("round_log", log, _BY_ROUND),
+        _section("class_reports", reports, ["round_name", "entry"]),
+        _section("confusion_matrices", matrices, ["round_name", "actual", "predicted"]),
+        _section("fold_thresholds", folds, ["round_name", "fold"]),
+        _section("intervals", metrics.bootstrap_intervals(winning, _BY_ROUND), _BY_ROUND),
+    ]
 
 
-def _unit_explanations(run: ResultFolder) -> dict[str, DataFrame]:
-    """The chart tables that follow from the winner's saved attributions of the test units."""
-    model = load_model(run.spark, model_folder(run.path), DETECTOR)
-    explained, names, unit = run.read("attributions"), model.features, ["line_no"]
+def _explanation_sections(run: SavedRun, output: ResultFolder) -> list[DataFrame]:
+    """What the winner leans on, overall and for each test unit."""
+    units = run.folder.read("run_units").withColumnRenamed("z", "features")
+    explained = materialize(ModelInputs(run.model, units).explained("log_odds"))
+    charts = output.write_all(_unit_charts(explained, run.model))
+
+    gains = gain_importance(run.folder.read("run_model"), run.folder.read("run_nodes"))
+    nulls = run.folder.read("run_sensors").selectExpr("sensor AS feature", "null_importances")
+    actual = gains.selectExpr("feature", "importance AS actual_importance")
+    tested = materialize(against_null(actual.join(nulls, "feature")))
+    significant = tested.selectExpr("count_if(is_significant) AS n_significant")
+    mean_magnitudes = attributions.importance(explained, run.model.features)
+    return [
+        _section("attribution_importance", mean_magnitudes, ["feature"]),
+        _section("gain_importance", gains, ["feature"]),
+        _section("null_importance", tested, ["feature"]),
+        _section("significance", significant, []),
+        _section("test_units", charts["cards"], ["unit_id"]),
+    ]
+
+
+def _unit_charts(explained: DataFrame, model: TreeModel) -> dict[str, DataFrame]:
+    names, unit = model.features, ["unit_id"]
     cards = explained.withColumn("prob", sigmoid(F.col("log_odds"))).select(
-        "line_no",
+        "unit_id",
         status_of("label").alias("actual"),
         status_of(decision(model)).alias("predicted"),
         "prob",
@@ -97,6 +111,38 @@ def _unit_explanations(run: ResultFolder) -> dict[str, DataFrame]:
     }
 
 
+def _data_sections(run: SavedRun) -> list[DataFrame]:
+    """The classes that the run had, and the sensors that its cleaning dropped."""
+    training = run.folder.read("run_model").selectExpr(
+        "stack(2, 'train', train_pass, train_fail, 'train_oversampled', train_pass,"
+        " train_fail + train_synthetic) AS (part, n_pass, n_fail)"
+    )
+    test = profile.class_balance(run.folder.read("run_units"))
+    classes = training.union(test.selectExpr("'test'", "n_pass", "n_fail"))
+    ratios = classes.withColumn("imbalance_ratio", F.try_divide("n_pass", "n_fail"))
+
+    sensors, rules = run.folder.read("run_sensors"), ("raw", *RULES)
+    steps = (
+        F.struct(
+            F.lit(step).alias("step"),
+            F.lit(rule).alias("rule"),
+            F.count_if(F.col("verdict") == rule).alias("n_dropped"),
+            F.count_if(~F.col("verdict").isin(*rules[: step + 1])).alias("n_remaining"),
+        )
+        for step, rule in enumerate(rules)
+    )
+    funnel = sensors.agg(F.array(*steps).alias("steps")).select(F.inline("steps"))
+    missing = sensors.selectExpr(
+        f"bigint(round(missing_fraction * {_SHARE_RESOLUTION})) AS missing_count",
+        "missing_fraction AS missing_pct",
+    )
+    return [
+        _section("class_counts", ratios, ["part"]),
+        _section("funnel", funnel, ["rule"]),
+        _section("missing_histogram", profile.missing_histogram(missing), ["bin"]),
+    ]
+
+
 def _section(section: str, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A table's single values as report rows; arrays are left to the saved tables."""
     cells = [
@@ -108,25 +154,3 @@ def _section(section: str, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     stacked = f"stack({len(cells)}, {', '.join(cells)}) AS (measure, value, text)"
     rows = table.selectExpr(f"'{section}' AS section", f"{item} AS item", stacked)
     return rows.withColumn("text", F.expr("string(text)"))
-
-
-def score_sensor_units(spark: SparkSession, data_dir: str, run_dir: str) -> DataFrame:
-    """Score raw sensor exports with a run's saved cleaning, scaling, detector and threshold."""
-    run = _finished_run(spark, run_dir)
-    cleaning = Scaling.from_table(run.subfolder(EXPLORATION).read("scaling"))
-    scaling = Scaling.from_table(run.read("scaling"))
-    model = load_model(spark, model_folder(run_dir), DETECTOR)
-    units = (
-        sensor_units(spark, data_dir)
-        .withColumn("scaled", scaling.standardized(cleaning.filled("readings")))
-        .withColumn("features", pick("scaled", map(scaling.names.index, model.features)))
-    )
-    outputs = {"prob": prediction(model), "attributions": shapley.attributions(model)}
-    return units.withColumns(outputs).select(
-        "line_no",
-        "station",
-        "label",
-        "prob",
-        decision(model).alias("predicted"),
-        attributions.strongest_push(model.features).alias("top_sensor"),
-    )

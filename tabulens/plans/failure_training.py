@@ -13,7 +13,9 @@ from dataclasses import asdict, dataclass, field, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabulens.functions.arrays import literal_array
 from tabulens.models import tuning
+from tabulens.models.boosting import FIT_ROWS
 from tabulens.models.experiments import QUALITY_SCHEMA, PreparedData, Trial, best_by, best_sampler
 from tabulens.models.importance import NULL_RUNS, gain_importance, null_importance
 from tabulens.models.learners import BoostedClassifier
@@ -24,8 +26,21 @@ from tabulens.operators.roc import Ranking
 from tabulens.operators.selection import append_rows
 from tabulens.plans.explanation import ModelInputs
 from tabulens.plans.sensors import save_exploration
-from tabulens.runtime import collect_bounded, local_table, materialize, run_concurrently
-from tabulens.sources.model_store import model_tables, save_model
+from tabulens.runtime import (
+    collect_bounded,
+    local_table,
+    map_concurrently,
+    materialize,
+    run_concurrently,
+)
+from tabulens.sources.model_store import (
+    MODELS_SCHEMA,
+    model_folder,
+    model_tables,
+    read_model_tables,
+    save_model,
+)
+from tabulens.sources.sensor_exports import SENSOR_NAMES
 from tabulens.sources.tables import ResultFolder
 
 DETECTOR = "sensor_failure"
@@ -49,19 +64,22 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class SearchBudgets:
-    """How many candidates each search tries, from which grids, and how many null refits follow."""
+    """The candidates of the random searches, their grids, and how many null refits follow.
+
+    The narrow search tries its whole grid. Each candidate learns from at most `fit_rows` labelled
+    rows per fold, and the best of a search from all rows.
+    """
 
-    narrow: int = 16
     wide: int = tuning.WIDE_BUDGET
     refined: int = tuning.REFINED_BUDGET
     null_runs: int = NULL_RUNS
+    fit_rows: int = FIT_ROWS
     narrow_grid: tuning.Grid = field(default_factory=lambda: tuning.NARROW_GRID)
     wide_grid: tuning.Grid = field(default_factory=lambda: tuning.WIDE_GRID)
     grid_around: Callable[[BoostedClassifier], tuning.Grid] = tuning.refined_grid
 
 
 FULL_BUDGETS = SearchBudgets()
-QUICK_BUDGETS = SearchBudgets(narrow=2, wide=2, refined=2)
 
 
 def sensor_failure_training(
@@ -69,18 +87,19 @@ def sensor_failure_training(
     data_dir: str,
     output_dir: str | None = None,
     budgets: SearchBudgets = FULL_BUDGETS,
+    sampler: str = "smote",
 ) -> DataFrame:
     """Train a failure detector in successive rounds; pick, explain and save the winner.
 
-    Returns one row per round. The output folder gets all that the results report needs, and its
-    `run_status` says finished only once every table is in place.
+    Returns one row per training round. The output folder is a `SavedRun` for the report and for
+    scoring new units; its `run_model` stays empty until every other table is in place.
     """
     output = ResultFolder.of(spark, output_dir, "sensor_failure_training")
-    _set_status(output, "running")
+    output.write("run_model", local_table(spark, [], MODELS_SCHEMA))
     bundle = output.subfolder(EXPLORATION)
     names = save_exploration(data_dir, bundle).names
     cleaned = bundle.read("cleaned").selectExpr("line_no AS row_id", "label", "features")
-    data = PreparedData.of(cleaned, names)
+    data = PreparedData.of(cleaned, names, sampler)
     output.write_all({"class_counts": data.class_counts(), "scaling": data.scaling.to_table(spark)})
 
     trials = run_trials(data, data.on(_informative_sensors(output, data)), budgets)
@@ -89,24 +108,19 @@ def sensor_failure_training(
     _save_winner(output, trials[winner], budgets.null_runs)
 
     log = output.write("round_log", _log(spark, trials, winner))
-    _set_status(output, "finished")
+    _save_run(output, trials[winner].data)
     return log.drop("strategy", "sampler", "threshold_method")
 
 
-def quick_failure_training(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`sensor_failure_training` with only a few candidates in each search."""
-    return sensor_failure_training(spark, data_dir, budgets=QUICK_BUDGETS)
-
-
 def run_trials(
     data: PreparedData, informative: PreparedData, budgets: SearchBudgets
 ) -> dict[str, Trial]:
     """Run the `STRATEGIES`; those that don't build on each other run side by side."""
-    narrow = tuning.candidates(BoostedClassifier(), budgets.narrow_grid, budgets.narrow)
+    narrow = tuning.candidates(BoostedClassifier(), budgets.narrow_grid)
     baseline, narrowly_tuned, later = run_concurrently(
         data.spark,
         lambda: Trial.fitted(data, Logistic()),
-        lambda: Trial.tuned(data, narrow),
+        lambda: Trial.tuned(data, narrow, fit_rows=budgets.fit_rows),
         lambda: _build_on_wide_search(data, informative, budgets),
     )
     return {"R0": baseline, "R1": narrowly_tuned, **later}
@@ -117,8 +131,8 @@ def _build_on_wide_search(
 ) -> dict[str, Trial]:
     spark = data.spark
     wide = tuning.candidates(BoostedClassifier(), budgets.wide_grid, budgets.wide)
-    on_all, on_informative = run_concurrently(
-        spark, lambda: Trial.tuned(data, wide), lambda: Trial.tuned(informative, wide)
+    on_all, on_informative = map_concurrently(
+        spark, lambda own: Trial.tuned(own, wide, fit_rows=budgets.fit_rows), [data, informative]
     )
 
     def refine() -> dict[str, Trial | None]:
@@ -132,7 +146,7 @@ def _build_on_wide_search(
         sampler = best_sampler(on_all, borderline, adasyn).data.sampler
         grid = budgets.grid_around(start.learner)
         close = tuning.candidates(start.learner, grid, budgets.refined)
-        refined = Trial.tuned(start.data.resampled(sampler), close)
+        refined = Trial.tuned(start.data.resampled(sampler), close, fit_rows=budgets.fit_rows)
         validated = refined.at_validated_threshold()
         return {"R4a": borderline, "R4b": adasyn, "R6a": refined, "R6b": validated}
 
@@ -143,10 +157,6 @@ def _build_on_wide_search(
     return {name: trials[name] for name in STRATEGIES if trials.get(name) is not None}
 
 
-def _set_status(output: ResultFolder, status: str) -> None:
-    output.write("run_status", local_table(output.spark, [[status]], "status string"))
-
-
 def _informative_sensors(output: ResultFolder, data: PreparedData) -> list[str]:
     """Save each sensor's `information` and name the best; all of them if none has any."""
     scores = output.write("information", mutual_information(data.train, data.names))
@@ -229,3 +239,66 @@ def _save_winner(output: ResultFolder, winner: Trial, null_runs: int) -> None:
             "null_importance": null_importance(winner.learner, training, null_runs, model),
         }
     )
+
+
+def _save_run(output: ResultFolder, winning: PreparedData) -> None:
+    """Gather the tables of a `SavedRun` from those written so far."""
+    entry, nodes = read_model_tables(output.spark, model_folder(output.path))
+    round_no = F.array_position(literal_array(STRATEGIES, "string"), F.col("round_name")) - 1
+    score_id = F.col("line_no") * len(STRATEGIES) + round_no
+    scores = output.read("test_scores").select(score_id, "round_name", "line_no", "prob")
+    output.write_all(
+        {
+            "run_nodes": nodes,
+            "run_sensors": _sensor_table(output),
+            "run_rounds": _history_table(output).withColumn("round_no", round_no.cast("int")),
+            "run_units": winning.test.selectExpr("row_id AS unit_id", "label", "features AS z"),
+            "run_scores": scores.toDF("score_id", "round_name", "unit_id", "prob"),
+        }
+    )
+    sizes = winning.oversampled.selectExpr(
+        "count_if(label = 0 AND NOT synthetic) AS train_pass",
+        "count_if(label = 1 AND NOT synthetic) AS train_fail",
+        "count_if(synthetic) AS train_synthetic",
+    )
+    counts = {name: F.lit(n).cast("bigint") for name, n in sizes.first().asDict().items()}
+    output.write("run_model", entry.withColumns(counts))
+
+
+def _sensor_table(output: ResultFolder) -> DataFrame:
+    """Each sensor's verdict, fill, scaling and null importances. Dropped ones change nothing."""
+    bundle = output.subfolder(EXPLORATION)
+    fitted = output.read("scaling").join(output.read("null_importance"), "feature", "left")
+    sensor_no = F.array_position(literal_array(SENSOR_NAMES, "string"), F.col("sensor")) - 1
+    return (
+        bundle.read("verdicts")
+        .join(bundle.read("missing"), "sensor")
+        .join(fitted.withColumnRenamed("feature", "sensor"), "sensor", "left")
+        .withColumn("sensor_no", sensor_no.cast("int"))
+        .selectExpr(
+            "sensor",
+            "sensor_no",
+            "verdict",
+            "missing_pct AS missing_fraction",
+            "if(verdict = 'kept', fill_value, 0D) AS fill_value",
+            "coalesce(mean, 0D) AS mean",
+            "if(scale > 0, scale, 1D) AS scale",
+            "coalesce(null_importances, array()) AS null_importances",
+        )
+    )
+
+
+def _history_table(output: ResultFolder) -> DataFrame:
+    in_order = F.expr("sort_array(collect_list(struct(fold, threshold, recall))) AS folds")
+    folds = output.read("fold_thresholds").groupBy("round_name").agg(in_order)
+    log = output.read("round_log").join(folds, "round_name", "left")
+    return log.selectExpr(
+        "round_name",
+        "strategy AS description",
+        "params",
+        "n_features",
+        "threshold",
+        "winner",
+        "coalesce(folds.threshold, array()) AS fold_thresholds",
+        "coalesce(folds.recall, array()) AS fold_recalls",
+    )

@@ -9,11 +9,11 @@ from collections.abc import Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tabulens.models.ensemble import MAX_NODES, TreeModel, trees_from_nodes
-from tabulens.runtime import collect_bounded, local_table, run_concurrently
+from tabulens.runtime import collect_bounded, local_table
 from tabulens.sources.tables import ResultFolder, table_path
 
 MODELS_SCHEMA = (
@@ -36,22 +36,22 @@ def read_model_tables(spark: SparkSession, folder: str) -> tuple[DataFrame, Data
 
 def load_model(spark: SparkSession, folder: str, name: str) -> TreeModel:
     """Load one model of a folder, ready to score and explain rows."""
-    is_wanted = F.col("model") == name
-    models, all_nodes = read_model_tables(spark, folder)
-    entries, nodes = run_concurrently(
-        spark,
-        lambda: collect_bounded(models.where(is_wanted), 1, f"models named {name}"),
-        lambda: all_nodes.where(is_wanted).limit(MAX_NODES + 1).toArrow(),
-    )
+    models, nodes = read_model_tables(spark, folder)
+    entries = collect_bounded(models.where(F.col("model") == name), 1, f"models named {name}")
     if not entries:
         raise ValueError(f"{folder} holds no model named {name}.")
-    entry = entries[0]
+    return model_from_tables(entries[0], nodes)
+
+
+def model_from_tables(entry: Row, all_nodes: DataFrame) -> TreeModel:
+    """The model of one row of `stored_models`, with its trees from `tree_nodes`."""
+    nodes = all_nodes.where(F.col("model") == entry.model).limit(MAX_NODES + 1).toArrow()
     positions = pc.index_in(nodes["feature"], pa.array(entry.features, pa.string()))
     numbered = nodes.append_column("feature_no", positions.fill_null(-1))
     trees = trees_from_nodes(numbered.append_column("value", nodes["leaf_value"]))
     features = tuple(entry.features)
     return TreeModel(
-        entry.kind, features, trees, entry.intercept, entry.threshold, name, entry.dataset
+        entry.kind, features, trees, entry.intercept, entry.threshold, entry.model, entry.dataset
     )
 
 

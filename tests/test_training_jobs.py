@@ -1,6 +1,9 @@
 """The training jobs from end to end. Their models are small, so that the tests stay quick."""
 
 import json
+import shutil
+from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -9,8 +12,17 @@ import pyarrow.parquet as pq
 import pytest
 
 from tabulens import cli
+from tabulens.models.experiments import PreparedData, Quality, Trial
 from tabulens.models.learners import BoostedClassifier
-from tabulens.plans import explanation, failure_report, sampling, table_training, wafer_training
+from tabulens.plans import (
+    explanation,
+    failure_report,
+    failure_training,
+    prediction,
+    sampling,
+    table_training,
+    wafer_training,
+)
 from tabulens.plans.failure_training import FINALISTS, SearchBudgets, sensor_failure_training
 from tabulens.runtime import map_concurrently
 from tests import brute_force
@@ -93,11 +105,12 @@ def test_new_rows_are_scored_with_the_saved_state_alone(spark, data_dir, results
     pq.write_table(cars.slice(0, 2), tmp_path / "cars.parquet")
     pq.write_table(passengers.filter(passengers["age"].is_null()), tmp_path / "passengers.parquet")
 
+    with_saved_fills = partial(prediction.predict_survival, imputation_dir=folder / "passengers")
     for name, job, id_column, output in (
-        ("cars", table_training.predict_mpg, "car_id", "prediction"),
-        ("passengers", table_training.predict_survival, "passenger_id", "prob"),
+        ("cars", prediction.predict_mpg, "car_id", "prediction"),
+        ("passengers", with_saved_fills, "passenger_id", "prob"),
     ):
-        scored = job(spark, str(tmp_path), str(folder / name)).toPandas()
+        scored = job(spark, str(tmp_path), str(folder / name / "model")).toPandas()
         both = scored.merge(results[name], on=id_column, suffixes=("", "_in_training"))
         assert len(both) > 0 and both[output].equals(both[f"{output}_in_training"])
 
@@ -198,7 +211,7 @@ def test_the_failure_detector_is_the_best_finalist(results, saved):
 def test_the_saved_detector_repeats_its_test_scores(spark, data_dir, results, saved, folder):
     (winner,) = results["failures"].query("winner").itertuples()
     scores = saved("failures", "test_scores")
-    scored = failure_report.score_sensor_units(spark, data_dir, str(folder / "failures"))
+    scored = prediction.score_sensor_units(spark, data_dir, str(folder / "failures"))
     found = keyed(scored, "line_no")
     for row in scores[scores["round_name"] == winner.round_name].itertuples():
         assert found[row.line_no].prob == row.prob
@@ -217,10 +230,54 @@ def test_the_results_report_shows_the_saved_run(spark, results, saved, folder, t
     assert len(pd.read_parquet(tmp_path / "waterfalls.parquet")) == 15 * len(test_units)
 
 
-def test_an_unfinished_run_gives_no_report(spark, tmp_path):
-    pq.write_table(pa.table({"status": ["running"]}), tmp_path / "run_status.parquet")
+def test_a_rerun_after_a_stop_replaces_the_outputs(
+    spark, data_dir, results, folder, tmp_path, monkeypatch
+):
+    names = ["failures", "cars", "passengers"]
+
+    def rerun(name):
+        job, *arguments = JOBS[name]
+        return job(spark, data_dir, str(tmp_path / name), *arguments).count()
+
+    def row_counts(run):
+        tables = (own for own in run.glob("**/*.parquet") if own.is_dir())
+        return {own.relative_to(run): pq.read_table(own).num_rows for own in tables}
+
+    for name in names:
+        shutil.copytree(folder / name, tmp_path / name)
+        # Made up for the test: a file that a stopped write has left cut short.
+        (tmp_path / name / "attributions.parquet" / "part-stopped.parquet").write_bytes(b"PAR1")
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(failure_training, "save_exploration", lambda *_: 1 / 0)
+        rerun("failures")
     with pytest.raises(ValueError, match="not finished"):
-        failure_report.sensor_results_report(spark, str(tmp_path))
+        failure_report.sensor_results_report(spark, str(tmp_path / "failures"))
+
+    assert map_concurrently(spark, rerun, names) == [len(results[name]) for name in names]
+    assert all(row_counts(tmp_path / name) == row_counts(folder / name) for name in names)
+
+
+@pytest.mark.parametrize("measure", ["recall", "f1", "auc"])
+def test_each_training_round_builds_on_the_best_by_its_own_measure(spark, monkeypatch, measure):
+    """Nothing is fitted: the informative sensors are made to win by one measure only."""
+
+    def trial(data, learner):
+        quality = Quality(0.5, 0.5, 0.5, 0.5, 0.9 if data.sampler == "adasyn" else 0.5)
+        lead = {measure: getattr(quality, measure) + 0.05} if data.names == ("best",) else {}
+        return Trial(data, learner, None, None, quality._replace(**lead))
+
+    monkeypatch.setattr(Trial, "fitted", trial)
+    monkeypatch.setattr(Trial, "tuned", lambda data, learners, **_: trial(data, learners[-1]))
+    monkeypatch.setattr(Trial, "at_validated_threshold", lambda own: own)
+    monkeypatch.setattr(PreparedData, "resampled", lambda own, name: replace(own, sampler=name))
+    data = PreparedData(None, ("best", "other"), spark.range(0), None, "smote")
+    trials = failure_training.run_trials(data, replace(data, names=("best",)), SearchBudgets())
+
+    children = {"recall": {"R4a", "R4b"}, "f1": {"R5"}, "auc": {"R6a", "R6b"}}
+    on_informative = {name for name, own in trials.items() if own.data.names == ("best",)}
+    assert on_informative == {"R3", *children[measure]}
+    assert trials["R6a"].data.sampler == "adasyn"
+    assert trials["R1"].learner == BoostedClassifier(200, 5, learning_rate=0.1, pos_weight=3.0)
 
 
 def test_the_command_line_runs_a_job_and_saves_its_result(spark, data_dir, tmp_path, monkeypatch):
