@@ -8,6 +8,7 @@ Rows have a `row_id` and an array of `features` without gaps.
 """
 
 import math
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
@@ -32,14 +33,24 @@ _FILL = 1 / 3
 _STALLED_SHARE = 0.8
 
 
+def feature_matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    """The equally long `features` of at least one row."""
+    return to_matrix(rows["features"], len(rows["features"][0]))
+
+
 def overlapping_cells(
-    points: DataFrame, overlap: int, cell_rows: int, radius: float | None = None
+    points: DataFrame,
+    overlap: int,
+    cell_rows: int,
+    radius: float | None = None,
+    coordinates: Callable[[pa.Table], np.ndarray] = feature_matrix,
 ) -> DataFrame:
     """Each point once for every `cell` it lies in, with that cell's number of rows as `size`.
 
     Each division sends a point to at most `overlap` cells. Only a tight clump stays larger than
     `cell_rows`. If just the points within a `radius` need to meet, no such clump is torn apart,
     and no point goes where it cannot meet any. Points of unequal width never share a cell.
+    `coordinates` places a task's rows in space, by default at their features.
     """
     spark, columns = points.sparkSession, points.columns
     level = points.selectExpr("*", "bigint(size(features)) AS cell", "bigint(NULL) AS parent_size")
@@ -55,7 +66,7 @@ def overlapping_cells(
         if not crowded_rows:
             return append_rows(finished[1:] or finished)
         tasks = tasks_for(spark, crowded_rows, _ROWS_PER_TASK)
-        divided = _divide(sized.where(is_crowded), overlap, cell_rows, radius, tasks)
+        divided = _divide(sized.where(is_crowded), overlap, cell_rows, radius, tasks, coordinates)
         renamed = {"cell": F.xxhash64("cell", "centre_no"), "parent_size": F.col("size")}
         level = materialize(divided.withColumns(renamed).select(*columns, *renamed))
 
@@ -76,13 +87,13 @@ def in_blocks(placed: DataFrame, block_rows: int) -> DataFrame:
     return counted.withColumn("block", uniform_index(F.col("blocks"), "block", 0, "row_id"))
 
 
-def feature_matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
-    """The equally long `features` of at least one row."""
-    return to_matrix(rows["features"], len(rows["features"][0]))
-
-
 def _divide(
-    rows: DataFrame, overlap: int, cell_rows: int, radius: float | None, tasks: int
+    rows: DataFrame,
+    overlap: int,
+    cell_rows: int,
+    radius: float | None,
+    tasks: int,
+    coordinates: Callable[[pa.Table], np.ndarray],
 ) -> DataFrame:
     """Each row once for each `centre_no` of its cell that it goes to."""
     wanted = F.ceil(F.col("size") * overlap / (_FILL * cell_rows))
@@ -93,7 +104,7 @@ def _divide(
     )
 
     def fit(own: pa.Table) -> pa.Table:
-        centres = _kmeans(feature_matrix(own.sort_by("draw")), own["count"][0].as_py(), radius)
+        centres = _kmeans(coordinates(own.sort_by("draw")), own["count"][0].as_py(), radius)
         numbered = own.select(["cell", "size"]).slice(0, len(centres))
         numbered = numbered.append_column("centre_no", pa.array(np.arange(len(centres))))
         return numbered.append_column("features", to_lists(centres))
@@ -103,7 +114,7 @@ def _divide(
             return own.append_column("centre_no", pa.array([], pa.int64()))
         centres = feature_matrix(fitted.sort_by("centre_no"))
         closest = partial(_closest, centres=centres, count=overlap, radius=radius)
-        chosen = in_slices(closest, feature_matrix(own))
+        chosen = in_slices(closest, coordinates(own))
         row_no, slot = np.nonzero(chosen >= 0)
         return own.take(row_no).append_column("centre_no", pa.array(chosen[row_no, slot]))
 
