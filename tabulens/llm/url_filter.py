@@ -123,11 +123,15 @@ def propagate(seeds: DataFrame, edges: DataFrame, propagation: Propagation) -> D
 
 
 def judge_hosts(
-    pages: DataFrame, rules: Sequence[Rule], propagation: Propagation = Propagation()
+    pages: DataFrame,
+    rules: Sequence[Rule],
+    propagation: Propagation = Propagation(),
+    seeds: DataFrame | None = None,
 ) -> DataFrame:
     """Every `host` with pages or links to it: its `trust`, `distrust` and `host_verdict`.
 
-    Both scores are scaled so that the average host has 1.
+    Both scores are scaled so that the average host has 1. `seeds` may name any number of further
+    `host`s with their `signal`, trust or distrust.
     """
     ruled = apply_rules(pages.select("url", "html"), rules).where("host != ''")
     signal = (
@@ -137,7 +141,11 @@ def judge_hosts(
     crawled = materialize(ruled.groupBy("host").agg(F.expr(signal)))
     edges = materialize(host_edges(ruled))
     hosts = materialize(crawled.select("host").union(edges.select("target")).distinct())
-    scores = propagate(crawled.where("signal IS NOT NULL"), edges, propagation)
+    marked = crawled
+    if seeds is not None:
+        listed = seeds.select(lower_ascii(F.col("host")).alias("host"), "signal")
+        marked = crawled.union(listed.join(hosts, "host", "left_semi")).distinct()
+    scores = propagate(marked.where(F.col("signal").isin(*SIGNALS)), edges, propagation)
 
     count = hosts.count()
     is_bad = F.expr("distrust > trust") & (F.col("distrust") >= propagation.least_distrust)
@@ -149,7 +157,10 @@ def judge_hosts(
 
 
 def judge_pages(
-    pages: DataFrame, rules: Sequence[Rule], propagation: Propagation = Propagation()
+    pages: DataFrame,
+    rules: Sequence[Rule],
+    propagation: Propagation = Propagation(),
+    seeds: DataFrame | None = None,
 ) -> DataFrame:
     """Each `page_id` with its `host`, `path`, `rule`, `verdict`, `trust` and `distrust`.
 
@@ -157,7 +168,8 @@ def judge_pages(
     that neither score reaches, or both equally. Null html has no links. Every row gives one row,
     also if it is repeated or has no id; an empty table gives none.
     """
-    hosts = Lookup.stored(judge_hosts(pages, rules, propagation), F.octet_length("host") + 64)
+    by_host = judge_hosts(pages, rules, propagation, seeds)
+    hosts = Lookup.stored(by_host, F.octet_length("host") + 64)
     judged = hosts.attach(apply_rules(pages.select("page_id", "url"), rules), ["host"], "left")
     verdict = F.coalesce("ruling", "host_verdict", F.lit(ALLOW)).alias("verdict")
     scores = (F.zeroifnull(name).alias(name) for name in SIGNALS)
