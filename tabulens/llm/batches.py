@@ -8,9 +8,14 @@ import pyarrow.compute as pc
 
 
 def text_slices(texts: pa.Array, size: int) -> Iterator[slice]:
-    """Consecutive stretches of whole texts with about `size` bytes each."""
+    """Consecutive stretches of whole texts with about `size` bytes each.
+
+    Arrow keeps the memory it frees, where NumPy cannot use it, so it is returned after each one.
+    """
     lengths = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + 1
-    return runs((np.cumsum(lengths) - lengths) // size)
+    for stretch in runs((np.cumsum(lengths) - lengths) // size):
+        yield stretch
+        pa.default_memory_pool().release_unused()
 
 
 def run_starts(*columns: np.ndarray) -> np.ndarray:

@@ -63,7 +63,7 @@ class Vocabulary:
 
     def layout(self) -> Layout:
         hashes, counts = self.ranked.value
-        split_words = int(np.count_nonzero(counts > self.summary.shard_tokens))
+        split_words = int(np.count_nonzero(2 * counts > self.summary.shard_tokens))
         return Layout(hashes, counts, self.summary.shards, split_words)
 
     def ranked_probabilities(self) -> np.ndarray:
@@ -292,23 +292,18 @@ def _counted_blocks(batches: Iterator[pa.RecordBatch], layout: Layout) -> Iterat
 
 def _count_shard(number: int, blocks: Iterator[pa.RecordBatch], layout: Layout) -> pa.RecordBatch:
     """Merge a shard's blocks as they come, so that memory follows its distinct trigrams."""
-
-    def merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-        stacked = [np.hstack(own) for own in zip(*parts)]
-        parts.clear()
-        return katz_shard.merge(*stacked, len(layout.hashes))
-
-    parts, unmerged = [], 0
+    parts, unmerged, ranked = [], 0, len(layout.hashes)
     for batch in blocks:
         for packed, counts in zip(batch["trigrams"], batch["counts"]):
             own = trigrams.unpack_trigrams(packed.as_py())
             parts.append((own, trigrams.unpack_numbers(counts.as_py())))
             unmerged += own.shape[1]
             if unmerged > 1.5 * SHARD_TOKENS:
-                parts, unmerged = [merged(parts)], 0
-    found, counts = merged(parts)
+                parts, unmerged = [katz_shard.merge(parts, ranked)], 0
+    found, counts = katz_shard.merge(parts, ranked)
+    page = {"trigrams": [trigrams.pack_trigrams(found)], "counts": [trigrams.pack_numbers(counts)]}
 
-    shard = Shard(found, counts, len(layout.hashes))
+    shard = Shard(found, counts, ranked)
     split, rare = _needs(shard, layout)
     middle, last = (
         layout.hashes_of(shard.alphabet.codes(own[split])) for own in (shard.middle, shard.last)
@@ -324,8 +319,7 @@ def _count_shard(number: int, blocks: Iterator[pa.RecordBatch], layout: Layout)
         {
             "shard": pa.array([number], pa.int32()),
             "tokens": [counts.sum()],
-            "trigrams": [trigrams.pack_trigrams(found)],
-            "counts": [trigrams.pack_numbers(counts)],
+            **page,
             "frequencies": [[katz_shard.counts_of_counts(own) for own in whole_counts]],
             "needs": pa.ListArray.from_arrays([0, len(listed)], listed),
         }

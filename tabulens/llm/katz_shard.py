@@ -29,16 +29,21 @@ def good_turing(frequencies: Sequence[int]) -> list[float]:
     return [1.0, *np.where((shares > 0) & (shares < 1), shares, 1.0).tolist(), 1.0]
 
 
-def merge(trigrams: np.ndarray, counts: np.ndarray, ranked: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct trigrams in sort order, with their summed counts."""
-    alphabet = Alphabet.of(trigrams, ranked)
-    contexts, last = alphabet.contexts(trigrams), alphabet.letters(trigrams[2])
+def merge(parts: list[tuple[np.ndarray, np.ndarray]], ranked: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct trigrams in sort order, with their summed counts. Empties the list of parts."""
+    alphabet = Alphabet.of(np.concatenate([own[own < 0] for own, _ in parts]), ranked)
+    contexts = np.concatenate([alphabet.contexts(own) for own, _ in parts])
+    last = np.concatenate([alphabet.letters(own[2]) for own, _ in parts])
+    counts = np.concatenate([own for _, own in parts])
+    parts.clear()
     if alphabet.size**3 < 2**63:
         order = np.argsort(contexts * alphabet.size + last)
     else:
         order = np.lexsort((last, contexts))
     starts = run_starts(contexts[order], last[order])
-    return trigrams.take(order[starts], axis=1), np.add.reduceat(counts[order], starts)
+    counts, order = np.add.reduceat(counts[order], starts), order[starts]
+    letters = np.stack([*np.divmod(contexts[order], alphabet.size), last[order]], dtype=np.int32)
+    return alphabet.codes(letters), counts
 
 
 @dataclass(frozen=True)
@@ -60,13 +65,13 @@ class Alphabet:
     def letters(self, codes: np.ndarray) -> np.ndarray:
         letters, rare = codes + len(self.rare), np.flatnonzero(codes < 0)
         letters[rare] = _find(self.rare, codes[rare]) % self.size
-        return letters
+        return letters.astype(np.int32)
 
     def codes(self, letters: np.ndarray) -> np.ndarray:
         return np.concatenate([self.rare, np.arange(self.ranked)])[letters]
 
     def contexts(self, trigrams: np.ndarray) -> np.ndarray:
-        return self.letters(trigrams[0]) * self.size + self.letters(trigrams[1])
+        return self.letters(trigrams[0]) * np.int64(self.size) + self.letters(trigrams[1])
 
 
 class Order:
@@ -74,10 +79,11 @@ class Order:
 
     def __init__(self, contexts: np.ndarray, words: np.ndarray, counts: np.ndarray, radix: int):
         self.counts, self._radix = counts, radix
-        self._starts = run_starts(contexts)
-        self._sizes = np.diff(self._starts, append=len(counts))
+        self._starts = run_starts(contexts).astype(np.int32)
+        self._sizes = np.diff(self._starts, append=np.int32(len(counts)))
         self._contexts = contexts[self._starts]
-        self._keys = np.repeat(np.arange(len(self._starts)) * radix, self._sizes) + words
+        self._keys = np.repeat(np.arange(len(self._starts)) * radix, self._sizes)
+        self._keys += words
 
     def per_context(self, values: np.ndarray) -> np.ndarray:
         return np.add.reduceat(values, self._starts)
@@ -110,9 +116,10 @@ class Shard:
         contexts, last = alphabet.contexts(trigrams), alphabet.letters(trigrams[2])
         self.trigrams = Order(contexts, last, counts, alphabet.size)
 
-        endings = contexts - contexts % alphabet.size + last
-        self._by_ending = np.argsort(endings)
-        self._ending_starts = run_starts(endings := endings[self._by_ending])
+        endings = np.add(contexts, last - contexts % alphabet.size, out=contexts)
+        self._by_ending = np.argsort(endings).astype(np.int32)
+        endings[:] = endings[self._by_ending]
+        self._ending_starts = run_starts(endings).astype(np.int32)
         self.middle, self.last = np.divmod(endings[self._ending_starts], alphabet.size)
         totals = np.add.reduceat(counts[self._by_ending], self._ending_starts)
         self.bigrams = Order(self.middle, self.last, totals, alphabet.size)

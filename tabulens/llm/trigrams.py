@@ -49,7 +49,7 @@ class Layout:
     """The `hashes` and `counts` of the ranked words, and which of the `shards` holds a trigram.
 
     The middle word decides, so a shard has whole contexts and the bigrams they back off to. The
-    first `split_words` are too frequent for one shard, and are divided by the word before them.
+    first `split_words` would each fill over half a shard, and are divided by the word before them.
     """
 
     hashes: np.ndarray
