@@ -18,11 +18,12 @@ from pyspark.sql import functions as F
 
 from tabulens.functions.arrays import literal_array
 from tabulens.llm.columns import let, whole_text, words
-from tabulens.runtime import Lookup, materialize
+from tabulens.runtime import Lookup, materialize, tasks_for
 
 _BITS = 64
 # Weights are whole numbers of this unit, so that no sum depends on the order of its terms.
 _WEIGHT_UNITS = 1_000
+_STARTS_PER_TASK = 200_000
 
 
 @dataclass(frozen=True)
@@ -179,14 +180,13 @@ def _windows(docs: DataFrame, items: DataFrame, matching: Matching) -> DataFrame
     shingles = docs.select(_doc_key(), "text").select("doc_key", each_shingle)
     ahead = Window.partitionBy("doc_key").orderBy("position").rangeBetween(0, longest - 1)
     entry = F.struct("position", F.struct("shingle", "weight").alias("weighted"))
-    starts = (
-        weights.attach(shingles, ["shingle"])
-        .distinct()
-        .withColumn("ahead", F.collect_list(entry).over(ahead))
-    )
+    known = materialize(weights.attach(shingles, ["shingle"]).distinct())
+    tasks = tasks_for(docs.sparkSession, known.count(), _STARTS_PER_TASK)
+    starts = known.repartition(tasks, "doc_key").withColumn("ahead", F.array_agg(entry).over(ahead))
 
     inside = F.filter("ahead", lambda own: own["position"] < F.expr("position + size"))["weighted"]
-    return (
+    # Stored, as Spark would otherwise repeat the fingerprint in every filter that it derives.
+    return materialize(
         Lookup.counted(lightest, total)
         .attach(starts, ["shingle"])
         .where(_weight(inside) / F.col("lightest") >= matching.threshold)
@@ -202,9 +202,9 @@ def _verified_windows(docs: DataFrame, benchmark: DataFrame, matching: Matching)
     contents = Lookup.stored(
         items.select("item_key", "item_shingles", "item_weight"), 32 * F.size("item_shingles") + 64
     )
-    candidates = within_radius(_windows(docs, items, matching), items, matching)
+    candidates = materialize(within_radius(_windows(docs, items, matching), items, matching))
     shared = _weight(F.array_intersect("shingles", "item_shingles"))
-    verified = (
+    verified = materialize(
         contents.attach(candidates, ["item_key"])
         .withColumn("similarity", shared / F.col("item_weight"))
         .where(F.col("similarity") >= matching.threshold)
