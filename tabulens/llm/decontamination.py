@@ -24,6 +24,7 @@ _BITS = 64
 # Weights are whole numbers of this unit, so that no sum depends on the order of its terms.
 _WEIGHT_UNITS = 1_000
 _STARTS_PER_TASK = 200_000
+_FILTER_WORDS = 2**21
 
 
 @dataclass(frozen=True)
@@ -162,13 +163,27 @@ def _weighted_items(keyed: DataFrame, matching: Matching) -> DataFrame:
     weights = rows.groupBy("shingle").agg(F.ceil(_WEIGHT_UNITS * rarity).alias("weight"))
     own = F.col("item_shingles")
     return materialize(
-        rows.join(weights, "shingle")
+        Lookup.stored(weights)
+        .attach(rows, ["shingle"])
         .groupBy("item_key", "size")
         .agg(F.collect_list(F.struct("shingle", "weight")).alias("item_shingles"))
         .withColumns({"item_weight": _weight(own), "fingerprint": simhash(own)})
     )
 
 
+def _possibly_among(rows: DataFrame, entries: DataFrame, size: int) -> DataFrame:
+    """The rows whose `shingle` passes a Bloom filter of the `size` entries.
+
+    The filter has at most `_FILTER_WORDS` rows of two numbers. So it can be broadcast, and spare
+    the corpus a shuffle, also where the benchmark's own shingles are too many for that.
+    """
+    word_no = F.pmod(F.shiftright("shingle", 24), F.lit(min(size, _FILTER_WORDS))).alias("word_no")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shingle >> {n} & 63))" for n in (0, 6, 12, 18)))
+    bloom = entries.groupBy(word_no).agg(F.bit_or(bits).alias("word"))
+    probed = rows.select("*", word_no).join(F.broadcast(bloom), "word_no")
+    return probed.where(F.col("word").bitwiseAND(bits) == bits).select(*rows.columns)
+
+
 def _windows(docs: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
     """The windows worth a `fingerprint`, by `doc_key`, `position` and `size`."""
     total, longest = items.selectExpr("sum(size)", "max(size)").fillna(1).first()
@@ -180,9 +195,10 @@ def _windows(docs: DataFrame, items: DataFrame, matching: Matching) -> DataFrame
     shingles = docs.select(_doc_key(), "text").select("doc_key", each_shingle)
     ahead = Window.partitionBy("doc_key").orderBy("position").rangeBetween(0, longest - 1)
     entry = F.struct("position", F.struct("shingle", "weight").alias("weighted"))
-    known = materialize(weights.attach(shingles, ["shingle"]).distinct())
-    tasks = tasks_for(docs.sparkSession, known.count(), _STARTS_PER_TASK)
-    starts = known.repartition(tasks, "doc_key").withColumn("ahead", F.array_agg(entry).over(ahead))
+    likely = materialize(_possibly_among(shingles, entries, total).distinct())
+    tasks = tasks_for(docs.sparkSession, likely.count(), _STARTS_PER_TASK)
+    known = weights.attach(likely, ["shingle"]).repartition(tasks, "doc_key")
+    starts = known.withColumn("ahead", F.collect_list(entry).over(ahead))
 
     inside = F.filter("ahead", lambda own: own["position"] < F.expr("position + size"))["weighted"]
     # Stored, as Spark would otherwise repeat the fingerprint in every filter that it derives.

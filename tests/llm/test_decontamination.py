@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 
 from tabulens import runtime
-from tabulens.llm import queries
+from tabulens.llm import decontamination, queries
 from tabulens.llm.decontamination import (
     Matching,
     find_contamination,
@@ -72,6 +72,7 @@ def test_the_blocks_find_every_fingerprint_within_the_radius_once(table, matchin
 def test_matches_equal_trying_every_window(documents, benchmark, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(runtime, "MAX_BROADCAST_BYTES", broadcast_bytes)
     monkeypatch.setattr(runtime, "HOT_KEYS", 3)
+    monkeypatch.setattr(decontamination, "_FILTER_WORDS", 8)
     draws, texts = random.Random(7), [STEM, ITEMS[1], f"{ITEMS[0]} {ITEMS[2]}".upper()]
     for number in range(80):
         words = draws.choice(ITEMS).split()
