@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabulens.functions.arrays import literal_array
+from tabulens.functions.draws import uniform_index
 from tabulens.llm.columns import lower_ascii
 from tabulens.runtime import Lookup, collect_bounded, materialize, tasks_for
 
@@ -26,6 +27,7 @@ _LINKED_HOST = (
     r"""|a\s[^<>]*?(?<![\w-])href\s*+=\s*+["']?(?:https?:)?//([^/?#"'\s<>]++))"""
 )
 _HOSTS_PER_TASK = 1_000_000
+_LINKS_PER_ROW = 10_000
 
 
 class Rule(NamedTuple):
@@ -91,7 +93,10 @@ def propagate(seeds: DataFrame, edges: DataFrame, propagation: Propagation) -> D
     steps = edges.selectExpr(f"{both_ways} AS (signal, host, next)")
     keys, row_bytes = ["signal", "host"], F.octet_length("host") + 64
     degrees = Lookup.stored(steps.groupBy(*keys).agg(F.count("*").alias("degree")), row_bytes)
-    steps = materialize(degrees.attach(steps, keys))
+    # Links are listed in bounded parts, so that no host is a hot key however many it has.
+    part = uniform_index(F.ceil(F.col("degree") / _LINKS_PER_ROW), "links", 0, "next")
+    parts = degrees.attach(steps, keys).groupBy(*keys, "degree", part)
+    steps = materialize(parts.agg(F.collect_list("next").alias("next")))
     tasks = tasks_for(seeds.sparkSession, steps.count() + seeds.count(), _HOSTS_PER_TASK)
 
     # `score` sums the visits so far, and `fresh` is the part that has yet to move on.
@@ -103,9 +108,9 @@ def propagate(seeds: DataFrame, edges: DataFrame, propagation: Propagation) -> D
         to_come = (fresh * damping / (1 - damping) / score for _, score, fresh in totals)
         if max(to_come, default=0.0) <= propagation.tolerance:
             break
-        moving = Lookup.stored(state.where("fresh > 0").drop("score"), row_bytes)
+        moving = steps.join(state.where("fresh > 0"), keys)
         share = damping * F.col("fresh") / F.col("degree")
-        arrivals = moving.attach(steps, keys).select("signal", "next", share, share)
+        arrivals = moving.select("signal", F.explode("next"), share, share)
         state = materialize(
             state.withColumn("fresh", F.lit(0.0))
             .union(arrivals)
