@@ -5,9 +5,14 @@ inequality, two within the radius r differ by at most r in that distance, so onl
 boundary can pair across it. Spark builds the upper levels and copies that band to the inner side,
 which leaves overlapping shards that hold every pair between them. A task searches the levels below.
 
+A pair within r differs by at most r // 2 in one half of its bits. So the upper levels are two trees
+that each measure one half, with a band that is far narrower. At radius 3 a level adds about 14% of
+copies, and beyond the largest shard size the rows grow as the fingerprints to the power 1.23.
+
 Rows have a distinct `fingerprint` and a unique `node`.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,14 +20,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabulens.functions.arrays import literal_array
 from tabulens.llm.batches import merge_groups
 from tabulens.operators.selection import append_rows
 from tabulens.runtime import Lookup, materialize, tasks_for
 
-# Each level copies about a quarter of the rows, so shards are as large as the cores allow.
-LEAST_SHARD_ROWS = 30_000
+LEAST_SHARD_ROWS = 2_000
 MOST_SHARD_ROWS = 2_000_000
 
+_HALVES = (2**32 - 1, -(2**32))
+# A side with its band holds up to about this share of its parent.
+_SIDE_SHARE = 0.65
 # A side with more than this share of its parent lies within a few bits, and is not cut again.
 _STALLED_SHARE = 0.95
 _LEAF_PAIRS = 2**16
@@ -31,15 +39,19 @@ _LEAF_PAIRS = 2**16
 def overlapping_shards(points: DataFrame, radius: int, shard_rows: int | None = None) -> DataFrame:
     """The materialized points, each in one or more `shard`s; any two within `radius` share one.
 
-    The size of the shards changes the speed of a search, never its result.
+    The size of the shards changes the speed of a search, never its result. As every level adds
+    copies, they are by default just small enough for each core to get one.
     """
     spark, size = points.sparkSession, points.count()
-    per_core = size // spark.sparkContext.defaultParallelism
+    levels = math.ceil(math.log2(spark.sparkContext.defaultParallelism / len(_HALVES)))
+    per_core = math.ceil(size * _SIDE_SHARE**levels)
     limit = shard_rows or min(MOST_SHARD_ROWS, max(LEAST_SHARD_ROWS, per_core))
     tasks = tasks_for(spark, size, MOST_SHARD_ROWS)
 
-    level = points.selectExpr("node", "fingerprint", "0L AS shard", f"{2 * size}L AS parent_size")
-    shards = []
+    each_half = F.explode(literal_array(_HALVES, "bigint")).alias("half")
+    roots = points.select("node", "fingerprint", each_half)
+    level = roots.selectExpr("*", "half AS shard", f"{2 * size}L AS parent_size")
+    band, shards = radius // len(_HALVES), []
     while True:
         crowded = materialize(
             level.groupBy("shard", "parent_size")
@@ -53,20 +65,20 @@ def overlapping_shards(points: DataFrame, radius: int, shard_rows: int | None =
         )
         count = crowded.count()
         if not count:
-            return append_rows([*shards, level]).drop("parent_size")
+            return append_rows([*shards, level]).drop("half", "parent_size")
         vantages = Lookup.counted(crowded, count)
         shards.append(vantages.attach(level, ["shard"], "left_anti"))
 
-        distance = F.expr("bit_count(fingerprint ^ vantage)")
+        distance = F.expr("bit_count((fingerprint ^ vantage) & half)")
         measured = vantages.attach(level, ["shard"]).withColumn("distance", distance)
-        middle = F.floor(F.median("distance")) - (radius + 1) // 2
+        middle = F.floor(F.median("distance")) - (band + 1) // 2
         boundaries = measured.groupBy("shard").agg(middle.alias("boundary")).coalesce(tasks)
-        sides = f"if(distance <= boundary + {radius}, 0, NULL), if(distance > boundary, 1, NULL)"
+        sides = f"if(distance <= boundary + {band}, 0, NULL), if(distance > boundary, 1, NULL)"
         level = materialize(
             Lookup.counted(boundaries, count)
             .attach(measured, ["shard"])
             .withColumn("side", F.expr(f"explode(array_compact(array({sides})))"))
-            .select("node", "fingerprint", F.xxhash64("shard", "side"), "size")
+            .select("node", "fingerprint", "half", F.xxhash64("shard", "side"), "size")
             .toDF(*level.columns)
             .coalesce(tasks)
         )
