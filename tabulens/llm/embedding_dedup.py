@@ -16,14 +16,13 @@ from itertools import product
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tabulens.functions.distances import in_slices
 from tabulens.functions.draws import DEFAULT_SEED, shuffle_key, uniform
 from tabulens.llm import proximity_graph
 from tabulens.llm.batches import merge_groups, offsets_of
-from tabulens.llm.columns import let
 from tabulens.llm.components import with_component_id
 from tabulens.operators.cells import block_pairs, feature_matrix, in_blocks, overlapping_cells
 from tabulens.runtime import Lookup, materialize, tasks_for
@@ -82,7 +81,6 @@ def near_duplicate_vectors(
         .groupBy(digest)
         .agg(F.min("vec_id"), F.count("*"), F.first("embedding"))
         .toDF("digest", "row_id", "copies", "features")
-        .withColumn("features", _unit(F.col("features")))
     )
 
     while True:
@@ -114,42 +112,39 @@ def _if_usable(vector: Column) -> Column:
     return F.when(is_finite & F.exists(vector, lambda value: value != 0), vector)
 
 
-def _unit(vector: Column) -> Column:
-    """The vector at length 1. It is first scaled by its largest component, against overflow."""
-
-    def divided(own: Column, divisor: Column) -> Column:
-        return let(divisor, lambda by: F.transform(own, lambda value: value / by))
-
-    def length(own: Column) -> Column:
-        return F.sqrt(F.aggregate(own, F.lit(0.0), lambda total, value: total + value * value))
-
-    largest = F.greatest(F.array_max(vector), -F.array_min(vector))
-    scaled = divided(vector.cast("array<double>"), largest)
-    return let(scaled, lambda own: divided(own, length(own)))
+def _unit_vectors(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    """The vectors in double precision at length 1. A first scaling guards against overflow."""
+    vectors = feature_matrix(rows).astype(np.float64)
+    vectors /= np.abs(vectors).max(axis=1, keepdims=True)
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
 def _search(points: DataFrame, threshold: float, index: GraphIndex) -> DataFrame:
     """Rows of a linked point's `row_id`, some of its `links`, and a `root` that it reaches."""
     tasks = tasks_for(points.sparkSession, points.count(), _POINTS_PER_TASK)
     radius = math.sqrt(2 - 2 * threshold)
-    cells = overlapping_cells(points, index.overlap, index.shard_rows, radius)
+    cells = overlapping_cells(points, index.overlap, index.shard_rows, radius, _unit_vectors)
     placed = in_blocks(cells, index.shard_rows)
 
-    def per_group(rows: DataFrame, *keys: str):
+    def per_group(rows: DataFrame, *keys: str) -> GroupedData:
         return rows.repartition(tasks, *keys).groupBy(*keys)
 
     adjacency = per_group(placed, "cell", "block").applyInArrow(
-        lambda shard: _build_shard(shard, index), "row_id bigint, cell bigint, own array<bigint>"
+        lambda shard: _build_shard(shard, index),
+        "row_id bigint, cell bigint, block bigint, blocks bigint, neighbours array<bigint>",
     )
-    united = adjacency.groupBy("row_id").agg(
-        F.expr("array_distinct(flatten(collect_list(own))) AS neighbours"),
-        F.expr("collect_list(cell) AS cells"),
+    point = Window.partitionBy("row_id")
+    all_lists = F.collect_list("neighbours").over(point)
+    united = (
+        adjacency.withColumn("neighbours", F.array_distinct(F.flatten(all_lists)))
+        .withColumn("cells", F.collect_list("cell").over(point))
+        .selectExpr("* EXCEPT (cells)", "filter(cells, other -> other < cell) AS earlier_cells")
     )
-    earlier = F.expr("filter(cells, other -> other < cell)")
-    nodes = placed.join(united, "row_id").withColumn("earlier_cells", earlier).drop("cells")
+    paired = map(block_pairs, (placed, united))
+    vectors, graph = (per_group(own, "cell", "low", "high") for own in paired)
     return materialize(
-        per_group(block_pairs(nodes), "cell", "low", "high").applyInArrow(
-            lambda pair: _search_shard(pair, threshold, index.beam),
+        vectors.cogroup(graph).applyInArrow(
+            lambda pair, lists: _search_shard(pair, lists, threshold, index.beam),
             "row_id bigint, links bigint, root bigint",
         )
     )
@@ -157,20 +152,21 @@ def _search(points: DataFrame, threshold: float, index: GraphIndex) -> DataFrame
 
 def _build_shard(shard: pa.Table, index: GraphIndex) -> pa.Table:
     ordered = shard.sort_by("row_id")
-    points = feature_matrix(ordered).astype(np.float32)
+    points = _unit_vectors(ordered).astype(np.float32)
     sources, targets = proximity_graph.robust_prune(points, index.degree, index.alpha)
     offsets = offsets_of(np.bincount(sources, minlength=len(points)))
     neighbours = ordered["row_id"].to_numpy()[targets[np.argsort(sources, kind="stable")]]
     lists = pa.ListArray.from_arrays(offsets, neighbours)
-    return ordered.select(["row_id", "cell"]).append_column("own", lists)
+    return ordered.select(["row_id", "cell", "block", "blocks"]).append_column("neighbours", lists)
 
 
-def _search_shard(pair: pa.Table, threshold: float, beam: int) -> pa.Table:
+def _search_shard(pair: pa.Table, lists: pa.Table, threshold: float, beam: int) -> pa.Table:
     """Search the graph of the low block for the vectors of the high one, which may be the same."""
-    rows = pair.sort_by([("block", "ascending"), ("row_id", "ascending")])
-    residents = rows.filter(pc.field("block") == pc.field("low"))
+    order = [("block", "ascending"), ("row_id", "ascending")]
+    rows, nodes = pair.sort_by(order), lists.sort_by(order)
+    residents = nodes.filter(pc.field("block") == pc.field("low"))
     visitors = np.flatnonzero(rows["block"].to_numpy() == rows["high"].to_numpy())
-    ids, copies, exact = rows["row_id"].to_numpy(), rows["copies"].to_numpy(), feature_matrix(rows)
+    ids, copies, exact = rows["row_id"].to_numpy(), rows["copies"].to_numpy(), _unit_vectors(rows)
 
     is_found = np.zeros((len(ids), len(ids)), bool)
     if residents.num_rows:
@@ -182,7 +178,7 @@ def _search_shard(pair: pa.Table, threshold: float, beam: int) -> pa.Table:
             is_found[visitors[query], node] = True
     first, second = np.nonzero(np.triu(is_found | is_found.T, 1))
     is_link = proximity_graph.paired_dots(exact, first, exact, second) >= threshold
-    is_link &= ~_share_any(rows["earlier_cells"].combine_chunks(), first, second)
+    is_link &= ~_share_any(nodes["earlier_cells"].combine_chunks(), first, second)
     first, second = first[is_link], second[is_link]
 
     links, roots = np.zeros(len(ids), np.int64), np.arange(len(ids))
@@ -240,11 +236,11 @@ def _audit(points: DataFrame, counts: DataFrame, threshold: float, size: int) ->
 
 
 def _true_links(queries: pa.Table, block: pa.RecordBatch, threshold: float) -> pa.RecordBatch:
-    points, ids, copies = feature_matrix(block), block["row_id"].to_numpy(), block["copies"]
+    points, ids, copies = _unit_vectors(block), block["row_id"].to_numpy(), block["copies"]
 
     def count(own: np.ndarray, own_ids: np.ndarray) -> np.ndarray:
         return ((own @ points.T >= threshold) & (own_ids[:, np.newaxis] != ids)) @ copies.to_numpy()
 
     query_ids = queries["row_id"].to_numpy()
-    wanted = in_slices(count, feature_matrix(queries), query_ids)
+    wanted = in_slices(count, _unit_vectors(queries), query_ids)
     return pa.record_batch({"row_id": query_ids, "wanted": wanted})
