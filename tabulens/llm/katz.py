@@ -6,7 +6,6 @@ and `backoffs` of the words that are split over several shards. Words are told a
 hashes. The mass that the unigrams leave goes to the unknown word.
 """
 
-import math
 import uuid
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -43,8 +42,8 @@ _SHARDS_PER_BUCKET = 2
 _MOST_BUCKETS = 100_000
 _BANDS_PER_DOUBLING = 8
 _SUMMARY = (
-    "documents bigint, tokens bigint, types bigint, least_ranked bigint, shard_tokens bigint,"
-    " shards int, buckets int, total bigint, unknown double, discounts array<double>"
+    "documents bigint, tokens bigint, types bigint, least_ranked bigint, least_shards int,"
+    " buckets int, total bigint, unknown double, discounts array<double>"
 )
 _COUNTS = (
     "shard int, tokens bigint, trigrams array<binary>, counts array<binary>,"
@@ -62,9 +61,7 @@ class Vocabulary:
     ranked: Broadcast
 
     def layout(self) -> Layout:
-        hashes, counts = self.ranked.value
-        split_words = int(np.count_nonzero(2 * counts > self.summary.shard_tokens))
-        return Layout(hashes, counts, self.summary.shards, split_words)
+        return Layout(*self.ranked.value, self.summary.least_shards)
 
     def ranked_probabilities(self) -> np.ndarray:
         _, counts = self.ranked.value
@@ -268,9 +265,8 @@ def _summarize(spark: SparkSession, bands: Sequence[Row], shard_tokens: int) ->
     freed = sum(n * words * (1 - discounts[n]) for n, words in enumerate(frequencies))
     total = tokens + (freed == 0)
 
-    shards = tasks_for(spark, tokens, shard_tokens)
-    buckets = min(tasks_for(spark, shards, _SHARDS_PER_BUCKET), _MOST_BUCKETS)
-    sizes = math.ceil(tokens / shards), shards, buckets
+    tasks = tasks_for(spark, tokens, _SHARDS_PER_BUCKET * shard_tokens)
+    sizes = _SHARDS_PER_BUCKET * tasks, min(tasks, _MOST_BUCKETS)
     return documents, tokens, types, least_ranked, *sizes, total, (freed or 1) / total, discounts
 
 

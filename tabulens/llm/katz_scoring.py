@@ -19,7 +19,7 @@ from tabulens.llm.columns import whole_text
 from tabulens.llm.katz import NO_CONTEXT, STEP_SETTINGS, KatzModel, Vocabulary, read_shard
 from tabulens.llm.katz_shard import Level, back_off
 from tabulens.llm.trigrams import BATCH_BYTES, Layout
-from tabulens.runtime import Lookup, spread
+from tabulens.runtime import Lookup, materialize, spread
 from tabulens.session import temporary_settings
 from tabulens.sources.tables import ResultFolder
 
@@ -48,7 +48,7 @@ def score_documents(
     with temporary_settings(spark, STEP_SETTINGS):
         in_shards = _score_in_shards(texts, model, tokens_per_task)
         parts = ResultFolder.of(spark, None, "katz-scores").write("parts", in_shards)
-        pending = parts.where("last IS NOT NULL").select("doc_id", "middle", "last")
+        pending = materialize(parts.where("last IS NOT NULL").select("doc_id", "middle", "last"))
         finished = Lookup.stored(_finish(pending, model)).attach(pending, ["middle", "last"])
     return (
         parts.where("last IS NULL")
@@ -80,7 +80,7 @@ def _score_in_shards(texts: DataFrame, model: KatzModel, tokens_per_task: int) -
     vocabulary, discounts, pages = model.vocabulary, model.discounts, model.shards()
     loads = model.counts().select("shard", "tokens").toArrow()
     growth = texts.count() / max(vocabulary.summary.documents, 1)
-    portions = np.ones(vocabulary.summary.shards, np.int64)
+    portions = np.ones(vocabulary.layout().shards, np.int64)
     portions[loads["shard"]] += np.int64(growth * loads["tokens"].to_numpy() / tokens_per_task)
 
     requests = spread(texts).mapInArrow(

@@ -7,6 +7,7 @@ A frequent word is written as its rank, and any other as its hash, which is nega
 trigrams has three rows: the middle, first and last words, which is also their sort order.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -46,24 +47,37 @@ def tokenize(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 @dataclass(frozen=True)
 class Layout:
-    """The `hashes` and `counts` of the ranked words, and which of the `shards` holds a trigram.
+    """The `hashes` and `counts` of the ranked words, and which shard holds a trigram.
 
-    The middle word decides, so a shard has whole contexts and the bigrams they back off to. The
-    first `split_words` would each fill over half a shard, and are divided by the word before them.
+    The middle word decides, so a shard has whole contexts and the bigrams they back off to. Only a
+    word that is too frequent for one shard is split, by the word before it.
     """
 
     hashes: np.ndarray
     counts: np.ndarray
-    shards: int
-    split_words: int
+    least_shards: int
+
+    @cached_property
+    def shards(self) -> int:
+        return max(self.least_shards, math.ceil(self._places[-1] / self._width))
+
+    @cached_property
+    def split_words(self) -> int:
+        return np.count_nonzero(self.counts > self._width)
 
     @cached_property
     def _ranks(self) -> pd.Index:
         return pd.Index(self.hashes)
 
+    @cached_property
+    def _width(self) -> int:
+        return int(self.counts.sum()) // self.least_shards + 1
+
     @cached_property
     def _places(self) -> np.ndarray:
-        return offsets_of(self.counts)
+        """Where each word starts. One that fills over half a shard gets whole shards to itself."""
+        padding = np.where(2 * self.counts > self._width, -self.counts % self._width, 0)
+        return offsets_of(self.counts + padding)
 
     def codes(self, hashes: np.ndarray) -> np.ndarray:
         ranks = self._ranks.get_indexer(hashes)
@@ -91,7 +105,7 @@ class Layout:
         places = self._places[np.maximum(middle, 0)]
         split = np.flatnonzero(self.is_split(middle))
         places[split] += scramble(first[split]) % self.counts[middle[split]]
-        shards = places // (self._places[-1] // self.shards + 1)
+        shards = places // self._width
         rare = np.flatnonzero(middle < 0)
         shards[rare] = middle[rare] % self.shards
         return shards
