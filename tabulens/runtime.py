@@ -23,6 +23,9 @@ MAX_FEATURES = 3_000
 HOT_KEYS = 5_000
 CONCURRENT_JOBS = 12
 
+# What a broadcast hash table spends on each row beside its fields.
+_ENTRY_BYTES = 96
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -82,7 +85,7 @@ def spread(df: DataFrame, reused: bool = False) -> DataFrame:
     return materialize(dealt) if reused else dealt
 
 
-def tasks_for(spark: SparkSession, size: int, per_task: int) -> int:
+def tasks_for(spark: SparkSession, size: float, per_task: int) -> int:
     """How many tasks should share `size` units of work: one per core, or more if they must."""
     return max(spark.sparkContext.defaultParallelism, math.ceil(size / per_task))
 
@@ -149,7 +152,7 @@ class Lookup:
     @classmethod
     def counted(cls, table: DataFrame, rows: int) -> "Lookup":
         """A table of numbers that is known to have at most so many `rows`."""
-        return cls(table, rows * 8 * (len(table.columns) + 2) <= MAX_BROADCAST_BYTES)
+        return cls(table, rows * (8 * len(table.columns) + _ENTRY_BYTES) <= MAX_BROADCAST_BYTES)
 
     def select(self, *columns: Column | str) -> "Lookup":
         """Other columns for the same rows; they must not be much wider."""
