@@ -70,6 +70,7 @@ class Block:
 
     def __init__(self, bins: np.ndarray, labels: np.ndarray, keys: np.ndarray, scores: np.ndarray):
         self.bins, self.labels, self.keys, self.scores = bins, labels, keys, scores
+        self._by_column = np.ascontiguousarray(bins.T)
         self._row_starts = np.arange(len(bins)) * bins.shape[1]
 
     def start(self, settings: Settings, multiplier: np.uint64, columns: np.ndarray) -> None:
@@ -78,9 +79,10 @@ class Block:
         gradients = np.rint(weights * (1 / (1 + np.exp(-self.scores)) - self.labels))
         self._terms = gradients.astype(np.int64) << 32 | weights.astype(np.int64)
         self._is_drawn = self.keys * multiplier >> 11 < int(settings.row_share * 2**53)
-        self._cells = self.bins[:, columns].astype(np.intp, order="C")
+        chosen = self.bins if len(columns) == self.bins.shape[1] else self._by_column[columns].T
+        self._cells = chosen.astype(np.min_scalar_type(BINS * len(columns)), order="C")
         self._cells *= len(columns)
-        self._cells += np.arange(len(columns))
+        self._cells += np.arange(len(columns), dtype=self._cells.dtype)
         self.nodes = np.zeros(len(self.bins), np.intp)
 
     def descend(self, tree: BinnedTree) -> None:
@@ -102,7 +104,7 @@ class Block:
         offsets[wanted] = np.arange(len(wanted)) * (BINS * width)
         offsets = offsets.take(self.nodes)
         rows = np.flatnonzero((offsets >= 0) & self._is_drawn)
-        cells = self._cells.take(rows, axis=0)
+        cells = self._cells.take(rows, axis=0).astype(np.intp)
         if len(wanted) > 1:
             cells += offsets.take(rows)[:, np.newaxis]
         sums = np.zeros((len(wanted), BINS, width), np.int64)
@@ -114,8 +116,7 @@ def unpack(sums: np.ndarray, dtype: type) -> tuple[np.ndarray, np.ndarray]:
     """Gradients and weights, from a block's packed sums or from complex sums over many blocks."""
     if sums.dtype.kind == "c":
         return sums.real.astype(dtype), sums.imag.astype(dtype)
-    halves = sums.view(np.int32)
-    return halves[..., 1::2].astype(dtype), halves[..., ::2].astype(dtype)
+    return (sums >> 32).astype(np.int32).astype(dtype), sums.astype(np.int32).astype(dtype)
 
 
 def boost(block: Block, settings: Settings) -> list[BinnedTree]:
