@@ -92,6 +92,16 @@ def adasyn_oversample(spark: SparkSession, data_dir: str, recall: float | None =
     return grown.selectExpr(wafer_id, "copy_no", "label", *_LINEAGE).drop("parent_id")
 
 
+def borderline_smote_oversample_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Borderline-SMOTE for a table too large for exact neighbour search."""
+    return borderline_smote_oversample(spark, data_dir, oversampling.APPROXIMATE_RECALL)
+
+
+def adasyn_oversample_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ADASYN for a table too large for exact neighbour search."""
+    return adasyn_oversample(spark, data_dir, oversampling.APPROXIMATE_RECALL)
+
+
 def train_test_preparation(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, sampler: str = "smote"
 ) -> DataFrame:
