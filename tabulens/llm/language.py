@@ -21,7 +21,8 @@ from tabulens.runtime import Lookup
 
 UNDETERMINED = "und"
 SAMPLE_ROWS = 3_000
-LEAST_SCORE = 0.6
+# Below this calibrated score a prediction is more likely wrong than right.
+LEAST_SCORE = 0.5
 
 _BUCKET_BITS = 20
 _LONGEST_SUBWORD = 4
