@@ -2,24 +2,25 @@
 
 Each token's trigram goes to the shard that holds its context, which backs off as far as its own
 tables reach. The few tokens that need a split word's bigram or an unranked word's unigram finish
-the same recursion by joins.
+the same recursion by joins. The shards' sums come back packed, one row per bucket of documents.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tabulens.functions.arrays import literal_array
 from tabulens.llm import trigrams
-from tabulens.llm.batches import text_slices
+from tabulens.llm.batches import run_starts, runs, text_slices
 from tabulens.llm.columns import whole_text
 from tabulens.llm.katz import NO_CONTEXT, STEP_SETTINGS, KatzModel, Vocabulary, read_shard
 from tabulens.llm.katz_shard import Level, back_off
 from tabulens.llm.trigrams import BATCH_BYTES, Layout
-from tabulens.runtime import Lookup, materialize, spread
+from tabulens.runtime import Lookup, materialize, spread, tasks_for
 from tabulens.session import temporary_settings
 from tabulens.sources.tables import ResultFolder
 
@@ -28,7 +29,10 @@ TOKENS_PER_TASK = 16_000_000
 # Logarithms are summed as whole numbers of this unit, so no score depends on the order of terms.
 _UNITS = 2.0**32
 _SUMS = ("n_tokens", "n_known", "base_score", "score")
-_PARTS = pa.schema(dict.fromkeys(("doc_id", *_SUMS, "middle", "last"), pa.int64()))
+# A row holds either the packed sums of a bucket's documents, or one pending token.
+_PARTS = pa.schema(
+    dict.fromkeys(("doc_id", "middle", "last", "bucket"), "int64") | {"sums": pa.list_(pa.binary())}
+)
 
 
 def score_documents(
@@ -46,12 +50,17 @@ def score_documents(
         F.col("doc_id").cast("bigint"), whole_text().alias("text")
     )
     with temporary_settings(spark, STEP_SETTINGS):
-        in_shards = _score_in_shards(texts, model, tokens_per_task)
+        growth = texts.count() / max(model.vocabulary.summary.documents, 1)
+        buckets = tasks_for(spark, growth * model.vocabulary.summary.tokens, tokens_per_task)
+        in_shards = _score_in_shards(texts, model, growth / tokens_per_task, buckets)
         parts = ResultFolder.of(spark, None, "katz-scores").write("parts", in_shards)
         pending = materialize(parts.where("last IS NOT NULL").select("doc_id", "middle", "last"))
         finished = Lookup.stored(_finish(pending, model)).attach(pending, ["middle", "last"])
     return (
-        parts.where("last IS NULL")
+        parts.where("bucket IS NOT NULL")
+        .repartitionById(buckets, F.col("bucket").cast("int"))
+        .select("sums")
+        .mapInArrow(_add_up, ", ".join(f"{name} bigint" for name in ("doc_id", *_SUMS)))
         .unionByName(finished, allowMissingColumns=True)
         .groupBy("doc_id")
         .agg(*(F.sum(name).alias(name) for name in _SUMS))
@@ -75,13 +84,14 @@ def _finish(pending: DataFrame, model: KatzModel) -> DataFrame:
     )
 
 
-def _score_in_shards(texts: DataFrame, model: KatzModel, tokens_per_task: int) -> DataFrame:
+def _score_in_shards(
+    texts: DataFrame, model: KatzModel, tasks_per_token: float, buckets: int
+) -> DataFrame:
     """A shard that expects more tokens than a task should take is copied to several portions."""
     vocabulary, discounts, pages = model.vocabulary, model.discounts, model.shards()
     loads = model.counts().select("shard", "tokens").toArrow()
-    growth = texts.count() / max(vocabulary.summary.documents, 1)
     portions = np.ones(vocabulary.layout().shards, np.int64)
-    portions[loads["shard"]] += np.int64(growth * loads["tokens"].to_numpy() / tokens_per_task)
+    portions[loads["shard"]] += np.int64(tasks_per_token * loads["tokens"].to_numpy())
 
     requests = spread(texts).mapInArrow(
         lambda batches: _requests(batches, vocabulary.layout(), portions),
@@ -94,10 +104,13 @@ def _score_in_shards(texts: DataFrame, model: KatzModel, tokens_per_task: int) -
         keys, pages = ["shard", "portion"], pages.withColumn("portion", F.explode(each_portion))
 
     def score(page: pa.Table, blocks: pa.Table) -> pa.Table:
-        return pa.Table.from_batches(_score_shard(page, blocks, vocabulary, discounts), _PARTS)
+        if not blocks.num_rows:
+            return _PARTS.empty_table()
+        sums, pending = zip(*_score_shard(page, blocks, vocabulary, discounts))
+        return pa.Table.from_batches([_by_bucket(np.hstack(sums), buckets), *pending])
 
     together = pages.groupBy(*keys).cogroup(requests.groupBy(*keys))
-    return together.applyInArrow(score, ", ".join(f"{name} bigint" for name in _PARTS.names))
+    return together.applyInArrow(score, from_arrow_schema(_PARTS))
 
 
 def _requests(
@@ -124,8 +137,8 @@ def _requests(
 
 def _score_shard(
     page: pa.Table, blocks: pa.Table, vocabulary: Vocabulary, discounts: Row
-) -> Iterator[pa.RecordBatch]:
-    """For each block, its documents' sums, and a row for every token that is left pending."""
+) -> Iterator[tuple[np.ndarray, pa.RecordBatch]]:
+    """For each block, its documents above their sums, and a row for every token left pending."""
     layout, unigrams = vocabulary.layout(), vocabulary.ranked_probabilities()
     shard = read_shard(page, layout)
 
@@ -163,13 +176,40 @@ def _score_shard(
         sums = np.zeros((len(_SUMS), len(documents)), np.int64)
         for total, terms in zip(sums, (np.ones(len(owner)), counts > 0, *logs)):
             np.add.at(total, owner, terms.astype(np.int64))
-        yield _part_rows(doc_id=documents, **dict(zip(_SUMS, sums)))
 
         context = np.where(is_split[is_pending], layout.hashes_of(middle[is_pending]), NO_CONTEXT)
         word = layout.hashes_of(last[is_pending])
-        yield _part_rows(doc_id=documents[owner[is_pending]], middle=context, last=word)
+        pending = _part_rows(doc_id=documents[owner[is_pending]], middle=context, last=word)
+        yield np.vstack([documents, sums]), pending
+
+
+def _by_bucket(sums: np.ndarray, buckets: int) -> pa.RecordBatch:
+    bucket = trigrams.scramble(sums[0]) % buckets
+    order = np.argsort(bucket, kind="stable")
+    packed = [trigrams.pack_matrix(sums[:, order[own]]) for own in runs(bucket[order])]
+    return _part_rows(bucket=np.unique(bucket), sums=packed)
+
 
+def _part_rows(**columns: Sequence) -> pa.RecordBatch:
+    (size,) = set(map(len, columns.values()))
+    arrays = [columns.get(field.name, pa.nulls(size, field.type)) for field in _PARTS]
+    return pa.record_batch(arrays, schema=_PARTS)
 
-def _part_rows(**columns: np.ndarray) -> pa.RecordBatch:
-    absent = pa.nulls(len(columns["doc_id"]), pa.int64())
-    return pa.record_batch([columns.get(name, absent) for name in _PARTS.names], schema=_PARTS)
+
+def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each document's sums over the packed rows, added as they come."""
+
+    def added(parts: list[np.ndarray]) -> np.ndarray:
+        sums = np.hstack(parts)
+        sums = sums.take(np.argsort(sums[0]), axis=1)
+        starts = run_starts(sums[0])
+        return np.vstack([sums[0, starts], np.add.reduceat(sums[1:], starts, axis=1)])
+
+    parts, waiting = [np.empty((1 + len(_SUMS), 0), np.int64)], 0
+    for batch in batches:
+        for packed in batch["sums"]:
+            parts.append(trigrams.unpack_matrix(packed.as_py(), 1 + len(_SUMS)))
+            waiting += parts[-1].nbytes
+            if waiting > max(parts[0].nbytes, BATCH_BYTES):
+                parts, waiting = [added(parts)], 0
+    yield pa.record_batch(list(added(parts)), ["doc_id", *_SUMS])

@@ -159,6 +159,15 @@ def unpack_places(packed: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.cumsum(steps.view(np.int64)), _from_planes(planes)
 
 
+def pack_matrix(values: np.ndarray) -> list[bytes]:
+    """A matrix of 64-bit integers, byte by byte."""
+    return _compress(_byte_planes(values.ravel(), 8))
+
+
+def unpack_matrix(packed: Sequence[bytes], rows: int) -> np.ndarray:
+    return _from_planes(_decompress(packed)).reshape(rows, -1)
+
+
 def _byte_planes(values: np.ndarray, width: int) -> np.ndarray:
     return values.astype("<i8", copy=False).view(np.uint8).reshape(-1, 8).T[:width]
 
