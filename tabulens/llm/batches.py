@@ -41,11 +41,12 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
 
 
-def stretch_sums(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The sums of consecutive stretches of these lengths; 0 for an empty one."""
-    sums, filled = np.zeros(len(lengths)), lengths > 0
-    sums[filled] = np.add.reduceat(values, offsets_of(lengths)[:-1][filled], dtype=np.float64)
-    return sums
+def find_sorted(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The position of each wanted value among sorted keys, or -1."""
+    if not len(keys):
+        return np.full(len(wanted), -1)
+    places = np.searchsorted(keys, wanted)
+    return np.where(keys.take(places, mode="clip") == wanted, places, -1)
 
 
 def raw_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -1,14 +1,14 @@
 """A trigram language model with Good-Turing discounts and Katz backoff, fitted on all n-grams.
 
 The model is a folder of tables. `counts` and `weights` are bucketed by shard, so scoring never
-shuffles them. What no single shard can know is in plain tables: the `unigrams`, and the `bigrams`
-and `backoffs` of the words that are split over several shards. Words are told apart by 63-bit
-hashes. The mass that the unigrams leave goes to the unknown word.
+shuffles them. What no single shard can know is in plain tables: the `unigrams`, the `bigrams` and
+`backoffs` of the words that are split over several shards, and the `pair_backoffs` of the split
+`pairs`. Words are told apart by 63-bit hashes. What the unigrams leave goes to the unknown word.
 """
 
 import uuid
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 import numpy as np
@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tabulens.functions.arrays import literal_array
+from tabulens.functions.draws import DEFAULT_SEED
 from tabulens.llm import katz_shard, trigrams
 from tabulens.llm.batches import run_starts, text_slices
 from tabulens.llm.columns import whole_text
@@ -41,6 +42,8 @@ STEP_SETTINGS = {
 _SHARDS_PER_BUCKET = 2
 _MOST_BUCKETS = 100_000
 _BANDS_PER_DOUBLING = 8
+# This share of the texts shows which pairs to split. That decides only where they are counted.
+_PAIR_SAMPLE = 1 / 16
 _SUMMARY = (
     "documents bigint, tokens bigint, types bigint, least_ranked bigint, least_shards int,"
     " buckets int, total bigint, unknown double, discounts array<double>"
@@ -50,7 +53,10 @@ _COUNTS = (
     " frequencies array<array<bigint>>,"
     " needs array<struct<middle: bigint, last: bigint, n: bigint>>"
 )
-_WEIGHTS = "shard int, bigram_weights array<binary>, trigram_weights array<binary>"
+_WEIGHTS = (
+    "shard int, bigram_weights array<binary>, trigram_weights array<binary>,"
+    " pair_sums array<struct<pair_no: bigint, n: bigint, freed: double, shorter: double>>"
+)
 
 
 @dataclass(frozen=True)
@@ -59,9 +65,10 @@ class Vocabulary:
 
     summary: Row
     ranked: Broadcast
+    split_pairs: np.ndarray
 
     def layout(self) -> Layout:
-        return Layout(*self.ranked.value, self.summary.least_shards)
+        return Layout(*self.ranked.value, self.summary.least_shards, self.split_pairs)
 
     def ranked_probabilities(self) -> np.ndarray:
         _, counts = self.ranked.value
@@ -86,6 +93,7 @@ class KatzModel:
         texts = spread(docs.select(whole_text().alias("text")))
         with temporary_settings(docs.sparkSession, STEP_SETTINGS):
             model._count_words(texts, shard_tokens)
+            model._choose_split_pairs(texts)
             model._count_trigrams(texts)
             model._discount()
             model._weigh_contexts()
@@ -97,11 +105,17 @@ class KatzModel:
 
     @cached_property
     def vocabulary(self) -> Vocabulary:
+        pairs = self.folder.read("pairs").toArrow()["pair"].to_numpy()
+        return replace(self._words, split_pairs=np.sort(pairs))
+
+    @cached_property
+    def _words(self) -> Vocabulary:
         summary = self.folder.read("summary").first()
         words = self.folder.read("unigrams").where(F.col("n") >= summary.least_ranked).toArrow()
         ranked = words.sort_by([("n", "descending"), ("last", "ascending")])
         arrays = ranked["last"].to_numpy(), ranked["n"].to_numpy()
-        return Vocabulary(summary, self.folder.spark.sparkContext.broadcast(arrays))
+        shared = self.folder.spark.sparkContext.broadcast(arrays)
+        return Vocabulary(summary, shared, np.empty(0, np.int64))
 
     @cached_property
     def discounts(self) -> Row:
@@ -124,6 +138,11 @@ class KatzModel:
         """The `total` and `weight` of each split `middle` word; these are among the ranked."""
         return F.broadcast(self.folder.read("backoffs"))
 
+    def pair_backoffs(self) -> tuple[np.ndarray, np.ndarray]:
+        """The total and the weight of each split pair, and last 0 and 1 for any other context."""
+        pairs = self.folder.read("pair_backoffs").toArrow().sort_by("pair_no")
+        return np.append(pairs["total"], 0), np.append(pairs["weight"], 1.0)
+
     def counts(self) -> DataFrame:
         """One row per `shard`, with its packed trigram counts and their sum as `tokens`."""
         return self._bucketed("counts", _COUNTS)
@@ -131,7 +150,7 @@ class KatzModel:
     def shards(self) -> DataFrame:
         """One row per `shard`, with its packed counts and backoff weights."""
         counts = self.counts().drop("frequencies", "needs")
-        return counts.join(self._bucketed("weights", _WEIGHTS), "shard")
+        return counts.join(self._bucketed("weights", _WEIGHTS).drop("pair_sums"), "shard")
 
     def _count_words(self, texts: DataFrame, shard_tokens: int) -> None:
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,6 +170,23 @@ class KatzModel:
         summary = _summarize(self.folder.spark, bands, shard_tokens)
         self._write("summary", local_table(self.folder.spark, [summary], _SUMMARY))
 
+    def _choose_split_pairs(self, texts: DataFrame) -> None:
+        """Find the contexts that would overfill a shard, and so are fewer than the shards."""
+        words = self._words
+
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            layout = words.layout()
+            for batch in batches:
+                for part in text_slices(batch["text"], BATCH_BYTES):
+                    (middle, first, _), _ = layout.trigrams(batch["text"][part])
+                    pairs = np.unique_counts(layout.pair_keys(middle, first))
+                    yield pa.record_batch(list(pairs), ["pair", "n"])
+
+        sample = texts.sample(_PAIR_SAMPLE, DEFAULT_SEED)
+        partial = sample.mapInArrow(count, "pair bigint, n bigint")
+        pairs = partial.where("pair >= 0").groupBy("pair").agg(F.sum("n").alias("n"))
+        self._write("pairs", pairs.where(F.col("n") > _PAIR_SAMPLE * words.layout().width))
+
     def _count_trigrams(self, texts: DataFrame) -> None:
         vocabulary = self.vocabulary
 
@@ -181,18 +217,9 @@ class KatzModel:
         schema = "bigrams array<double>, trigrams array<double>"
         self._write("discounts", local_table(self.folder.spark, [discounts], schema))
 
-        sums = (
-            bigrams.join(self.unigrams(), "last")
-            .withColumn("share", _share(discounts[0]))
-            .groupBy("middle")
-            .agg(
-                F.expr("sum(n) + int(min(share) = 1) AS total"),
-                F.expr("sum(share * n) AS kept"),
-                F.expr("sum(unigram) AS shorter"),
-            )
-        )
-        weight = "(1 - kept / total) / (1 - shorter) AS weight"
-        self._write("backoffs", sums.selectExpr("middle", "total", weight))
+        masses = {"freed": (1 - _share(discounts[0])) * F.col("n"), "shorter": F.col("unigram")}
+        parts = bigrams.join(self.unigrams(), "last").withColumns(masses)
+        self._write("backoffs", _backoffs(parts, "middle"))
 
     def _weigh_contexts(self) -> None:
         """Send each shard the probabilities that it needs from others, and store its weights."""
@@ -214,6 +241,8 @@ class KatzModel:
         pages = self.counts().select("shard", "trigrams", "counts")
         together = pages.groupBy("shard").cogroup(answers.groupBy("shard"))
         self._write_bucketed("weights", together.applyInArrow(weigh, _WEIGHTS))
+        pair_sums = self._bucketed("weights", _WEIGHTS).selectExpr("inline(pair_sums)")
+        self._write("pair_backoffs", _backoffs(pair_sums, "pair_no"))
 
     def _write(self, name: str, table: DataFrame) -> DataFrame:
         path = table_path(self.folder.path, name)
@@ -252,6 +281,13 @@ def _share(discounts: Sequence[float]) -> Column:
     return literal_array(discounts, "double")[F.least("n", F.lit(len(discounts) - 1))]
 
 
+def _backoffs(parts: DataFrame, context: str) -> DataFrame:
+    """A split context's `total` and `weight`, from its parts' `n`, `freed` and `shorter` mass."""
+    total = "(sum(n) + int(sum(freed) = 0))"
+    weight = f"(1 - sum(n - freed) / {total}) / (1 - sum(shorter))"
+    return parts.groupBy(context).agg(F.expr(f"{total} AS total"), F.expr(f"{weight} AS weight"))
+
+
 def _summarize(spark: SparkSession, bands: Sequence[Row], shard_tokens: int) -> tuple:
     """The row of `summary`, from the bands of word counts, the most frequent first."""
     tokens, types = sum(band.tokens for band in bands), sum(band.types for band in bands)
@@ -310,14 +346,13 @@ def _count_shard(number: int, blocks: Iterator[pa.RecordBatch], layout: Layout)
         "n": np.append(shard.bigrams.counts[split], np.zeros_like(rare)),
     }
     whole_counts = shard.bigrams.counts[~split], counts
-    listed = pa.record_batch(needs).to_struct_array()
     return pa.record_batch(
         {
             "shard": pa.array([number], pa.int32()),
             "tokens": [counts.sum()],
             **page,
             "frequencies": [[katz_shard.counts_of_counts(own) for own in whole_counts]],
-            "needs": pa.ListArray.from_arrays([0, len(listed)], listed),
+            "needs": _as_one_list(pa.record_batch(needs)),
         }
     )
 
@@ -339,10 +374,28 @@ def _weigh_shard(
     unigram = np.append(np.zeros(len(shard.alphabet.rare)), vocabulary.ranked_probabilities())
     bigram = shard.bigrams.probabilities(discounts.bigrams)
     bigram[split], unigram[rare] = np.split(answers, [split.sum()])
-    trigram = shard.trigrams.probabilities(discounts.trigrams)
-    weights = {
-        "bigram_weights": shard.bigrams.backoff_weights(bigram, unigram[shard.last]),
-        "trigram_weights": shard.trigrams.backoff_weights(trigram, bigram[shard.bigram_of_trigram]),
+    longest, shorter = shard.trigrams, bigram[shard.bigram_of_trigram]
+    weights = longest.backoff_weights(longest.probabilities(discounts.trigrams), shorter)
+
+    # A split pair is weighed later, from the sums of all its shards.
+    pair_nos = layout.pair_nos(*shard.context_ranks())
+    weights[pair_nos >= 0] = 1
+    sums = {
+        "pair_no": pair_nos,
+        "n": longest.per_context(longest.counts),
+        "freed": longest.freed(discounts.trigrams),
+        "shorter": longest.per_context(shorter),
     }
-    packed = {name: [trigrams.pack_numbers(own)] for name, own in weights.items()}
-    return pa.table({"shard": page["shard"], **packed})
+    bigram_weights = shard.bigrams.backoff_weights(bigram, unigram[shard.last])
+    return pa.table(
+        {
+            "shard": page["shard"],
+            "bigram_weights": [trigrams.pack_numbers(bigram_weights)],
+            "trigram_weights": [trigrams.pack_numbers(weights)],
+            "pair_sums": _as_one_list(pa.record_batch(sums).filter(pair_nos >= 0)),
+        }
+    )
+
+
+def _as_one_list(rows: pa.RecordBatch) -> pa.ListArray:
+    return pa.ListArray.from_arrays([0, rows.num_rows], rows.to_struct_array())

@@ -89,6 +89,7 @@ def _score_in_shards(
 ) -> DataFrame:
     """A shard that expects more tokens than a task should take is copied to several portions."""
     vocabulary, discounts, pages = model.vocabulary, model.discounts, model.shards()
+    pairs = model.pair_backoffs()
     loads = model.counts().select("shard", "tokens").toArrow()
     portions = np.ones(vocabulary.layout().shards, np.int64)
     portions[loads["shard"]] += np.int64(tasks_per_token * loads["tokens"].to_numpy())
@@ -106,7 +107,7 @@ def _score_in_shards(
     def score(page: pa.Table, blocks: pa.Table) -> pa.Table:
         if not blocks.num_rows:
             return _PARTS.empty_table()
-        sums, pending = zip(*_score_shard(page, blocks, vocabulary, discounts))
+        sums, pending = zip(*_score_shard(page, blocks, vocabulary, discounts, *pairs))
         return pa.Table.from_batches([_by_bucket(np.hstack(sums), buckets), *pending])
 
     together = pages.groupBy(*keys).cogroup(requests.groupBy(*keys))
@@ -136,7 +137,12 @@ def _requests(
 
 
 def _score_shard(
-    page: pa.Table, blocks: pa.Table, vocabulary: Vocabulary, discounts: Row
+    page: pa.Table,
+    blocks: pa.Table,
+    vocabulary: Vocabulary,
+    discounts: Row,
+    pair_totals: np.ndarray,
+    pair_weights: np.ndarray,
 ) -> Iterator[tuple[np.ndarray, pa.RecordBatch]]:
     """For each block, its documents above their sums, and a row for every token left pending."""
     layout, unigrams = vocabulary.layout(), vocabulary.ranked_probabilities()
@@ -146,12 +152,11 @@ def _score_shard(
         stored = [trigrams.unpack_numbers(own, np.float64) for own in page[name].to_pylist()]
         return stored[0] if stored else np.empty(0)
 
+    totals = pair_totals[layout.pair_nos(*shard.context_ranks())]
+    upper, lower = shard.trigrams, shard.bigrams
     levels = [
-        Level(ngrams, ngrams.probabilities(shares), weights(name))
-        for ngrams, shares, name in (
-            (shard.trigrams, discounts.trigrams, "trigram_weights"),
-            (shard.bigrams, discounts.bigrams, "bigram_weights"),
-        )
+        Level(upper, upper.probabilities(discounts.trigrams, totals), weights("trigram_weights")),
+        Level(lower, lower.probabilities(discounts.bigrams), weights("bigram_weights")),
     ]
     # Each token is the middle word of one trigram, the end standing in for the start. So the base
     # score is summed over the middle words, whose counts are known here.
@@ -159,13 +164,14 @@ def _score_shard(
     add_one_total = vocabulary.summary.tokens + vocabulary.summary.types + 1
 
     for packed, owners in zip(blocks["trigrams"], blocks["doc_ids"]):
-        middle, _, last = found = trigrams.unpack_trigrams(packed.as_py())
+        middle, first, last = found = trigrams.unpack_trigrams(packed.as_py())
         documents, owner = trigrams.unpack_places(owners.as_py())
         contexts, is_split = shard.alphabet.contexts(found), layout.is_split(middle)
         word_no = shard.bigrams.find_contexts(contexts // shard.alphabet.size)
         word_no[is_split] = -1
         context_nos = shard.trigrams.find_contexts(contexts), word_no
         factors, is_open = back_off(levels, context_nos, shard.alphabet.letters(last))
+        factors[is_open] *= pair_weights[layout.pair_nos(middle[is_open], first[is_open])]
         is_pending = is_open & (is_split | (last < 0))
         at_unigram = np.flatnonzero(is_open & ~is_pending)
         factors[at_unigram] *= unigrams[last[at_unigram]]

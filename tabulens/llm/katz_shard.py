@@ -6,7 +6,7 @@ from functools import cached_property
 
 import numpy as np
 
-from tabulens.llm.batches import run_starts
+from tabulens.llm.batches import find_sorted, run_starts
 
 # Counts above this are taken as they are.
 MOST_DISCOUNTED = 5
@@ -64,7 +64,7 @@ class Alphabet:
 
     def letters(self, codes: np.ndarray) -> np.ndarray:
         letters, rare = codes + len(self.rare), np.flatnonzero(codes < 0)
-        letters[rare] = _find(self.rare, codes[rare]) % self.size
+        letters[rare] = find_sorted(self.rare, codes[rare]) % self.size
         return letters.astype(np.int32)
 
     def codes(self, letters: np.ndarray) -> np.ndarray:
@@ -81,31 +81,35 @@ class Order:
         self.counts, self._radix = counts, radix
         self._starts = run_starts(contexts).astype(np.int32)
         self._sizes = np.diff(self._starts, append=np.int32(len(counts)))
-        self._contexts = contexts[self._starts]
+        self.contexts = contexts[self._starts]
         self._keys = np.repeat(np.arange(len(self._starts)) * radix, self._sizes)
         self._keys += words
 
     def per_context(self, values: np.ndarray) -> np.ndarray:
         return np.add.reduceat(values, self._starts)
 
-    def probabilities(self, discounts: Sequence[float]) -> np.ndarray:
-        """Discounted counts over their context's total.
+    def freed(self, discounts: Sequence[float]) -> np.ndarray:
+        """How much of each context's count the discounts take."""
+        return self.per_context((1 - np.take(discounts, self.counts, mode="clip")) * self.counts)
+
+    def probabilities(self, discounts: Sequence[float], totals: np.ndarray | int = 0) -> np.ndarray:
+        """Discounted counts over their context's total, or its entry in `totals` if it is split.
 
         A context that no discount touches counts once more, so that it leaves some mass too.
         """
         shares = np.take(discounts, self.counts, mode="clip")
-        totals = self.per_context(self.counts) + (self.per_context(1 - shares) == 0)
-        return shares * self.counts / np.repeat(totals, self._sizes)
+        own = self.per_context(self.counts) + (self.per_context(1 - shares) == 0)
+        return shares * self.counts / np.repeat(np.maximum(own, totals), self._sizes)
 
     def backoff_weights(self, own: np.ndarray, shorter: np.ndarray) -> np.ndarray:
         """Per context, the mass its n-grams leave, over what they leave at the order below."""
         return (1 - self.per_context(own)) / (1 - self.per_context(shorter))
 
     def find_contexts(self, contexts: np.ndarray) -> np.ndarray:
-        return _find(self._contexts, contexts)
+        return find_sorted(self.contexts, contexts)
 
     def find(self, context_no: np.ndarray, words: np.ndarray) -> np.ndarray:
-        return _find(self._keys, context_no * self._radix + words)
+        return find_sorted(self._keys, context_no * self._radix + words)
 
 
 class Shard:
@@ -124,6 +128,11 @@ class Shard:
         totals = np.add.reduceat(counts[self._by_ending], self._ending_starts)
         self.bigrams = Order(self.middle, self.last, totals, alphabet.size)
 
+    def context_ranks(self) -> np.ndarray:
+        """The middle and the first word of each trigram context; negative if it has no rank."""
+        letters = np.divmod(self.trigrams.contexts, self.alphabet.size)
+        return np.subtract(letters, len(self.alphabet.rare))
+
     @cached_property
     def bigram_of_trigram(self) -> np.ndarray:
         sizes = np.diff(self._ending_starts, append=len(self._by_ending))
@@ -162,11 +171,3 @@ def back_off(
     shorter, is_open[unseen] = back_off(levels[1:], shorter_contexts, words[unseen])
     factors[unseen] *= shorter
     return factors, is_open
-
-
-def _find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """The position of each wanted value among sorted keys, or -1."""
-    if not len(keys):
-        return np.full(len(wanted), -1)
-    places = np.searchsorted(keys, wanted)
-    return np.where(keys.take(places, mode="clip") == wanted, places, -1)

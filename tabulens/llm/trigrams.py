@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 import xxhash
 import zstandard
 
-from tabulens.llm.batches import offsets_of, runs
+from tabulens.llm.batches import find_sorted, offsets_of, runs
 
 MOST_RANKED_WORDS = 2**20
 BATCH_BYTES = 6 * 2**20
@@ -50,33 +50,35 @@ class Layout:
     """The `hashes` and `counts` of the ranked words, and which shard holds a trigram.
 
     The middle word decides, so a shard has whole contexts and the bigrams they back off to. Only a
-    word that is too frequent for one shard is split, by the word before it.
+    word that is too frequent for one shard is split, by the word before it. The contexts that
+    are still too frequent, the `split_pairs`, are split by the word after them.
     """
 
     hashes: np.ndarray
     counts: np.ndarray
     least_shards: int
+    split_pairs: np.ndarray
 
     @cached_property
     def shards(self) -> int:
-        return max(self.least_shards, math.ceil(self._places[-1] / self._width))
+        return max(self.least_shards, math.ceil(self._places[-1] / self.width))
 
     @cached_property
     def split_words(self) -> int:
-        return np.count_nonzero(self.counts > self._width)
+        return np.count_nonzero(self.counts > self.width)
 
     @cached_property
     def _ranks(self) -> pd.Index:
         return pd.Index(self.hashes)
 
     @cached_property
-    def _width(self) -> int:
+    def width(self) -> int:
         return int(self.counts.sum()) // self.least_shards + 1
 
     @cached_property
     def _places(self) -> np.ndarray:
         """Where each word starts. One that fills over half a shard gets whole shards to itself."""
-        padding = np.where(2 * self.counts > self._width, -self.counts % self._width, 0)
+        padding = np.where(2 * self.counts > self.width, -self.counts % self.width, 0)
         return offsets_of(self.counts + padding)
 
     def codes(self, hashes: np.ndarray) -> np.ndarray:
@@ -91,6 +93,14 @@ class Layout:
     def is_split(self, codes: np.ndarray) -> np.ndarray:
         return (codes >= 0) & (codes < self.split_words)
 
+    def pair_keys(self, middle: np.ndarray, first: np.ndarray) -> np.ndarray:
+        """One number for each context of two split words, and -1 for any other."""
+        return np.where(self.is_split(middle) & self.is_split(first), middle << 24 | first, -1)
+
+    def pair_nos(self, middle: np.ndarray, first: np.ndarray) -> np.ndarray:
+        """Each context's place among the split pairs, or -1."""
+        return find_sorted(self.split_pairs, self.pair_keys(middle, first))
+
     def trigrams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The trigram that ends at each token of the texts, and the tokens per text."""
         hashes, tokens, lengths = tokenize(texts)
@@ -101,11 +111,12 @@ class Layout:
 
     def shard_of(self, trigrams: np.ndarray) -> np.ndarray:
         """Ranked words lie end to end by their counts, cut into even shards. Others are hashed."""
-        middle, first, _ = trigrams
+        middle, first, last = trigrams
         places = self._places[np.maximum(middle, 0)]
         split = np.flatnonzero(self.is_split(middle))
-        places[split] += scramble(first[split]) % self.counts[middle[split]]
-        shards = places // self._width
+        in_pair = self.pair_nos(middle[split], first[split]) >= 0
+        places[split] += scramble(first[split] + in_pair * last[split]) % self.counts[middle[split]]
+        shards = places // self.width
         rare = np.flatnonzero(middle < 0)
         shards[rare] = middle[rare] % self.shards
         return shards

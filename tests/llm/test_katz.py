@@ -38,6 +38,7 @@ def model(documents, tmp_path_factory):
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(katz, "MOST_RANKED_WORDS", 60)
         patch.setattr(katz, "SHARD_TOKENS", 100)
+        patch.setattr(katz, "_PAIR_SAMPLE", 1.0)
         fitted = KatzModel.fit(documents(enumerate(TRAINING)), folder, shard_tokens=400)
     return KatzModel.load(fitted.folder.spark, folder)
 
@@ -51,6 +52,11 @@ def test_scores_equal_the_plain_recursion(documents, model, tokens_per_task):
     assert_scores_match(found, texts, brute_force.Katz(TRAINING))
 
 
+def test_a_frequent_pair_of_words_overfills_no_shard(model):
+    assert len(model.vocabulary.split_pairs) == 1
+    assert max(row.tokens for row in model.counts().select("tokens").collect()) < 2 * 400
+
+
 def test_the_recursion_is_normalised_in_every_kind_of_context():
     plain = brute_force.Katz(TRAINING)
     words = [*plain.followers[()], brute_force.UNKNOWN]
