@@ -28,7 +28,7 @@ from tabulens.runtime import collect_bounded, local_table, spread, tasks_for
 from tabulens.session import temporary_settings
 from tabulens.sources.tables import ResultFolder, table_path
 
-SHARD_TOKENS = 1_250_000
+SHARD_TOKENS = 1_000_000
 
 # Stands for the middle word where only the unigram of the last word is meant.
 NO_CONTEXT = 0
@@ -36,6 +36,7 @@ NO_CONTEXT = 0
 # Every step ends in a table, so its shuffle files can go as soon as it has finished.
 STEP_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(3 * BATCH_BYTES),
     "spark.sql.parquet.compression.codec": "zstd",
 }
 

@@ -22,7 +22,7 @@ import zstandard
 from tabulens.llm.batches import find_sorted, offsets_of, runs
 
 MOST_RANKED_WORDS = 2**20
-BATCH_BYTES = 6 * 2**20
+BATCH_BYTES = 4 * 2**20
 
 _SIGN = np.int64(-(2**63))
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
