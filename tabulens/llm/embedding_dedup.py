@@ -230,7 +230,7 @@ def _audit(points: DataFrame, counts: DataFrame, threshold: float, size: int) ->
         .groupBy("row_id")
         .agg(F.sum("wanted").alias("wanted"))
     )
-    compared = exact.where("wanted > 0").join(counts, "row_id", "left").fillna(0, ["links"])
+    compared = exact.join(counts, "row_id", "left").fillna(0, ["links"])
     recall = "coalesce(least(sum(links) / sum(wanted), avg(links / wanted)), 1D)"
     return compared.selectExpr(recall).first()[0]
 
@@ -243,4 +243,4 @@ def _true_links(queries: pa.Table, block: pa.RecordBatch, threshold: float) -> p
 
     query_ids = queries["row_id"].to_numpy()
     wanted = in_slices(count, _unit_vectors(queries), query_ids)
-    return pa.record_batch({"row_id": query_ids, "wanted": wanted})
+    return pa.record_batch({"row_id": query_ids, "wanted": wanted}).filter(wanted > 0)
