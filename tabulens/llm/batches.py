@@ -51,17 +51,19 @@ def find_sorted(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
 
 def raw_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of texts or binaries without nulls, end to end, and the offsets between them."""
-    wide = values.cast(pa.large_binary())
-    _, bounds, content = wide.buffers()
-    offsets = np.frombuffer(bounds, np.int64, len(wide) + 1, 8 * wide.offset)
+    binaries = values.cast(pa.binary())
+    _, bounds, content = binaries.buffers()
+    offsets = np.frombuffer(bounds, np.int32, len(binaries) + 1, 4 * binaries.offset)
     return np.frombuffer(content or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
 def as_binaries(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """The bytes of each stretch of an array."""
-    bounds = pa.py_buffer(offsets.astype(np.int64) * values.itemsize)
-    buffers = [None, bounds, pa.py_buffer(values)]
-    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
+    if values.nbytes >= 2**31:
+        raise ValueError("A batch of documents must stay below 2 GB.")
+    bounds = np.multiply(offsets, values.itemsize, dtype=np.int32)
+    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
 def merge_groups(roots: np.ndarray, first: np.ndarray, second: np.ndarray) -> None:

@@ -162,7 +162,7 @@ def _count_by_term(tokenized: DataFrame, terms: int, dtype: np.dtype) -> np.ndar
 
 def _ids_and_lengths(column: pa.Array, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
     content, offsets = raw_bytes(column)
-    return content.view(dtype), np.diff(offsets) // dtype.itemsize
+    return content.view(dtype), np.diff(offsets) // np.int64(dtype.itemsize)
 
 
 def _pack_shard(

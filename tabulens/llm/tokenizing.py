@@ -65,14 +65,11 @@ class Encoder:
             per_text = [np.array(self._ids(text.as_py()), dtype) for text in texts]
             return np.concatenate(per_text), offsets_of(np.array(list(map(len, per_text))))
 
-        content, text_offsets = raw_bytes(texts)
-        is_word_start = np.zeros(len(content) + 1, bool)
-        is_word_start[:-2] = (content[:-1] == ord(" ")) & _BEGINS_A_WORD[content[1:]]
-        is_word_start[text_offsets] = True
-        cuts = np.flatnonzero(is_word_start)
-        words = as_binaries(content, cuts).dictionary_encode()
+        words, first_words = _cut_into_words(texts)
+        words = words.dictionary_encode()
+        pa.default_memory_pool().release_unused()
         ids, word_offsets = raw_bytes(self._word_ids(words.dictionary, dtype).take(words.indices))
-        return ids.view(dtype), word_offsets[np.searchsorted(cuts, text_offsets)] // dtype.itemsize
+        return ids.view(dtype), word_offsets[first_words] // np.int64(dtype.itemsize)
 
     def _word_ids(self, words: pa.Array, dtype: np.dtype) -> pa.Array:
         """Each word's ids as bytes. Many words go into one call, except those that open a text."""
@@ -87,3 +84,14 @@ class Encoder:
 
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+
+def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The texts cut before each space that leads a word, and the offsets between the texts."""
+    content, text_offsets = raw_bytes(texts)
+    is_cut = np.zeros(len(content) + 1, bool)
+    np.equal(content[:-1], ord(" "), out=is_cut[:-2])
+    is_cut[:-2] &= _BEGINS_A_WORD[content[1:]]
+    is_cut[text_offsets] = True
+    cuts = np.flatnonzero(is_cut)
+    return as_binaries(content, cuts), np.searchsorted(cuts, text_offsets)
