@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulens.functions.arrays import literal_array
+from tabulens.functions.arrays import literal_array, null_count, pick
 from tabulens.models.ensemble import TreeModel
 from tabulens.runtime import MAX_FEATURES, collect_bounded
 from tabulens.sources.model_store import model_from_tables
@@ -37,14 +37,11 @@ class SavedRun:
         """Add to raw `readings` the model's filled and scaled `features`, and `n_filled`."""
         saved = collect_bounded(self.folder.read("run_sensors"), MAX_FEATURES, "sensors")
         by_name = {row.sensor: row.asDict() for row in saved}
-        sensors = literal_array((by_name[name] for name in self.model.features), _SENSOR)
+        sensors = [by_name[name] for name in self.model.features]
+        chosen = pick("readings", (sensor["sensor_no"] for sensor in sensors))
 
-        def reading(sensor: Column) -> Column:
-            return F.get("readings", sensor["sensor_no"])
+        def scaled(reading: Column, sensor: Column) -> Column:
+            return (F.coalesce(reading, sensor["fill_value"]) - sensor["mean"]) / sensor["scale"]
 
-        def scaled(sensor: Column) -> Column:
-            filled = F.coalesce(reading(sensor), sensor["fill_value"])
-            return (filled - sensor["mean"]) / sensor["scale"]
-
-        gaps = F.size(F.filter(sensors, lambda sensor: reading(sensor).isNull()))
-        return units.withColumns({"features": F.transform(sensors, scaled), "n_filled": gaps})
+        features = F.zip_with(chosen, literal_array(sensors, _SENSOR), scaled)
+        return units.withColumns({"features": features, "n_filled": null_count(chosen)})
