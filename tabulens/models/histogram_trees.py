@@ -127,6 +127,9 @@ def boost(block: Block, settings: Settings) -> list[BinnedTree]:
             block.descend(tree)
         return block.histograms(tree, wanted)
 
+    # Once the allocator has seen a large array, it keeps the memory of the smaller ones below
+    # instead of asking the system for it anew at every level.
+    np.empty(2**24, np.uint8)
     trees = []
     for multiplier, columns in settings.draws(block.bins.shape[1]):
         block.start(settings, multiplier, columns)
@@ -187,13 +190,13 @@ def _best_cells(
     """Each node's best bin and column as one number, the first of equals, and its gain."""
     left, left_weight = unpack(sums, np.float32)
     right, right_weight = left[:, -1:] - left, left_weight[:, -1:] - left_weight
-    is_light = np.minimum(left_weight, right_weight) < least_weight
+    is_allowed = np.minimum(left_weight, right_weight) >= least_weight
     for gradients, weights in ((left, left_weight), (right, right_weight)):
         np.square(_shrunk(gradients, l1), out=gradients)
         weights += l2
         gradients /= weights
     unsplit = left[:, -1].copy()
     left += right
-    np.putmask(left, is_light, 0)
+    left *= is_allowed
     cells = left.argmax(axis=1)
     return cells, left[np.arange(len(cells)), cells] - unsplit
