@@ -56,7 +56,7 @@ _COUNTS = (
 )
 _WEIGHTS = (
     "shard int, bigram_weights array<binary>, trigram_weights array<binary>,"
-    " pair_sums array<struct<pair_no: bigint, n: bigint, freed: double, shorter: double>>"
+    " pair_sums array<struct<pair_no: bigint, n: double, freed: double, shorter: double>>"
 )
 
 

@@ -26,6 +26,7 @@ from tabulens.sources.tables import ResultFolder
 
 TOKENS_PER_TASK = 16_000_000
 
+_TOKENS_AT_ONCE = 2**17
 # Logarithms are summed as whole numbers of this unit, so no score depends on the order of terms.
 _UNITS = 2.0**32
 _SUMS = ("n_tokens", "n_known", "base_score", "score")
@@ -144,7 +145,7 @@ def _score_shard(
     pair_totals: np.ndarray,
     pair_weights: np.ndarray,
 ) -> Iterator[tuple[np.ndarray, pa.RecordBatch]]:
-    """For each block, its documents above their sums, and a row for every token left pending."""
+    """For a few blocks at a time, documents above their sums, and a row per pending token."""
     layout, unigrams = vocabulary.layout(), vocabulary.ranked_probabilities()
     shard = read_shard(page, layout)
 
@@ -163,10 +164,11 @@ def _score_shard(
     local_counts = np.append(shard.bigrams.per_context(shard.bigrams.counts), 0)
     add_one_total = vocabulary.summary.tokens + vocabulary.summary.types + 1
 
-    for packed, owners in zip(blocks["trigrams"], blocks["doc_ids"]):
-        middle, first, last = found = trigrams.unpack_trigrams(packed.as_py())
-        documents, owner = trigrams.unpack_places(owners.as_py())
-        contexts, is_split = shard.alphabet.contexts(found), layout.is_split(middle)
+    for found, documents, owner in _unpacked(blocks):
+        # In the order of the tables, the lookups run through them once instead of jumping about.
+        order = np.argsort(contexts := shard.alphabet.contexts(found))
+        middle, first, last = found.take(order, axis=1)
+        contexts, owner, is_split = contexts[order], owner[order], layout.is_split(middle)
         word_no = shard.bigrams.find_contexts(contexts // shard.alphabet.size)
         word_no[is_split] = -1
         context_nos = shard.trigrams.find_contexts(contexts), word_no
@@ -189,6 +191,18 @@ def _score_shard(
         yield np.vstack([documents, sums]), pending
 
 
+def _unpacked(blocks: pa.Table) -> Iterator[tuple[np.ndarray, ...]]:
+    """The trigrams of a few blocks, their documents, and each trigram's place among those."""
+    parts, size, listed = [], 0, 0
+    for number, (packed, owners) in enumerate(zip(blocks["trigrams"], blocks["doc_ids"]), start=1):
+        documents, owner = trigrams.unpack_places(owners.as_py())
+        parts.append((trigrams.unpack_trigrams(packed.as_py()), documents, listed + owner))
+        size, listed = size + len(owner), listed + len(documents)
+        if size >= _TOKENS_AT_ONCE or number == blocks.num_rows:
+            yield tuple(map(np.hstack, zip(*parts)))
+            parts, size, listed = [], 0, 0
+
+
 def _by_bucket(sums: np.ndarray, buckets: int) -> pa.RecordBatch:
     bucket = trigrams.scramble(sums[0]) % buckets
     order = np.argsort(bucket, kind="stable")

@@ -79,14 +79,13 @@ class Order:
 
     def __init__(self, contexts: np.ndarray, words: np.ndarray, counts: np.ndarray, radix: int):
         self.counts, self._radix = counts, radix
-        self._starts = run_starts(contexts).astype(np.int32)
-        self._sizes = np.diff(self._starts, append=np.int32(len(counts)))
-        self.contexts = contexts[self._starts]
-        self._keys = np.repeat(np.arange(len(self._starts)) * radix, self._sizes)
+        is_new = np.diff(contexts, prepend=-1) != 0
+        self.contexts, self._context_nos = contexts[np.flatnonzero(is_new)], np.cumsum(is_new) - 1
+        self._keys = self._context_nos * radix
         self._keys += words
 
     def per_context(self, values: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(values, self._starts)
+        return np.bincount(self._context_nos, values)
 
     def freed(self, discounts: Sequence[float]) -> np.ndarray:
         """How much of each context's count the discounts take."""
@@ -99,7 +98,7 @@ class Order:
         """
         shares = np.take(discounts, self.counts, mode="clip")
         own = self.per_context(self.counts) + (self.per_context(1 - shares) == 0)
-        return shares * self.counts / np.repeat(np.maximum(own, totals), self._sizes)
+        return shares * self.counts / np.maximum(own, totals)[self._context_nos]
 
     def backoff_weights(self, own: np.ndarray, shorter: np.ndarray) -> np.ndarray:
         """Per context, the mass its n-grams leave, over what they leave at the order below."""

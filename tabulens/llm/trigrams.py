@@ -192,7 +192,7 @@ def _from_planes(planes: Sequence[np.ndarray]) -> np.ndarray:
 
 def _compress(arrays: Sequence[np.ndarray]) -> list[bytes]:
     compressor = zstandard.ZstdCompressor(level=1)
-    return [compressor.compress(array.tobytes()) for array in arrays]
+    return [compressor.compress(np.ascontiguousarray(array).data) for array in arrays]
 
 
 def _decompress(packed: Sequence[bytes]) -> list[np.ndarray]:
