@@ -4,8 +4,8 @@ Patterns find the protected entities. A reader who knows the corpus may still in
 entity c from a term t beside it, by PMI(c, t) of the entity's IC(c) = -log p(c) bits. A term that
 discloses too large a share is generalised, or removed if its generalisation does so too.
 
-All counts cover the whole corpus and are summed on the map side. Pairs are formed only within a
-fixed reach of each mention, so their number is linear in the text. Everything runs in the JVM.
+All counts cover whole documents of the whole corpus and are summed on the map side. A pair is left
+uncounted only if its two frequencies prove that it cannot disclose. Everything runs in the JVM.
 """
 
 from collections.abc import Callable
@@ -38,14 +38,13 @@ def truncate(term: Column) -> Column:
 class Policy:
     """When a term discloses an entity, and what may stand in for it.
 
-    The two co-occur in a document if the term is within `reach` words of a mention. The term
+    The two co-occur in a document that holds both, however far apart they stand. The term
     discloses the entity if they do so in at least `least_documents` documents and PMI is at
     least the share `threshold` of IC. `generalise` maps a lower-case term to a broader one.
     """
 
     threshold: float = 0.9
     least_documents: int = 2
-    reach: int = 16
     generalise: Callable[[Column], Column] = truncate
 
     def term_key(self, word: Column) -> Column:
@@ -173,36 +172,33 @@ def _words_among(tokens: Column) -> Column:
 
 def _disclosures(texts: DataFrame, sensitive: DataFrame, policy: Policy) -> DataFrame:
     """The pairs of a `term` and an `entity` that it discloses."""
+    information = F.log2(texts.count() / F.col("n_entity"))
 
-    def contexts(tokens: Column) -> Column:
-        def around(own: Column, i: Column) -> Column:
-            first = F.greatest(i - policy.reach, F.lit(0))
-            nearby = _words_among(F.slice(tokens, first + 1, i + policy.reach + 1 - first))
-            entity, terms = _entity_key(own), policy.keys(nearby["value"])
-            context = F.struct(entity.alias("entity"), terms.alias("terms"))
-            return F.when(own["kind"] != "word", context)
-
-        return F.array_compact(F.transform(tokens, around))
-
-    together = materialize(
-        sensitive.select("row_no", F.inline(let(_tokens(), contexts)))
-        .select("row_no", "entity", F.explode("terms").alias("term"))
-        .groupBy("entity", "term")
-        .agg(F.count_distinct("row_no").alias("n_both"))
-        .where(F.col("n_both") >= policy.least_documents)
-    )
+    def discloses(n_both: Column) -> Column:
+        mutual = information + F.log2(n_both / F.col("n_term"))
+        is_supported = n_both >= policy.least_documents
+        return is_supported & (information > 0) & (mutual >= policy.threshold * information)
 
-    def frequencies(occurrences: DataFrame, key: str) -> Lookup:
+    def frequencies(occurrences: DataFrame, key: str) -> DataFrame:
         counts = occurrences.groupBy(key).agg(F.count("*").alias(f"n_{key}"))
-        return Lookup.stored(counts.join(together.select(key).distinct(), key, "left_semi"))
-
-    terms = frequencies(texts.select(_each_term(policy)), "term")
-    entities = frequencies(sensitive.select(_each_entity()), "entity")
-    counted = entities.attach(terms.attach(together, ["term"]), ["entity"])
-    information = F.log2(texts.count() / F.col("n_entity"))
-    mutual = information + F.log2(F.col("n_both") / F.col("n_term"))
-    discloses = (information > 0) & (mutual >= policy.threshold * information)
-    return counted.where(discloses).select("term", "entity")
+        return counts.where(F.col(f"n_{key}") >= policy.least_documents)
+
+    mentions = sensitive.select("row_no", _each_entity())
+    entities = Lookup.stored(frequencies(mentions, "entity")).attach(mentions, ["entity"])
+    uses = sensitive.select("row_no", _each_term(policy))
+    in_corpus = frequencies(texts.select(_each_term(policy)), "term")
+    needed = in_corpus.join(uses.select("term").distinct(), "term", "left_semi")
+    terms = Lookup.stored(needed).attach(uses, ["term"])
+    return (
+        Lookup.stored(entities)
+        .attach(terms, ["row_no"])
+        # The two share at most the documents of the rarer one, which rules out frequent terms.
+        .where(discloses(F.least("n_term", "n_entity")))
+        .groupBy("term", "entity", "n_term", "n_entity")
+        .agg(F.count("*").alias("n_both"))
+        .where(discloses(F.col("n_both")))
+        .select("term", "entity")
+    )
 
 
 def _revealing_terms(sensitive: DataFrame, disclosures: DataFrame, policy: Policy) -> Lookup:

@@ -24,7 +24,8 @@ STORIES = [
     f"KIM@mail.example is how Harbourview reaches quillfeather.{FILLER} Zanzibar.",
     f"Ask kim@mail.example{FILLER} about Quillfeather.",
     "Call Oddfellow at +1 (202) 555-0143.",
-    *["It is hard to write to all of them at once, and so on."] * 60,
+    *["It is hard to write to all of them at once, and so on."] * 59,
+    "It is hard to write to Quillfeather.",
 ]
 
 
@@ -43,22 +44,30 @@ def test_entity_spans_equal_plain_matching_on_shuffled_fragments(documents):
 def test_disclosing_terms_are_generalised_or_removed(documents, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(runtime, "MAX_BROADCAST_BYTES", broadcast_bytes)
     monkeypatch.setattr(runtime, "HOT_KEYS", 2)
-    # Two of the name's three documents have it near the address, which 3 of 64 documents mention.
-    disclosure = 1 + math.log(2 / 3) / math.log(64 / 3)
+    # Three of the name's four documents have the address, which 3 of 64 documents mention.
+    disclosure = 1 + math.log(3 / 4) / math.log(64 / 3)
     found = keyed(sanitise(documents(enumerate(STORIES)), Policy(disclosure - 0.01)), "doc_id")
-    assert found[0].text == f"Write to [REMOVED] of har* at [EMAIL].{FILLER} Zanzibar."
-    assert found[0].spans == [("email", 40, 56), ("generalised", 25, 36), ("removed", 9, 21)]
+    assert found[0].text == f"Write to [REMOVED] of har* at [EMAIL].{FILLER} [REMOVED]."
+    removed = [("removed", 9, 21), ("removed", 138, 146)]
+    assert found[0].spans == [("email", 40, 56), ("generalised", 25, 36), *removed]
     assert found[2].text == f"Ask [EMAIL]{FILLER} about [REMOVED]."
     assert found[3].text == "Call Oddfellow at [PHONE]."
     assert (found[4].text, found[4].spans) == (STORIES[4], [])
 
 
 def test_a_term_below_the_threshold_stays(documents):
-    disclosure = 1 + math.log(2 / 3) / math.log(64 / 3)
+    disclosure = 1 + math.log(3 / 4) / math.log(64 / 3)
     found = keyed(sanitise(documents(enumerate(STORIES)), Policy(disclosure + 0.01)), "doc_id")
     assert found[0].text.startswith("Write to Quillfeather of har* at [EMAIL].")
 
 
+def test_a_term_discloses_from_anywhere_in_the_document(documents):
+    far = FILLER * 100
+    texts = [f"kim@mail.example{far} Zanzibar", f"Zanzibar{far} kim@mail.example", *[FILLER] * 20]
+    found = keyed(sanitise(documents(enumerate(texts))), "doc_id")
+    assert (found[0].text, found[1].text) == (f"[EMAIL]{far} [REMOVED]", f"[REMOVED]{far} [EMAIL]")
+
+
 def test_odd_rows_each_give_one_row(documents):
     endless = ["1" * 100_000, "1 " * 50_000, "x" * 200_000 + " @", "+1" + " " * 100_000]
     rows = [*enumerate([*ODD_TEXTS, *endless]), *[(None, "at 10.0.0.1")] * 2]
