@@ -66,6 +66,12 @@ def as_binaries(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
+def from_binaries(column: pa.Array, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers in binaries, end to end, and how many each binary holds."""
+    content, offsets = raw_bytes(column)
+    return content.view(dtype), np.diff(offsets) // np.int64(dtype.itemsize)
+
+
 def merge_groups(roots: np.ndarray, first: np.ndarray, second: np.ndarray) -> None:
     """Unite the groups of paired positions, so that `roots` names each group's lowest position."""
     while (apart := roots[first] != roots[second]).any():

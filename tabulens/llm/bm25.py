@@ -42,6 +42,16 @@ def term_counts(
     return distinct >> bits, distinct & (2**bits - 1), np.diff(starts, append=len(keys))
 
 
+def term_impacts(
+    ids: np.ndarray, lengths: np.ndarray, corpus: CorpusStatistics
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Like `term_counts`, with what the term adds to the document's score in place of its count."""
+    document, term, count = term_counts(ids, lengths, len(corpus.idf))
+    saturation = np.float32(K1 * (1 - B + B * lengths / corpus.mean_length))
+    count = count.astype(np.float32)
+    return document, term, corpus.idf[term] * count * (K1 + 1) / (count + saturation[document])
+
+
 class Bm25Index:
     """Scores all documents of a shard against all terms of any one of them.
 
@@ -51,10 +61,7 @@ class Bm25Index:
 
     def __init__(self, ids: np.ndarray, lengths: np.ndarray, corpus: CorpusStatistics) -> None:
         size, terms = len(lengths), len(corpus.idf)
-        document, term, count = term_counts(ids, lengths, terms)
-        saturation = np.float32(K1 * (1 - B + B * lengths / corpus.mean_length))
-        count = count.astype(np.float32)
-        impact = corpus.idf[term] * count * (K1 + 1) / (count + saturation[document])
+        document, term, impact = term_impacts(ids, lengths, corpus)
 
         list_sizes = np.bincount(term, minlength=terms)
         is_long = list_sizes > _DENSE_SHARE * size
@@ -77,3 +84,38 @@ class Bm25Index:
         postings = ranges(self._list_starts[terms], self._list_sizes[terms])
         dense = self._dense_scores[seed]
         return dense + np.bincount(self._documents[postings], self._impacts[postings], len(dense))
+
+
+class Bm25Queries:
+    """Scores the documents of any shard against the distinct terms of each of many queries.
+
+    The terms that many queries share are summed by one matrix product, and the others are walked.
+    """
+
+    def __init__(self, term: np.ndarray, sizes: np.ndarray, terms: int) -> None:
+        query = np.repeat(np.arange(len(sizes)), sizes)
+        list_sizes = np.bincount(term, minlength=terms)
+        is_long = list_sizes > _DENSE_SHARE * len(sizes)
+        # Short lists all point at column 0, which no query asks for.
+        self._columns = np.cumsum(is_long) * is_long
+        self._dense = np.zeros((len(sizes), is_long.sum() + 1), np.float32)
+        self._dense[query, self._columns[term]] = is_long[term]
+
+        in_short = np.flatnonzero(~is_long[term])
+        self._queries = query[in_short[np.argsort(term[in_short], kind="stable")]]
+        self._list_sizes = np.where(is_long, 0, list_sizes)
+        self._list_starts = offsets_of(self._list_sizes)
+
+    def scores(self, term: np.ndarray, sizes: np.ndarray, impact: np.ndarray) -> np.ndarray:
+        """A row for each query, of documents whose terms and impacts are laid end to end."""
+        document = np.repeat(np.arange(len(sizes)), sizes)
+        dense = np.zeros((len(sizes), self._dense.shape[1]), np.float32)
+        dense[document, self._columns[term]] = impact
+        scores = self._dense @ dense.T
+
+        asked = np.flatnonzero(self._list_sizes[term])
+        askers = self._list_sizes[term[asked]]
+        query = self._queries[ranges(self._list_starts[term[asked]], askers)]
+        posting = np.repeat(asked, askers)
+        np.add.at(scores.reshape(-1), query * len(sizes) + document[posting], impact[posting])
+        return scores

@@ -1,11 +1,11 @@
 """Packing documents into training sequences beside their lexical neighbours.
 
-A seed document opens a window, and BM25 ranks the unused documents of its shard, which fill the
-window greedily (Staniszewski et al. 2023). The one that overflows goes on in the next window as
-its seed, so only the last sequence of a shard needs padding.
+A seed document opens a window, and BM25 ranks the unused documents of the whole corpus, which fill
+the window greedily (Staniszewski et al. 2023). The one that overflows goes on in the next window as
+its seed, so only the last sequence of such a chain needs padding.
 
-Documents are sharded by the MinHash of their tokens, which puts similar ones together. A MinHash
-value gets shards in proportion to its tokens, so even a huge group of copies is split evenly.
+A corpus that fits one shard is one chain, made in one task. A larger one is indexed in shards, all
+of which are searched for every seed; see `chaining`.
 """
 
 import math
@@ -17,13 +17,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabulens.functions.arrays import literal_array
 from tabulens.functions.draws import DEFAULT_SEED, shuffle_key
-from tabulens.llm.batches import as_binaries, offsets_of, raw_bytes, text_slices
+from tabulens.llm.batches import as_binaries, from_binaries, offsets_of, text_slices
 from tabulens.llm.bm25 import Bm25Index, CorpusStatistics, term_counts
+from tabulens.llm.chaining import ShardedIndex, chain_documents
 from tabulens.llm.columns import whole_text
 from tabulens.llm.tokenizing import Encoder
-from tabulens.runtime import collect_bounded, materialize, spread, tasks_for
+from tabulens.runtime import Lookup, collect_bounded, materialize, spread, tasks_for
 
 WINDOW = 1_024
 END_ID = 0
@@ -32,6 +32,8 @@ SHARD_TOKENS = 2_000_000
 # Each document adds this much to the load of its shard, which bounds the documents in one.
 _DOCUMENT_LOAD = 640
 _SHARDS_PER_TASK = 4
+# Longer chains need less padding, but more passes over the index.
+_WINDOWS_PER_CHAIN = 128
 _BYTES_AT_ONCE = 32 * 2**20
 _PIECES = (
     "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint,"
@@ -54,28 +56,38 @@ def pack_documents(
     a hash, so every run packs alike. A row that repeats another's id and text is packed once,
     null ids stay null, and an empty table gives no pieces.
     """
+    spark = docs.sparkSession
     encoder = Encoder(Path(tokenizer_file).read_text(encoding="utf-8"))
     terms = max(encoder.tokenizer.get_vocab_size(), end_id + 1)
     dtype = np.dtype("<u2" if terms <= 2**16 else "<u4")
     texts = spread(docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text")))
-    tokenized = materialize(_tokenize(texts, encoder.definition, end_id, terms, dtype))
-
-    frequencies, documents, tokens = _count_by_term(tokenized, terms, dtype)
-    corpus = CorpusStatistics.of(frequencies, documents.sum(), tokens.sum())
-    loads = tokens + _DOCUMENT_LOAD * documents
-    shards = max(1, math.ceil(loads.sum() / shard_tokens))
-    first, load = (F.get(literal_array(a, "bigint"), "topic") for a in (offsets_of(loads), loads))
-    place = first + F.pmod("draw", load)
-
-    def pack(shard: pa.Table) -> pa.Table:
-        return _pack_shard(shard.sort_by("draw"), corpus, window, dtype)
+    tokenized = materialize(_tokenize(texts, encoder.definition, end_id, dtype))
+
+    frequencies, documents, tokens = _count_by_term(tokenized, end_id, terms, dtype)
+    corpus = CorpusStatistics.of(frequencies, documents, tokens)
+    shards = math.ceil((tokens + _DOCUMENT_LOAD * documents) / shard_tokens)
+    drawn = tokenized.withColumn("draw", shuffle_key("packing", DEFAULT_SEED, "doc_id", "ids"))
+    if shards > 1:
+        index = ShardedIndex.of(drawn, corpus, shards, dtype)
+        chains = max(shards, tokens // (_WINDOWS_PER_CHAIN * window))
+        chain, turn = chain_documents(index.lengths, index.best_unused, chains, window)
+        places = pa.table({"draw": index.draws, "chain": chain, "turn": turn})
+        placed = Lookup.counted(spark.createDataFrame(places), len(turn)).attach(drawn, ["draw"])
+    else:
+        placed = drawn.withColumns({"chain": F.lit(0).cast("bigint"), "turn": F.col("draw")})
+
+    def pack(rows: pa.Table) -> pa.Table:
+        chained = rows.sort_by("turn")
+        if shards == 1:
+            ids, lengths = from_binaries(chained["ids"].combine_chunks(), dtype)
+            order = retrieval_order(Bm25Index(ids, lengths, corpus), lengths, window)
+            chained = chained.take(order)
+        return _cut_chain(chained, window, dtype)
 
     return (
-        tokenized.withColumn("draw", shuffle_key("packing", DEFAULT_SEED, "doc_id", "ids"))
-        .withColumn("shard", F.floor(place / max(1, math.ceil(loads.sum() / shards))))
-        .repartition(tasks_for(docs.sparkSession, shards, _SHARDS_PER_TASK), "shard")
-        .dropDuplicates(["shard", "draw"])
-        .groupBy("shard")
+        placed.repartition(tasks_for(spark, shards, _SHARDS_PER_TASK), "chain")
+        .dropDuplicates(["chain", "turn"])
+        .groupBy("chain")
         .applyInArrow(pack, _PIECES)
     )
 
@@ -115,41 +127,36 @@ def retrieval_order(index: Bm25Index, lengths: np.ndarray, window: int) -> list[
     return order
 
 
-def _tokenize(
-    texts: DataFrame, definition: str, end_id: int, terms: int, dtype: np.dtype
-) -> DataFrame:
-    """Each `doc_id` with its `ids`, and their MinHash as `topic`."""
+def _tokenize(texts: DataFrame, definition: str, end_id: int, dtype: np.dtype) -> DataFrame:
+    """Each `doc_id` with its `ids`."""
     shared = texts.sparkSession.sparkContext.broadcast(definition)
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(shared.value)
-        shuffled = np.random.default_rng(DEFAULT_SEED).permutation(terms).astype(dtype)
-        shuffled[end_id] = terms - 1
         for batch in batches:
             for part in text_slices(batch["text"], _BYTES_AT_ONCE):
                 ids, offsets = encoder.encode(batch["text"][part], dtype)
                 ids = np.insert(ids, offsets[1:], end_id)
                 offsets += np.arange(len(offsets))
-                topics = np.minimum.reduceat(shuffled[ids], offsets[:-1]).astype(np.int32)
-                columns = [batch["doc_id"][part], as_binaries(ids, offsets), topics]
-                yield pa.record_batch(columns, ["doc_id", "ids", "topic"])
+                columns = [batch["doc_id"][part], as_binaries(ids, offsets)]
+                yield pa.record_batch(columns, ["doc_id", "ids"])
 
-    return texts.mapInArrow(tokenize, "doc_id bigint, ids binary, topic int")
+    return texts.mapInArrow(tokenize, "doc_id bigint, ids binary")
 
 
-def _count_by_term(tokenized: DataFrame, terms: int, dtype: np.dtype) -> np.ndarray:
-    """For each id, the documents that hold it, those that have it as topic, and their tokens."""
-    names = ["frequency", "documents", "tokens"]
+def _count_by_term(
+    tokenized: DataFrame, end_id: int, terms: int, dtype: np.dtype
+) -> tuple[np.ndarray, int, int]:
+    """For each id the documents that hold it, and the numbers of all documents and tokens."""
+    names = ["frequency", "tokens"]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros((len(names), terms), np.int64)
         for batch in batches:
             for part in text_slices(batch["ids"], _BYTES_AT_ONCE // 16):
-                ids, lengths = _ids_and_lengths(batch["ids"][part], dtype)
-                topics = batch["topic"][part].to_numpy()
+                ids, lengths = from_binaries(batch["ids"][part], dtype)
                 totals[0] += np.bincount(term_counts(ids, lengths, terms)[1], minlength=terms)
-                np.add.at(totals[1], topics, 1)
-                np.add.at(totals[2], topics, lengths)
+                totals[1] += np.bincount(ids, minlength=terms)
         seen = np.flatnonzero(totals.any(axis=0))
         yield pa.record_batch([seen, *totals[:, seen]], ["term", *names])
 
@@ -157,21 +164,12 @@ def _count_by_term(tokenized: DataFrame, terms: int, dtype: np.dtype) -> np.ndar
     totals = np.zeros((terms, len(names)), np.int64)
     for term, *counts in collect_bounded(partial.groupBy("term").sum(*names), terms, "token ids"):
         totals[term] = counts
-    return totals.T
-
-
-def _ids_and_lengths(column: pa.Array, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
-    content, offsets = raw_bytes(column)
-    return content.view(dtype), np.diff(offsets) // np.int64(dtype.itemsize)
-
+    frequencies, tokens = totals.T
+    return frequencies, int(frequencies[end_id]), int(tokens.sum())
 
-def _pack_shard(
-    shard: pa.Table, corpus: CorpusStatistics, window: int, dtype: np.dtype
-) -> pa.Table:
-    ids, lengths = _ids_and_lengths(shard["ids"].combine_chunks(), dtype)
-    chained = shard.take(retrieval_order(Bm25Index(ids, lengths, corpus), lengths, window))
-    ids, lengths = _ids_and_lengths(chained["ids"].combine_chunks(), dtype)
 
+def _cut_chain(chained: pa.Table, window: int, dtype: np.dtype) -> pa.Table:
+    ids, lengths = from_binaries(chained["ids"].combine_chunks(), dtype)
     documents = offsets_of(lengths)
     cuts = np.union1d(documents, np.arange(0, len(ids), window))
     owner = np.searchsorted(documents, cuts[:-1], side="right") - 1
@@ -182,7 +180,7 @@ def _pack_shard(
             "start": cuts[:-1] - documents[owner],
             "length": np.diff(cuts),
             "doc_tokens": lengths[owner],
-            "sequence_id": (shard["shard"][0].as_py() << 32) + sequence_no,
+            "sequence_id": (chained["chain"][0].as_py() << 32) + sequence_no,
             "offset": offset,
             "ids": as_binaries(ids.astype("<u4"), cuts),
         }

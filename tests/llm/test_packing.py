@@ -1,6 +1,7 @@
 import math
 import os
 import random
+import re
 import zlib
 from collections import Counter
 from pathlib import Path
@@ -10,8 +11,8 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from tabulens.llm import queries
-from tabulens.llm.bm25 import Bm25Index, CorpusStatistics
+from tabulens.llm import chaining, queries
+from tabulens.llm.bm25 import Bm25Index, Bm25Queries, CorpusStatistics, term_impacts
 from tabulens.llm.packing import assemble_sequences, pack_documents, retrieval_order
 from tabulens.llm.queries import tokenizer_file
 from tabulens.llm.tokenizing import Encoder
@@ -72,6 +73,51 @@ def test_the_index_gives_bm25_scores_and_each_seed_takes_the_best_unused():
         assert expected[order[place]] == pytest.approx(expected[order[place:]].max(), rel=1e-5)
 
 
+def test_each_seed_takes_the_best_unused_document_of_all_shards(table, monkeypatch):
+    monkeypatch.setattr(chaining, "_SEEDS_AT_ONCE", 5)
+    monkeypatch.setattr(chaining, "_NEIGHBOURS_AT_ONCE", 3)
+    draws = np.random.default_rng(43)
+    docs = [(draws.zipf(1.3, n) % 900).astype("<u2") for n in draws.integers(1, 60, 50)]
+    lengths = np.array(list(map(len, docs)))
+    holders = np.bincount(np.concatenate(list(map(np.unique, docs))), minlength=900)
+    corpus = CorpusStatistics.of(holders, len(docs), lengths.sum())
+    rows = table(enumerate(doc.tobytes() for doc in docs), "draw bigint, ids binary")
+    index = chaining.ShardedIndex.of(rows, corpus, 11, np.dtype("<u2"))
+    chains, turns = chaining.chain_documents(index.lengths, index.best_unused, 9, 64)
+    assert sorted(turns) == sorted(index.draws) == list(range(50))
+
+    whole = Bm25Index(np.concatenate(docs), lengths, corpus)
+    order, seeds, filled = index.draws[turns.argsort()], {}, Counter()
+    for turn, (chain, doc) in enumerate(zip(chains[turns.argsort()], order)):
+        if filled[chain]:
+            scores = whole.scores(seeds[chain])
+            assert scores[doc] == pytest.approx(scores[order[turn:]].max(), rel=1e-5)
+        if not filled[chain] or filled[chain] + lengths[doc] >= 64:
+            seeds[chain] = doc
+        filled[chain] = (filled[chain] + lengths[doc]) % 64
+
+
+def test_many_queries_at_once_score_like_one_at_a_time():
+    draws = np.random.default_rng(44)
+    lengths = draws.integers(1, 60, 120)
+    ids = (draws.zipf(1.3, lengths.sum()) % 900).astype("<u2")
+    corpus = CorpusStatistics.of(draws.integers(1, 120, 900), len(lengths), len(ids))
+    document, term, impact = term_impacts(ids, lengths, corpus)
+    sizes, index = np.bincount(document), Bm25Index(ids, lengths, corpus)
+    scores = Bm25Queries(term, sizes, 900).scores(term, sizes, impact)
+    assert scores == pytest.approx(np.array(list(map(index.scores, range(120)))), rel=1e-5)
+
+
+def test_a_seed_finds_its_copy_in_any_shard(documents):
+    # All texts have 32 ids, so each sequence is a seed and one neighbour.
+    vocabulary = Tokenizer.from_file(tokenizer_file()).get_vocab()
+    words = sorted(own[1:] for own in vocabulary if re.fullmatch("Ġ[a-z]{6}", own))
+    texts = ["".join(f" {word}" for word in words[31 * n :][:31]) for n in range(30)]
+    pieces = pack_documents(documents(enumerate(texts * 2)), tokenizer_file(), 64, 0, 8_000)
+    sequences = [row.doc_ids for row in assemble_sequences(pieces, 64).collect()]
+    assert np.mean([len(own) == 2 and own[0] % 30 == own[1] % 30 for own in sequences]) > 0.6
+
+
 def test_odd_rows_and_a_crowd_of_copies_are_packed_alike_in_any_layout(documents):
     texts = dict(enumerate([*ODD_TEXTS[:-1], prose(1, 20_000), *[prose(2, 30)] * 200]))
     rows = documents([*texts.items(), (3, texts[3])])
