@@ -44,7 +44,7 @@ class Policy:
     """
 
     threshold: float = 0.9
-    least_documents: int = 2
+    least_documents: int = 1
     generalise: Callable[[Column], Column] = truncate
 
     def term_key(self, word: Column) -> Column:
@@ -184,7 +184,14 @@ def _disclosures(texts: DataFrame, sensitive: DataFrame, policy: Policy) -> Data
         return counts.where(F.col(f"n_{key}") >= policy.least_documents)
 
     mentions = sensitive.select("row_no", _each_entity())
-    entities = Lookup.stored(frequencies(mentions, "entity")).attach(mentions, ["entity"])
+    entities = (
+        Lookup.stored(frequencies(mentions, "entity"))
+        .attach(mentions, ["entity"])
+        # Entities that only the same one document mentions all score alike, so one stands for all.
+        .groupBy("row_no", "n_entity", F.expr("if(n_entity > 1, entity, NULL) AS recurring"))
+        .agg(F.min("entity").alias("entity"))
+        .drop("recurring")
+    )
     uses = sensitive.select("row_no", _each_term(policy))
     in_corpus = frequencies(texts.select(_each_term(policy)), "term")
     needed = in_corpus.join(uses.select("term").distinct(), "term", "left_semi")

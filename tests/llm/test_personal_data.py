@@ -50,8 +50,8 @@ def test_disclosing_terms_are_generalised_or_removed(documents, monkeypatch, bro
     assert found[0].text == f"Write to [REMOVED] of har* at [EMAIL].{FILLER} [REMOVED]."
     removed = [("removed", 9, 21), ("removed", 138, 146)]
     assert found[0].spans == [("email", 40, 56), ("generalised", 25, 36), *removed]
-    assert found[2].text == f"Ask [EMAIL]{FILLER} about [REMOVED]."
-    assert found[3].text == "Call Oddfellow at [PHONE]."
+    assert found[2].text == f"[REMOVED] [EMAIL]{FILLER} [REMOVED] [REMOVED]."
+    assert found[3].text == "[REMOVED] [REMOVED] at [PHONE]."
     assert (found[4].text, found[4].spans) == (STORIES[4], [])
 
 
@@ -68,6 +68,12 @@ def test_a_term_discloses_from_anywhere_in_the_document(documents):
     assert (found[0].text, found[1].text) == (f"[EMAIL]{far} [REMOVED]", f"[REMOVED]{far} [EMAIL]")
 
 
+def test_entities_of_a_single_document_are_protected_too(documents):
+    texts = ["Call Oddfellow at +1 (202) 555-0143 or 10.0.0.1.", *["Call at noon or later."] * 20]
+    found = keyed(sanitise(documents(enumerate(texts))), "doc_id")
+    assert found[0].text == "Call [REMOVED] at [PHONE] or [IP]."
+
+
 def test_odd_rows_each_give_one_row(documents):
     endless = ["1" * 100_000, "1 " * 50_000, "x" * 200_000 + " @", "+1" + " " * 100_000]
     rows = [*enumerate([*ODD_TEXTS, *endless]), *[(None, "at 10.0.0.1")] * 2]
