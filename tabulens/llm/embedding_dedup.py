@@ -16,11 +16,11 @@ from itertools import product
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Row, Window
 from pyspark.sql import functions as F
 
 from tabulens.functions.distances import in_slices
-from tabulens.functions.draws import DEFAULT_SEED, shuffle_key, uniform
+from tabulens.functions.draws import DEFAULT_SEED, uniform
 from tabulens.llm import proximity_graph
 from tabulens.llm.batches import merge_groups, offsets_of
 from tabulens.llm.components import with_component_id
@@ -40,8 +40,9 @@ logger = logging.getLogger(__name__)
 class GraphIndex:
     """The settings of the shards, the graph, the search and its audit.
 
-    The audit compares `audit_queries` random vectors with all rows by brute force. While it
-    measures less than `least_recall`, the index is rebuilt wider, up to `widenings` times.
+    The audit compares blocks of about `audit_queries` random vectors with all rows by brute force,
+    until `audit_linked` of them have a true link or none is left. While it measures less than
+    `least_recall`, the index is rebuilt wider, up to `widenings` times.
     """
 
     shard_rows: int = 1_536
@@ -50,6 +51,7 @@ class GraphIndex:
     alpha: float = 1.2
     beam: int = 16
     audit_queries: int = 1_000
+    audit_linked: int = 100
     least_recall: float = 0.95
     widenings: int = 3
 
@@ -67,7 +69,8 @@ def near_duplicate_vectors(
     always are. A component is named by its smallest id, which is the one kept. A vector that is
     null, empty, zero or has a null or non-finite component links with nothing, and vectors of
     unequal length never link. Rows that share an id are one vector, the greatest usable one.
-    Rows without an id are no vectors, and an empty table gives no rows.
+    Rows without an id are no vectors, and an empty table gives no rows. The recall is null if no
+    two distinct vectors have a true link.
     """
     vectors = materialize(
         embeddings.where("vec_id IS NOT NULL")
@@ -86,8 +89,8 @@ def near_duplicate_vectors(
     while True:
         found = _search(points.drop("digest"), threshold, index)
         counts = found.groupBy("row_id").agg(F.sum("links").alias("links"))
-        recall = _audit(points, counts, threshold, index.audit_queries)
-        if recall >= index.least_recall or not index.widenings:
+        recall = _audit(points, counts, threshold, index)
+        if recall is None or recall >= index.least_recall or not index.widenings:
             break
         logger.info("The audit measured a recall of %.3f; widening the index.", recall)
         index = index.widened()
@@ -103,7 +106,7 @@ def near_duplicate_vectors(
         F.zeroifnull("n_links").alias("n_links"),
         "component_id",
         F.expr("vec_id = component_id AS kept"),
-        F.lit(recall).alias("recall"),
+        F.lit(recall).cast("double").alias("recall"),
     )
 
 
@@ -209,10 +212,26 @@ def _share_any(cells: pa.ListArray, first: np.ndarray, second: np.ndarray) -> np
     return shared
 
 
-def _audit(points: DataFrame, counts: DataFrame, threshold: float, size: int) -> float:
+def _audit(
+    points: DataFrame, counts: DataFrame, threshold: float, index: GraphIndex
+) -> float | None:
     """The share of a sample's true links that was found: in all, or on average if that is less."""
-    is_drawn = uniform("audit", DEFAULT_SEED, "row_id") * points.count() < size
-    drawn = points.where(is_drawn).orderBy(shuffle_key("audit", DEFAULT_SEED, "row_id")).limit(size)
+    size, linked = points.count(), []
+    block_of = F.floor(uniform("audit", DEFAULT_SEED, "row_id") * size / index.audit_queries)
+    for block in range(math.ceil(size / index.audit_queries)):
+        linked += _found_and_wanted(points.where(block_of == block), points, counts, threshold)
+        if len(linked) >= index.audit_linked:
+            break
+    if not linked:
+        return None
+    found, wanted = np.array(linked).T
+    return float(min(found.sum() / wanted.sum(), np.mean(found / wanted)))
+
+
+def _found_and_wanted(
+    drawn: DataFrame, points: DataFrame, counts: DataFrame, threshold: float
+) -> list[Row]:
+    """For each drawn point that has true links, how many were found and how many there are."""
     sample = drawn.select("row_id", "copies", "features").toArrow()
     widths = pc.list_value_length(sample["features"])
     queries = {w.as_py(): sample.filter(pc.equal(widths, w)) for w in widths.unique()}
@@ -231,8 +250,7 @@ def _audit(points: DataFrame, counts: DataFrame, threshold: float, size: int) ->
         .agg(F.sum("wanted").alias("wanted"))
     )
     compared = exact.join(counts, "row_id", "left").fillna(0, ["links"])
-    recall = "coalesce(least(sum(links) / sum(wanted), avg(links / wanted)), 1D)"
-    return compared.selectExpr(recall).first()[0]
+    return compared.select("links", "wanted").collect()
 
 
 def _true_links(queries: pa.Table, block: pa.RecordBatch, threshold: float) -> pa.RecordBatch:

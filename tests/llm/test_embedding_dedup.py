@@ -3,7 +3,7 @@ import math
 import numpy as np
 import pytest
 
-from tabulens.llm import proximity_graph, queries
+from tabulens.llm import embedding_dedup, proximity_graph, queries
 from tabulens.llm.embedding_dedup import GraphIndex, near_duplicate_vectors
 from tests.comparing import keyed
 from tests.llm import brute_force
@@ -59,6 +59,17 @@ def test_the_audit_notices_a_poor_index_and_widens_it(embeddings, vectors):
     assert_links_are_true_and_nearly_all(found, vectors[:1_400])
 
 
+@pytest.mark.parametrize("scale, recall", [(2, 0.0), (-1, None)])
+def test_the_audit_draws_until_it_meets_a_rare_link(
+    embeddings, table, vectors, monkeypatch, scale, recall
+):
+    nothing = table([], "row_id bigint, links bigint, root bigint")
+    monkeypatch.setattr(embedding_dedup, "_search", lambda *_: nothing)
+    rows = embeddings(enumerate([*vectors[:19].tolist(), (scale * vectors[0]).tolist()]))
+    found = near_duplicate_vectors(rows, index=GraphIndex(audit_queries=3, widenings=0))
+    assert found.first().recall == recall
+
+
 def test_pruning_keeps_edges_out_of_a_clump(vectors):
     points = unit(vectors[1_300:1_700]).astype(np.float32)
     sources, targets = proximity_graph.robust_prune(points, 16, 1.2)
