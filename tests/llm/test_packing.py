@@ -159,3 +159,17 @@ def test_the_job_packs_the_corpus_with_little_padding(spark, data_dir, corpus):
     pieces = queries.retrieval_packing(spark, data_dir).toPandas()
     assert_pieces_tile(pieces, corpus["text"].to_dict(), 1_024)
     assert pieces["length"].sum() > 0.99 * 1_024 * pieces["sequence_id"].nunique()
+
+
+@pytest.mark.parametrize("lead, asked", [(0, [70]), (10**6, [70, 256])])
+def test_tasks_send_all_their_neighbours_only_if_one_has_most_of_the_best(lead, asked):
+    ranks = np.random.default_rng(45).permutation(8 * 3 * 400).reshape(8, 3, 400)
+    ranks[0] += lead
+    sizes = []
+
+    def best_per_task(kept):
+        sizes.append(kept)
+        return list(np.sort(ranks)[:, :, -kept:])
+
+    found = chaining._greatest_of_tasks(best_per_task, 256, 1 / 8)
+    assert np.array_equal(np.sort(found), np.sort(np.hstack(ranks))[:, -256:]) and sizes == asked
