@@ -16,6 +16,7 @@ from tabulens.llm.bm25 import Bm25Index, Bm25Queries, CorpusStatistics, term_imp
 from tabulens.llm.packing import assemble_sequences, pack_documents, retrieval_order
 from tabulens.llm.queries import tokenizer_file
 from tabulens.llm.tokenizing import Encoder
+from tests.comparing import physical_plan
 from tests.llm.samples import ODD_TEXTS, prose
 
 FRAGMENTS = (
@@ -173,3 +174,18 @@ def test_tasks_send_all_their_neighbours_only_if_one_has_most_of_the_best(lead,
 
     found = chaining._greatest_of_tasks(best_per_task, 256, 1 / 8)
     assert np.array_equal(np.sort(found), np.sort(np.hstack(ranks))[:, -256:]) and sizes == asked
+
+
+def test_fetching_seeds_builds_no_expression_per_seed(table, monkeypatch):
+    docs = {7 * n: np.array([n, n + 1], "<u2").tobytes() for n in range(300)}
+    corpus = CorpusStatistics.of(np.ones(301), 300, 600)
+    rows = table(docs.items(), "draw bigint, ids binary")
+    index = chaining.ShardedIndex.of(rows, corpus, 21, np.dtype("<u2"))
+    plans, collect = [], type(rows).collect
+    monkeypatch.setattr(
+        type(rows), "collect", lambda df: plans.append(physical_plan(df)) or collect(df)
+    )
+    seeds = np.arange(299, -1, -2)
+    terms, sizes = index._terms_of(seeds)
+    assert np.array_equal(7 * terms[::2], index.draws[seeds]) and set(sizes) == {2}
+    assert plans and not any("INSET" in plan for plan in plans)
