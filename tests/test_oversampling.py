@@ -6,6 +6,7 @@ from tabulens.operators import cells, neighbours, oversampling
 from tabulens.operators.neighbours import NeighbourIndex
 from tabulens.operators.oversampling import OversamplingError
 from tests import brute_force
+from tests.comparing import physical_plan
 
 
 def position(row_id):
@@ -146,3 +147,10 @@ def test_classes_that_never_meet_have_no_border(examples):
 def test_too_few_rare_rows_are_refused(examples):
     with pytest.raises(OversamplingError, match="5 rows"):
         oversampling.smote(examples(np.eye(20), (np.arange(20) < 5).astype(int)))
+
+
+def test_exact_search_copies_no_row_for_the_blocks_that_it_meets(examples, cloud, monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK_ROWS", 70)
+    rows = examples(*cloud)
+    plan = physical_plan(NeighbourIndex.build(rows, 5).search(rows))
+    assert "CartesianProduct" in plan and "Generate" not in plan
