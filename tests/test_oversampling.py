@@ -154,3 +154,10 @@ def test_exact_search_copies_no_row_for_the_blocks_that_it_meets(examples, cloud
     rows = examples(*cloud)
     plan = physical_plan(NeighbourIndex.build(rows, 5).search(rows))
     assert "CartesianProduct" in plan and "Generate" not in plan
+
+
+def test_a_point_lies_in_one_cell_however_many_a_query_searches(examples, monkeypatch):
+    monkeypatch.setattr(neighbours, "CELL_ROWS", 100)
+    rows = examples(np.random.default_rng(12).normal(size=(400, 12)), np.zeros(400, int))
+    placed = NeighbourIndex.build(rows, 5).cells(rows, overlap=4)
+    assert dict(placed.groupBy("is_query").count().collect()) == {False: 400, True: 4 * 400}
