@@ -5,6 +5,7 @@ from tabulens import runtime
 from tabulens.operators import cells, neighbours, oversampling
 from tabulens.operators.neighbours import NeighbourIndex
 from tabulens.operators.oversampling import OversamplingError
+from tabulens.session import temporary_settings
 from tests import brute_force
 from tests.comparing import physical_plan
 
@@ -161,3 +162,9 @@ def test_a_point_lies_in_one_cell_however_many_a_query_searches(examples, monkey
     rows = examples(np.random.default_rng(12).normal(size=(400, 12)), np.zeros(400, int))
     placed = NeighbourIndex.build(rows, 5).cells(rows, overlap=4)
     assert dict(placed.groupBy("is_query").count().collect()) == {False: 400, True: 4 * 400}
+
+
+def test_a_small_border_is_marked_without_shuffling_the_rows(spark, examples, cloud):
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        originals = oversampling.borderline_smote(examples(*cloud)).where("NOT synthetic")
+        assert "hashpartitioning" not in physical_plan(originals)
