@@ -1,3 +1,5 @@
+from unittest.mock import Mock
+
 import numpy as np
 import pytest
 
@@ -168,3 +170,16 @@ def test_a_small_border_is_marked_without_shuffling_the_rows(spark, examples, cl
     with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         originals = oversampling.borderline_smote(examples(*cloud)).where("NOT synthetic")
         assert "hashpartitioning" not in physical_plan(originals)
+
+
+def test_a_high_recall_is_reached_from_one_stored_copy_of_the_points(examples, monkeypatch):
+    monkeypatch.setattr(neighbours, "CELL_ROWS", 60)
+    store = Mock(wraps=neighbours.stored_blocks)
+    monkeypatch.setattr(neighbours, "stored_blocks", store)
+    matrix = np.random.default_rng(13).normal(size=(600, 40))
+    rows = examples(matrix, (np.arange(600) < 100).astype(int))
+    hits = 0
+    for row in NeighbourIndex.build(rows, 10).search(rows.where("label = 1"), 0.95).collect():
+        exact = brute_force.nearest(matrix, position(row.row_id), np.arange(600), 10)
+        hits += sum(position(other.neighbour_id) in exact for other in row.neighbours)
+    assert hits >= 950 and store.call_count == 1
