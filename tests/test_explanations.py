@@ -222,3 +222,13 @@ def test_waterfalls_and_summaries_cover_every_row(
 def test_unused_outputs_are_not_computed(spark, data_dir):
     plan = physical_plan(explanation.attribution_importance(spark, data_dir))
     assert "shapley_values" in plan and "sum_leaves" not in plan
+
+
+def test_rows_that_no_split_tells_apart_are_explained_once(model, rows, explained):
+    by_pattern = ModelInputs(model, rows.union(rows)).explained_by_pattern("output")
+    expected, found = keyed(explained, "row"), by_pattern.collect()
+    assert by_pattern.columns == explained.columns and len(found) == 2 * len(expected)
+    for own in found:
+        assert own.features == expected[own.row].features
+        assert own.output == expected[own.row].output
+        assert own.attributions == pytest.approx(expected[own.row].attributions, abs=1e-12)
