@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from tabulens import runtime
+from tabulens.functions import distances
 from tabulens.operators import cells, neighbours, oversampling
 from tabulens.operators.neighbours import NeighbourIndex
 from tabulens.operators.oversampling import OversamplingError
@@ -183,3 +184,18 @@ def test_a_high_recall_is_reached_from_one_stored_copy_of_the_points(examples, m
         exact = brute_force.nearest(matrix, position(row.row_id), np.arange(600), 10)
         hits += sum(position(other.neighbour_id) in exact for other in row.neighbours)
     assert hits >= 950 and store.call_count == 1
+
+
+@pytest.mark.parametrize("scale", [1e-25, 1.0, 1e25])
+def test_single_precision_rules_out_no_true_neighbour(monkeypatch, scale):
+    monkeypatch.setattr(distances, "_POINTS_AT_ONCE", 32)
+    matrix = np.random.default_rng(14).normal(size=(300, 6))
+    # Single precision cannot tell the points of this clump apart.
+    matrix[::2] = 1_000 + 1e-6 * matrix[::2]
+    matrix *= scale
+    ids = np.arange(300)
+    nearest = distances.NearestSoFar(matrix, ids, 5)
+    for block in np.split(ids[::-1], [1, 4, 150]):
+        nearest.meet(ids, matrix[block], block, block)
+    found = nearest.found()[2].reshape(300, 5).tolist()
+    assert found == [brute_force.nearest(matrix, row, ids, 5) for row in ids]
