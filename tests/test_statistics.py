@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tabulens.operators import anova, density
+from tabulens.operators import anova, density, matrix_sums
 from tabulens.operators.correlation import correlation_matrix, variance_inflation
 from tabulens.operators.joint_density import contour_levels, joint_density
 from tabulens.plans import comparisons
@@ -106,3 +106,12 @@ def test_only_the_columns_in_an_exact_dependency_are_infinitely_inflated(table):
     assert infinite("a", "b", "c", "total") == {"a", "b", "total"}
     assert infinite("a", "flat") == {"flat", "const"}
     assert variance_inflation(df.limit(0), ["a"]).first() == ("a", 0, None, None)
+
+
+def test_correlations_are_the_same_from_small_slices_of_a_batch(table, monkeypatch):
+    monkeypatch.setattr(matrix_sums, "_VALUES_AT_ONCE", 6)
+    values = pd.DataFrame(np.random.default_rng(20).normal(1e6, 1, (50, 2)), columns=["x", "y"])
+    values.loc[:9, "x"] = math.nan
+    rows = table(values.to_numpy().tolist(), "x double, y double").coalesce(1)
+    (found,) = correlation_matrix(rows, ["x", "y"]).collect()
+    assert (found.n, found.r) == (40, pytest.approx(values["x"].corr(values["y"])))
