@@ -115,3 +115,10 @@ def test_correlations_are_the_same_from_small_slices_of_a_batch(table, monkeypat
     rows = table(values.to_numpy().tolist(), "x double, y double").coalesce(1)
     (found,) = correlation_matrix(rows, ["x", "y"]).collect()
     assert (found.n, found.r) == (40, pytest.approx(values["x"].corr(values["y"])))
+
+
+def test_a_task_multiplies_all_its_rows_but_only_a_few_at_once(table, monkeypatch):
+    monkeypatch.setattr(matrix_sums, "_VALUES_AT_ONCE", 6)
+    rows = table([[[1.0, 2.0]]] * 50, "values array<double>").coalesce(1)
+    sums = matrix_sums.summed_matrix(rows, "values", 2, lambda x: np.diag([1.0, len(x)]) * len(x))
+    assert sums[0, 0] == 50 and sums[1, 1] <= 3 * 50
