@@ -172,7 +172,8 @@ def _words_among(tokens: Column) -> Column:
 
 def _disclosures(texts: DataFrame, sensitive: DataFrame, policy: Policy) -> DataFrame:
     """The pairs of a `term` and an `entity` that it discloses."""
-    information = F.log2(texts.count() / F.col("n_entity"))
+    documents = texts.count()
+    information = F.log2(documents / F.col("n_entity"))
 
     def discloses(n_both: Column) -> Column:
         mutual = information + F.log2(n_both / F.col("n_term"))
@@ -184,16 +185,20 @@ def _disclosures(texts: DataFrame, sensitive: DataFrame, policy: Policy) -> Data
         return counts.where(F.col(f"n_{key}") >= policy.least_documents)
 
     mentions = sensitive.select("row_no", _each_entity())
+    counted = Lookup.stored(frequencies(mentions, "entity"))
     entities = (
-        Lookup.stored(frequencies(mentions, "entity"))
-        .attach(mentions, ["entity"])
+        counted.attach(mentions, ["entity"])
         # Entities that only the same one document mentions all score alike, so one stands for all.
         .groupBy("row_no", "n_entity", F.expr("if(n_entity > 1, entity, NULL) AS recurring"))
         .agg(F.min("entity").alias("entity"))
         .drop("recurring")
     )
     uses = sensitive.select("row_no", _each_term(policy))
+    # Even if all of an entity's documents have a term, it discloses nothing beyond this frequency.
+    reach = F.col("n_entity") * F.pow(2.0, (1 - policy.threshold) * information)
+    most = counted.table.agg(F.max(reach)).first()[0] or 0
     in_corpus = frequencies(texts.select(_each_term(policy)), "term")
+    in_corpus = in_corpus.where(F.col("n_term") <= most + 1)
     needed = in_corpus.join(uses.select("term").distinct(), "term", "left_semi")
     terms = Lookup.stored(needed).attach(uses, ["term"])
     return (

@@ -91,3 +91,10 @@ def test_the_job_digests_the_entity_spans(spark, data_dir, corpus):
         listed = brute_force.listing(brute_force.entity_spans(text))
         assert found[doc_id].base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
         assert found[doc_id].spans.startswith(listed) and bool(found[doc_id].spans) == bool(listed)
+
+
+@pytest.mark.parametrize("others, expected", [(3, "[REMOVED] [IP]"), (4, "Oddfellow [IP]")])
+def test_the_most_frequent_term_that_can_disclose_still_does(documents, others, expected):
+    # Half of the information of one document in 20 is that of a term in 4.47 documents.
+    texts = ["Oddfellow 10.0.0.1", *["Oddfellow"] * others, *["noon"] * (19 - others)]
+    assert keyed(sanitise(documents(enumerate(texts)), Policy(0.5)), "doc_id")[0].text == expected

@@ -76,3 +76,10 @@ def test_temporary_settings_are_undone(spark):
     with temporary_settings(spark, settings):
         assert {key: spark.conf.get(key) for key in settings} == settings
     assert {key: spark.conf.get(key) for key in settings} == before
+
+
+def test_an_inner_lookup_lists_no_rows_for_hot_keys_that_it_lacks(table):
+    lookup = Lookup(table([(1, 10)], "key int, tenfold int"), is_small=False)
+    joined = lookup.attach(table(zip([0] * 40 + [1]), "key int"), ["key"])
+    assert physical_plan(joined).count("Join type: LeftSemi") == 1
+    assert joined.collect() == [(1, 10)]
