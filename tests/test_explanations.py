@@ -1,15 +1,17 @@
 from dataclasses import replace
+from unittest.mock import Mock
 
 import numpy as np
 import pandas as pd
 import pytest
 
-from tabulens.models import dependence
+from tabulens.models import dependence, shapley
 from tabulens.models.ensemble import BOOSTED_REGRESSOR, FOREST_CLASSIFIER, Tree, TreeModel
 from tabulens.operators import attributions
 from tabulens.plans import explanation
 from tabulens.plans.explanation import ModelInputs
 from tabulens.runtime import materialize
+from tabulens.session import temporary_settings
 from tabulens.sources.model_store import load_model, model_folder, save_model
 from tabulens.sources.tables import ResultFolder, load_table
 from tests import brute_force
@@ -232,3 +234,37 @@ def test_rows_that_no_split_tells_apart_are_explained_once(model, rows, explaine
         assert own.features == expected[own.row].features
         assert own.output == expected[own.row].output
         assert own.attributions == pytest.approx(expected[own.row].attributions, abs=1e-12)
+
+
+@pytest.fixture(scope="module")
+def deep():
+    """A model with a large and a small tree, and many rows with gaps."""
+    random = np.random.default_rng(31)
+    trees = (random_tree(random, 10), random_tree(random, 3))
+    matrix = random.normal(size=(30_000, len(NAMES))).round(1)
+    matrix[random.random(matrix.shape) < 0.05] = np.nan
+    return TreeModel(BOOSTED_REGRESSOR, NAMES, trees), matrix
+
+
+@pytest.mark.parametrize("table_keys", [0, 2**18])
+def test_the_leaves_of_a_large_tree_see_few_of_the_rows(deep, monkeypatch, table_keys):
+    model, matrix = deep
+    per_leaf = Mock(wraps=shapley._leaf_values)
+    monkeypatch.setattr(shapley, "_leaf_values", per_leaf)
+    monkeypatch.setattr(shapley, "_TABLE_KEYS", table_keys)
+    found = shapley._model_values(model, matrix)
+    assert np.mean([len(call.args[2]) for call in per_leaf.call_args_list]) < len(matrix) / 10
+    outputs = sum(tree.outputs(matrix) for tree in model.trees)
+    assert model.base_value + found.sum(axis=1) == pytest.approx(outputs, abs=1e-10)
+    for row in (0, np.isnan(matrix[:, :5]).sum(axis=1).argmax()):
+        expected = brute_force.shapley_values(model, matrix[row])
+        assert found[row] == pytest.approx(expected, abs=1e-11)
+
+
+def test_a_large_tree_explains_alike_in_batches_of_any_size(spark, examples, deep):
+    model, matrix = deep
+    rows = examples(matrix[:300], np.zeros(300, int))
+    with temporary_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        found = ModelInputs(model, rows).explained().toPandas().sort_values("row_id")
+    expected = shapley._model_values(model, matrix)[:300]
+    assert np.stack(found["attributions"]) == pytest.approx(expected, abs=1e-14)
