@@ -1,3 +1,6 @@
+import re
+from contextlib import redirect_stdout
+from io import StringIO
 from unittest.mock import Mock
 
 import numpy as np
@@ -199,3 +202,17 @@ def test_single_precision_rules_out_no_true_neighbour(monkeypatch, scale):
         nearest.meet(ids, matrix[block], block, block)
     found = nearest.found()[2].reshape(300, 5).tolist()
     assert found == [brute_force.nearest(matrix, row, ids, 5) for row in ids]
+
+
+def test_the_features_of_neighbours_are_shuffled_once(spark, examples, cloud, monkeypatch):
+    monkeypatch.setattr(oversampling, "MAX_BROADCAST_BYTES", 0)
+    number = Mock(wraps=oversampling.row_positions)
+    monkeypatch.setattr(oversampling, "row_positions", number)
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        new_rows = oversampling.smote(examples(*cloud)).where("synthetic")
+        with redirect_stdout(StringIO()) as plan:
+            new_rows.explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput .*", plan.getvalue())
+    assert number.call_args.args[0].columns == ["parent_id", "others"]
+    assert sum("parent_no#" in own and "features#" in own for own in shuffled) == 1
+    assert not any("ends#" in own for own in shuffled)
