@@ -189,3 +189,12 @@ def test_fetching_seeds_builds_no_expression_per_seed(table, monkeypatch):
     terms, sizes = index._terms_of(seeds)
     assert np.array_equal(7 * terms[::2], index.draws[seeds]) and set(sizes) == {2}
     assert plans and not any("INSET" in plan for plan in plans)
+
+
+def test_documents_reach_their_chains_without_a_table_in_the_plan(documents):
+    rows = documents((n, prose(n, 12)) for n in range(20))
+    pieces = pack_documents(rows, tokenizer_file(), 256, shard_tokens=4_000)
+    plan = physical_plan(pieces)
+    assert "LocalTableScan" not in plan and "Join" not in plan
+    placed = pieces.selectExpr("doc_id", "sequence_id >> 32 AS chain").distinct().toPandas()
+    assert sorted(placed["doc_id"]) == list(range(20)) and placed["chain"].nunique() > 1
