@@ -198,3 +198,57 @@ def test_documents_reach_their_chains_without_a_table_in_the_plan(documents):
     assert "LocalTableScan" not in plan and "Join" not in plan
     placed = pieces.selectExpr("doc_id", "sequence_id >> 32 AS chain").distinct().toPandas()
     assert sorted(placed["doc_id"]) == list(range(20)) and placed["chain"].nunique() > 1
+
+
+def two_vocabularies(size):
+    """Made-up documents from two ranges of ids, a few from both, and a crowd of copies."""
+    draws = np.random.default_rng(46)
+    docs = [
+        draws.integers(*[(0, 150), (150, 300), (0, 300)][n % 2 if n % 50 else 2], length, "<u2")
+        for n, length in enumerate(draws.integers(1, 120, size - 40))
+    ]
+    docs += [docs[1]] * 40
+    holders = np.bincount(np.concatenate(list(map(np.unique, docs))), minlength=300)
+    return docs, CorpusStatistics.of(holders, size, sum(map(len, docs)))
+
+
+def test_bounds_spare_most_pairs_and_lose_no_neighbour(table, monkeypatch):
+    docs, corpus = two_vocabularies(1_200)
+    rows = table(enumerate(doc.tobytes() for doc in docs), "draw bigint, ids binary")
+    index = chaining.ShardedIndex.of(rows, corpus, 3, np.dtype("<u2"))
+    seeds = np.flatnonzero((index.draws % 6 < 2) & (index.lengths > 30) | (index.draws == 1))
+    asked = Bm25Queries(*index._terms_of(seeds), 300, index.term_shares)
+    (stored,) = index.documents.toArrow().combine_chunks().to_batches()
+    monkeypatch.setattr(chaining, "_STRIP_DOCUMENTS", 32)
+    everything = chaining._best_of(chaining._strips(stored), asked, len(docs))
+    pairs, rank = [], chaining._ranks_reaching
+    monkeypatch.setattr(
+        chaining, "_ranks_reaching", lambda *own: pairs.append(own[1].size) or rank(*own)
+    )
+    best = chaining._best_of(chaining._strips(stored), asked, 5)
+    assert np.array_equal(best, everything[:, -5:]) and sum(pairs) < everything.size / 2
+
+    whole = Bm25Index(np.concatenate(docs), np.array(list(map(len, docs))), corpus)
+    expected = np.sort([whole.scores(seed) for seed in index.draws[seeds]])
+    assert np.allclose((everything >> 32).astype(np.int32).view(np.float32), expected, rtol=1e-5)
+
+
+def test_a_search_returns_all_unused_documents_even_if_shards_are_empty(table):
+    docs, corpus = two_vocabularies(130)
+    rows = table(((2 * n + 1, d.tobytes()) for n, d in enumerate(docs)), "draw bigint, ids binary")
+    index = chaining.ShardedIndex.of(rows, corpus, 6, np.dtype("<u2"))
+    unused = [0, 63, 64, 127, 129]
+    found = index.best_unused(np.array([5, 128]), ~np.isin(np.arange(130), unused))
+    assert np.sort(found).tolist() == [unused, unused]
+
+
+def test_a_few_chains_left_over_cost_no_pass_of_their_own(monkeypatch):
+    monkeypatch.setattr(chaining, "_SEEDS_AT_ONCE", 10)
+    served = set()
+
+    def best_unused(seeds, used):
+        served.add(len(seeds))
+        return np.tile(np.flatnonzero(~used), (len(seeds), 1))
+
+    chains, turns = chaining.chain_documents(np.full(200, 45), best_unused, 22, 64)
+    assert served == {11} and set(chains) == set(range(22)) and sorted(turns) == list(range(200))
