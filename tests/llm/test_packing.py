@@ -1,5 +1,6 @@
 import math
 import os
+import pickle
 import random
 import re
 import zlib
@@ -252,3 +253,32 @@ def test_a_few_chains_left_over_cost_no_pass_of_their_own(monkeypatch):
 
     chains, turns = chaining.chain_documents(np.full(200, 45), best_unused, 22, 64)
     assert served == {11} and set(chains) == set(range(22)) and sorted(turns) == list(range(200))
+
+
+def test_the_plan_of_a_pass_does_not_grow_with_the_documents(spark):
+    is_wanted = np.random.default_rng(47).random(100_000) < 0.5
+    numbers = np.arange(len(is_wanted))
+    rows = spark.range(len(numbers)).toDF("number")
+    index = chaining.ShardedIndex(rows, 1, numbers, numbers, np.ones((1, 1)), np.dtype("<u2"))
+    chosen = index._only(is_wanted)
+    assert np.array_equal(np.sort(chosen.toArrow()["number"]), numbers[is_wanted])
+    assert len(physical_plan(chosen)) < 5_000
+
+
+def test_queries_travel_as_little_more_than_their_terms():
+    docs, _ = two_vocabularies(1_200)
+    terms, sizes = np.concatenate(list(map(np.unique, docs))), [len(set(doc)) for doc in docs]
+    assert len(pickle.dumps(Bm25Queries(terms, np.array(sizes), 300))) < 1.5 * terms.nbytes
+
+
+def test_only_tasks_hold_the_tokenizer_and_the_documents(documents, monkeypatch):
+    rows = documents((n, prose(n, 12)) for n in range(20))
+    fetched, to_arrow = [], type(rows).toArrow
+    monkeypatch.setattr(
+        type(rows), "toArrow", lambda df: fetched.extend(df.columns) or to_arrow(df)
+    )
+    loaded, load = [], Encoder.tokenizer.func
+    monkeypatch.setattr(Encoder.tokenizer, "func", lambda own: loaded.append(True) or load(own))
+    pieces = pack_documents(rows, tokenizer_file(), 256, shard_tokens=4_000)
+    assert {row.doc_id for row in pieces.collect()} == set(range(20))
+    assert not loaded and "ids" not in fetched
